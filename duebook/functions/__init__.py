@@ -1 +1,5 @@
-"""Column expressions. All run inside the JVM and behave alike with ANSI mode on or off."""
+"""Column expressions. All run inside the JVM and behave alike with ANSI mode on or off.
+
+Rules that every job applies are written as SQL and take column names. A rule then reaches Spark
+in one call rather than one per operator, which is most of the time that a short job takes to plan.
+"""

@@ -1,55 +1,72 @@
-"""Read raw text cells as typed values. A cell that can't be read is null, never an error.
+"""Read columns of raw text as typed values. A cell that can't be read is null, never an error.
 
-Spark's casts do the conversion but accept more than the extract allows, such as signed or
-six-digit years, so a pattern decides what may be cast. Patterns cost more than the casts
-themselves; cells that look plain at a glance, which is nearly all of them, skip it.
+Spark's casts do the conversion, but they accept more than the extract allows, such as signed or
+six-digit years, and are slow to fail. So a pattern decides what may be cast. Patterns cost more
+than the casts themselves; cells that look plain at a glance, nearly all of them, skip it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duebook.schema import quoted
+
 _NUMBER = r"\A\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan))\s*\z"
 _DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _DAY_IN_CELL = rf"\A\s*{_DAY}(?:[ T]|\s*\z)"
 _DAY_ALONE = rf"\A{_DAY}\z"
+_PLAIN_AMOUNT = r"\A *\d{1,12}(?:\.\d\d?)? *\z"
+
+
+def _cast_matching(cell: str, pattern: str, kind: str, looks_plain: str = "false") -> str:
+    return f"CASE WHEN {looks_plain} OR {cell} RLIKE r'{pattern}' THEN try_cast({cell} AS {kind}) END"
+
 
+def _number(cell: str, kind: str) -> str:
+    starts_with_digit = f"{cell} >= '0' AND {cell} < ':'"
+    return _cast_matching(cell, _NUMBER, kind, starts_with_digit)
 
-def text(cell: Column) -> Column:
+
+def text(column: str) -> Column:
     """The cell as written, with empty text as null."""
-    return F.when(cell != "", cell)
+    return F.expr(f"CASE WHEN {quoted(column)} != '' THEN {quoted(column)} END")
 
 
-def number(cell: Column, kind: str) -> Column:
+def number(column: str, kind: str) -> Column:
     """Decimal text or NaN as the nearest ``float`` or ``double``; padding is ignored."""
-    starts_with_digit = (cell >= "0") & (cell < ":")
-    return F.when(starts_with_digit | cell.rlike(_NUMBER), cell.try_cast(kind))
+    return F.expr(_number(quoted(column), kind))
 
 
-def whole_number(cell: Column) -> Column:
+def whole_number(column: str) -> Column:
     """A number without its fraction; null for NaN and beyond 32 bits."""
-    return number(cell, "double").try_cast("int")
+    return F.expr(f"try_cast({_number(quoted(column), 'double')} AS int)")
+
+
+def cents(column: str) -> Column:
+    """An unsigned amount with up to two decimals as an exact number of cents."""
+    return F.expr(f"bigint(100 * {_cast_matching(quoted(column), _PLAIN_AMOUNT, 'decimal(14,2)')})")
 
 
-def day(cell: Column) -> Column:
+def day(column: str) -> Column:
     """A real day written yyyy-m-d; padding and a trailing time are ignored."""
-    plain = (F.octet_length(cell) == 10) & (F.instr(cell, "-") == 5) & (cell >= "0001")
-    return F.when(plain | cell.rlike(_DAY_IN_CELL), cell.try_cast("date"))
+    cell = quoted(column)
+    looks_plain = f"octet_length({cell}) = 10 AND instr({cell}, '-') = 5 AND {cell} >= '0001'"
+    return F.expr(_cast_matching(cell, _DAY_IN_CELL, "date", looks_plain))
 
 
-def day_argument(cell: Column) -> Column:
+def day_argument(column: str) -> Column:
     """A real day written yyyy-m-d with nothing around it, as job arguments must be."""
-    return F.when(cell.rlike(_DAY_ALONE), cell.try_cast("date"))
+    return F.expr(_cast_matching(quoted(column), _DAY_ALONE, "date"))
 
 
-def typed(cell: Column, kind: str) -> Column:
+def typed(column: str, kind: str) -> Column:
     """Read a cell as the given SQL type."""
     match kind:
         case "string":
-            return text(cell)
+            return text(column)
         case "date":
-            return day(cell)
+            return day(column)
         case "int":
-            return whole_number(cell)
+            return whole_number(column)
         case "float" | "double":
-            return number(cell, kind)
+            return number(column, kind)
     raise ValueError(f"no rule for reading cells as {kind}")

@@ -7,23 +7,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _sql(day: date) -> str:
+def date_sql(day: date) -> str:
+    """A date constant as SQL text."""
     return f"DATE'{day.isoformat()}'"
 
 
 def literal(day: date) -> Column:
     """A date constant."""
-    return F.expr(_sql(day))
+    return F.expr(date_sql(day))
 
 
 def date_array(dates: Iterable[date]) -> Column:
     """An array constant of the given dates."""
-    return F.expr(f"CAST(array({', '.join(map(_sql, dates))}) AS array<date>)")
+    return F.expr(f"CAST(array({', '.join(map(date_sql, dates))}) AS array<date>)")
 
 
 def snapshot_in(dates: Iterable[date]) -> Column:
     """Whether a typed ``snapshot_date`` is one of the dates."""
-    listed = ", ".join(map(_sql, dates))
+    listed = ", ".join(map(date_sql, dates))
     return F.expr(f"snapshot_date IN ({listed})") if listed else F.lit(False)
 
 
@@ -37,6 +38,6 @@ def is_month_start(day: Column | str) -> Column:
     return F.dayofmonth(day) == 1
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(column: str) -> Column:
     """Months since January of year 1, so that differences count calendar months."""
-    return (F.year(day) - 1) * 12 + F.month(day) - 1
+    return F.expr(f"year({column}) * 12 + month({column}) - 13")

@@ -1,4 +1,4 @@
-"""How far behind a loan is, and what counts as bad."""
+"""How far behind a loan is, and what counts as bad. These read the columns of a silver row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,43 +14,44 @@ GONE = "gone"
 BUCKETS = (*BUCKET_FLOORS, UNKNOWN, GONE)
 
 
-def installments_missed(overdue: Column, due: Column) -> Column:
+def installments_missed() -> Column:
     """Arrears in installments, rounded up; null if that is undefined or beyond 32 bits.
 
     The 32-bit amounts are divided in double precision, so 999.99 on 333.33 gives 4.
     """
-    return F.ceil(F.try_divide(overdue.cast("double"), due.cast("double"))).try_cast("int")
+    return F.expr("try_cast(ceil(try_divide(double(overdue_amt), double(due_amt))) AS int)")
 
 
-def first_missed_date(snapshot_date: Column, missed: Column) -> Column:
+def first_missed_date() -> Column:
     """The snapshot date moved back by the installments missed, if there are any.
 
     A count that would reach back before year 1 comes from a broken amount and gives null.
     """
-    in_calendar = missed.between(1, month_number(snapshot_date))
-    return F.when(in_calendar, F.add_months(snapshot_date, -missed))
+    in_calendar = F.col("installments_missed").between(1, month_number("snapshot_date"))
+    return F.when(in_calendar, F.expr("add_months(snapshot_date, -installments_missed)"))
 
 
-def days_past_due(snapshot_date: Column, first_missed: Column, overdue: Column) -> Column:
+def days_past_due() -> Column:
     """Days since the first missed date: 0 without arrears, null if they can't be dated."""
-    return F.when(overdue > 0, F.datediff(snapshot_date, first_missed)).otherwise(0)
+    return F.expr("if(overdue_amt > 0, datediff(snapshot_date, first_missed_date), 0)")
 
 
-def is_bad(threshold: int | Column = BAD_DPD, dpd: str = "dpd") -> Column:
-    """Whether days past due reach the threshold. An unknown count is not bad."""
-    return F.coalesce(F.col(dpd) >= threshold, F.lit(False))
+def is_bad(threshold: int | str = BAD_DPD, dpd: str = "dpd") -> Column:
+    """Whether days past due reach a threshold, given as a number or a column. Null is not bad."""
+    return F.expr(f"coalesce({dpd} >= {threshold}, false)")
 
 
-def bad_flag(threshold: int | Column = BAD_DPD, dpd: str = "dpd") -> Column:
+def bad_flag(threshold: int | str = BAD_DPD, dpd: str = "dpd") -> Column:
     """:func:`is_bad` as 1 or 0."""
     return is_bad(threshold, dpd).cast("int")
 
 
-def bucket_number(dpd: Column) -> Column:
-    """The position of the ageing bucket, from 0 for current; null if the count is unknown."""
-    return sum((dpd >= floor).cast("int") for floor in BUCKET_FLOORS.values() if floor > 0)
+def bucket_number() -> Column:
+    """The position of the row's ageing bucket, from 0 for current; null if ``dpd`` is."""
+    return F.expr(" + ".join(f"int(dpd >= {floor})" for floor in BUCKET_FLOORS.values() if floor))
 
 
-def bucket_name(number: Column) -> Column:
-    """The name of the ageing bucket with a :func:`bucket_number`."""
-    return F.coalesce(F.get(F.array(*map(F.lit, BUCKET_FLOORS)), number), F.lit(UNKNOWN))
+def bucket_name(number: str) -> Column:
+    """The name of the ageing bucket whose :func:`bucket_number` is in the given column."""
+    names = ", ".join(f"'{name}'" for name in BUCKET_FLOORS)
+    return F.expr(f"coalesce(get(array({names}), {number}), '{UNKNOWN}')")

@@ -4,14 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value limited to a range; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The value limited to a range; null counts as the low end."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def positive_sum(amount: str) -> Column:
     """The sum of an amount in double precision, with credits counting as 0."""
-    return F.sum(F.greatest(F.col(amount).cast("double"), F.lit(0.0)))
+    return F.expr(f"sum(greatest(double({amount}), 0))")
 
 
 def total_where(condition: Column, count: str) -> Column:

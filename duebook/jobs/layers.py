@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
 from duebook.sources.datamart import Datamart
 from duebook.sources.extract import conform
 from duebook.sources.local import distinct_arguments
-from duebook.sources.stores import RowCounts
+from duebook.sources.stores import RowCounts, stack
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,17 @@ def build_silver(
     return _report("silver", mart.silver.replace(rows, dates, regroup=False))
 
 
+def load_silver(
+    source: DataFrame,
+    mart: Datamart,
+    dates: Sequence[date],
+    numeric_extras: Collection[str] = NUMERIC_EXTRAS,
+) -> RowCounts:
+    """Replace the dates in silver straight from the source, where no raw copy is wanted."""
+    rows = silver.silver_rows(bronze.select_snapshots(conform(source), dates), numeric_extras)
+    return _report("silver", mart.silver.replace(rows, dates))
+
+
 def build_gold(
     mart: Datamart, dates: Sequence[date], definition: LabelDefinition = STANDARD_LABEL
 ) -> RowCounts:
@@ -59,10 +70,13 @@ def relabel(mart: Datamart, definition: LabelDefinition) -> RowCounts:
 
 
 def build_definitions(
-    mart: Datamart, dates: Sequence[date], definitions: Sequence[LabelDefinition]
+    silver_rows: DataFrame,
+    mart: Datamart,
+    dates: Sequence[date],
+    definitions: Sequence[LabelDefinition],
 ) -> None:
     """Replace the given definitions in the side-by-side store, and leave all others alone."""
-    rows = gold.labels_side_by_side(mart.silver.read(dates), definitions)
+    rows = gold.labels_side_by_side(silver_rows, definitions)
     mart.definitions.replace(rows, definitions, dates)
 
 
@@ -71,7 +85,7 @@ def serve_snapshot_requests(requests: DataFrame, source: DataFrame, mart: Datama
 
     The source is read once however many dates are asked for, and however often.
     """
-    parsed = requests.withColumn("snapshot_date", cells.day_argument(F.col("snapshot_arg")))
+    parsed = requests.withColumn("snapshot_date", cells.day_argument("snapshot_arg"))
     dates = [day for (day,) in distinct_arguments(parsed.select("snapshot_date"))]
     land_bronze(source, mart, dates)
     stored = counts_on_every_date(mart.bronze.row_counts(dates), dates)
@@ -80,19 +94,27 @@ def serve_snapshot_requests(requests: DataFrame, source: DataFrame, mart: Datama
     return answered.select("request_id", accepted, "snapshot_date", "row_count")
 
 
-def quarantine(source: DataFrame, dates: Sequence[date], folder: str) -> DataFrame:
-    """Write the rows that a backfill of the dates drops to a new folder, and read them back."""
+def quarantine(source: DataFrame, mart: Datamart, dates: Sequence[date]) -> DataFrame:
+    """Add the rows that a backfill of the dates drops to the quarantine, and read them back.
+
+    Each run writes a folder of its own, so what earlier runs set aside is kept.
+    """
     rows = bronze.rows_left_out(conform(source), dates)
+    folder = f"{mart.quarantine}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     rows.write.parquet(folder)
-    return source.sparkSession.read.schema(rows.schema).parquet(folder)
+    log.info("quarantined rows are in %s", folder)
+    return mart.spark.read.schema(rows.schema).parquet(folder)
 
 
 def stored_row_counts(mart: Datamart, dates: Sequence[date]) -> DataFrame:
     """What each layer holds for each date, counted from the files."""
     stores = {"bronze_rows": mart.bronze, "silver_rows": mart.silver, "gold_rows": mart.gold}
-    first, *others = (
-        store.row_counts(dates).withColumnRenamed("row_count", name) for name, store in stores.items()
-    )
-    for counts in others:
-        first = first.unionByName(counts, allowMissingColumns=True)
-    return counts_on_every_date(first, dates)
+    counts = (s.row_counts(dates).withColumnRenamed("row_count", n) for n, s in stores.items())
+    return counts_on_every_date(stack(counts), dates)
+
+
+def inspect_labels(mart: Datamart, rows: int = 20) -> DataFrame:
+    """Report the columns that the label store's files hold, and preview its first rows."""
+    stored = mart.gold.read_as_stored()
+    log.info("label store columns: %s", ", ".join(map(" ".join, stored.dtypes)))
+    return gold.preview(stored, rows)

@@ -13,8 +13,6 @@ from duebook.sources.stores import RowCounts
 
 log = logging.getLogger(__name__)
 
-CHANGE_ID = {"change_id": "bigint"}
-
 
 def touched_dates(changes: DataFrame) -> list[date]:
     """The snapshot dates that the changes address: one value per snapshot at most."""

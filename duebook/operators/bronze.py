@@ -17,7 +17,7 @@ _MOST_SCAN_HINTS = 8
 
 def with_snapshot_date(raw: DataFrame) -> DataFrame:
     """Raw rows with ``snapshot_date`` read as a date and all other cells untouched."""
-    return raw.withColumn("snapshot_date", cells.day(F.col("snapshot_date")))
+    return raw.withColumn("snapshot_date", cells.day("snapshot_date"))
 
 
 def select_snapshots(raw: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -43,7 +43,7 @@ def rows_left_out(raw: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The raw rows that a backfill of consecutive months drops, each with its ``reason``."""
     day = F.col("snapshot_date")
     reason = (
-        F.when(cells.text(F.col("date_cell")).isNull(), "missing_date")
+        F.when(cells.text("date_cell").isNull(), "missing_date")
         .when(day.isNull(), "unreadable_date")
         .when(~day.between(literal(min(dates)), literal(max(dates))), "out_of_range")
         .otherwise("mid_month")
@@ -51,4 +51,4 @@ def rows_left_out(raw: DataFrame, dates: Sequence[date]) -> DataFrame:
     dated = with_snapshot_date(raw.select(*LOAN_COLUMNS, day.alias("date_cell")))
     dropped = dated.where(~snapshot_in(dates).eqNullSafe(True))
     as_written = dropped.withColumns({"reason": reason, "snapshot_date": F.col("date_cell")})
-    return as_written.select(*(cells.text(F.col(n)).alias(n) for n in LOAN_COLUMNS), "reason")
+    return as_written.select(*(cells.text(name).alias(name) for name in LOAN_COLUMNS), "reason")

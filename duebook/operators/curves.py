@@ -66,7 +66,7 @@ def bad_rate_by_threshold(
     each = F.explode(F.lit(sorted(set(thresholds))).cast("array<int>")).alias("dpd_threshold")
     counted = histogram.select(each, "*").groupBy("dpd_threshold", "mob").agg(
         F.sum("count").alias("row_count"),
-        total_where(is_bad(F.col("dpd_threshold")), "count").alias("bad_rows"),
+        total_where(is_bad("dpd_threshold"), "count").alias("bad_rows"),
     )
     return counted.withColumn("bad_rate", F.col("bad_rows") / F.col("row_count"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.delinquency import bad_flag
@@ -27,21 +27,19 @@ def requested_definitions(requests: DataFrame) -> list[LabelDefinition]:
     return [LabelDefinition(*pair) for pair in pairs]
 
 
-def definition_table(like: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:
-    """Definitions as a table in the session of ``like``, marked for broadcast.
-
-    They are held in Python, which bounds their size.
-    """
+def definition_table(spark: SparkSession, definitions: Sequence[LabelDefinition]) -> DataFrame:
+    """Definitions as a table. They are job arguments held in Python, which bounds its size."""
     rows = [(each.dpd, each.mob, each.name) for each in sorted(set(definitions))]
     columns = {"dpd_threshold": "int", "label_mob": "int", "label_def": "string"}
-    return F.broadcast(local_table(like.sparkSession, rows, columns))
+    return local_table(spark, rows, columns)
 
 
 def labels_side_by_side(silver: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:
     """The labels of several definitions from one pass over silver."""
     wanted = silver.where(F.col("mob").isin([each.mob for each in definitions]))
-    paired = wanted.join(definition_table(silver, definitions), F.col("mob") == F.col("label_mob"))
-    return paired.withColumn("label", bad_flag(F.col("dpd_threshold"))).select(*LABEL_COLUMNS)
+    table = F.broadcast(definition_table(silver.sparkSession, definitions))
+    paired = wanted.join(table, F.col("mob") == F.col("label_mob"))
+    return paired.withColumn("label", bad_flag("dpd_threshold")).selectExpr(*LABEL_COLUMNS)
 
 
 def one_label_per_loan(stored: DataFrame) -> DataFrame:

@@ -44,15 +44,15 @@ def bucket_moves(silver: DataFrame, last_date: date) -> DataFrame:
     """
     months = loan_months(silver, "dpd").select(
         "snapshot_date",
-        bucket_number(F.col("dpd")).alias("now"),
-        next_month(bucket_number(F.col("dpd"))).alias("next"),
+        bucket_number().alias("now"),
+        next_month(bucket_number()).alias("next"),
         has_next_month().alias("stays"),
     )
     counted = months.groupBy("snapshot_date", "now", "next", "stays").agg(F.count("*").alias("loans"))
-    target = F.when(F.col("stays"), bucket_name(F.col("next"))).otherwise(GONE)
+    target = F.when(F.col("stays"), bucket_name("next")).otherwise(GONE)
     return counted.select(
         "snapshot_date",
-        bucket_name(F.col("now")).alias("from_bucket"),
+        bucket_name("now").alias("from_bucket"),
         F.when(F.col("snapshot_date") < literal(last_date), target).alias("to_bucket"),
         "loans",
     )
@@ -96,7 +96,7 @@ def loan_outcomes(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     months = loan_months(silver, "customer_id", "mob", "dpd", "balance")
     month = month_number("snapshot_date")
     skipped = F.coalesce(month - F.lag(month).over(by_month()) - 1, F.lit(0))
-    state = F.coalesce(bucket_number(F.col("dpd")).cast("string"), F.lit("?"))
+    state = F.coalesce(bucket_number().cast("string"), F.lit("?"))
     bad_date = F.when(is_bad(threshold), F.col("snapshot_date"))
     whole = by_month().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summarised = months.withColumn("marks", F.concat(F.repeat(F.lit("-"), skipped), state)).select(

@@ -18,12 +18,12 @@ _TOTALS = {
 def arrears_ageing(silver: DataFrame) -> DataFrame:
     """Loans, balances, arrears and collections per snapshot and ageing bucket."""
     months = loan_months(silver, "dpd", *_TOTALS.values())
-    buckets = months.groupBy("snapshot_date", bucket_number(F.col("dpd")).alias("bucket")).agg(
+    buckets = months.groupBy("snapshot_date", bucket_number().alias("bucket")).agg(
         F.count("*").alias("loans"),
         *(positive_sum(amount).alias(name) for name, amount in _TOTALS.items()),
     )
     share = F.col("loans") / F.sum("loans").over(Window.partitionBy("snapshot_date"))
-    return buckets.withColumns({"bucket": bucket_name(F.col("bucket")), "loan_share": share})
+    return buckets.withColumns({"bucket": bucket_name("bucket"), "loan_share": share})
 
 
 def top_overdue_borrowers(silver: DataFrame, top: int = 10, least_overdue: float = 1.0) -> DataFrame:

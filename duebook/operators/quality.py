@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import cells
@@ -15,12 +15,10 @@ from duebook.operators.silver import enforce_types, loan_months, silver_rows, wi
 from duebook.policy import BAD_DPD, STANDARD_LABEL, LabelDefinition
 from duebook.schema import LOAN_COLUMNS, LOAN_MONTH
 
-_PLAIN_AMOUNT = r"\A *\d{1,12}(?:\.\d\d?)? *\z"
-
 
 def cell_profile(raw: DataFrame) -> DataFrame:
     """Missing, unreadable, NaN and good cells per snapshot month and column, from one pass."""
-    missing = {f"{name}_missing": cells.text(F.col(name)).isNull() for name in LOAN_COLUMNS}
+    missing = {f"{name}_missing": cells.text(name).isNull() for name in LOAN_COLUMNS}
     typed = enforce_types(raw.select(*LOAN_COLUMNS).withColumns(missing))
     counters = [F.count("*").alias("rows")]
     per_column = []
@@ -66,16 +64,15 @@ def history_gaps(silver: DataFrame) -> DataFrame:
     """The runs of monthly snapshots that are missing between two that a loan has."""
     seen = F.sort_array(F.collect_set("snapshot_date")).alias("seen")
     loans = with_loan_id(silver).groupBy("loan_id").agg(seen)
-    span = month_number(F.element_at("seen", -1)) - month_number(F.element_at("seen", 1)) + 1
-    dates = loans.where(F.size("seen") < span).select("*", F.posexplode("seen").alias("at", "before"))
-    after = F.get("seen", F.col("at") + 1)
-    gaps = dates.select(
+    broken = loans.where("size(seen) <= months_between(element_at(seen, -1), seen[0])")
+    steps = broken.selectExpr("*", "posexplode(seen) AS (place, earlier)")
+    gaps = steps.withColumn("later", F.expr("get(seen, place + 1)")).select(
         "loan_id",
-        F.add_months("before", 1).alias("gap_start"),
-        F.add_months(after, -1).alias("gap_end"),
-        (month_number(after) - month_number("before") - 1).alias("months_missing"),
+        F.add_months("earlier", 1).alias("gap_start"),
+        F.add_months("later", -1).alias("gap_end"),
+        (month_number("later") - month_number("earlier") - 1).alias("months_missing"),
     )
-    return gaps.where(F.col("months_missing") > 0)
+    return gaps.where("months_missing > 0")
 
 
 def mob_mismatches(silver: DataFrame, label_mob: int = STANDARD_LABEL.mob) -> DataFrame:
@@ -99,16 +96,11 @@ def unreconciled_arrears(silver: DataFrame, tolerance: float = 1.0) -> DataFrame
     return checked.where(F.abs(F.col("overdue_amt") - F.col("expected_overdue")) > tolerance)
 
 
-def _cents(cell: Column) -> Column:
-    amount = F.when(cell.rlike(_PLAIN_AMOUNT), cell.try_cast("decimal(14,2)"))
-    return (amount * 100).cast("bigint")
-
-
 def float_drift(bronze: DataFrame) -> DataFrame:
     """Rows where 32-bit money counts other missed installments than the written cents do."""
     # A cell without a non-zero digit is no arrears; that spares most rows the exact reading.
     owing = bronze.where(F.col("overdue_amt").rlike("[1-9]"))
-    cents = {"overdue_cents": _cents(F.col("overdue_amt")), "due_cents": _cents(F.col("due_amt"))}
+    cents = {"overdue_cents": cells.cents("overdue_amt"), "due_cents": cells.cents("due_amt")}
     rows = silver_rows(owing.withColumns(cents))
     plain = (F.col("overdue_cents") > 0) & (F.col("due_cents") > 0)
     exact = F.when(plain, F.expr("(overdue_cents + due_cents - 1) div due_cents"))
@@ -120,7 +112,7 @@ def float_drift(bronze: DataFrame) -> DataFrame:
 
 def doubtful_labels(bronze: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
     """Labels that rest on an unknown amount or on a quirk of counting days, with the reason."""
-    overdue = cells.number(F.col("overdue_amt"), "float")
+    overdue = cells.number("overdue_amt", "float")
     rows = silver_rows(bronze.withColumn("overdue_unknown", overdue.isNull() | F.isnan(overdue)))
     labelled = gold.labels(rows, definition, keep=["dpd", "overdue_amt", "overdue_unknown"])
     reason = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions import cells, delinquency
 from duebook.policy import NUMERIC_EXTRAS
-from duebook.schema import LOAN_COLUMNS, LOAN_MONTH, SILVER_COLUMNS, quoted
+from duebook.schema import LOAN_COLUMNS, LOAN_MONTH, SILVER_COLUMNS
 from duebook.sources.extract import conform
 
 # Of a loan's rows in one snapshot, the highest by these columns is its loan month.
@@ -37,9 +37,7 @@ def enforce_types(raw: DataFrame, numeric_extras: Collection[str] = NUMERIC_EXTR
     rows = conform(raw)
     kinds = {**dict.fromkeys(numeric_extras, "double"), **LOAN_COLUMNS}
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns(
-        {name: cells.typed(F.col(quoted(name)), kinds.get(name, "string")) for name in text_columns}
-    )
+    return rows.withColumns({n: cells.typed(n, kinds.get(n, "string")) for n in text_columns})
 
 
 def add_delinquency(typed: DataFrame) -> DataFrame:
@@ -48,14 +46,13 @@ def add_delinquency(typed: DataFrame) -> DataFrame:
     Null and NaN numbers in any column become 0 after the installments are counted and before
     the dates are derived. So arrears with an unknown due amount get a null ``dpd``, not 0.
     """
-    day, overdue = F.col("snapshot_date"), F.col("overdue_amt")
-    counts = {
-        "mob": F.col("installment_num"),
-        "installments_missed": delinquency.installments_missed(overdue, F.col("due_amt")),
-    }
-    first_missed = delinquency.first_missed_date(day, F.col("installments_missed"))
-    dated = typed.withColumns(counts).fillna(0).withColumn("first_missed_date", first_missed)
-    return dated.withColumn("dpd", delinquency.days_past_due(day, F.col("first_missed_date"), overdue))
+    missed = delinquency.installments_missed()
+    return (
+        typed.withColumns({"mob": F.col("installment_num"), "installments_missed": missed})
+        .fillna(0)
+        .withColumn("first_missed_date", delinquency.first_missed_date())
+        .withColumn("dpd", delinquency.days_past_due())
+    )
 
 
 def silver_rows(raw: DataFrame, numeric_extras: Collection[str] = NUMERIC_EXTRAS) -> DataFrame:

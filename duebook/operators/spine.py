@@ -25,11 +25,11 @@ def counts_on_every_date(counts: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 def expand_ranges(requests: DataFrame) -> DataFrame:
     """The numbered month starts that each backfill request covers; none if it is malformed."""
-    start, end = (cells.day_argument(F.col(name)) for name in ("start_arg", "end_arg"))
-    ranges = requests.select(
+    parsed = requests.withColumns({n: cells.day_argument(n) for n in ("start_arg", "end_arg")})
+    ranges = parsed.select(
         "backfill_id",
-        month_start(start).alias("first_date"),
-        (month_number(end) - month_number(start) + 1).alias("months"),
+        month_start("start_arg").alias("first_date"),
+        (month_number("end_arg") - month_number("start_arg") + 1).alias("months"),
     )
     numbers = F.explode(F.sequence(F.lit(1), "months")).alias("date_no")
     numbered = ranges.where(F.col("months") > 0).select("backfill_id", "first_date", numbers)

@@ -46,6 +46,9 @@ CHANGE_COLUMNS: Columns = {
     "is_deleted": "boolean",
 }
 
+# Marks the stored rows and labels that were made from a change.
+CHANGE_ID: Columns = {"change_id": "bigint"}
+
 DELIVERY_COLUMNS: Columns = {"file_id": "bigint", "file_name": "string", "csv_text": "string"}
 
 # The loan and snapshot that a row reports on. The source does not keep it unique.

@@ -20,4 +20,5 @@ class Datamart:
         )
         self.gold = ParquetStore(spark, f"{root}/gold/label_store", LABEL_COLUMNS)
         self.definitions = DefinitionStore(spark, f"{root}/gold/labels_by_definition")
+        self.quarantine = f"{root}/quarantine"
         self.runs = RunLog(spark, f"{root}/runs")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from duebook.schema import LOAN_COLUMNS, quoted
 
+FORMATS = ("parquet", "csv")
+
 # CSV as RFC 4180 has it: quotes are doubled, backslashes are ordinary, spaces are data.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "enforceSchema": False,
@@ -22,6 +23,8 @@ class MissingColumnsError(ValueError):
 
 def conform(rows: DataFrame) -> DataFrame:
     """Put the declared columns first, under their lower-case names, and keep any others after."""
+    if rows.columns[: len(LOAN_COLUMNS)] == list(LOAN_COLUMNS):
+        return rows
     found = {name.lower(): name for name in reversed(rows.columns)}
     missing = [name for name in LOAN_COLUMNS if name not in found]
     if missing:
@@ -40,12 +43,13 @@ def read_extract(
     types are never inferred: that takes a pass over the data and strips ids of leading zeros.
     Set ``multi_line`` only if cells hold line breaks, since such files can't be split.
     """
-    file_format = file_format or ("csv" if path.endswith((".csv", ".csv.gz")) else "parquet")
-    if file_format == "csv":
-        rows = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(path)
-    elif file_format == "parquet":
-        rows = spark.read.parquet(path)
-    else:
-        raise ValueError(f"can't read an extract as {file_format}")
-    not_text = [name for name, kind in rows.dtypes if kind != "string"]
-    return conform(rows.withColumns({n: F.col(quoted(n)).cast("string") for n in not_text}))
+    named_csv = path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+    match file_format or ("csv" if named_csv else "parquet"):
+        case "csv":
+            rows = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(path)
+        case "parquet":
+            rows = spark.read.parquet(path)
+        case _:
+            raise ValueError(f"can't read an extract as {file_format}")
+    casts = {n: F.col(quoted(n)).cast("string") for n, kind in rows.dtypes if kind != "string"}
+    return conform(rows.withColumns(casts) if casts else rows)

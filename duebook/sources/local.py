@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from duebook.schema import Columns, ddl
 
-MAX_ARGUMENTS = 100_000
+MAX_ARGUMENTS = 10_000
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:

@@ -6,7 +6,7 @@ lineages, and give the optimizer their true size for choosing and splitting join
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.files import FileSystem
 
+Materializer = Callable[[DataFrame], DataFrame]
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
@@ -40,17 +42,17 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFr
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that stays for as long as results may refer to it."""
+    """Compute the rows once, into a table that stays so that lazy results can refer to it."""
     spark = rows.sparkSession
     return _write_and_read(spark, rows, new_folder(spark, "table"))
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read through ``spark`` and removed when the block ends."""
-    own_folder = new_folder(spark, "staging")
+def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A stand-in for :func:`materialize` whose tables are removed when the block ends."""
+    own_folder = new_folder(spark, "temporary")
     try:
-        yield _write_and_read(spark, rows, own_folder)
+        yield lambda rows: _write_and_read(spark, rows, f"{own_folder}/{uuid4().hex}")
     finally:
         files = FileSystem(spark, own_folder)
         files.hadoop.delete(files.path(own_folder), True)

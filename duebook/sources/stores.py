@@ -29,6 +29,11 @@ def overwrite_partitions(writer: DataFrameWriter, *columns: str) -> DataFrameWri
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null for columns that a part lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _tally(key: Column, most_keys: int) -> Column:
     """Rows per key as one observed metric. With room for every key, the sketch is exact."""
     counts = F.call_function("approx_top_k", key, F.lit(most_keys), F.lit(2 * most_keys + 8))
@@ -111,9 +116,7 @@ class BronzeStore(SnapshotStore):
             folder = self.folder(day)
             folders[self._files.first_line(self._files.any_data_file(folder))].append(folder)
         parts = [self._read_alike(header, alike) for header, alike in folders.items()]
-        if not parts:
-            return self._no_rows(self.columns)
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return stack(parts) if parts else self._no_rows(self.columns)
 
     def _read_alike(self, header: str, folders: list[str]) -> DataFrame:
         columns = {**dict.fromkeys(next(csv.reader([header])), "string"), "snapshot_date": "date"}
@@ -134,7 +137,7 @@ class ParquetStore(SnapshotStore):
         if not folders:
             return self._no_rows(columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.root)
-        return reader.parquet(*folders).select(*map(quoted, columns))
+        return reader.parquet(*folders).selectExpr(*map(quoted, columns))
 
     def read_as_stored(self, dates: Sequence[date] | None = None) -> DataFrame:
         """Every column that the snapshots hold, in stored order and with stored types."""
@@ -145,7 +148,7 @@ class ParquetStore(SnapshotStore):
         stored = self.spark.read.option("mergeSchema", True).parquet(*samples).dtypes
         order = [name for name, _ in stored if name != "snapshot_date"]
         order.insert(list(self.columns).index("snapshot_date"), "snapshot_date")
-        return self.read(dates, dict(stored)).select(*map(quoted, order))
+        return self.read(dates, dict(stored)).selectExpr(*map(quoted, order))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")

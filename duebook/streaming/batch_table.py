@@ -1,0 +1,51 @@
+"""Output of a streaming job that survives a replayed batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duebook.schema import Columns, ddl
+from duebook.sources.files import FileSystem
+from duebook.sources.local import local_table
+from duebook.sources.stores import overwrite_partitions
+
+
+class BatchTable:
+    """A Parquet table to which each micro-batch adds its own folders.
+
+    A replayed batch replaces what it wrote before, and a folder appears only once it is complete.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, columns: Columns, partition_by: Sequence[str] = ()
+    ):
+        self.spark = spark
+        self.root = root
+        self.columns = {**columns, "batch_id": "bigint"}
+        self.partition_by = (*partition_by, "batch_id")
+        self._files = FileSystem(spark, root)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows as the output of a batch."""
+        stamped = rows.withColumn("batch_id", F.lit(batch_id)).selectExpr(*self.columns)
+        overwrite_partitions(stamped.write, *self.partition_by).parquet(self.root)
+
+    def read(self) -> DataFrame:
+        """Everything written so far, with its ``batch_id``."""
+        return self._read(self.root)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """What one batch wrote to a table that is partitioned by batch alone."""
+        return self._read(f"{self.root}/batch_id={batch_id}").drop("batch_id")
+
+    def latest(self) -> DataFrame:
+        """What the last batch wrote to a table that is partitioned by batch alone."""
+        batches = self._files.partition_values(self.root, "batch_id")
+        return self.batch(max(map(int, batches), default=0))
+
+    def _read(self, folder: str) -> DataFrame:
+        if not self._files.exists(folder):
+            return local_table(self.spark, [], self.columns)
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.root)
+        return reader.parquet(folder).selectExpr(*self.columns)

@@ -4,74 +4,77 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.dates import is_month_start, literal
-from duebook.jobs.merge import CHANGE_ID, touched_dates
+from duebook.jobs.merge import touched_dates
 from duebook.operators import corrections, gold
 from duebook.operators.bronze import with_snapshot_date
 from duebook.operators.silver import silver_rows
 from duebook.policy import STANDARD_LABEL, LabelDefinition
-from duebook.schema import LABEL_COLUMNS
-from duebook.sources.scratch import staged
+from duebook.schema import CHANGE_ID, LABEL_COLUMNS
+from duebook.sources.datamart import Datamart
+from duebook.sources.scratch import temporary_tables
 from duebook.sources.stores import ParquetStore
-from duebook.streaming.runtime import start
+from duebook.streaming.runtime import StreamingJob
 
 
-class LabelAppender:
+class LabelAppender(StreamingJob):
     """Label the rows of every monthly snapshot from a first date on, as they arrive.
 
     The query has no state, and Spark's file sink makes each batch visible exactly once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
-        self.store = ParquetStore(spark, f"{folder}/label_store", LABEL_COLUMNS)
-
-    def start(
+    def __init__(
         self,
-        raw: DataFrame,
+        spark: SparkSession,
+        folder: str,
         first_date: date,
         definition: LabelDefinition = STANDARD_LABEL,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        monthly = is_month_start("snapshot_date") & (F.col("snapshot_date") >= literal(first_date))
-        labels = gold.labels(silver_rows(with_snapshot_date(raw).where(monthly)), definition)
+    ):
+        super().__init__(spark, folder)
+        self.store = ParquetStore(spark, f"{folder}/label_store", LABEL_COLUMNS)
+        self.first_date = first_date
+        self.definition = definition
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        day = F.col("snapshot_date")
+        wanted = is_month_start(day) & (day >= literal(self.first_date))
+        labels = gold.labels(silver_rows(with_snapshot_date(stream).where(wanted)), self.definition)
         sink = labels.writeStream.format("parquet").option("path", self.store.root)
-        return start(self.spark, sink.partitionBy("snapshot_date"), self.checkpoint, every)
+        return sink.partitionBy("snapshot_date")
 
-    def labels(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The labels of all committed batches."""
         return self.store.read()
 
 
-class LabelUpserter:
-    """Apply the change feed to the snapshots of an existing label store.
+class LabelUpserter(StreamingJob):
+    """Apply the change feed to the snapshots that a datamart's label store holds.
 
     The query's state holds the winning change of each loan and date, so an older change that
     arrives later loses even against a deletion. A batch imposes the current winners of the keys
     it touched, which is why replaying it changes nothing.
     """
 
-    def __init__(self, store: ParquetStore, checkpoint: str, definition: LabelDefinition = STANDARD_LABEL):
-        self.store = store
-        self.checkpoint = checkpoint
+    def __init__(self, mart: Datamart, definition: LabelDefinition = STANDARD_LABEL):
+        super().__init__(mart.spark, f"{mart.root}/gold/upserts")
+        self.store = mart.gold
         self.definition = definition
 
-    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        addressed = corrections.silver_changes(changes, self.store.dates())
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        addressed = corrections.silver_changes(stream, self.store.dates())
         winners = corrections.latest_changes(addressed, corrections.LABEL_INPUTS)
-        sink = winners.writeStream.outputMode("update").foreachBatch(self.apply)
-        return start(self.store.spark, sink, self.checkpoint, every)
+        return winners.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, winners: DataFrame, batch_id: int) -> None:
         """Rewrite the snapshots that a batch of winning changes touches."""
-        with staged(self.store.spark, winners) as batch:
+        with temporary_tables(self.spark) as keep:
+            batch = keep(winners)
             dates = touched_dates(batch)
             stored = self.store.read(dates, CHANGE_ID)
             self.store.replace(corrections.corrected_labels(stored, batch, self.definition), dates)
 
-    def labels(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The store, with the change that made each label, if any."""
         return self.store.read(extras=CHANGE_ID)

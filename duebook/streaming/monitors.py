@@ -5,32 +5,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from duebook.functions.dates import date_sql
 from duebook.functions.delinquency import is_bad
 from duebook.operators import corrections, curves
 from duebook.operators.bronze import select_snapshots
 from duebook.operators.silver import silver_rows, with_loan_id
 from duebook.policy import BAD_DPD, COHORT_CUTOFF
 from duebook.schema import Columns
-from duebook.streaming.runtime import BatchTable, drop_copies, start
+from duebook.streaming.batch_table import BatchTable
+from duebook.streaming.runtime import StreamingJob, drop_copies
 
 
-class PublishedReport:
+class PublishedReport(StreamingJob):
     """A small running aggregate that is published whole after each batch."""
 
     COLUMNS: Columns
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
+        super().__init__(spark, folder)
         self.editions = BatchTable(spark, f"{folder}/editions", self.COLUMNS)
 
-    def _publish(self, report: DataFrame, every: str | None) -> StreamingQuery:
-        sink = report.writeStream.outputMode("complete").foreachBatch(self.editions.write)
-        return start(self.spark, sink, self.checkpoint, every)
+    def _publish(self, report: DataFrame) -> DataStreamWriter:
+        return report.writeStream.outputMode("complete").foreachBatch(self.editions.write)
 
-    def current(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The edition of the last batch."""
         return self.editions.latest()
 
@@ -40,20 +40,26 @@ class BadRateCurve(PublishedReport):
 
     COLUMNS = {"mob": "int", "row_count": "bigint", "bad_rows": "bigint", "bad_rate": "double"}
 
-    def start(
+    def __init__(
         self,
-        raw: DataFrame,
+        spark: SparkSession,
+        folder: str,
         dates: Sequence[date],
         threshold: int = BAD_DPD,
         cutoff: date = COHORT_CUTOFF,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        silver = silver_rows(select_snapshots(raw, dates))
-        return self._publish(curves.bad_counts_by_mob(silver, threshold, cutoff), every)
+    ):
+        super().__init__(spark, folder)
+        self.dates = dates
+        self.threshold = threshold
+        self.cutoff = cutoff
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        silver = silver_rows(select_snapshots(stream, self.dates))
+        return self._publish(curves.bad_counts_by_mob(silver, self.threshold, self.cutoff))
 
 
 class DailyChangeCounts(PublishedReport):
-    """Distinct changes per day. The state holds every change id, since repeats come at any time."""
+    """Distinct changes per day. The state holds every change id, as repeats come at any time."""
 
     COLUMNS = {
         "change_day": "date",
@@ -62,16 +68,17 @@ class DailyChangeCounts(PublishedReport):
         "backdated": "bigint",
     }
 
-    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        distinct = drop_copies(corrections.change_facts(changes), "change_id")
-        return self._publish(corrections.daily_change_counts(distinct), every)
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        distinct = drop_copies(corrections.change_facts(stream), "change_id")
+        return self._publish(corrections.daily_change_counts(distinct))
 
 
-class Watchlist:
+class Watchlist(StreamingJob):
     """The loans that have been bad, with an alert whenever an entry appears or changes.
 
-    The state of a loan is its bad dates and its first bad row, so it is bounded by the number of
-    snapshots, and a late row for an earlier month revises it like any other.
+    A loan's state has a fixed size: its first bad row, and for each snapshot the time of the
+    batch that first showed it bad then. An entry is news if one of those times is the current
+    batch's, so repeated rows raise no alert and earlier alerts need not be read.
     """
 
     COLUMNS: Columns = {
@@ -82,32 +89,35 @@ class Watchlist:
         "bad_months": "int",
     }
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
+    def __init__(
+        self, spark: SparkSession, folder: str, dates: Sequence[date], threshold: int = BAD_DPD
+    ):
+        super().__init__(spark, folder)
         self.alerts = BatchTable(spark, f"{folder}/alerts", self.COLUMNS)
-
-    def start(
-        self, raw: DataFrame, dates: Sequence[date], threshold: int = BAD_DPD, every: str | None = None
-    ) -> StreamingQuery:
-        bad = with_loan_id(silver_rows(select_snapshots(raw, dates))).where(is_bad(threshold))
-        first_and_worst = F.min(F.struct("snapshot_date", (-F.col("dpd")).alias("negated_dpd")))
-        bad_dates = F.collect_set("snapshot_date")
-        entries = bad.groupBy("loan_id").agg(
-            first_and_worst["snapshot_date"].alias("first_bad_date"),
-            (-first_and_worst["negated_dpd"]).alias("first_bad_dpd"),
-            F.array_max(bad_dates).alias("last_bad_date"),
-            F.size(bad_dates).alias("bad_months"),
+        self.dates = sorted(set(dates))
+        self.threshold = threshold
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        rows = with_loan_id(silver_rows(select_snapshots(stream, self.dates)))
+        bad = rows.where(is_bad(self.threshold)).withColumn("arrived", F.current_timestamp())
+        arrivals = (f"min(if(snapshot_date = {date_sql(day)}, arrived, NULL))" for day in self.dates)
+        loans = bad.groupBy("loan_id").agg(
+            F.expr("min(struct(snapshot_date, -dpd AS negated_dpd, arrived)) AS earliest"),
+            F.expr("max(snapshot_date) AS last_bad_date"),
+            F.expr(f"array_compact(array({', '.join(arrivals)})) AS arrivals"),
         )
-        sink = entries.writeStream.outputMode("update").foreachBatch(self._alert)
-        return start(self.spark, sink, self.checkpoint, every)
-
-    def _alert(self, touched: DataFrame, batch_id: int) -> None:
-        # An entry never returns to an earlier state, so one that was sent before is unchanged.
-        self.alerts.write(self.alerts.unseen(touched, list(self.COLUMNS), batch_id), batch_id)
+        news = loans.where("array_contains(array_append(arrivals, earliest.arrived), current_timestamp())")
+        entries = news.selectExpr(
+            "loan_id",
+            "earliest.snapshot_date AS first_bad_date",
+            "-earliest.negated_dpd AS first_bad_dpd",
+            "last_bad_date",
+            "size(arrivals) AS bad_months",
+        )
+        return entries.writeStream.outputMode("update").foreachBatch(self.alerts.write)
 
-    def current(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each loan's latest entry."""
         entry = F.struct(*(name for name in self.COLUMNS if name != "loan_id"))
-        latest = self.alerts.read().groupBy("loan_id").agg(F.max_by(entry, "batch_id").alias("entry"))
-        return latest.select("loan_id", "entry.*")
+        latest = F.max_by(entry, "batch_id").alias("entry")
+        return self.alerts.read().groupBy("loan_id").agg(latest).select("loan_id", "entry.*")

@@ -1,16 +1,13 @@
-"""What the streaming jobs share: starting a query, and output that survives a replayed batch."""
+"""What the streaming jobs share: how they are started, and how they drop repeated deliveries."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duebook.schema import Columns, ddl
-from duebook.sources.files import FileSystem
-from duebook.sources.local import local_table
-from duebook.sources.stores import overwrite_partitions
-
 # State is never evicted, so it is kept on the executors' disks rather than on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,24 +19,48 @@ _STATE_ON_DISK = {
 _COPY_LANES = 64
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Start a query that takes what has arrived and stops, or that runs ``every`` interval.
-
-    A query keeps the settings it starts with, so the session's own are put back at once.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        yield
     finally:
         for key in unset:
             spark.conf.unset(key)
 
 
+class StreamingJob(ABC):
+    """A query that keeps its checkpoint in a folder, and resumes from it when started again."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.checkpoint = f"{folder}/checkpoint"
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch ``every`` interval, or else take what has arrived so far and stop."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self._writer(stream).option("checkpointLocation", self.checkpoint)
+        # A query keeps the settings that it starts with.
+        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take what has arrived so far, and return the result."""
+        self.start(stream).awaitTermination()
+        return self.result()
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored up to now."""
+
+    @abstractmethod
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The query over the stream, with its sink."""
+
+
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first row of each key for good.
 
@@ -48,40 +69,3 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """
     laned = stream.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_COPY_LANES)))
     return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
-
-
-class BatchTable:
-    """A Parquet table to which each micro-batch adds its own folders.
-
-    A replayed batch replaces what it wrote before, and a folder appears only once it is complete.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, columns: Columns, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.root = root
-        self.columns = {**columns, "batch_id": "bigint"}
-        self.partition_by = (*partition_by, "batch_id")
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*self.columns)
-        overwrite_partitions(stamped.write, *self.partition_by).parquet(self.root)
-
-    def read(self) -> DataFrame:
-        """Everything written so far, with its ``batch_id``."""
-        if not FileSystem(self.spark, self.root).exists(self.root):
-            return local_table(self.spark, [], self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.root).select(*self.columns)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """What one batch wrote."""
-        return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    def latest(self) -> DataFrame:
-        """What the last batch wrote, in a table that is partitioned by batch alone."""
-        batches = FileSystem(self.spark, self.root).partition_values(self.root, "batch_id")
-        return self.batch(max(map(int, batches), default=0))
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """The rows whose keys no earlier batch wrote."""
-        earlier = self.read().where(F.col("batch_id") < batch_id).select(*keys)
-        return rows.join(earlier, list(keys), "left_anti")
