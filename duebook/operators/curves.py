@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import literal, month_number, month_start
+from duebook.functions.dates import date_sql, literal, month_number, month_start
 from duebook.functions.delinquency import bad_flag, is_bad
 from duebook.functions.numbers import positive_sum, total_where
 from duebook.operators.silver import with_loan_id
@@ -90,7 +90,7 @@ def ever_bad_curves(silver: DataFrame, dates: Sequence[date], threshold: int = B
         F.min(F.when(is_bad(threshold), F.col("mob"))).alias("first_bad_mob"),
     )
     histogram = loans.where(F.col("vintage").between(first, last)).groupBy("vintage", "first_bad_mob")
-    ages = F.sequence(F.lit(0), month_number(last) - month_number("vintage"))
+    ages = F.sequence(F.lit(0), month_number(date_sql(max(dates))) - month_number("vintage"))
     curves = histogram.count().select("*", F.explode(ages).alias("mob")).groupBy("vintage", "mob").agg(
         F.sum("count").alias("loans"),
         total_where(F.col("first_bad_mob") <= F.col("mob"), "count").alias("ever_bad_loans"),
