@@ -18,7 +18,8 @@ _PLAIN_AMOUNT = r"\A *\d{1,12}(?:\.\d\d?)? *\z"
 
 
 def _cast_matching(cell: str, pattern: str, kind: str, looks_plain: str = "false") -> str:
-    return f"CASE WHEN {looks_plain} OR {cell} RLIKE r'{pattern}' THEN try_cast({cell} AS {kind}) END"
+    may_cast = f"{looks_plain} OR {cell} RLIKE r'{pattern}'"
+    return f"CASE WHEN {may_cast} THEN try_cast({cell} AS {kind}) END"
 
 
 def _number(cell: str, kind: str) -> str:

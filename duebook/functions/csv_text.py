@@ -17,19 +17,18 @@ def lines(text: Column) -> Column:
     return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def raw_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, with their quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), F.lit(1))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The content of a field; null if it is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"')
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+def fields(line: Column) -> Column:
+    """The comma-separated fields of a line. A quoted one may hold commas and doubled quotes."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), F.lit(1))
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def header_names(line: Column) -> Column:
     """The fields of a header line, with ASCII letters in lower case."""
-    return F.transform(raw_fields(F.translate(line, ascii_uppercase, ascii_lowercase)), unquote)
+    return fields(F.translate(line, ascii_uppercase, ascii_lowercase))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

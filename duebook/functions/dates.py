@@ -38,6 +38,6 @@ def is_month_start(day: Column | str) -> Column:
     return F.dayofmonth(day) == 1
 
 
-def month_number(column: str) -> Column:
+def month_number(day: Column | str) -> Column:
     """Months since January of year 1, so that differences count calendar months."""
-    return F.expr(f"year({column}) * 12 + month({column}) - 13")
+    return F.year(day) * 12 + F.month(day) - 13

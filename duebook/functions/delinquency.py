@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import month_number
 from duebook.policy import BAD_DPD
 
 # Ageing buckets, each with the days past due at which it starts.
@@ -27,8 +26,13 @@ def first_missed_date() -> Column:
 
     A count that would reach back before year 1 comes from a broken amount and gives null.
     """
-    in_calendar = F.col("installments_missed").between(1, month_number("snapshot_date"))
-    return F.when(in_calendar, F.expr("add_months(snapshot_date, -installments_missed)"))
+    return F.expr("""
+        CASE
+            WHEN installments_missed > 0
+                AND installments_missed < 12 * (year(snapshot_date) - 1) + month(snapshot_date)
+            THEN add_months(snapshot_date, -installments_missed)
+        END
+    """)
 
 
 def days_past_due() -> Column:
@@ -46,6 +50,12 @@ def bad_flag(threshold: int | str = BAD_DPD, dpd: str = "dpd") -> Column:
     return is_bad(threshold, dpd).cast("int")
 
 
+def bad_counts(threshold: int = BAD_DPD) -> list[Column]:
+    """The aggregates ``row_count``, ``bad_rows`` and ``bad_rate``."""
+    rows, bads = F.count("*"), F.count_if(is_bad(threshold))
+    return [rows.alias("row_count"), bads.alias("bad_rows"), (bads / rows).alias("bad_rate")]
+
+
 def bucket_number() -> Column:
     """The position of the row's ageing bucket, from 0 for current; null if ``dpd`` is."""
     return F.expr(" + ".join(f"int(dpd >= {floor})" for floor in BUCKET_FLOORS.values() if floor))

@@ -6,6 +6,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.jobs.layers import build_gold, build_silver, land_bronze
 from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
@@ -66,6 +67,6 @@ def backfill(
 
 def labels_with_run_no(mart: Datamart) -> DataFrame:
     """The label store, with the number of the run that last built each row's snapshot."""
-    runs = mart.runs.status().select("snapshot_date", "run_no")
+    run_per_date = F.broadcast(mart.runs.status().select("snapshot_date", "run_no"))
     labels = mart.gold.read()
-    return labels.join(runs, "snapshot_date", "left").select(*labels.columns, "run_no")
+    return labels.join(run_per_date, "snapshot_date", "left").select(*labels.columns, "run_no")

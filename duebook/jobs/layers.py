@@ -2,24 +2,21 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from duebook.functions import cells
 from duebook.operators import bronze, gold, silver
-from duebook.operators.spine import counts_on_every_date
 from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
 from duebook.sources.datamart import Datamart
 from duebook.sources.extract import conform
-from duebook.sources.local import distinct_arguments
-from duebook.sources.stores import RowCounts, stack
+from duebook.sources.stores import RowCounts
 
 log = logging.getLogger(__name__)
 
 
-def _report(what: str, counts: RowCounts) -> RowCounts:
+def report(what: str, counts: RowCounts) -> RowCounts:
+    """Log one line per date, and pass the counts on."""
     for day, rows in counts.items():
         log.info("%s %s: %d rows", what, day, rows)
     return counts
@@ -28,7 +25,7 @@ def _report(what: str, counts: RowCounts) -> RowCounts:
 def land_bronze(source: DataFrame, mart: Datamart, dates: Sequence[date]) -> RowCounts:
     """Replace the dates in bronze with the source's rows of those dates."""
     rows = bronze.select_snapshots(conform(source), dates)
-    return _report("bronze", mart.bronze.replace(rows, dates))
+    return report("bronze", mart.bronze.replace(rows, dates))
 
 
 def build_silver(
@@ -36,7 +33,7 @@ def build_silver(
 ) -> RowCounts:
     """Replace the dates in silver from their stored bronze snapshots."""
     rows = silver.silver_rows(mart.bronze.read(dates), numeric_extras)
-    return _report("silver", mart.silver.replace(rows, dates, regroup=False))
+    return report("silver", mart.silver.replace(rows, dates, regroup=False))
 
 
 def load_silver(
@@ -47,7 +44,7 @@ def load_silver(
 ) -> RowCounts:
     """Replace the dates in silver straight from the source, where no raw copy is wanted."""
     rows = silver.silver_rows(bronze.select_snapshots(conform(source), dates), numeric_extras)
-    return _report("silver", mart.silver.replace(rows, dates))
+    return report("silver", mart.silver.replace(rows, dates))
 
 
 def build_gold(
@@ -55,17 +52,11 @@ def build_gold(
 ) -> RowCounts:
     """Replace the dates in the label store from their stored silver snapshots."""
     rows = gold.labels(mart.silver.read(dates), definition)
-    return _report("gold", mart.gold.replace(rows, dates))
-
-
-def label_snapshot(mart: Datamart, day: date, definition: LabelDefinition) -> RowCounts:
-    """Label one stored silver snapshot, and report how many rows the labels were drawn from."""
-    _report("read from silver", {day: mart.silver.read([day]).count()})
-    return build_gold(mart, [day], definition)
+    return report("gold", mart.gold.replace(rows, dates))
 
 
 def relabel(mart: Datamart, definition: LabelDefinition) -> RowCounts:
-    """Switch every snapshot of the label store to another definition."""
+    """Switch every snapshot of the label store to another definition, from stored silver."""
     return build_gold(mart, mart.gold.dates(), definition)
 
 
@@ -74,47 +65,8 @@ def build_definitions(
     mart: Datamart,
     dates: Sequence[date],
     definitions: Sequence[LabelDefinition],
-) -> None:
+) -> dict[str, RowCounts]:
     """Replace the given definitions in the side-by-side store, and leave all others alone."""
     rows = gold.labels_side_by_side(silver_rows, definitions)
-    mart.definitions.replace(rows, definitions, dates)
-
-
-def serve_snapshot_requests(requests: DataFrame, source: DataFrame, mart: Datamart) -> DataFrame:
-    """Land every well-formed requested date in bronze, and answer each request.
-
-    The source is read once however many dates are asked for, and however often.
-    """
-    parsed = requests.withColumn("snapshot_date", cells.day_argument("snapshot_arg"))
-    dates = [day for (day,) in distinct_arguments(parsed.select("snapshot_date"))]
-    land_bronze(source, mart, dates)
-    stored = counts_on_every_date(mart.bronze.row_counts(dates), dates)
-    accepted = F.col("snapshot_date").isNotNull().alias("accepted")
-    answered = parsed.join(F.broadcast(stored), "snapshot_date", "left")
-    return answered.select("request_id", accepted, "snapshot_date", "row_count")
-
-
-def quarantine(source: DataFrame, mart: Datamart, dates: Sequence[date]) -> DataFrame:
-    """Add the rows that a backfill of the dates drops to the quarantine, and read them back.
-
-    Each run writes a folder of its own, so what earlier runs set aside is kept.
-    """
-    rows = bronze.rows_left_out(conform(source), dates)
-    folder = f"{mart.quarantine}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    rows.write.parquet(folder)
-    log.info("quarantined rows are in %s", folder)
-    return mart.spark.read.schema(rows.schema).parquet(folder)
-
-
-def stored_row_counts(mart: Datamart, dates: Sequence[date]) -> DataFrame:
-    """What each layer holds for each date, counted from the files."""
-    stores = {"bronze_rows": mart.bronze, "silver_rows": mart.silver, "gold_rows": mart.gold}
-    counts = (s.row_counts(dates).withColumnRenamed("row_count", n) for n, s in stores.items())
-    return counts_on_every_date(stack(counts), dates)
-
-
-def inspect_labels(mart: Datamart, rows: int = 20) -> DataFrame:
-    """Report the columns that the label store's files hold, and preview its first rows."""
-    stored = mart.gold.read_as_stored()
-    log.info("label store columns: %s", ", ".join(map(" ".join, stored.dtypes)))
-    return gold.preview(stored, rows)
+    written = mart.definitions.replace(rows, definitions, dates)
+    return {name: report(name, counts) for name, counts in written.items()}

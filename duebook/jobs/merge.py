@@ -1,21 +1,18 @@
 """Merge the source's change feed into stored snapshots, rewriting only those it touches."""
 
-import logging
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from duebook.jobs.layers import report
 from duebook.operators import corrections
 from duebook.schema import SILVER_COLUMNS
 from duebook.sources.datamart import Datamart
 from duebook.sources.stores import RowCounts
 
-log = logging.getLogger(__name__)
-
 
 def touched_dates(changes: DataFrame) -> list[date]:
-    """The snapshot dates that the changes address: one value per snapshot at most."""
+    """The dates that changes to stored snapshots address: one value per snapshot at most."""
     return sorted(day for (day,) in changes.select("snapshot_date").distinct().collect())
 
 
@@ -30,15 +27,10 @@ def merge_into_silver(changes: DataFrame, mart: Datamart) -> RowCounts:
     dates = touched_dates(incoming)
     if not dates:
         return {}
-    known = mart.corrections.read(_among(dates, mart.corrections.dates()))
+    known = mart.corrections.read(set(dates).intersection(mart.corrections.dates()))
     contenders = known.unionByName(incoming.select(*known.columns))
-    mart.corrections.replace(corrections.latest_changes(contenders, list(SILVER_COLUMNS)), dates)
-
-    merged = corrections.corrected_silver(mart.silver.read_as_stored(dates), mart.corrections.read(dates))
-    counts = mart.silver.replace(merged, dates)
-    log.info("merged changes into %d silver snapshots", len(counts))
-    return counts
-
+    mart.corrections.replace(corrections.latest_changes(contenders, SILVER_COLUMNS), dates)
 
-def _among(dates: Sequence[date], stored: Sequence[date]) -> list[date]:
-    return sorted(set(dates) & set(stored))
+    stored, winners = mart.silver.read_as_stored(dates), mart.corrections.read(dates)
+    merged = corrections.corrected_silver(stored, winners)
+    return report("merged silver", mart.silver.replace(merged, dates))

@@ -1,4 +1,4 @@
-"""Find loans whose amounts are rare, by histogram-based outlier scores (Goldstein and Dengel, 2012)."""
+"""Find loans with rare amounts, by histogram-based outlier scores (Goldstein and Dengel, 2012)."""
 
 import math
 

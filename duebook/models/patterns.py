@@ -1,12 +1,11 @@
 """Cluster loans by the shape of their arrears."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import clamp
-from duebook.operators.silver import with_loan_id
+from duebook.models.k_means import Centres
+from duebook.operators.filters import with_loan_id
 from duebook.policy import FINAL_INSTALLMENT
 from duebook.sources.scratch import materialize
 
@@ -26,17 +25,11 @@ def missed_patterns(silver: DataFrame, months: int = FINAL_INSTALLMENT) -> DataF
 def repayment_clusters(
     silver: DataFrame, clusters: int = 5, months: int = FINAL_INSTALLMENT, seed: int = 0
 ) -> DataFrame:
-    """Put each loan with a complete pattern into one of a few k-means clusters.
-
-    Most loans share a pattern with many others, so k-means runs on the distinct patterns weighted
-    by their loans. That has the same cost function as running it on every loan.
-    """
+    """Put each loan with a complete pattern into a k-means cluster, numbered from the mildest."""
     loans = materialize(missed_patterns(silver, months))
-    features = array_to_vector(F.col("pattern"))
-    if loans.isEmpty():
-        clustered = loans.withColumn("cluster_id", F.lit(0))
-    else:
-        distinct = loans.groupBy("pattern").count().withColumn("features", features)
-        k_means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id")
-        clustered = k_means.fit(distinct).transform(loans.withColumn("features", features))
-    return clustered.selectExpr("loan_id", "array_join(pattern, ',') AS missed_pattern", "cluster_id")
+    centres = Centres.fit(loans, "pattern", clusters, seed)
+    return loans.select(
+        "loan_id",
+        F.array_join("pattern", ",").alias("missed_pattern"),
+        centres.nearest("pattern").alias("cluster_id"),
+    )

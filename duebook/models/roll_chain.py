@@ -1,10 +1,10 @@
-"""The loan book as a Markov chain over ageing buckets, with the observed roll rates as its steps."""
+"""The loan book as a Markov chain over ageing buckets, whose steps are the observed roll rates."""
 
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import literal
@@ -23,8 +23,8 @@ class RollChain:
     @classmethod
     def observe(cls, silver: DataFrame, last_date: date) -> "RollChain":
         """Count the moves up to the last date and the book on it, in one pass."""
-        counted = bucket_moves(silver.where(F.col("snapshot_date") <= literal(last_date)), last_date)
-        totals = counted.groupBy("from_bucket", "to_bucket").sum("loans")
+        known = silver.where(F.col("snapshot_date") <= literal(last_date))
+        totals = bucket_moves(known, last_date).groupBy("from_bucket", "to_bucket").sum("loans")
         moves, book = np.zeros((len(BUCKETS), len(BUCKETS))), np.zeros(len(BUCKETS))
         for source, target, loans in totals.collect():
             if target is None:
@@ -55,20 +55,22 @@ class RollChain:
         return self.book @ np.linalg.matrix_power(self.shares, months)
 
 
-def default_chance_table(spark: SparkSession, chain: RollChain) -> DataFrame:
+def default_chances(silver: DataFrame, last_date: date) -> DataFrame:
     """The chance of ever defaulting from each other bucket that loans were seen to move from."""
+    chain = RollChain.observe(silver, last_date)
     rows = zip(BUCKETS, map(int, chain.moves.sum(axis=1)), chain.default_chances(), strict=True)
-    observed = [(name, moves, chance) for name, moves, chance in rows if moves and name != DEFAULTED]
+    seen = [(name, moves, chance) for name, moves, chance in rows if moves and name != DEFAULTED]
     columns = {"bucket": "string", "moves": "bigint", "default_chance": "double"}
-    return local_table(spark, observed, columns)
+    return local_table(silver.sparkSession, seen, columns)
 
 
-def forecast_table(spark: SparkSession, chain: RollChain, months: int = 12) -> DataFrame:
-    """The expected loans in every bucket for each of the coming months."""
+def bucket_forecast(silver: DataFrame, last_date: date, months: int = 12) -> DataFrame:
+    """The expected loans in every bucket for each of the months after the last date."""
+    chain = RollChain.observe(silver, last_date)
     rows = [
         (ahead, bucket, loans)
         for ahead in range(1, months + 1)
         for bucket, loans in zip(BUCKETS, chain.book_after(ahead), strict=True)
     ]
     columns = {"months_ahead": "int", "bucket": "string", "expected_loans": "double"}
-    return local_table(spark, rows, columns)
+    return local_table(silver.sparkSession, rows, columns)

@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 
 from duebook.functions.delinquency import bad_flag
 from duebook.operators.components import connected_components
+from duebook.operators.filters import with_customer_id, with_loan_id
 from duebook.operators.gold import one_label_per_loan
 from duebook.operators.groups import with_group_summary
-from duebook.operators.silver import with_loan_id
 from duebook.policy import BAD_DPD, STANDARD_LABEL, LabelDefinition
 from duebook.sources.scratch import materialize
 
 
-def with_customer_id(rows: DataFrame) -> DataFrame:
-    """The rows that can be traced to a borrower."""
-    return rows.where(F.col("customer_id").isNotNull())
-
-
 def borrower_labels(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
     """Label each borrower who has a loan at the label's age: by those loans, and by any loan."""
     borrower = ["customer_id", "snapshot_date"]
     bad = bad_flag(definition.dpd)
-    loans = with_customer_id(silver).groupBy(*borrower, "loan_id").agg(
-        F.max(F.when(F.col("mob") == definition.mob, bad)).alias("label"), F.max(bad).alias("bad")
+    label = F.when(F.col("mob") == definition.mob, bad)
+    loans = (
+        with_customer_id(silver)
+        .groupBy(*borrower, "loan_id")
+        .agg(F.max(label).alias("label"), F.max(bad).alias("bad"))
     )
     borrowers = loans.groupBy(*borrower).agg(
         F.max("label").alias("own_label"),
@@ -34,14 +32,17 @@ def borrower_labels(silver: DataFrame, definition: LabelDefinition = STANDARD_LA
 
 
 def repeat_borrower_bad_rate(labels: DataFrame) -> DataFrame:
-    """Bad rates by what the borrower's labels of earlier dates said."""
+    """Bad rates by what the borrower's labels of earlier dates said.
+
+    Loans are counted per borrower and date first, so a borrower's window has a row per snapshot.
+    """
     loans = with_customer_id(one_label_per_loan(labels))
     by_date = loans.groupBy("customer_id", "snapshot_date").agg(
         F.count("*").alias("loans"), F.sum("label").alias("bad_loans")
     )
     earlier = Window.partitionBy("customer_id").orderBy("snapshot_date")
-    earlier_bad = F.sum("bad_loans").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    history = F.when(earlier_bad > 0, "some_bad").when(earlier_bad == 0, "all_good").otherwise("none")
+    bads = F.sum("bad_loans").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    history = F.when(bads > 0, "some_bad").when(bads == 0, "all_good").otherwise("none")
     judged = by_date.withColumn("borrower_history", history)
     totals = judged.groupBy("snapshot_date", "borrower_history").agg(
         F.sum("loans").alias("loans"), F.sum("bad_loans").alias("bad_loans")
@@ -55,20 +56,12 @@ def linked_borrowers(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     Every holder of a loan is linked to its least holder, the anchor, rather than to each other
     holder. The loan is counted at its anchor, which counts it once for the group.
     """
-    rows = with_customer_id(with_loan_id(silver))
-    holdings = materialize(
-        rows.groupBy("loan_id", "customer_id").agg(F.max(bad_flag(threshold)).alias("bad"))
-    )
-    anchored = materialize(
-        with_group_summary(
-            holdings, ["loan_id"], "customer_id", anchor=(F.min, "customer_id"), bad_loan=(F.max, "bad")
-        )
-    )
-    links = anchored.select(F.col("customer_id").alias("src"), F.col("anchor").alias("dst"))
+    holdings = _anchored_holdings(silver, threshold)
+    links = holdings.selectExpr("customer_id AS src", "anchor AS dst")
     components = connected_components(links).withColumnRenamed("node", "customer_id")
 
     is_anchor = F.col("customer_id") == F.col("anchor")
-    borrowers = anchored.groupBy("customer_id").agg(
+    borrowers = holdings.groupBy("customer_id").agg(
         F.lit(1).cast("bigint").alias("ids"),
         F.count_if(is_anchor).alias("loans"),
         F.count_if(is_anchor & (F.col("bad_loan") == 1)).alias("bad_loans"),
@@ -80,9 +73,19 @@ def linked_borrowers(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
         "group_bad_loans": (F.sum, "bad_loans"),
     }
     placed = materialize(borrowers.join(components, "customer_id", "left"))
-    alone = placed.where(F.col("component").isNull()).select(
+    # Most borrowers are a group of their own and need no further shuffle.
+    alone = placed.where("component IS NULL").select(
         "customer_id", *(F.col(column).alias(name) for name, (_, column) in measures.items())
     )
-    linked = placed.where(F.col("component").isNotNull())
-    grouped = with_group_summary(linked, ["component"], "customer_id", **measures)
+    linked = placed.where("component IS NOT NULL")
+    grouped = with_group_summary(linked, ["component"], "customer_id", measures)
     return grouped.select(*alone.columns).unionByName(alone)
+
+
+def _anchored_holdings(silver: DataFrame, threshold: int) -> DataFrame:
+    """One row per loan and holder, with the loan's ``anchor`` and whether it is a ``bad_loan``."""
+    rows = with_customer_id(with_loan_id(silver))
+    holdings = rows.groupBy("loan_id", "customer_id").agg(F.max(bad_flag(threshold)).alias("bad"))
+    per_loan = {"anchor": (F.min, "customer_id"), "bad_loan": (F.max, "bad")}
+    anchored = with_group_summary(materialize(holdings), ["loan_id"], "customer_id", per_loan)
+    return materialize(anchored.select("customer_id", "anchor", "bad_loan"))

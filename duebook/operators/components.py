@@ -1,33 +1,37 @@
 """Connected components of a graph given as a table of edges."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.sources.scratch import materialize
 
+# A task holds this many Arrow batches of edges at a time, whatever the size of its partition.
+_BATCHES_PER_BLOCK = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` with an edge (``src``, ``dst``) to another node to its ``component``.
 
-    The component is named by an arbitrary one of its nodes. This is randomised contraction
-    (Boegeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    neighbours has the least hash, and the edges are renamed to match. A pass removes a constant
-    share of the nodes on average, so chains of any length take a logarithmic number of passes.
-    Each step is a written table, which lets Spark broadcast it when small and split the join
-    around hubs when not.
+    Nodes are text, and a component is named by an arbitrary one of them. This is randomised
+    contraction (Boegeholz, Brand and Todor, 2020): nodes merge into connected nodes of lower hash,
+    and the edges are renamed to match. A pass removes a constant share of the nodes on average, so
+    chains of any length take a logarithmic number of passes. Each step is a written table, which
+    lets Spark broadcast it when small and split the join around hubs when not.
     """
-    merges = []
+    merges: list[DataFrame] = []
     remaining = _distinct_edges(edges)
-    for attempt in count():
-        if remaining.isEmpty():
-            break
-        merges.append(materialize(_merge_targets(remaining, attempt)))
-        remaining = _distinct_edges(_rename(_rename(remaining, "src", merges[-1]), "dst", merges[-1]))
+    while not remaining.isEmpty():
+        merge = materialize(_merge_targets(remaining, seed=len(merges)))
+        remaining = _distinct_edges(_rename(_rename(remaining, "src", merge), "dst", merge))
+        merges.append(merge)
 
     if not merges:
-        return remaining.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        return remaining.toDF("node", "component")
     # Later passes are smaller, so the merges are composed from the last back to the first.
     components = merges.pop()
     for earlier in reversed(merges):
@@ -40,15 +44,39 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
 
 
-def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
-    src, dst = (F.struct(F.xxhash64(end, F.lit(attempt)), end) for end in ("src", "dst"))
-    src, dst = (end.cast(f"struct<hash:bigint,id:{dict(edges.dtypes)['src']}>") for end in (src, dst))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(src, dst).alias("to"))
-    return offers.groupBy("node").agg(F.min("to")["id"].alias("component"))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the node of least hash that any one block of edges connects it to.
+
+    That is at least as far as its best neighbour, and a hub yields one row per block.
+    """
+
+    # Nested, so that it is shipped with the task and executors need not import this package.
+    def offer_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
+            ends = block["ends"].flatten().dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = block["hashes"].flatten()
+            by_hash = np.argsort(hashes)
+            pairs = np.argsort(by_hash)[ends.indices].reshape(-1, 2)
+
+            # Nodes are now numbered by hash. Hook roots onto lower ones until no edge spans two.
+            root = np.arange(len(by_hash))
+            while np.diff(roots := root[pairs]).any():
+                np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+
+            nodes = ends.dictionary.take(by_hash)
+            offers = {"node": nodes, "target": nodes.take(root), "hash": hashes[by_hash][root]}
+            yield pa.record_batch(offers)
+
+    hashes = F.array(*(F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")))
+    hashed = edges.select(F.array("src", "dst").alias("ends"), hashes.alias("hashes"))
+    offers = hashed.mapInArrow(offer_targets, "node string, target string, hash bigint")
+    return offers.groupBy("node").agg(F.min_by("target", "hash").alias("component"))
 
 
 def _rename(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components, where the mapping has them."""
-    lookup = mapping.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
-    renamed = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_renamed", column))
-    return renamed.select(*rows.columns)
+    renamed = rows.join(mapping.toDF(column, "_renamed"), column, "left")
+    return renamed.withColumn(column, F.coalesce("_renamed", column)).select(*rows.columns)

@@ -4,17 +4,18 @@ A change addresses a loan and a snapshot date. It either withdraws their rows or
 by one, and the change booked last wins, with ``change_id`` breaking ties.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import literal
 from duebook.functions.delinquency import bad_flag
 from duebook.operators import gold
-from duebook.operators.bronze import select_snapshots, with_snapshot_date
-from duebook.operators.silver import silver_rows, with_loan_id
+from duebook.operators.bronze import select_snapshots
+from duebook.operators.filters import with_loan_id
+from duebook.operators.silver import silver_rows
 from duebook.operators.versions import versions
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import LOAN_MONTH, quoted
@@ -29,7 +30,7 @@ def silver_changes(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
     return with_loan_id(silver_rows(select_snapshots(changes, dates)))
 
 
-def latest_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def latest_changes(changes: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The winning change of each loan and date, deletions included. Works on streams too."""
     others = [name for name in columns if name not in LOAN_MONTH]
     latest = F.max(F.struct("changed_at", "change_id", "is_deleted", *others)).alias("latest")
@@ -37,14 +38,20 @@ def latest_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _overrule(rows: DataFrame, winners: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Swap the rows of every key that has a winner for the replacements.
+
+    Winners should be read from a written table. Spark then broadcasts them if they are few, and
+    otherwise can split the join around a key that holds many rows, which it can't do for a side
+    that comes straight from an aggregation.
+    """
     untouched = rows.join(winners.select(*LOAN_MONTH), LOAN_MONTH, "left_anti")
-    in_order = untouched.select(*map(quoted, rows.columns))
+    in_order = untouched.selectExpr(*map(quoted, rows.columns))
     return in_order.unionByName(replacements, allowMissingColumns=True)
 
 
 def corrected_silver(silver: DataFrame, winners: DataFrame) -> DataFrame:
     """Silver rows after the winning changes, with the ``change_id`` that made each, if any."""
-    replacements = winners.where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
+    replacements = winners.where("NOT is_deleted").drop("changed_at", "is_deleted")
     return _overrule(silver, winners, replacements)
 
 
@@ -52,12 +59,15 @@ def corrected_labels(
     labels: DataFrame, winners: DataFrame, definition: LabelDefinition = STANDARD_LABEL
 ) -> DataFrame:
     """Labels after the winning changes, with the ``change_id`` that made each, if any."""
-    replacements = gold.labels(winners.where(~F.col("is_deleted")), definition, keep=["change_id"])
+    replacements = gold.labels(winners.where("NOT is_deleted"), definition, keep=["change_id"])
     return _overrule(labels, winners, replacements)
 
 
 def labels_as_of(
-    labels: DataFrame, changes: DataFrame, cutoff: date, definition: LabelDefinition = STANDARD_LABEL
+    labels: DataFrame,
+    changes: DataFrame,
+    cutoff: date,
+    definition: LabelDefinition = STANDARD_LABEL,
 ) -> DataFrame:
     """The labels as they were known when the cutoff day began. Takes :func:`silver_changes`."""
     had_passed = F.col("snapshot_date") < literal(cutoff)
@@ -69,11 +79,13 @@ def labels_as_of(
 def label_history(
     labels: DataFrame, changes: DataFrame, definition: LabelDefinition = STANDARD_LABEL
 ) -> DataFrame:
-    """Every version of each loan and date's label, null while there is none."""
+    """Every version of each loan and date's label, null while there is none.
+
+    Takes the labels before any change, and :func:`silver_changes`.
+    """
     labelled = ~F.col("is_deleted") & (F.col("mob") == definition.mob)
-    corrections = changes.select(
-        *LOAN_MONTH, "changed_at", "change_id", F.when(labelled, bad_flag(definition.dpd)).alias("label")
-    )
+    label = F.when(labelled, bad_flag(definition.dpd)).alias("label")
+    corrections = changes.select(*LOAN_MONTH, "changed_at", "change_id", label)
     originals = with_loan_id(labels).select(*LOAN_MONTH, "label")
     # One aggregation both drops repeated deliveries and picks the worst of repeated originals.
     events = (
@@ -81,24 +93,21 @@ def label_history(
         .groupBy(*LOAN_MONTH, "changed_at", "change_id")
         .agg(F.max("label").alias("label"))
     )
-    return versions(events, LOAN_MONTH, "changed_at", "change_id", "label").select(
-        *LOAN_MONTH,
-        "version_no",
-        "label",
-        "change_id",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
+    return versions(events, LOAN_MONTH, "changed_at", "change_id", "label").selectExpr(
+        *LOAN_MONTH, "version_no", "label", "change_id", "changed_at AS valid_from", "valid_to"
     )
 
 
 def label_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The loans and dates whose worst label differs between two sets of labels."""
     before, after = F.col("old_label"), F.col("new_label")
-    both = old.select(*LOAN_MONTH, F.col("label").alias("old_label")).unionByName(
-        new.select(*LOAN_MONTH, F.col("label").alias("new_label")), allowMissingColumns=True
+    both = old.selectExpr(*LOAN_MONTH, "label AS old_label").unionByName(
+        new.selectExpr(*LOAN_MONTH, "label AS new_label"), allowMissingColumns=True
     )
-    compared = with_loan_id(both).groupBy(*LOAN_MONTH).agg(
-        F.max(before).alias("old_label"), F.max(after).alias("new_label")
+    compared = (
+        with_loan_id(both)
+        .groupBy(*LOAN_MONTH)
+        .agg(F.max(before).alias("old_label"), F.max(after).alias("new_label"))
     )
     kind = (
         F.when(before.isNull(), "added")
@@ -107,56 +116,3 @@ def label_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise("to_good")
     )
     return compared.where(~before.eqNullSafe(after)).withColumn("change_kind", kind)
-
-
-def booking_day() -> Column:
-    """The calendar day on which a change was booked, as written."""
-    return F.col("changed_at").cast("date")
-
-
-def settling_time(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """How many changes each snapshot got, and exact quantiles of the days they took to come."""
-    lag = F.datediff(booking_day(), "snapshot_date").alias("lag")
-    distinct = select_snapshots(changes, dates).select("change_id", *LOAN_MONTH, lag).distinct()
-    # One grouping gives the histogram of lags and, in the rows without a lag, the loans.
-    by_lag, by_loan = ["snapshot_date", "lag"], ["snapshot_date", "loan_id"]
-    counted = distinct.groupingSets([by_lag, by_loan], "snapshot_date", "lag", "loan_id").count()
-    histogram = counted.groupBy(*by_lag).agg(
-        F.sum(F.when(F.col("lag").isNotNull(), F.col("count"))).alias("changes"),
-        F.count("loan_id").alias("loans"),
-    )
-    snapshot = Window.partitionBy("snapshot_date")
-    running = histogram.withColumns(
-        {
-            "so_far": F.sum("changes").over(snapshot.orderBy("lag")),
-            "total": F.sum("changes").over(snapshot),
-        }
-    )
-
-    def least_lag_covering(tenths: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 10 >= F.col("total") * tenths, F.col("lag")))
-
-    return running.groupBy("snapshot_date").agg(
-        F.sum("changes").alias("change_count"),
-        F.sum("loans").alias("loans"),
-        least_lag_covering(5).alias("median_lag"),
-        least_lag_covering(9).alias("p90_lag"),
-        F.max("lag").alias("max_lag"),
-    )
-
-
-def change_facts(changes: DataFrame, backdated_after: int = 31) -> DataFrame:
-    """Per delivered change: its day, whether it deletes, and whether it reaches far back."""
-    backdated = F.datediff(booking_day(), "snapshot_date") > backdated_after
-    return with_snapshot_date(changes).select(
-        "change_id", booking_day().alias("change_day"), "is_deleted", backdated.alias("backdated")
-    )
-
-
-def daily_change_counts(distinct_facts: DataFrame) -> DataFrame:
-    """Changes, deletions and backdated changes per day, from :func:`change_facts` without copies."""
-    return distinct_facts.groupBy("change_day").agg(
-        F.count("*").alias("change_count"),
-        F.count_if("is_deleted").alias("deletions"),
-        F.count_if("backdated").alias("backdated"),
-    )

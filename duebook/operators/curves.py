@@ -1,4 +1,4 @@
-"""Bad rates by age, origination month, segment and date.
+"""Bad rates by the age of the loan.
 
 Each report first reduces the rows to counts. Windows then run over those counts only, whose
 number depends on the calendar and the loan terms, not on the size of the book.
@@ -10,22 +10,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import date_sql, literal, month_number, month_start
-from duebook.functions.delinquency import bad_flag, is_bad
+from duebook.functions.dates import literal, month_number, month_start
+from duebook.functions.delinquency import bad_counts, bad_flag, is_bad
 from duebook.functions.numbers import positive_sum, total_where
-from duebook.operators.silver import with_loan_id
-from duebook.operators.spine import counts_on_every_date
-from duebook.policy import BAD_DPD, COHORT_CUTOFF, FINAL_INSTALLMENT, STANDARD_LABEL, LabelDefinition
+from duebook.operators.filters import completed_loans, with_loan_id
+from duebook.policy import BAD_DPD, COHORT_CUTOFF, FINAL_INSTALLMENT
 
 
-def completed_loans(silver: DataFrame, cutoff: date = COHORT_CUTOFF) -> DataFrame:
-    """The rows of loans known to have started before the cutoff."""
-    return silver.where(F.col("loan_start_date") < literal(cutoff))
-
-
-def with_dpd_flag(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
-    """Add ``dpd_flag``: 1 from the threshold on, else 0."""
-    return silver.withColumn("dpd_flag", bad_flag(threshold))
+def flagged_cohort(
+    silver: DataFrame, threshold: int = BAD_DPD, cutoff: date = COHORT_CUTOFF
+) -> DataFrame:
+    """The rows of completed loans with a ``dpd_flag``: 1 from the threshold on, else 0."""
+    return completed_loans(silver, cutoff).withColumn("dpd_flag", bad_flag(threshold))
 
 
 def actual_bads(
@@ -35,20 +31,15 @@ def actual_bads(
     final_installment: int = FINAL_INSTALLMENT,
 ) -> DataFrame:
     """Completed loans at their final installment, flagged bad or good."""
-    final = completed_loans(silver, cutoff).where(F.col("installment_num") == final_installment)
-    return with_dpd_flag(final, threshold)
-
-
-def _bad_rate(bad: Column) -> list[Column]:
-    rows, bad_rows = F.count("*"), F.count_if(bad)
-    return [rows.alias("row_count"), bad_rows.alias("bad_rows"), (bad_rows / rows).alias("bad_rate")]
+    final = silver.where(F.col("installment_num") == final_installment)
+    return flagged_cohort(final, threshold, cutoff)
 
 
 def bad_counts_by_mob(
     silver: DataFrame, threshold: int = BAD_DPD, cutoff: date = COHORT_CUTOFF
 ) -> DataFrame:
     """Rows, bad rows and bad rate of completed loans per month on book. Works on streams too."""
-    return completed_loans(silver, cutoff).groupBy("mob").agg(*_bad_rate(is_bad(threshold)))
+    return completed_loans(silver, cutoff).groupBy("mob").agg(*bad_counts(threshold))
 
 
 def bad_rate_by_mob(
@@ -63,8 +54,9 @@ def bad_rate_by_threshold(
 ) -> DataFrame:
     """The bad-rate curve for each threshold, all drawn from one histogram of days past due."""
     histogram = completed_loans(silver, cutoff).groupBy("mob", "dpd").count()
-    each = F.explode(F.lit(sorted(set(thresholds))).cast("array<int>")).alias("dpd_threshold")
-    counted = histogram.select(each, "*").groupBy("dpd_threshold", "mob").agg(
+    each = F.explode(F.lit(sorted(set(thresholds))).cast("array<int>"))
+    paired = histogram.withColumn("dpd_threshold", each)
+    counted = paired.groupBy("dpd_threshold", "mob").agg(
         F.sum("count").alias("row_count"),
         total_where(is_bad("dpd_threshold"), "count").alias("bad_rows"),
     )
@@ -73,25 +65,33 @@ def bad_rate_by_threshold(
 
 def vintage_curves(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     """The bad rate per origination month and month on book, by rows and by balance."""
-    rows = silver.where(F.col("loan_start_date").isNotNull()).withColumn(
-        "bad_balance", F.when(is_bad(threshold), F.col("balance"))
-    )
+    dated = silver.where("loan_start_date IS NOT NULL")
+    rows = dated.withColumn("bad_balance", F.when(is_bad(threshold), F.col("balance")))
+    balance_share = F.try_divide(positive_sum("bad_balance"), positive_sum("balance"))
     return rows.groupBy(month_start("loan_start_date").alias("vintage"), "mob").agg(
-        *_bad_rate(is_bad(threshold)),
-        F.try_divide(positive_sum("bad_balance"), positive_sum("balance")).alias("bad_balance_share"),
+        *bad_counts(threshold), balance_share.alias("bad_balance_share")
     )
 
 
-def ever_bad_curves(silver: DataFrame, dates: Sequence[date], threshold: int = BAD_DPD) -> DataFrame:
+def _first_bad_mob(threshold: int) -> Column:
+    return F.min(F.when(is_bad(threshold), F.col("mob")))
+
+
+def ever_bad_curves(
+    silver: DataFrame, dates: Sequence[date], threshold: int = BAD_DPD
+) -> DataFrame:
     """For vintages within the dates, the share of loans that have been bad by each age."""
     first, last = literal(min(dates)), literal(max(dates))
-    loans = with_loan_id(silver).groupBy("loan_id").agg(
+    by_loan = with_loan_id(silver).groupBy("loan_id")
+    loans = by_loan.agg(
         month_start(F.min("loan_start_date")).alias("vintage"),
-        F.min(F.when(is_bad(threshold), F.col("mob"))).alias("first_bad_mob"),
+        _first_bad_mob(threshold).alias("first_bad_mob"),
     )
-    histogram = loans.where(F.col("vintage").between(first, last)).groupBy("vintage", "first_bad_mob")
-    ages = F.sequence(F.lit(0), month_number(date_sql(max(dates))) - month_number("vintage"))
-    curves = histogram.count().select("*", F.explode(ages).alias("mob")).groupBy("vintage", "mob").agg(
+    in_range = loans.where(F.col("vintage").between(first, last))
+    histogram = in_range.groupBy("vintage", "first_bad_mob").count()
+    ages = F.sequence(F.lit(0), month_number(last) - month_number("vintage"))
+    at_each_age = histogram.withColumn("mob", F.explode(ages))
+    curves = at_each_age.groupBy("vintage", "mob").agg(
         F.sum("count").alias("loans"),
         total_where(F.col("first_bad_mob") <= F.col("mob"), "count").alias("ever_bad_loans"),
     )
@@ -100,66 +100,20 @@ def ever_bad_curves(silver: DataFrame, dates: Sequence[date], threshold: int = B
 
 def survival_curve(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     """The Kaplan-Meier estimate of staying good, with late entry and unfinished loans."""
-    first_bad_mob = F.min(F.when(is_bad(threshold), F.col("mob")))
-    loans = with_loan_id(silver).where(F.col("mob") >= 1).groupBy("loan_id").agg(
-        F.min("mob").alias("entry_mob"),
-        F.coalesce(first_bad_mob, F.max("mob")).alias("exit_mob"),
-        F.when(first_bad_mob.isNull(), "censored").otherwise("went_bad").alias("exit"),
-    )
-    entry = F.struct(F.col("entry_mob").alias("mob"), F.lit("entered").alias("event"))
-    leaving = F.struct(F.col("exit_mob").alias("mob"), F.col("exit").alias("event"))
-    events = loans.select(F.inline(F.array(entry, leaving))).groupBy("mob").agg(
-        *(F.count_if(F.col("event") == e).alias(e) for e in ("entered", "went_bad", "censored"))
+    first_bad_mob = _first_bad_mob(threshold)
+    by_loan = with_loan_id(silver).where("mob >= 1").groupBy("loan_id")
+    loans = by_loan.agg(
+        F.min("mob").alias("entered"),
+        first_bad_mob.alias("went_bad"),
+        F.when(first_bad_mob.isNull(), F.max("mob")).alias("censored"),
     )
+    kinds = ["entered", "went_bad", "censored"]
+    events = loans.unpivot([], kinds, "kind", "mob").where("mob IS NOT NULL")
+    counts = events.groupBy("mob").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds))
+
     so_far = Window.orderBy("mob")
     exits = F.col("went_bad") + F.col("censored")
     at_risk = F.sum(F.col("entered") - exits).over(so_far) + exits
-    steps = events.select("mob", at_risk.alias("at_risk"), "went_bad", "censored").where(exits > 0)
+    steps = counts.select("mob", at_risk.alias("at_risk"), "went_bad", "censored").where(exits > 0)
     hazards = steps.withColumn("hazard", F.col("went_bad") / F.col("at_risk"))
     return hazards.withColumn("survival", F.product(1 - F.col("hazard")).over(so_far))
-
-
-def size_band(loan_amt: Column) -> Column:
-    """The size class of a loan's principal."""
-    return (
-        F.when(loan_amt <= 0, "none")
-        .when(loan_amt < 5_000, "small")
-        .when(loan_amt < 20_000, "medium")
-        .otherwise("large")
-    )
-
-
-def bad_rate_by_segment(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
-    """The label's bad rate by tenure, size and origination quarter, with ``all`` for subtotals."""
-    finest = silver.where(F.col("mob") == definition.mob).groupBy(
-        "tenure",
-        size_band(F.col("loan_amt")).alias("size_band"),
-        F.trunc("loan_start_date", "quarter").alias("quarter"),
-    )
-    quarter = F.concat(F.substring(F.col("quarter").cast("string"), 1, 4), F.lit("Q"), F.quarter("quarter"))
-    named = finest.agg(*_bad_rate(is_bad(definition.dpd))).withColumns(
-        {
-            "tenure_group": F.col("tenure").cast("string"),
-            "start_quarter": F.coalesce(quarter, F.lit("none")),
-        }
-    )
-    segments = ["tenure_group", "size_band", "start_quarter"]
-    totals = named.cube(*segments).agg(*(F.sum(n).alias(n) for n in ("row_count", "bad_rows")))
-    rated = totals.withColumn("bad_rate", F.col("bad_rows") / F.col("row_count"))
-    return rated.fillna("all", segments)
-
-
-def label_rate_trend(labels: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Volume and bad rate on each date, pooled over three months, and a year earlier."""
-    counts = labels.groupBy("snapshot_date").agg(
-        F.count("*").alias("label_rows"), F.sum("label").alias("bad_rows")
-    )
-    months = Window.orderBy(month_number("snapshot_date"))
-
-    def rate(oldest: int, newest: int) -> Column:
-        frame = months.rangeBetween(oldest, newest)
-        return F.try_divide(F.sum("bad_rows").over(frame), F.sum("label_rows").over(frame))
-
-    return counts_on_every_date(counts, dates).withColumns(
-        {"bad_rate": rate(0, 0), "bad_rate_3m": rate(-2, 0), "bad_rate_year_ago": rate(-12, -12)}
-    )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.delinquency import is_bad
 from duebook.functions.numbers import total_where
-from duebook.operators.curves import bad_rate_by_threshold, completed_loans
+from duebook.operators.curves import bad_rate_by_threshold
+from duebook.operators.filters import completed_loans, with_loan_id
 from duebook.operators.gold import definition_table
-from duebook.operators.silver import with_loan_id
 from duebook.policy import BAD_DPD, COHORT_CUTOFF, FINAL_INSTALLMENT, LabelDefinition
 
 _DEFINITION = ["dpd_threshold", "label_mob"]

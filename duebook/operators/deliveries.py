@@ -6,10 +6,10 @@ bad file gets a verdict and no rows; it never fails the others.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions import csv_text
+from duebook.functions import cells, csv_text
 from duebook.operators.groups import with_group_summary
 from duebook.schema import LOAN_COLUMNS
 from duebook.sources.scratch import materialize
@@ -17,16 +17,14 @@ from duebook.sources.scratch import materialize
 OK = "ok"
 
 
-def fingerprint() -> Column:
-    """A SHA-256 digest that is equal for files with the same name and text, nulls included."""
+def with_fingerprint(files: DataFrame) -> DataFrame:
+    """Add a SHA-256 ``fingerprint``, equal for files of the same name and text, nulls included."""
     parts = (F.coalesce(F.sha2(name, 256), F.lit("none")) for name in ("file_name", "csv_text"))
-    return F.unhex(F.sha2(F.concat_ws("/", *parts), 256))
+    return files.withColumn("fingerprint", F.unhex(F.sha2(F.concat_ws("/", *parts), 256)))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add ``lines``, the header's line number and names, ``missing`` names and the ``verdict``."""
-    header_line = F.get(F.array_remove("lines", ""), 0)
-    missing = F.array_except(F.array(*map(F.lit, LOAN_COLUMNS)), "header")
+    """Add ``lines``, the ``filled`` ones, the ``header``, ``missing`` names and the ``verdict``."""
     verdict = (
         F.when(F.col("header").isNull(), "empty")
         .when(F.size("missing") > 0, "missing_columns")
@@ -34,10 +32,9 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
     return (
         files.withColumn("lines", csv_text.lines(F.col("csv_text")))
-        .withColumn("header_line", header_line)
-        .withColumn("header_no", F.array_position("lines", F.col("header_line")))
-        .withColumn("header", csv_text.header_names(F.col("header_line")))
-        .withColumn("missing", missing)
+        .withColumn("filled", F.array_remove("lines", ""))
+        .withColumn("header", csv_text.header_names(F.get("filled", 0)))
+        .withColumn("missing", F.array_except(F.lit(list(LOAN_COLUMNS)), "header"))
         .withColumn("verdict", verdict)
     )
 
@@ -46,9 +43,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's ``verdict``, its missing and extra columns, and its line counts."""
     is_ok = F.col("verdict") == OK
     width = F.size("header")
-    ragged = F.filter("filled", lambda line: F.size(csv_text.raw_fields(line)) != width)
+    ragged = F.filter("filled", lambda line: F.size(csv_text.fields(line)) != width)
     lacking = F.when(F.col("verdict") == "missing_columns", F.array_join("missing", ","))
-    return _with_header(files).withColumn("filled", F.array_remove("lines", "")).select(
+    return _with_header(files).select(
         *files.columns,
         "verdict",
         lacking.alias("missing_columns"),
@@ -63,26 +60,28 @@ def check_files(files: DataFrame) -> DataFrame:
 
     Texts are read once and never shuffled: copies are matched by their fingerprints.
     """
-    inspected = inspect_files(files.withColumn("fingerprint", fingerprint()))
-    reports = materialize(inspected.drop("file_name", "csv_text"))
-    matched = with_group_summary(reports, ["fingerprint"], "file_id", first_file_id=(F.min, "file_id"))
-    return matched.drop("fingerprint")
+    reports = materialize(inspect_files(with_fingerprint(files)).drop("file_name", "csv_text"))
+    first = {"first_file_id": (F.min, "file_id")}
+    return with_group_summary(reports, ["fingerprint"], "file_id", first).drop("fingerprint")
 
 
 def read_files(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """One raw loan row per data line of each usable file, after ``keep`` and ``line_no``."""
-    positions = F.array(*(F.array_position("header", name) - 1 for name in LOAN_COLUMNS))
-    usable_lines = F.when(F.col("verdict") == OK, F.col("lines"))
-    placed = _with_header(files).select(
-        *keep, "header_no", positions.cast("array<int>").alias("positions"), usable_lines.alias("lines")
+    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in LOAN_COLUMNS)
+    lines = _with_header(files).select(
+        *keep,
+        F.expr(f"array({positions}) AS positions"),
+        F.expr("array_position(lines, get(filled, 0)) AS header_no"),
+        F.when(F.col("verdict") == OK, F.col("lines")).alias("lines"),
     )
     # The outer explode keeps Spark from repeating the header work in a filter on empty arrays.
-    lines = placed.select("*", F.posexplode_outer("lines").alias("index", "line"))
-    data = lines.where((F.col("index") >= F.col("header_no")) & (F.col("line") != ""))
-    split = data.withColumn("fields", csv_text.raw_fields(F.col("line")))
-    picked = split.select(
+    numbered = lines.selectExpr("*", "posexplode_outer(lines) AS (index, line)")
+    data = numbered.where("index >= header_no AND line != ''")
+    # As a generator's output the fields are split once, however many later filters read them.
+    split = data.withColumn("fields", F.explode(F.array(csv_text.fields(F.col("line")))))
+    picked = split.selectExpr(
         *keep,
-        (F.col("index") + 1).alias("line_no"),
-        *(F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(LOAN_COLUMNS)),
+        "index + 1 AS line_no",
+        *(f"get(fields, positions[{i}]) AS {name}" for i, name in enumerate(LOAN_COLUMNS)),
     )
-    return picked.withColumns({name: csv_text.unquote(F.col(name)) for name in LOAN_COLUMNS})
+    return picked.withColumns({name: cells.text(name) for name in LOAN_COLUMNS})

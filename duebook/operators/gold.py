@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.delinquency import bad_flag
-from duebook.operators.silver import with_loan_id
+from duebook.operators.filters import with_loan_id
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import LABEL_COLUMNS
 from duebook.sources.local import distinct_arguments, local_table
@@ -51,7 +51,8 @@ def one_label_per_loan(stored: DataFrame) -> DataFrame:
         "customer_id",
         "label",
     )
-    loans = with_loan_id(stored).groupBy("loan_id").agg(
+    by_loan = with_loan_id(stored).groupBy("loan_id")
+    loans = by_loan.agg(
         F.min(preference).alias("chosen"),
         F.count("*").alias("label_rows"),
         (F.min("label") != F.max("label")).alias("conflicting"),

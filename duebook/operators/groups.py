@@ -1,24 +1,24 @@
 """Give each row a summary of its group, even if one group holds most of the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
 
+# An aggregate that can be applied to its own results (min, max, sum), and the column it reads.
 Measure = tuple[Callable[[str], Column], str]
 
 
 def with_group_summary(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **measures: Measure
+    rows: DataFrame, keys: Sequence[str], spread_by: str, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Add aggregates over each row's group, as a window would but without one task per group.
 
     Each group is salted into parts by the hash of ``spread_by``. The parts are aggregated, their
-    results combined, and each part is joined with its own copy of the total. A measure is an
-    aggregate that can be applied to its own results (min, max, sum) and the column it reads.
-    The keys must not be null.
+    results combined, and each part is joined with its own copy of the total. The rows are read
+    twice, and their keys must not be null.
     """
     part = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))

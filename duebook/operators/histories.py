@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import literal, month_number
 from duebook.functions.delinquency import GONE, bucket_name, bucket_number, is_bad
 from duebook.operators.silver import loan_months
-from duebook.policy import BAD_DPD
+from duebook.policy import BAD_DPD, LEAST_AMOUNT
 
 
 def by_month() -> WindowSpec:
@@ -36,6 +36,11 @@ def previous_month(value: Column | str) -> Column:
     return F.when(adjacent, F.lag(value).over(by_month()))
 
 
+def _run_of_months() -> Column:
+    """Names each run of consecutive months: along one, month and row number rise together."""
+    return month_number("snapshot_date") - F.row_number().over(by_month())
+
+
 def bucket_moves(silver: DataFrame, last_date: date) -> DataFrame:
     """Count ``loans`` by date, ageing bucket and the bucket they are in a month later.
 
@@ -48,7 +53,7 @@ def bucket_moves(silver: DataFrame, last_date: date) -> DataFrame:
         next_month(bucket_number()).alias("next"),
         has_next_month().alias("stays"),
     )
-    counted = months.groupBy("snapshot_date", "now", "next", "stays").agg(F.count("*").alias("loans"))
+    counted = months.groupBy(*months.columns).agg(F.count("*").alias("loans"))
     target = F.when(F.col("stays"), bucket_name("next")).otherwise(GONE)
     return counted.select(
         "snapshot_date",
@@ -68,9 +73,7 @@ def roll_rates(silver: DataFrame, last_date: date) -> DataFrame:
 def delinquency_spells(silver: DataFrame, last_date: date) -> DataFrame:
     """Each run of consecutive months in arrears, with its depth and how it ended."""
     months = loan_months(silver, "dpd", "overdue_amt").withColumn("stays", has_next_month())
-    # Along a run the month and the row number rise together, so their difference names the run.
-    spell = month_number("snapshot_date") - F.row_number().over(by_month())
-    owing = months.where(F.col("overdue_amt") > 0).withColumn("spell", spell)
+    owing = months.where("overdue_amt > 0").withColumn("spell", _run_of_months())
     ending = (
         F.when(F.max("snapshot_date") == literal(last_date), "open")
         .when(F.bool_and("stays"), "cured")
@@ -87,6 +90,32 @@ def delinquency_spells(silver: DataFrame, last_date: date) -> DataFrame:
     return spells.drop("spell")
 
 
+def arrears_by_due_schedule(silver: DataFrame, tolerance: float = LEAST_AMOUNT) -> DataFrame:
+    """Date each loan month's arrears by the dues that were really billed, beside its ``dpd``.
+
+    ``dpd`` divides arrears by this month's due, which fails when nothing is due, as after maturity
+    or in a payment holiday, and errs when dues vary. Payments settle the oldest dues first, so
+    arrears are the latest ones: ``oldest_unpaid_date`` is the last snapshot from which the dues
+    add up to them. It is null if the loan's unbroken run of snapshots doesn't reach back that far.
+    ``schedule_dpd`` counts the days as ``dpd`` does, a whole month for each snapshot.
+    """
+    months = loan_months(silver, "mob", "overdue_amt", "dpd", "due_amt")
+    so_far = Window.partitionBy("loan_id", "run").orderBy("snapshot_date")
+    due = F.expr("greatest(double(due_amt), 0)")
+    bill = F.struct("snapshot_date", (F.col("billed") - due).alias("billed_before"))
+    owing = (
+        months.withColumn("run", _run_of_months())
+        .withColumn("billed", F.sum(due).over(so_far))
+        .withColumn("bills", F.collect_list(bill).over(so_far))
+        .where(F.col("overdue_amt") > tolerance)
+    )
+    settled = F.col("billed") - F.col("overdue_amt") + tolerance
+    reached = F.filter("bills", lambda each: each["billed_before"] <= settled)
+    dated = owing.withColumn("oldest_unpaid_date", F.array_max(reached["snapshot_date"]))
+    days = F.datediff("snapshot_date", F.add_months("oldest_unpaid_date", -1))
+    return dated.withColumn("schedule_dpd", days).drop("due_amt", "run", "billed", "bills")
+
+
 def loan_outcomes(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     """One row per loan: its latest state, its worst, and a record of one character per month.
 

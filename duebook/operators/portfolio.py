@@ -1,11 +1,18 @@
 """Month-end reports on the loan book, with each loan counted once per snapshot."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.delinquency import bucket_name, bucket_number
 from duebook.functions.numbers import positive_sum
+from duebook.operators.filters import with_customer_id
+from duebook.operators.histories import by_month, has_next_month, previous_month
 from duebook.operators.silver import loan_months
+from duebook.operators.spine import counts_on_every_date
+from duebook.policy import LEAST_AMOUNT
 
 _TOTALS = {
     "total_balance": "balance",
@@ -26,10 +33,12 @@ def arrears_ageing(silver: DataFrame) -> DataFrame:
     return buckets.withColumns({"bucket": bucket_name("bucket"), "loan_share": share})
 
 
-def top_overdue_borrowers(silver: DataFrame, top: int = 10, least_overdue: float = 1.0) -> DataFrame:
+def top_overdue_borrowers(
+    silver: DataFrame, top: int = 10, least_overdue: float = LEAST_AMOUNT
+) -> DataFrame:
     """The borrowers with the largest arrears in each snapshot, and their share of all arrears."""
     months = loan_months(silver, "overdue_amt", "customer_id")
-    owing = months.where(F.col("customer_id").isNotNull() & (F.col("overdue_amt") >= least_overdue))
+    owing = with_customer_id(months).where(F.col("overdue_amt") >= least_overdue)
     borrower = ["snapshot_date", "customer_id"]
     totals = owing.groupingSets([borrower, ["snapshot_date"]], *borrower).agg(
         F.count("*").alias("loans"), F.sum("overdue_amt").alias("total_overdue")
@@ -39,8 +48,8 @@ def top_overdue_borrowers(silver: DataFrame, top: int = 10, least_overdue: float
     ranking = Window.partitionBy("snapshot_date").orderBy(
         F.col("customer_id").isNotNull(), F.desc("total_overdue"), "customer_id"
     )
-    leaders = totals.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top + 1)
-    ranked = leaders.select(
+    placed = totals.withColumn("place", F.row_number().over(ranking))
+    ranked = placed.where(F.col("place") <= top + 1).select(
         "snapshot_date",
         (F.col("place") - 1).alias("rank_no"),
         "customer_id",
@@ -48,4 +57,33 @@ def top_overdue_borrowers(silver: DataFrame, top: int = 10, least_overdue: float
         "total_overdue",
         (F.col("total_overdue") / F.first("total_overdue").over(ranking)).alias("overdue_share"),
     )
-    return ranked.where(F.col("rank_no") > 0)
+    return ranked.where("rank_no > 0")
+
+
+def book_roll_forward(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Explain the loans of each of some consecutive months from those of the month before.
+
+    Closing loans are the opening, new and returned ones less the settled and vanished ones. A loan
+    that drops out while it still owes has vanished. A jump in those is the mark of an extract that
+    was cut short, and it shows before that month's labels are used.
+    """
+    is_new = F.row_number().over(by_month()) == 1
+    owes = F.col("balance") >= LEAST_AMOUNT
+    moves = {
+        "new_loans": is_new,
+        "returned_loans": ~is_new & previous_month("snapshot_date").isNull(),
+        "settling": ~has_next_month() & ~owes,
+        "vanishing": ~has_next_month() & owes,
+    }
+    by_date = loan_months(silver, "balance").withColumns(moves).groupBy("snapshot_date")
+    counts = by_date.agg(F.count("*").alias("loans"), *(F.count_if(n).alias(n) for n in moves))
+    months = Window.orderBy("snapshot_date")
+    return counts_on_every_date(counts, dates).select(
+        "snapshot_date",
+        F.lag("loans", default=0).over(months).alias("opening_loans"),
+        "new_loans",
+        "returned_loans",
+        F.lag("settling", default=0).over(months).alias("settled_loans"),
+        F.lag("vanishing", default=0).over(months).alias("vanished_loans"),
+        F.col("loans").alias("closing_loans"),
+    )

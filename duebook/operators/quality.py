@@ -1,49 +1,38 @@
-"""Checks for what the layers would otherwise absorb in silence."""
-
-from collections.abc import Sequence
-from datetime import date
+"""Find faults in the source's rows that the layers would otherwise absorb in silence."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import cells
-from duebook.functions.dates import literal, month_number, month_start
+from duebook.functions.dates import month_number, month_start
 from duebook.functions.delinquency import is_bad
-from duebook.operators import gold
+from duebook.operators.filters import with_loan_id
+from duebook.operators.groups import with_group_summary
 from duebook.operators.histories import previous_month
-from duebook.operators.silver import enforce_types, loan_months, silver_rows, with_loan_id
-from duebook.policy import BAD_DPD, STANDARD_LABEL, LabelDefinition
+from duebook.operators.silver import enforce_types, loan_months
+from duebook.policy import BAD_DPD, LEAST_AMOUNT, STANDARD_LABEL
 from duebook.schema import LOAN_COLUMNS, LOAN_MONTH
+from duebook.sources.scratch import materialize
 
 
 def cell_profile(raw: DataFrame) -> DataFrame:
     """Missing, unreadable, NaN and good cells per snapshot month and column, from one pass."""
-    missing = {f"{name}_missing": cells.text(name).isNull() for name in LOAN_COLUMNS}
-    typed = enforce_types(raw.select(*LOAN_COLUMNS).withColumns(missing))
-    counters = [F.count("*").alias("rows")]
-    per_column = []
-    for name, kind in LOAN_COLUMNS.items():
-        counters += [
-            F.count_if(f"{name}_missing").alias(f"{name}_missing"),
-            F.count(name).alias(f"{name}_read"),
-            F.count_if(F.isnan(name) if kind == "float" else F.lit(False)).alias(f"{name}_nan"),
-        ]
-        per_column.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                *(F.col(f"{name}_{what}").alias(what) for what in ("missing", "read", "nan")),
-            )
-        )
-    months = typed.groupBy(month_start("snapshot_date").alias("month")).agg(*counters)
-    month_name = F.coalesce(F.substring(F.col("month").cast("string"), 1, 7), F.lit("none"))
-    return months.select("month", "rows", F.inline(F.array(*per_column))).select(
-        month_name.alias("snapshot_month"),
-        "column_name",
-        F.col("missing").alias("missing_cells"),
-        (F.col("rows") - F.col("missing") - F.col("read")).alias("unreadable_cells"),
-        F.col("nan").alias("nan_cells"),
-        (F.col("read") - F.col("nan")).alias("good_cells"),
-    )
+
+    def counters(name: str, kind: str) -> str:
+        nan = f"count_if(isnan({name}))" if kind == "float" else "0L"
+        return f"""struct(
+            '{name}' AS column_name,
+            count(*) - count({name}_text) AS missing_cells,
+            count({name}_text) - count({name}) AS unreadable_cells,
+            {nan} AS nan_cells,
+            count({name}) - {nan} AS good_cells
+        )"""
+
+    typed = enforce_types(raw.withColumns({f"{n}_text": cells.text(n) for n in LOAN_COLUMNS}))
+    columns = F.array(*(F.expr(counters(name, kind)) for name, kind in LOAN_COLUMNS.items()))
+    months = typed.groupBy(month_start("snapshot_date").alias("month")).agg(columns.alias("cells"))
+    month_name = "coalesce(left(string(month), 7), 'none')"
+    return months.selectExpr(f"{month_name} AS snapshot_month", "inline(cells)")
 
 
 def repeated_loan_months(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
@@ -57,7 +46,7 @@ def repeated_loan_months(silver: DataFrame, threshold: int = BAD_DPD) -> DataFra
         F.max("dpd").alias("max_dpd"),
         (F.bool_or(is_bad(threshold)) & ~F.bool_and(is_bad(threshold))).alias("flags_differ"),
     )
-    return groups.where(F.col("row_count") > 1)
+    return groups.where("row_count > 1")
 
 
 def history_gaps(silver: DataFrame) -> DataFrame:
@@ -75,17 +64,7 @@ def history_gaps(silver: DataFrame) -> DataFrame:
     return gaps.where("months_missing > 0")
 
 
-def mob_mismatches(silver: DataFrame, label_mob: int = STANDARD_LABEL.mob) -> DataFrame:
-    """Rows whose month on book isn't the number of calendar months since the loan's start."""
-    calendar_mob = month_number("snapshot_date") - month_number("loan_start_date")
-    rows = silver.select(
-        "loan_id", "loan_start_date", "snapshot_date", "mob", calendar_mob.alias("calendar_mob")
-    )
-    affects_label = (F.col("mob") == label_mob) | (F.col("calendar_mob") == label_mob)
-    return rows.where(F.col("mob") != F.col("calendar_mob")).withColumn("affects_label", affects_label)
-
-
-def unreconciled_arrears(silver: DataFrame, tolerance: float = 1.0) -> DataFrame:
+def unreconciled_arrears(silver: DataFrame, tolerance: float = LEAST_AMOUNT) -> DataFrame:
     """Loan months whose arrears aren't last month's plus what fell due less what was paid."""
     months = loan_months(silver, "overdue_amt", "due_amt", "paid_amt")
     paired = months.withColumn("previous_overdue", previous_month("overdue_amt"))
@@ -96,53 +75,52 @@ def unreconciled_arrears(silver: DataFrame, tolerance: float = 1.0) -> DataFrame
     return checked.where(F.abs(F.col("overdue_amt") - F.col("expected_overdue")) > tolerance)
 
 
-def float_drift(bronze: DataFrame) -> DataFrame:
-    """Rows where 32-bit money counts other missed installments than the written cents do."""
-    # A cell without a non-zero digit is no arrears; that spares most rows the exact reading.
-    owing = bronze.where(F.col("overdue_amt").rlike("[1-9]"))
-    cents = {"overdue_cents": cells.cents("overdue_amt"), "due_cents": cells.cents("due_amt")}
-    rows = silver_rows(owing.withColumns(cents))
-    plain = (F.col("overdue_cents") > 0) & (F.col("due_cents") > 0)
-    exact = F.when(plain, F.expr("(overdue_cents + due_cents - 1) div due_cents"))
-    compared = rows.select(
-        *LOAN_MONTH, "mob", "due_amt", "overdue_amt", "installments_missed", exact.alias("exact_missed")
+def loan_id_variants(silver: DataFrame, label_mob: int = STANDARD_LABEL.mob) -> DataFrame:
+    """Loan ids that differ from a commoner one only in case, padding or leading zeros.
+
+    Ids are compared exactly everywhere else, so such a spelling tears a hole in the loan's history
+    and, with its ``label_rows``, files labels under a loan that doesn't exist. Of spellings that
+    are equally common, the first by code point counts as the ``usual_loan_id``.
+    """
+    spellings = with_loan_id(silver).groupBy("loan_id")
+    counted = spellings.agg(
+        F.count("*").alias("row_count"), F.count_if(F.col("mob") == label_mob).alias("label_rows")
     )
-    return compared.where(F.col("installments_missed") != F.col("exact_missed"))
-
-
-def doubtful_labels(bronze: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
-    """Labels that rest on an unknown amount or on a quirk of counting days, with the reason."""
-    overdue = cells.number("overdue_amt", "float")
-    rows = silver_rows(bronze.withColumn("overdue_unknown", overdue.isNull() | F.isnan(overdue)))
-    labelled = gold.labels(rows, definition, keep=["dpd", "overdue_amt", "overdue_unknown"])
-    reason = (
-        F.when(F.col("overdue_unknown"), "overdue_unknown")
-        .when(F.col("dpd").isNull(), "dpd_null")
-        .when(F.col("dpd").isin(28, 29), "short_february")
-        .when((F.col("label") == 1) & (F.col("overdue_amt") < 1), "tiny_arrears")
+    keyed = materialize(counted).selectExpr(
+        "*",
+        "trim(LEADING '0' FROM upper(trim(loan_id))) AS loose_id",
+        "struct(-row_count, loan_id) AS preference",
     )
-    judged = labelled.select(
-        "loan_id", "customer_id", "snapshot_date", "dpd", "label", reason.alias("reason")
+    grouped = with_group_summary(keyed, ["loose_id"], "loan_id", {"usual": (F.min, "preference")})
+    return grouped.where("loan_id != usual.loan_id").selectExpr(
+        "loan_id", "usual.loan_id AS usual_loan_id", "row_count", "label_rows"
     )
-    return judged.where(F.col("reason").isNotNull())
 
 
-def unlabelled_loans(
-    silver: DataFrame, dates: Sequence[date], label_mob: int = STANDARD_LABEL.mob
+def delivery_mismatches(
+    delivered: DataFrame,
+    extract: DataFrame,
+    threshold: int = BAD_DPD,
+    tolerance: float = LEAST_AMOUNT,
 ) -> DataFrame:
-    """Loans that came of age within the dates but have no row at the label's month on book."""
-    loans = with_loan_id(silver).groupBy("loan_id").agg(
-        F.add_months(month_start(F.min("loan_start_date")), label_mob).alias("expected_date"),
-        F.collect_set("snapshot_date").alias("seen"),
-        F.bool_or(F.col("mob") == label_mob).alias("labelled"),
-    )
-    due = F.col("expected_date").between(literal(min(dates)), literal(max(dates)))
-    last_date = F.array_max("seen")
-    reason = (
-        F.when(F.array_contains("seen", F.col("expected_date")), "other_mob")
-        .when(last_date < F.col("expected_date"), "ended_early")
-        .otherwise("missing_snapshot")
-    )
-    return loans.where(due & ~F.col("labelled")).select(
-        "loan_id", "expected_date", last_date.alias("last_date"), reason.alias("reason")
+    """Loan months on which the branches' files and the central extract disagree.
+
+    Both are given as silver rows, and each side is taken at its worst. Branches deliver only a
+    part of the book, so a loan month that they lack is no finding.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*LOAN_MONTH, f"overdue_amt AS {name}_overdue", f"dpd AS {name}_dpd")
+
+    both = side(delivered, "delivered").unionByName(side(extract, "extract"), True)
+    worst = (F.max(name).alias(name) for name in both.columns if name not in LOAN_MONTH)
+    compared = with_loan_id(both).groupBy(*LOAN_MONTH).agg(*worst)
+    flags_differ = is_bad(threshold, "delivered_dpd") != is_bad(threshold, "extract_dpd")
+    gap = F.abs(F.col("delivered_overdue").cast("double") - F.col("extract_overdue"))
+    finding = (
+        F.when(F.col("extract_overdue").isNull(), "not_in_extract")
+        .when(flags_differ, "flags_differ")
+        .when(gap > tolerance, "arrears_differ")
     )
+    judged = compared.where("delivered_overdue IS NOT NULL").withColumn("finding", finding)
+    return judged.where("finding IS NOT NULL")

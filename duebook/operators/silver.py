@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import cells, delinquency
+from duebook.operators.filters import with_loan_id
 from duebook.policy import NUMERIC_EXTRAS
 from duebook.schema import LOAN_COLUMNS, LOAN_MONTH, SILVER_COLUMNS
 from duebook.sources.extract import conform
@@ -60,11 +61,6 @@ def silver_rows(raw: DataFrame, numeric_extras: Collection[str] = NUMERIC_EXTRAS
     return add_delinquency(enforce_types(raw, numeric_extras))
 
 
-def with_loan_id(rows: DataFrame) -> DataFrame:
-    """The rows that can be traced to a loan."""
-    return rows.where(F.col("loan_id").isNotNull())
-
-
 def loan_months(silver: DataFrame, *columns: str) -> DataFrame:
     """Exactly one row per loan and snapshot: the worst of those reported.
 
@@ -75,6 +71,7 @@ def loan_months(silver: DataFrame, *columns: str) -> DataFrame:
     depth = max(_WORST_FIRST.index(name) for name in wanted if name not in LOAN_MONTH) + 1
     groups = with_loan_id(silver).groupBy(*LOAN_MONTH)
     if depth == 1:
+        # A plain number is aggregated in a hash table, whereas a struct needs a sort.
         return groups.agg(F.max("dpd").alias("dpd"))
     worst = groups.agg(F.max(F.struct(*_WORST_FIRST[:depth])).alias("worst"))
     return worst.select(*(name if name in LOAN_MONTH else f"worst.{name}" for name in wanted))

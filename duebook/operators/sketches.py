@@ -7,19 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import snapshot_in
 from duebook.functions.delinquency import is_bad
-from duebook.operators.borrowers import with_customer_id
-from duebook.operators.silver import with_loan_id
+from duebook.operators.curves import flagged_cohort
+from duebook.operators.filters import with_customer_id, with_loan_id
 from duebook.operators.spine import counts_on_every_date
-from duebook.policy import BAD_DPD
+from duebook.policy import BAD_DPD, COHORT_CUTOFF
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 _HLL_BITS = 14
 # Quantiles are off by at most one in this many positions.
 _QUANTILE_ACCURACY = 2_000
-# Frequency sketches are merged in this many tasks before the final merge.
-_MERGE_TASKS = 256
+# Every reading task sends a sketch to the task that merges its group. Beyond this many splits a
+# task reads several, so that the merge stops growing with the table.
+_MOST_SKETCHES = 20_000
 
 
 def distinct_borrowers(
@@ -29,15 +29,15 @@ def distinct_borrowers(
 
     The rows are read once into one sketch per date; a trailing year is a union of sketches.
     """
-    customer = F.col("customer_id")
-    monthly = with_customer_id(silver).groupBy(F.col("snapshot_date").alias("seen_on")).agg(
+    rows, customer = with_customer_id(silver).coalesce(_MOST_SKETCHES), F.col("customer_id")
+    monthly = rows.groupBy(F.col("snapshot_date").alias("seen_on")).agg(
         F.hll_sketch_agg(customer, _HLL_BITS).alias("everyone"),
         F.hll_sketch_agg(F.when(is_bad(threshold), customer), _HLL_BITS).alias("bad"),
     )
     age = F.explode(F.sequence(F.lit(0), F.lit(11))).alias("age")
     trailing = monthly.select("*", age).withColumn("snapshot_date", F.add_months("seen_on", "age"))
     this_month = F.when(F.col("age") == 0, F.hll_sketch_estimate("everyone")).otherwise(0)
-    estimates = trailing.where(snapshot_in(dates)).groupBy("snapshot_date").agg(
+    estimates = trailing.groupBy("snapshot_date").agg(
         F.max(this_month).alias("borrowers"),
         F.hll_sketch_estimate(F.hll_union_agg("everyone")).alias("borrowers_12m"),
         F.hll_sketch_estimate(F.hll_union_agg("bad")).alias("bad_borrowers_12m"),
@@ -49,9 +49,9 @@ def overdue_quantiles(silver: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of arrears at each month on book."""
     wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("overdue_amt", list(wanted.values()), _QUANTILE_ACCURACY)
-    return silver.where(F.col("overdue_amt") > 0).groupBy("mob").agg(
-        F.count("*").alias("row_count"), *(quantiles[i].alias(name) for i, name in enumerate(wanted))
-    )
+    named = (quantiles[i].alias(name) for i, name in enumerate(wanted))
+    owing = silver.where("overdue_amt > 0").coalesce(_MOST_SKETCHES)
+    return owing.groupBy("mob").agg(F.count("*").alias("row_count"), *named)
 
 
 def frequent_borrowers(silver: DataFrame, least_share: float = 0.005) -> DataFrame:
@@ -59,24 +59,27 @@ def frequent_borrowers(silver: DataFrame, least_share: float = 0.005) -> DataFra
 
     Counts come from a frequent-items sketch, sized to be off by at most a tenth of the share.
     """
-    tracked = F.lit(math.ceil(30 / least_share))
     reported_share = 0.75 * least_share
-    task = F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS))
-    parts = with_customer_id(silver).groupBy(task).agg(
-        F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("sketch"),
-        F.count("*").alias("rows"),
-    )
-    whole = parts.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("rows").alias("total_rows"),
+    most_reported, tracked = math.ceil(1 / reported_share), math.ceil(30 / least_share)
+    rows = with_customer_id(silver).coalesce(_MOST_SKETCHES)
+    sketched = rows.selectExpr(
+        f"approx_top_k(customer_id, {most_reported}, {tracked}) AS leaders",
+        "count(*) AS total_rows",
     )
-    most = F.lit(math.ceil(1 / reported_share))
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
-    estimates = whole.select(F.inline(leaders).alias("customer_id", "estimated_rows"), "total_rows")
-    return estimates.where(F.col("estimated_rows") >= F.col("total_rows") * reported_share)
+    each = sketched.selectExpr("inline(leaders) AS (customer_id, estimated_rows)", "total_rows")
+    return each.where(F.col("estimated_rows") >= F.col("total_rows") * reported_share)
 
 
 def sample_loans(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """All rows of a random share of the loans. Only a loan's id and the seed decide if it is in."""
     draw = F.xxhash64(F.lit(seed), "loan_id") / 2.0**64 + 0.5
     return with_loan_id(rows).where(draw < fraction)
+
+
+def cohort_sample(
+    silver: DataFrame, threshold: int = BAD_DPD, cutoff: date = COHORT_CUTOFF, fraction: float = 0.1
+) -> DataFrame:
+    """The flagged histories of a repeatable share of the completed loans."""
+    return sample_loans(flagged_cohort(silver, threshold, cutoff), fraction).select(
+        "loan_id", "customer_id", "loan_start_date", "snapshot_date", "mob", "dpd", "dpd_flag"
+    )

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import cells
-from duebook.functions.dates import date_array, month_number, month_start
+from duebook.functions.dates import date_array, month_number, month_start, snapshot_in
 
 
 def spine(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
     """One row per date, so that reports can show dates that have no data."""
-    return spark.range(1, numPartitions=1).select(F.explode(date_array(dates)).alias("snapshot_date"))
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.explode(date_array(dates)).alias("snapshot_date"))
 
 
 def counts_on_every_date(counts: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Sum the count columns per ``snapshot_date``, with zeros for listed dates that have none."""
+    """Sum the count columns for exactly the given dates, with zeros for those that have none."""
     names = [name for name in counts.columns if name != "snapshot_date"]
     zeros = spine(counts.sparkSession, dates).withColumns(dict.fromkeys(names, F.lit(0)))
     totals = [F.sum(name).alias(name) for name in names]
-    return counts.unionByName(zeros).groupBy("snapshot_date").agg(*totals)
+    return counts.where(snapshot_in(dates)).unionByName(zeros).groupBy("snapshot_date").agg(*totals)
 
 
 def expand_ranges(requests: DataFrame) -> DataFrame:

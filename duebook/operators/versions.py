@@ -21,43 +21,50 @@ def versions(
     and slice carries the value and the numbering across the cuts.
     """
     ordered = events.repartitionByRange(*keys, time, tiebreak)
+    # The cuts come from a sample, so they are written down before anything relies on them.
     sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
 
     part = [*keys, "_slice"]
     within = Window.partitionBy(*part).orderBy(time, tiebreak)
     differs = ~F.col(value).eqNullSafe(F.lag(value).over(within))
-    local = (
+    candidates = (
         sliced.withColumn("_opens", differs | (F.row_number().over(within) == 1))
         .where("_opens")
         .withColumns({"_no": F.row_number().over(within), "_until": F.lead(time).over(within)})
     )
+    return (
+        candidates.join(_across_cuts(candidates, keys, time, value), part)
+        .where("NOT (_continues AND _no = 1)")
+        .select(
+            *events.columns,
+            (F.col("_offset") + F.col("_no")).cast("int").alias("version_no"),
+            F.coalesce("_until", "_next_opening").alias("valid_to"),
+        )
+    )
+
+
+def _across_cuts(candidates: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """What each slice of a key must know of the others.
 
-    slices = local.groupBy(*part).agg(
+    ``_continues`` says that its first candidate only repeats the value before the cut, ``_offset``
+    shifts its numbering, and ``_next_opening`` is when the first version of a later slice begins.
+    """
+    slices = candidates.groupBy(*keys, "_slice").agg(
         F.count("*").alias("found"),
         F.min_by(value, "_no").alias("first_value"),
         F.max_by(value, "_no").alias("last_value"),
         F.min_by(time, "_no").alias("first_time"),
         F.min_by("_until", "_no").alias("second_time"),
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    later = Window.partitionBy(*keys).orderBy(F.desc("_slice"))
-    continues = F.col("first_value").eqNullSafe(F.lag("last_value").over(across))
+    forwards = Window.partitionBy(*keys).orderBy("_slice")
+    later = forwards.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("first_value").eqNullSafe(F.lag("last_value").over(forwards))
     kept = F.col("found") - F.col("_continues").cast("int")
     opening = F.when(F.col("_continues"), F.col("second_time")).otherwise(F.col("first_time"))
-    carried = slices.withColumn("_continues", continues).select(
-        *part,
+    return slices.withColumn("_continues", continues).select(
+        *keys,
+        "_slice",
         "_continues",
-        (F.sum(kept).over(across) - F.col("found")).alias("_offset"),
-        F.min(opening).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("_next_opening"),
-    )
-
-    repeats_carried_value = F.col("_continues") & (F.col("_no") == 1)
-    return (
-        local.join(carried, part)
-        .where(~repeats_carried_value)
-        .select(
-            *events.columns,
-            (F.col("_offset") + F.col("_no")).cast("int").alias("version_no"),
-            F.coalesce("_until", "_next_opening").alias("valid_to"),
-        )
+        (F.sum(kept).over(forwards) - F.col("found")).alias("_offset"),
+        F.min(opening).over(later).alias("_next_opening"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import borrowers, curves, definitions
+from duebook.operators import borrowers, curves, definitions, monitoring
 from duebook.plans import inputs
 from duebook.policy import BACKFILL_DATES
 from duebook.sources import tables
@@ -11,7 +11,7 @@ from duebook.sources.local import distinct_arguments
 
 def completed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of loans old enough to have run their course, flagged bad or good."""
-    return curves.with_dpd_flag(curves.completed_loans(inputs.silver_rows(spark, data_dir)))
+    return curves.flagged_cohort(inputs.silver_rows(spark, data_dir))
 
 
 def actual_bads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +60,17 @@ def label_definition_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label volume and bad rate by month, over three months and a year earlier."""
-    return curves.label_rate_trend(inputs.labels(spark, data_dir), BACKFILL_DATES)
+    return monitoring.label_rate_trend(inputs.labels(spark, data_dir), BACKFILL_DATES)
+
+
+def label_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's labelled loans differ in tenure and size from the first half year's."""
+    return monitoring.population_drift(inputs.silver_rows(spark, data_dir), BACKFILL_DATES)
 
 
 def bad_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label's bad rate by tenure, loan size and origination quarter, with subtotals."""
-    return curves.bad_rate_by_segment(inputs.silver_rows(spark, data_dir))
+    return monitoring.bad_rate_by_segment(inputs.silver_rows(spark, data_dir))
 
 
 def repeat_borrower_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs.backfill import backfill
 from duebook.jobs.merge import merge_into_silver
-from duebook.operators import bronze, corrections, gold, silver
+from duebook.operators import bronze, corrections, feed, gold, silver
 from duebook.plans import inputs
 from duebook.policy import BACKFILL_DATES
 from duebook.schema import CHANGE_ID
@@ -59,4 +59,4 @@ def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_settling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after each snapshot its corrections were booked."""
-    return corrections.settling_time(_changes(spark, data_dir), BACKFILL_DATES)
+    return feed.settling_time(_changes(spark, data_dir), BACKFILL_DATES)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import curves, sketches
+from duebook.operators import sketches
 from duebook.plans import inputs
 from duebook.policy import BACKFILL_DATES
 
@@ -24,7 +24,4 @@ def approx_frequent_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_loan_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole histories of a repeatable tenth of the completed loans."""
-    cohort = curves.completed_loans(inputs.silver_rows(spark, data_dir))
-    return curves.with_dpd_flag(sketches.sample_loans(cohort, 0.1)).selectExpr(
-        "loan_id", "customer_id", "loan_start_date", "snapshot_date", "mob", "dpd", "dpd_flag"
-    )
+    return sketches.cohort_sample(inputs.silver_rows(spark, data_dir))

@@ -9,18 +9,14 @@ from duebook.plans import inputs
 from duebook.plans.inputs import LAST_DATE
 
 
-def _chain(spark: SparkSession, data_dir: str) -> roll_chain.RollChain:
-    return roll_chain.RollChain.observe(inputs.silver_rows(spark, data_dir), LAST_DATE)
-
-
 def eventual_default_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a loan in each bucket ever gets 90 days past due."""
-    return roll_chain.default_chance_table(spark, _chain(spark, data_dir))
+    return roll_chain.default_chances(inputs.silver_rows(spark, data_dir), LAST_DATE)
 
 
 def bucket_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest book rolled twelve months ahead."""
-    return roll_chain.forecast_table(spark, _chain(spark, data_dir))
+    return roll_chain.bucket_forecast(inputs.silver_rows(spark, data_dir), LAST_DATE)
 
 
 def age_vintage_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import is_month_start
-from duebook.jobs import layers
+from duebook.jobs import intake, layers, snapshot
 from duebook.operators import bronze, deliveries, silver, spine
 from duebook.plans import inputs
-from duebook.plans.inputs import FIRST_DATE, LAST_DATE
 from duebook.policy import BACKFILL_DATES
 from duebook.schema import LOAN_COLUMNS
 from duebook.sources import tables
@@ -28,10 +27,9 @@ def csv_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the first backfill date in bronze and read it back."""
-    mart = inputs.empty_mart(spark)
-    layers.land_bronze(tables.extract(spark, data_dir), mart, [FIRST_DATE])
-    return mart.bronze.read([FIRST_DATE])
+    """Land the snapshot of January 2023 in bronze and read it back."""
+    source = tables.extract(spark, data_dir)
+    return snapshot.bronze_snapshot(source, inputs.empty_mart(spark), "2023-01-01")
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +43,13 @@ def bronze_requested_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the dates in the request queue, and tell each request what became of it."""
     requests = tables.read(spark, data_dir, tables.SNAPSHOT_REQUESTS)
     source = tables.extract(spark, data_dir)
-    return layers.serve_snapshot_requests(requests, source, inputs.empty_mart(spark))
+    return intake.serve_snapshot_requests(requests, source, inputs.empty_mart(spark))
 
 
 def rows_outside_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw rows that no backfill date claims, each with the reason."""
     source = tables.extract(spark, data_dir)
-    return layers.quarantine(source, inputs.empty_mart(spark), BACKFILL_DATES)
+    return intake.quarantine(source, inputs.empty_mart(spark), BACKFILL_DATES)
 
 
 def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +58,10 @@ def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the last backfill date in silver from its stored bronze snapshot."""
+    """Build the silver snapshot of December 2024 from its stored bronze snapshot."""
     mart = inputs.empty_mart(spark)
-    layers.land_bronze(tables.extract(spark, data_dir), mart, [LAST_DATE])
-    layers.build_silver(mart, [LAST_DATE])
-    return mart.silver.read([LAST_DATE])
+    snapshot.bronze_snapshot(tables.extract(spark, data_dir), mart, "2024-12-01")
+    return snapshot.silver_snapshot(mart, "2024-12-01")
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.jobs import layers
+from duebook.jobs import inspection, layers, snapshot
 from duebook.jobs.backfill import backfill
 from duebook.operators import borrowers, gold
 from duebook.plans import inputs
 from duebook.plans.inputs import LAST_DATE
-from duebook.policy import BACKFILL_DATES, STANDARD_LABEL, LabelDefinition
+from duebook.policy import BACKFILL_DATES, LabelDefinition
 from duebook.sources import tables
 
 NEXT_SNAPSHOT = date(2025, 1, 1)
@@ -31,8 +31,7 @@ def monthly_label_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the stored silver snapshot of the last backfill date."""
     mart = inputs.silver_mart(spark, data_dir, [LAST_DATE])
-    layers.label_snapshot(mart, LAST_DATE, STANDARD_LABEL)
-    return mart.gold.read([LAST_DATE])
+    return snapshot.gold_snapshot(mart, LAST_DATE.isoformat())
 
 
 def gold_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +51,12 @@ def label_store_all_definitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def label_store_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of a backfilled label store, with its size."""
-    return layers.inspect_labels(inputs.backfilled_mart(spark, data_dir))
+    return inspection.inspect_labels(inputs.backfilled_mart(spark, data_dir))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each layer holds for each date after a backfill."""
-    return layers.stored_row_counts(inputs.backfilled_mart(spark, data_dir), BACKFILL_DATES)
+    return inspection.stored_row_counts(inputs.backfilled_mart(spark, data_dir), BACKFILL_DATES)
 
 
 def one_label_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators import borrowers, histories, portfolio
 from duebook.plans import inputs
 from duebook.plans.inputs import LAST_DATE
+from duebook.policy import BACKFILL_DATES
 
 
 def arrears_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,11 @@ def arrears_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.arrears_ageing(inputs.silver_rows(spark, data_dir))
 
 
+def book_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's loans as last month's plus new and returned, less settled and vanished ones."""
+    return portfolio.book_roll_forward(inputs.silver_rows(spark, data_dir), BACKFILL_DATES)
+
+
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each bucket's loans that moves to each other bucket, month by month."""
     return histories.roll_rates(inputs.silver_rows(spark, data_dir), LAST_DATE)
@@ -22,6 +28,11 @@ def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.delinquency_spells(inputs.silver_rows(spark, data_dir), LAST_DATE)
 
 
+def arrears_by_due_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days past due counted from the oldest unpaid due, which also works when nothing is due."""
+    return histories.arrears_by_due_schedule(inputs.silver_rows(spark, data_dir))
+
+
 def loan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loan with its latest state, its worst state and its monthly record."""
     return histories.loan_outcomes(inputs.silver_rows(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import quality
+from duebook.operators import bronze, deliveries, label_audit, quality, silver
 from duebook.plans import inputs
 from duebook.policy import BACKFILL_DATES
 from duebook.sources import tables
@@ -23,9 +23,21 @@ def loan_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.history_gaps(inputs.silver_rows(spark, data_dir))
 
 
+def loan_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan ids that are another id in other case, with padding or without its leading zeros."""
+    return quality.loan_id_variants(inputs.silver_rows(spark, data_dir))
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan months in the branches' files that the extract lacks or reports with other arrears."""
+    lines = deliveries.read_files(tables.read(spark, data_dir, tables.CSV_FILES))
+    delivered = silver.silver_rows(bronze.select_snapshots(lines, BACKFILL_DATES))
+    return quality.delivery_mismatches(delivered, inputs.silver_rows(spark, data_dir))
+
+
 def mob_calendar_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose month on book doesn't match the time since the loan started."""
-    return quality.mob_mismatches(inputs.silver_rows(spark, data_dir))
+    return label_audit.mob_mismatches(inputs.silver_rows(spark, data_dir))
 
 
 def arrears_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +47,14 @@ def arrears_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def float_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows where 32-bit amounts change the number of missed installments."""
-    return quality.float_drift(inputs.bronze_rows(spark, data_dir))
+    return label_audit.float_drift(inputs.bronze_rows(spark, data_dir))
 
 
 def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that hinge on an unknown amount, a short February or a few cents."""
-    return quality.doubtful_labels(inputs.bronze_rows(spark, data_dir))
+    return label_audit.doubtful_labels(inputs.bronze_rows(spark, data_dir))
 
 
 def unlabelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans that came of age during the backfill without getting a label, and why."""
-    return quality.unlabelled_loans(inputs.silver_rows(spark, data_dir), BACKFILL_DATES)
+    return label_audit.unlabelled_loans(inputs.silver_rows(spark, data_dir), BACKFILL_DATES)

@@ -1,5 +1,6 @@
 """The business parameters that jobs and reports use unless they are given others."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,8 +16,17 @@ class LabelDefinition:
 
     @property
     def name(self) -> str:
+        """The tag that stored labels carry, such as ``30dpd_6mob``."""
         return f"{self.dpd}dpd_{self.mob}mob"
 
+    @classmethod
+    def parse(cls, name: str) -> "LabelDefinition":
+        """The definition with the given :attr:`name`."""
+        match = re.fullmatch(r"(\d+)dpd_(\d+)mob", name, re.ASCII)
+        if not match:
+            raise ValueError(f"{name!r} is not a label definition written like 30dpd_6mob")
+        return cls(*map(int, match.groups()))
+
 
 # Days past due from which a row counts as bad, and the label built on it.
 BAD_DPD = 30
@@ -29,5 +39,8 @@ BACKFILL_DATES = month_starts(date(2023, 1, 1), date(2024, 12, 1))
 COHORT_CUTOFF = date(2024, 1, 1)
 FINAL_INSTALLMENT = 10
 
+# Amounts below this are residues of float arithmetic or of fees, not money that is owed.
+LEAST_AMOUNT = 1.0
+
 # Source columns beyond the declared ones that hold numbers. All others are kept as text.
 NUMERIC_EXTRAS = ("late_fee_amt",)

@@ -1,29 +1,43 @@
 """Read-only looks at folders, on whatever file system Spark is set up for."""
 
 from collections.abc import Iterator
+from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds a location."""
+    """The Hadoop file system that holds a location. PySpark has no API of its own for this."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self.path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self.hadoop = self.path(location).getFileSystem(settings)
+        self._spark = spark
+        self._location = location
+
+    @cached_property
+    def hadoop(self) -> JavaObject:
+        """The ``org.apache.hadoop.fs.FileSystem``, with the session's settings."""
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        return self.path(self._location).getFileSystem(settings)
+
+    def path(self, location: str) -> JavaObject:
+        """A location in the form that :attr:`hadoop` takes."""
+        return self._new("org.apache.hadoop.fs.Path", location)
 
     def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at the location."""
         return self.hadoop.exists(self.path(location))
 
     def is_file(self, location: str) -> bool:
+        """Whether there is a file at the location."""
         return self.hadoop.isFile(self.path(location))
 
     def names(self, folder: str) -> Iterator[str]:
         """The entries of a folder, fetched as they are needed; none if it doesn't exist."""
-        if self.exists(folder):
-            entries = self.hadoop.listStatusIterator(self.path(folder))
+        path = self.path(folder)
+        if self.hadoop.exists(path):
+            entries = self.hadoop.listStatusIterator(path)
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
@@ -41,9 +55,9 @@ class FileSystem:
 
     def first_line(self, file: str) -> str:
         """The first line of a UTF-8 text file."""
-        stream = self.hadoop.open(self.path(file))
-        try:
-            decoded = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            return getattr(self._jvm, "java.io.BufferedReader")(decoded).readLine() or ""
-        finally:
-            stream.close()
+        with closing(self.hadoop.open(self.path(file))) as stream:
+            decoded = self._new("java.io.InputStreamReader", stream, "UTF-8")
+            return self._new("java.io.BufferedReader", decoded).readLine() or ""
+
+    def _new(self, java_class: str, *arguments: object) -> JavaObject:
+        return getattr(self._spark._jvm, java_class)(*arguments)

@@ -28,8 +28,9 @@ class RunLog:
     def record(
         self, run_no: int, dates: Iterable[date], definition: LabelDefinition, finished: bool
     ) -> None:
-        entries = [(day, run_no, finished, definition.name) for day in dates]
-        local_table(self.spark, entries, _COLUMNS).coalesce(1).write.mode("append").parquet(self.root)
+        """Log that a run has begun or finished the dates, in one file so that all or none are."""
+        rows = [(day, run_no, finished, definition.name) for day in dates]
+        local_table(self.spark, rows, _COLUMNS).coalesce(1).write.parquet(self.root, mode="append")
 
     def status(self) -> DataFrame:
         """The latest entry of each date: ``run_no``, ``finished`` and ``label_def``."""

@@ -1,12 +1,13 @@
 """Working folders and intermediate tables in the cluster's shared folder.
 
 Intermediate results are written rather than cached, so they outlive any executor, cut long
-lineages, and give the optimizer their true size for choosing and splitting joins.
+lineages, and give the optimizer their true size for choosing and splitting joins. The only folders
+ever removed are the uniquely named ones that this module made for such tables.
 """
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -14,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.files import FileSystem
 
-Materializer = Callable[[DataFrame], DataFrame]
-
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
@@ -36,23 +35,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/duebook-{purpose}-{uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a folder that must not exist yet, and read them from there."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that stays so that lazy results can refer to it."""
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, new_folder(spark, "table"))
+    """Compute the rows once, into a table that lasts until the application ends."""
+    own_folder = new_folder(rows.sparkSession, "table")
+    table = write_and_read(rows, own_folder)
+    files = FileSystem(rows.sparkSession, own_folder)
+    files.hadoop.deleteOnExit(files.path(own_folder))
+    return table
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
-    """A stand-in for :func:`materialize` whose tables are removed when the block ends."""
-    own_folder = new_folder(spark, "temporary")
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once, into a table that lasts until the block ends."""
+    own_folder = new_folder(rows.sparkSession, "table")
     try:
-        yield lambda rows: _write_and_read(spark, rows, f"{own_folder}/{uuid4().hex}")
+        yield write_and_read(rows, own_folder)
     finally:
-        files = FileSystem(spark, own_folder)
+        files = FileSystem(rows.sparkSession, own_folder)
         files.hadoop.delete(files.path(own_folder), True)

@@ -1,12 +1,12 @@
 """Tables kept as one ``snapshot_date=yyyy-mm-dd`` folder per snapshot.
 
 Any number of snapshots is replaced by one distributed write. Spark stages that write and swaps
-the folders in when it commits, so a failed job leaves the old snapshots as they were.
+the folders in when it commits, so a job that fails before then leaves the old snapshots intact.
 """
 
 import csv
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
@@ -23,10 +23,13 @@ from duebook.sources.local import local_table
 
 RowCounts = dict[date, int]
 
+_EPOCH = date(1970, 1, 1)
+
 
 def overwrite_partitions(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
     """Set a writer to replace the partitions that get rows and to leave all others."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+    dynamic = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return dynamic.partitionBy(*columns)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -34,10 +37,17 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _tally(key: Column, most_keys: int) -> Column:
-    """Rows per key as one observed metric. With room for every key, the sketch is exact."""
-    counts = F.call_function("approx_top_k", key, F.lit(most_keys), F.lit(2 * most_keys + 8))
-    return F.map_from_entries(counts).alias("rows")
+class _Tally:
+    """Counts ``rows`` per key on their way to a writer, which saves reading them again."""
+
+    def __init__(self, rows: DataFrame, key: Column, most_keys: int):
+        # Observed metrics can't be grouped, but a top-k sketch with room for every key is exact.
+        entries = F.call_function("approx_top_k", key, F.lit(most_keys), F.lit(2 * most_keys + 8))
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.map_from_entries(entries).alias("counts"))
+
+    def counts(self) -> Counter:
+        return Counter(self._observation.get["counts"])
 
 
 class SnapshotStore(ABC):
@@ -50,6 +60,7 @@ class SnapshotStore(ABC):
         self._files = FileSystem(spark, root)
 
     def folder(self, day: date) -> str:
+        """Where a snapshot lies."""
         return f"{self.root}/snapshot_date={day.isoformat()}"
 
     def dates(self) -> list[date]:
@@ -58,12 +69,13 @@ class SnapshotStore(ABC):
         return sorted(map(date.fromisoformat, stored))
 
     @abstractmethod
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, which must exist, or else all of them, as one table."""
 
-    def row_counts(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """Stored rows per snapshot date that has any."""
-        return self.read(dates).groupBy("snapshot_date").agg(F.count("*").alias("row_count"))
+    def row_counts(self, dates: Iterable[date]) -> DataFrame:
+        """The ``row_count`` of each of the dates that has stored rows."""
+        stored = self.read(set(dates).intersection(self.dates()))
+        return stored.groupBy("snapshot_date").agg(F.count("*").alias("row_count"))
 
     def replace(self, rows: DataFrame, dates: Iterable[date], regroup: bool = True) -> RowCounts:
         """Make the rows the whole content of the dates, and count them while they are written.
@@ -78,24 +90,26 @@ class SnapshotStore(ABC):
         rows = rows.where(snapshot_in(dates))
         if regroup:
             rows = rows.hint("rebalance", "snapshot_date")
-        written = Observation()
-        counted = rows.observe(written, _tally(F.col("snapshot_date").cast("string"), len(dates)))
-        overwrite_partitions(self._writer(counted), "snapshot_date").save(self.root)
-        tally = written.get["rows"]
-        counts = {day: tally.get(day.isoformat(), 0) for day in dates}
+        tally = _Tally(rows, F.unix_date("snapshot_date"), len(dates))
+        overwrite_partitions(self._writer(tally.rows), "snapshot_date").save(self.root)
+        written = tally.counts()
+        counts = {day: written[(day - _EPOCH).days] for day in dates}
         self.store_empty([day for day in dates if not counts[day]], dict(rows.dtypes))
         return counts
 
-    def store_empty(self, dates: Iterable[date], columns: Columns) -> None:
+    def store_empty(self, dates: Iterable[date], columns: Columns | None = None) -> None:
         """Store the dates as snapshots without rows, which a partitioned write can't do."""
         for day in dates:
-            nothing = self._no_rows(columns).drop("snapshot_date")
+            nothing = self._no_rows(columns or self.columns).drop("snapshot_date")
             self._writer(nothing).mode("overwrite").save(self.folder(day))
 
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer set to the store's format."""
 
+    def _chosen(self, dates: Iterable[date] | None) -> list[date]:
+        return self.dates() if dates is None else sorted(set(dates))
+
     def _no_rows(self, columns: Columns) -> DataFrame:
         return local_table(self.spark, [], columns)
 
@@ -109,11 +123,10 @@ class BronzeStore(SnapshotStore):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, BRONZE_COLUMNS)
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Snapshots landed from different extracts differ in columns; each follows its header."""
         folders = defaultdict(list)
-        for day in self.dates() if dates is None else sorted(set(dates)):
-            folder = self.folder(day)
+        for folder in map(self.folder, self._chosen(dates)):
             folders[self._files.first_line(self._files.any_data_file(folder))].append(folder)
         parts = [self._read_alike(header, alike) for header, alike in folders.items()]
         return stack(parts) if parts else self._no_rows(self.columns)
@@ -130,22 +143,23 @@ class BronzeStore(SnapshotStore):
 class ParquetStore(SnapshotStore):
     """Typed rows as Parquet, read by declared columns so that no footers are opened to plan."""
 
-    def read(self, dates: Sequence[date] | None = None, extras: Columns | None = None) -> DataFrame:
+    def read(self, dates: Iterable[date] | None = None, extras: Columns | None = None) -> DataFrame:
         """The declared columns and any ``extras``, which are null in snapshots that lack them."""
         columns = {**self.columns, **(extras or {})}
-        folders = [self.root] if dates is None else [self.folder(day) for day in sorted(set(dates))]
+        folders = [self.root] if dates is None else list(map(self.folder, self._chosen(dates)))
         if not folders:
             return self._no_rows(columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.root)
         return reader.parquet(*folders).selectExpr(*map(quoted, columns))
 
-    def read_as_stored(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read_as_stored(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Every column that the snapshots hold, in stored order and with stored types."""
-        dates = self.dates() if dates is None else sorted(set(dates))
+        dates = self._chosen(dates)
         if not dates:
             return self._no_rows(self.columns)
-        samples = [self._files.any_data_file(self.folder(day)) for day in dates]
-        stored = self.spark.read.option("mergeSchema", True).parquet(*samples).dtypes
+        # All files of a snapshot come from one write, so any of them tells its columns.
+        one_each = [self._files.any_data_file(self.folder(day)) for day in dates]
+        stored = self.spark.read.option("mergeSchema", True).parquet(*one_each).dtypes
         order = [name for name, _ in stored if name != "snapshot_date"]
         order.insert(list(self.columns).index("snapshot_date"), "snapshot_date")
         return self.read(dates, dict(stored)).selectExpr(*map(quoted, order))
@@ -157,6 +171,8 @@ class ParquetStore(SnapshotStore):
 class DefinitionStore:
     """Labels of many definitions side by side, as one snapshot store per ``label_def`` folder."""
 
+    _KEYS = ("label_def", "snapshot_date")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -167,20 +183,21 @@ class DefinitionStore:
 
     def replace(
         self, labels: DataFrame, definitions: Sequence[LabelDefinition], dates: Sequence[date]
-    ) -> None:
+    ) -> dict[str, RowCounts]:
         """Make the labels the whole content of these definitions on these dates, in one write."""
         names = [definition.name for definition in definitions]
-        keys = ["label_def", "snapshot_date"]
         wanted = labels.where(F.col("label_def").isin(names) & snapshot_in(dates))
-        written = Observation()
-        counted = wanted.hint("rebalance", *keys).observe(
-            written, F.collect_set(F.concat_ws("/", *keys)).alias("folders")
-        )
-        overwrite_partitions(counted.write, *keys).parquet(self.root)
-        filled = set(written.get["folders"])
-        columns = {name: kind for name, kind in LABEL_COLUMNS.items() if name != "label_def"}
+        folders = max(len(names) * len(dates), 1)
+        tally = _Tally(wanted.hint("rebalance", *self._KEYS), F.concat(*self._KEYS), folders)
+        overwrite_partitions(tally.rows.write, *self._KEYS).parquet(self.root)
+        written = tally.counts()
+        counts = {name: {day: written[f"{name}{day}"] for day in dates} for name in names}
         for name in names:
-            unfilled = {day for day in dates if f"{name}/{day}" not in filled}
-            if unfilled:
-                store = ParquetStore(self.spark, f"{self.root}/label_def={name}", columns)
-                store.store_empty(unfilled.intersection(store.dates()), columns)
+            self._clear(name, {day for day in dates if not counts[name][day]})
+        return counts
+
+    def _clear(self, name: str, dates: set[date]) -> None:
+        if dates:
+            columns = {key: kind for key, kind in LABEL_COLUMNS.items() if key != "label_def"}
+            store = ParquetStore(self.spark, f"{self.root}/label_def={name}", columns)
+            store.store_empty(dates.intersection(store.dates()))

@@ -14,7 +14,7 @@ from duebook.operators.silver import silver_rows
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import CHANGE_ID, LABEL_COLUMNS
 from duebook.sources.datamart import Datamart
-from duebook.sources.scratch import temporary_tables
+from duebook.sources.scratch import temporary_table
 from duebook.sources.stores import ParquetStore
 from duebook.streaming.runtime import StreamingJob
 
@@ -69,8 +69,7 @@ class LabelUpserter(StreamingJob):
 
     def apply(self, winners: DataFrame, batch_id: int) -> None:
         """Rewrite the snapshots that a batch of winning changes touches."""
-        with temporary_tables(self.spark) as keep:
-            batch = keep(winners)
+        with temporary_table(winners) as batch:
             dates = touched_dates(batch)
             stored = self.store.read(dates, CHANGE_ID)
             self.store.replace(corrections.corrected_labels(stored, batch, self.definition), dates)

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.dates import date_sql
 from duebook.functions.delinquency import is_bad
-from duebook.operators import corrections, curves
+from duebook.operators import curves, feed
 from duebook.operators.bronze import select_snapshots
-from duebook.operators.silver import silver_rows, with_loan_id
+from duebook.operators.filters import where_derived, with_loan_id
+from duebook.operators.silver import silver_rows
 from duebook.policy import BAD_DPD, COHORT_CUTOFF
 from duebook.schema import Columns
 from duebook.streaming.batch_table import BatchTable
@@ -69,8 +70,8 @@ class DailyChangeCounts(PublishedReport):
     }
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        distinct = drop_copies(corrections.change_facts(stream), "change_id")
-        return self._publish(corrections.daily_change_counts(distinct))
+        distinct = drop_copies(feed.change_facts(stream), "change_id")
+        return self._publish(feed.daily_change_counts(distinct))
 
 
 class Watchlist(StreamingJob):
@@ -99,14 +100,14 @@ class Watchlist(StreamingJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = with_loan_id(silver_rows(select_snapshots(stream, self.dates)))
-        bad = rows.where(is_bad(self.threshold)).withColumn("arrived", F.current_timestamp())
-        arrivals = (f"min(if(snapshot_date = {date_sql(day)}, arrived, NULL))" for day in self.dates)
+        bad = where_derived(rows, is_bad(self.threshold)).selectExpr("*", "now() AS arrived")
+        arrivals = (f"min(if(snapshot_date = {date_sql(d)}, arrived, NULL))" for d in self.dates)
         loans = bad.groupBy("loan_id").agg(
             F.expr("min(struct(snapshot_date, -dpd AS negated_dpd, arrived)) AS earliest"),
             F.expr("max(snapshot_date) AS last_bad_date"),
             F.expr(f"array_compact(array({', '.join(arrivals)})) AS arrivals"),
         )
-        news = loans.where("array_contains(array_append(arrivals, earliest.arrived), current_timestamp())")
+        news = loans.where("array_contains(array_append(arrivals, earliest.arrived), now())")
         entries = news.selectExpr(
             "loan_id",
             "earliest.snapshot_date AS first_bad_date",

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = Lock()
+
 _COPY_LANES = 64
 
 
@@ -44,7 +47,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", self.checkpoint)
         # A query keeps the settings that it starts with.
-        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        with _SETTINGS_LOCK, _defaults(stream.sparkSession, _STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
