@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions import cells
 from duebook.operators.bronze import select_snapshots, with_snapshot_date
 
 
@@ -43,7 +44,8 @@ def settling_time(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
         least_lag_covering(9).alias("p90_lag"),
         F.max("lag").alias("max_lag"),
     )
-    loans = dated.groupBy("snapshot_date").agg(F.count_distinct("loan_id").alias("loans"))
+    distinct_loans = F.count_distinct(cells.text("loan_id")).alias("loans")
+    loans = dated.groupBy("snapshot_date").agg(distinct_loans)
     return lags.join(loans, "snapshot_date").select(
         "snapshot_date", "change_count", "loans", "median_lag", "p90_lag", "max_lag"
     )

@@ -101,19 +101,31 @@ def arrears_by_due_schedule(silver: DataFrame, tolerance: float = LEAST_AMOUNT)
     """
     months = loan_months(silver, "mob", "overdue_amt", "dpd", "due_amt")
     so_far = Window.partitionBy("loan_id", "run").orderBy("snapshot_date")
-    due = F.expr("greatest(double(due_amt), 0)")
-    bill = F.struct("snapshot_date", (F.col("billed") - due).alias("billed_before"))
-    owing = (
-        months.withColumn("run", _run_of_months())
-        .withColumn("billed", F.sum(due).over(so_far))
-        .withColumn("bills", F.collect_list(bill).over(so_far))
-        .where(F.col("overdue_amt") > tolerance)
+    dues = F.collect_list(F.expr("greatest(double(due_amt), 0)")).over(so_far)
+    billed = months.withColumn("run", _run_of_months()).withColumn("dues", dues)
+    unpaid = _needed_to_cover(F.reverse("dues"), F.col("overdue_amt").cast("double") - tolerance)
+    owing = billed.where(F.col("overdue_amt") > tolerance).withColumn("unpaid", unpaid)
+    return owing.selectExpr(
+        *(name for name in months.columns if name != "due_amt"),
+        "add_months(snapshot_date, 1 - unpaid) AS oldest_unpaid_date",
+        "datediff(snapshot_date, add_months(snapshot_date, -unpaid)) AS schedule_dpd",
     )
-    settled = F.col("billed") - F.col("overdue_amt") + tolerance
-    reached = F.filter("bills", lambda each: each["billed_before"] <= settled)
-    dated = owing.withColumn("oldest_unpaid_date", F.array_max(reached["snapshot_date"]))
-    days = F.datediff("snapshot_date", F.add_months("oldest_unpaid_date", -1))
-    return dated.withColumn("schedule_dpd", days).drop("due_amt", "run", "billed", "bills")
+
+
+def _needed_to_cover(amounts: Column, target: Column) -> Column:
+    """How many of the amounts, taken in order, add up to the target; null if all fall short."""
+
+    def tally(total: Column, taken: Column) -> Column:
+        return F.struct(total.alias("total"), taken.alias("taken"))
+
+    def take(so_far: Column, amount: Column) -> Column:
+        with_it = tally(so_far["total"] + amount, so_far["taken"] + 1)
+        return F.when(so_far["total"] < target, with_it).otherwise(so_far)
+
+    def finish(so_far: Column) -> Column:
+        return F.when(so_far["total"] >= target, so_far["taken"])
+
+    return F.aggregate(amounts, tally(F.lit(0.0), F.lit(0)), take, finish)
 
 
 def loan_outcomes(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:

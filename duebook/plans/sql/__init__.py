@@ -8,6 +8,11 @@ import re
 from importlib.resources import files
 
 
+def exists(name: str) -> bool:
+    """Whether there is such a statement. Estimates and fitted models have none."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def load(name: str) -> str:
     """The statement in a file, with the files it refers to as subqueries."""
     statement = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

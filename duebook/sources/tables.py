@@ -14,9 +14,11 @@ LABEL_DEFINITIONS = "label_definitions"
 SNAPSHOT_REQUESTS = "snapshot_requests"
 BACKFILL_REQUESTS = "backfill_requests"
 
+_RESTATED_EXTRAS = ("branch_code", "late_fee_amt", "collector_note")
+
 DECLARED_COLUMNS: dict[str, Columns] = {
     LOAN_DAILY: RAW_COLUMNS,
-    LOAN_RESTATED: RAW_COLUMNS,
+    LOAN_RESTATED: {**RAW_COLUMNS, **dict.fromkeys(_RESTATED_EXTRAS, "string")},
     LOAN_CHANGES: {**CHANGE_COLUMNS, **RAW_COLUMNS},
     CSV_FILES: DELIVERY_COLUMNS,
     LABEL_DEFINITIONS: {"definition_id": "bigint", "dpd_threshold": "int", "label_mob": "int"},
