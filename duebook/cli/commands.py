@@ -26,7 +26,7 @@ Run = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[str, tuple[Run, tuple[options.OptionGroup, ...]]] = {}
 
-_ALL_LAYERS = (options.source, options.mart, options.label, options.extras)
+_ALL_LAYERS = (options.landing, options.label, options.extras)
 _ARRIVING_ROWS = (options.input_path("where loan rows arrive"), options.mart, options.trigger)
 _ARRIVING_CHANGES = (options.input_path("where changes arrive"), options.mart, options.trigger)
 _ARRIVING_FILES = (options.input_path("where deliveries arrive"), options.mart, options.trigger)
@@ -44,6 +44,10 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_extract(spark, args.source, args.format, args.multi_line)
 
 
+def _landing_mart(spark: SparkSession, args: Namespace) -> Datamart:
+    return Datamart(spark, args.mart, args.compression)
+
+
 def _label(args: Namespace) -> LabelDefinition:
     return LabelDefinition(args.dpd, args.mob)
 
@@ -76,7 +80,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build bronze, silver and gold for the first of each month in a range."""
     backfill(
         _source(spark, args),
-        Datamart(spark, args.mart),
+        _landing_mart(spark, args),
         _months(args),
         _label(args),
         resume=args.resume,
@@ -88,14 +92,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 @_command("run", *_ALL_LAYERS, options.snapshot_dates)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Build all three layers for given dates: the monthly run, or a rerun after a restatement."""
-    source, mart = _source(spark, args), Datamart(spark, args.mart)
+    source, mart = _source(spark, args), _landing_mart(spark, args)
     backfill(source, mart, args.snapshot_date, _label(args), numeric_extras=args.numeric_extras)
 
 
-@_command("bronze", options.source, options.mart, options.snapshot_date)
+@_command("bronze", options.landing, options.snapshot_date)
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Land one snapshot of the extract in bronze."""
-    mart = Datamart(spark, args.mart)
+    mart = _landing_mart(spark, args)
     snapshot.bronze_snapshot(_source(spark, args), mart, args.snapshot_date.isoformat())
 
 
@@ -136,10 +140,10 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         layers.build_gold(mart, list(rewritten), _label(args))
 
 
-@_command("requests", options.input_path("the queue"), options.source, options.mart, options.output)
+@_command("requests", options.input_path("the queue"), options.landing, options.output)
 def _requests(spark: SparkSession, args: Namespace) -> None:
     """Land the dates of a queue of snapshot requests in bronze, and answer each request."""
-    queue, mart = spark.read.parquet(args.input), Datamart(spark, args.mart)
+    queue, mart = spark.read.parquet(args.input), _landing_mart(spark, args)
     _deliver(intake.serve_snapshot_requests(queue, _source(spark, args), mart), args)
 
 

@@ -8,6 +8,7 @@ from duebook import policy
 from duebook.days import parse_day
 from duebook.policy import LabelDefinition
 from duebook.sources.extract import FORMATS
+from duebook.sources.stores import BronzeStore
 from duebook.sources.tables import FILES_PER_BATCH
 
 OptionGroup = Callable[[ArgumentParser], object]
@@ -54,6 +55,15 @@ def source(parser: ArgumentParser) -> None:
     add("--multi-line", action="store_true", help="CSV cells may hold line breaks")
 
 
+def landing(parser: ArgumentParser) -> None:
+    """The loan extract, the datamart, and how the one is stored in the other."""
+    source(parser)
+    mart(parser)
+    parser.add_argument(
+        "--compression", choices=BronzeStore.COMPRESSIONS, default="none", help="of bronze files"
+    )
+
+
 def extras(parser: ArgumentParser) -> None:
     """How to type the source's undeclared columns."""
     parser.add_argument(

@@ -5,6 +5,8 @@ six-digit years, and are slow to fail. So a pattern decides what may be cast. Pa
 than the casts themselves; cells that look plain at a glance, nearly all of them, skip it.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def text(column: str) -> Column:
     return F.expr(f"CASE WHEN {quoted(column)} != '' THEN {quoted(column)} END")
 
 
+def ascii_lower(cell: Column) -> Column:
+    """The text with ASCII letters in lower case and all others as they are."""
+    return F.translate(cell, ascii_uppercase, ascii_lowercase)
+
+
 def number(column: str, kind: str) -> Column:
     """Decimal text or NaN as the nearest ``float`` or ``double``; padding is ignored."""
     return F.expr(_number(quoted(column), kind))

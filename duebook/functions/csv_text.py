@@ -1,10 +1,10 @@
 """Take CSV text apart inside a row, for files whose columns are known only from their header."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duebook.functions.cells import ascii_lower
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # One field with the comma after it. The possessive loops keep long fields off the JVM stack.
@@ -26,7 +26,7 @@ def fields(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The fields of a header line, with ASCII letters in lower case."""
-    return fields(F.translate(line, ascii_uppercase, ascii_lowercase))
+    return fields(ascii_lower(line))
 
 
 def _unquote(field: Column) -> Column:

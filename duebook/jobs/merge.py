@@ -1,22 +1,44 @@
-"""Merge the source's change feed into stored snapshots, rewriting only those it touches."""
+"""Merge the source's change feed into stored snapshots, rewriting only those it touches.
+
+If the changed keys are few enough to broadcast, stored rows pass from old files to new ones
+without any shuffle. Otherwise they are joined with the keys and regrouped into files.
+"""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.jobs.layers import report
 from duebook.operators import corrections
-from duebook.schema import SILVER_COLUMNS
+from duebook.policy import STANDARD_LABEL, LabelDefinition
+from duebook.schema import CHANGE_ID, SILVER_COLUMNS
 from duebook.sources.datamart import Datamart
 from duebook.sources.stores import RowCounts
 
+MOST_BROADCAST_BYTES = 64 * 2**20
+
+# What a key takes up in a hash table besides the text of its loan id.
+_KEY_OVERHEAD_BYTES = 64
+
+
+class _Reach(NamedTuple):
+    """The snapshots that changes address, and whether their keys are few enough to broadcast."""
 
-def touched_dates(changes: DataFrame) -> list[date]:
-    """The dates that changes to stored snapshots address: one value per snapshot at most."""
-    return sorted(day for (day,) in changes.select("snapshot_date").distinct().collect())
+    dates: list[date]
+    is_small: bool
 
 
-def merge_into_silver(changes: DataFrame, mart: Datamart) -> RowCounts:
+def _reach(changes: DataFrame, most_bytes: int) -> _Reach:
+    key_bytes = F.sum(F.octet_length("loan_id") + _KEY_OVERHEAD_BYTES)
+    per_snapshot = dict(changes.groupBy("snapshot_date").agg(key_bytes).collect())
+    return _Reach(sorted(per_snapshot), sum(per_snapshot.values()) <= most_bytes)
+
+
+def merge_into_silver(
+    changes: DataFrame, mart: Datamart, most_broadcast_bytes: int = MOST_BROADCAST_BYTES
+) -> RowCounts:
     """Apply raw changes to the stored silver snapshots, and return the rewritten ones' sizes.
 
     The winning change of each loan and date, deletions included, is kept beside silver and
@@ -24,13 +46,29 @@ def merge_into_silver(changes: DataFrame, mart: Datamart) -> RowCounts:
     and a merge that was stopped is finished by running it again.
     """
     incoming = corrections.silver_changes(changes, mart.silver.dates())
-    dates = touched_dates(incoming)
-    if not dates:
+    reach = _reach(incoming, most_broadcast_bytes)
+    if not reach.dates:
         return {}
-    known = mart.corrections.read(set(dates).intersection(mart.corrections.dates()))
-    contenders = known.unionByName(incoming.select(*known.columns))
-    mart.corrections.replace(corrections.latest_changes(contenders, SILVER_COLUMNS), dates)
+    corrected_before = set(reach.dates).intersection(mart.corrections.dates())
+    known = mart.corrections.read(corrected_before)
+    contenders = known.unionByName(incoming.selectExpr(*known.columns))
+    mart.corrections.replace(corrections.latest_changes(contenders, SILVER_COLUMNS), reach.dates)
+
+    stored, winners = mart.silver.read_as_stored(reach.dates), mart.corrections.read(reach.dates)
+    if corrected_before:
+        reach = _reach(winners, most_broadcast_bytes)
+    merged = corrections.corrected_silver(stored, winners, broadcast=reach.is_small)
+    return report("silver", mart.silver.replace(merged, reach.dates, regroup=not reach.is_small))
+
 
-    stored, winners = mart.silver.read_as_stored(dates), mart.corrections.read(dates)
-    merged = corrections.corrected_silver(stored, winners)
-    return report("merged silver", mart.silver.replace(merged, dates))
+def upsert_labels(
+    winners: DataFrame,
+    mart: Datamart,
+    definition: LabelDefinition = STANDARD_LABEL,
+    most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
+) -> RowCounts:
+    """Impose winning changes, one per loan and date, on the label store's snapshots."""
+    dates, is_small = _reach(winners, most_broadcast_bytes)
+    stored = mart.gold.read(dates, CHANGE_ID)
+    merged = corrections.corrected_labels(stored, winners, definition, broadcast=is_small)
+    return report("gold", mart.gold.replace(merged, dates, regroup=not is_small))

@@ -60,7 +60,9 @@ class Centres:
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+    """Squared distances, with a row per point and a column per centre."""
+    squares = (points**2).sum(axis=1, keepdims=True) + (centres**2).sum(axis=1)
+    return np.maximum(squares - 2 * points @ centres.T, 0)
 
 
 def _try_start(
@@ -78,5 +80,6 @@ def _try_start(
         if np.array_equal(before, nearest):
             break
         for cluster in np.unique(nearest):
-            centres[cluster] = np.average(points, axis=0, weights=weights * (nearest == cluster))
+            members = weights * (nearest == cluster)
+            centres[cluster] = members @ points / members.sum()
     return centres[np.argsort(centres.sum(axis=1))]

@@ -15,8 +15,9 @@ from duebook.functions.delinquency import bad_flag
 from duebook.operators import gold
 from duebook.operators.bronze import select_snapshots
 from duebook.operators.filters import with_loan_id
+from duebook.operators.groups import groups_fit_tasks
 from duebook.operators.silver import silver_rows
-from duebook.operators.versions import versions
+from duebook.operators.versions import sliced_versions, versions
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import LOAN_MONTH, quoted
 from duebook.sources.scratch import materialize
@@ -37,30 +38,36 @@ def latest_changes(changes: DataFrame, columns: Iterable[str]) -> DataFrame:
     return changes.groupBy(*LOAN_MONTH).agg(latest).select(*LOAN_MONTH, "latest.*")
 
 
-def _overrule(rows: DataFrame, winners: DataFrame, replacements: DataFrame) -> DataFrame:
+def _overrule(
+    rows: DataFrame, winners: DataFrame, replacements: DataFrame, broadcast: bool
+) -> DataFrame:
     """Swap the rows of every key that has a winner for the replacements.
 
-    Winners should be read from a written table. Spark then broadcasts them if they are few, and
-    otherwise can split the join around a key that holds many rows, which it can't do for a side
-    that comes straight from an aggregation.
+    ``broadcast`` is for callers that have measured the keys. Winners should be read from a written
+    table: Spark then splits the join around a key that holds many rows, which it can't do if a
+    side comes straight from an aggregation.
     """
-    untouched = rows.join(winners.select(*LOAN_MONTH), LOAN_MONTH, "left_anti")
+    keys = winners.select(*LOAN_MONTH)
+    untouched = rows.join(F.broadcast(keys) if broadcast else keys, LOAN_MONTH, "left_anti")
     in_order = untouched.selectExpr(*map(quoted, rows.columns))
     return in_order.unionByName(replacements, allowMissingColumns=True)
 
 
-def corrected_silver(silver: DataFrame, winners: DataFrame) -> DataFrame:
+def corrected_silver(silver: DataFrame, winners: DataFrame, broadcast: bool = False) -> DataFrame:
     """Silver rows after the winning changes, with the ``change_id`` that made each, if any."""
     replacements = winners.where("NOT is_deleted").drop("changed_at", "is_deleted")
-    return _overrule(silver, winners, replacements)
+    return _overrule(silver, winners, replacements, broadcast)
 
 
 def corrected_labels(
-    labels: DataFrame, winners: DataFrame, definition: LabelDefinition = STANDARD_LABEL
+    labels: DataFrame,
+    winners: DataFrame,
+    definition: LabelDefinition = STANDARD_LABEL,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Labels after the winning changes, with the ``change_id`` that made each, if any."""
     replacements = gold.labels(winners.where("NOT is_deleted"), definition, keep=["change_id"])
-    return _overrule(labels, winners, replacements)
+    return _overrule(labels, winners, replacements, broadcast)
 
 
 def labels_as_of(
@@ -93,7 +100,8 @@ def label_history(
         .groupBy(*LOAN_MONTH, "changed_at", "change_id")
         .agg(F.max("label").alias("label"))
     )
-    return versions(events, LOAN_MONTH, "changed_at", "change_id", "label").selectExpr(
+    number = versions if groups_fit_tasks(changes, LOAN_MONTH) else sliced_versions
+    return number(events, LOAN_MONTH, "changed_at", "change_id", "label").selectExpr(
         *LOAN_MONTH, "version_no", "label", "change_id", "changed_at AS valid_from", "valid_to"
     )
 

@@ -1,4 +1,4 @@
-"""Give each row a summary of its group, even if one group holds most of the table."""
+"""Work on groups of which one may hold most of the table."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 
+# A group of up to this many rows is no burden for the one task that sorts it.
+MOST_ROWS_PER_GROUP = 10_000
+
 # An aggregate that can be applied to its own results (min, max, sum), and the column it reads.
 Measure = tuple[Callable[[str], Column], str]
 
 
+def groups_fit_tasks(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a plain window over the keys is safe, found by counting every group."""
+    return rows.groupBy(*keys).count().where(F.col("count") > MOST_ROWS_PER_GROUP).isEmpty()
+
+
 def with_group_summary(
     rows: DataFrame, keys: Sequence[str], spread_by: str, measures: Mapping[str, Measure]
 ) -> DataFrame:

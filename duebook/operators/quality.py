@@ -86,10 +86,10 @@ def loan_id_variants(silver: DataFrame, label_mob: int = STANDARD_LABEL.mob) ->
     counted = spellings.agg(
         F.count("*").alias("row_count"), F.count_if(F.col("mob") == label_mob).alias("label_rows")
     )
-    keyed = materialize(counted).selectExpr(
+    keyed = materialize(counted).select(
         "*",
-        "trim(LEADING '0' FROM upper(trim(loan_id))) AS loose_id",
-        "struct(-row_count, loan_id) AS preference",
+        F.ltrim(cells.ascii_lower(F.trim("loan_id")), F.lit("0")).alias("loose_id"),
+        F.struct(-F.col("row_count"), "loan_id").alias("preference"),
     )
     grouped = with_group_summary(keyed, ["loose_id"], "loan_id", {"usual": (F.min, "preference")})
     return grouped.where("loan_id != usual.loan_id").selectExpr(

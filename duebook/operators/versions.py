@@ -14,11 +14,24 @@ def versions(
     """The events that change their key's value, with ``version_no`` and ``valid_to``.
 
     A key's value starts as null, and events with a null time come first. Keys must not be null,
-    and no two events of a key may share both time and tiebreak.
+    and no two events of a key may share both time and tiebreak. A key's log is sorted by one task.
+    """
+    log = Window.partitionBy(*keys).orderBy(time, tiebreak)
+    return (
+        events.withColumn("_opens", ~F.col(value).eqNullSafe(F.lag(value).over(log)))
+        .where("_opens")
+        .drop("_opens")
+        .withColumns({"version_no": F.row_number().over(log), "valid_to": F.lead(time).over(log)})
+    )
+
+
+def sliced_versions(
+    events: DataFrame, keys: Sequence[str], time: str, tiebreak: str, value: str
+) -> DataFrame:
+    """:func:`versions` for when one key's log is longer than a task should sort.
 
-    One key's log can be longer than a task should sort. So the whole log is cut into ordered
-    slices of even size, versions are found within each slice, and a summary of one row per key
-    and slice carries the value and the numbering across the cuts.
+    The whole log is cut into ordered slices of even size, versions are found within each slice,
+    and a summary of one row per key and slice carries the value and the numbering across the cuts.
     """
     ordered = events.repartitionByRange(*keys, time, tiebreak)
     # The cuts come from a sample, so they are written down before anything relies on them.

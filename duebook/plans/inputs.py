@@ -50,6 +50,13 @@ def silver_mart(
     return mart
 
 
+def gold_mart(spark: SparkSession, data_dir: str) -> Datamart:
+    """A new datamart that holds only the label store of the standard backfill."""
+    mart = empty_mart(spark)
+    mart.gold.replace(labels(spark, data_dir), BACKFILL_DATES)
+    return mart
+
+
 def backfilled_mart(spark: SparkSession, data_dir: str) -> Datamart:
     """A new datamart after the standard backfill."""
     mart = empty_mart(spark)

@@ -35,8 +35,9 @@ def gold_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch a backfilled label store to 60 days past due at month 3, from stored silver."""
-    mart = inputs.backfilled_mart(spark, data_dir)
+    """Switch a store of standard labels to 60 days past due at month 3, from stored silver."""
+    mart = inputs.silver_mart(spark, data_dir)
+    layers.build_gold(mart, BACKFILL_DATES)
     layers.relabel(mart, EARLY_LABEL)
     return mart.gold.read()
 
@@ -50,8 +51,8 @@ def label_store_all_definitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def label_store_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first twenty rows of a backfilled label store, with its size."""
-    return inspection.inspect_labels(inputs.backfilled_mart(spark, data_dir))
+    """The first twenty rows of the stored standard labels, with its size."""
+    return inspection.inspect_labels(inputs.gold_mart(spark, data_dir))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
 SELECT
     loan_id,
     first(loan_id) OVER (
-        PARTITION BY ltrim(upper(trim(loan_id, ' ')), '0') ORDER BY count(*) DESC, loan_id
+        PARTITION BY translate(
+            ltrim(trim(loan_id, ' '), '0'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz'
+        )
+        ORDER BY count(*) DESC, loan_id
     ) AS usual_loan_id,
     count(*) AS row_count,
     count(*) FILTER (mob = 6) AS label_rows

@@ -36,9 +36,8 @@ def stream_bad_rate_by_mob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply changes to a label store as they arrive, in whatever order."""
-    mart = inputs.empty_mart(spark)
-    mart.gold.replace(inputs.labels(spark, data_dir), BACKFILL_DATES)
-    return LabelUpserter(mart).catch_up(_arriving(spark, data_dir, tables.LOAN_CHANGES))
+    job = LabelUpserter(inputs.gold_mart(spark, data_dir))
+    return job.catch_up(_arriving(spark, data_dir, tables.LOAN_CHANGES))
 
 
 def stream_daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,16 @@ from duebook.sources.stores import BronzeStore, DefinitionStore, ParquetStore
 
 
 class Datamart:
-    """The stores under one root folder. Each is created by the first job that writes to it."""
+    """The stores under one root folder. Each is created by the first job that writes to it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Plain CSV takes several times the room of all other layers together. ``bronze_compression``
+    applies to the snapshots that are landed; any mix of compressions can be read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bronze_compression: str = "none"):
         self.spark = spark
         self.root = root = root.rstrip("/")
-        self.bronze = BronzeStore(spark, f"{root}/bronze/loan_daily")
+        self.bronze = BronzeStore(spark, f"{root}/bronze/loan_daily", bronze_compression)
         self.silver = ParquetStore(spark, f"{root}/silver/loan_daily", SILVER_COLUMNS)
         self.corrections = ParquetStore(
             spark, f"{root}/silver/corrections", {**SILVER_COLUMNS, **CHANGE_COLUMNS}

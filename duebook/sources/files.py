@@ -54,8 +54,12 @@ class FileSystem:
         raise FileNotFoundError(f"nothing is stored in {folder}")
 
     def first_line(self, file: str) -> str:
-        """The first line of a UTF-8 text file."""
-        with closing(self.hadoop.open(self.path(file))) as stream:
+        """The first line of a UTF-8 text file, which may be compressed."""
+        path = self.path(file)
+        factory = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+        codec = self._new(factory, self.hadoop.getConf()).getCodec(path)
+        stored = self.hadoop.open(path)
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
             decoded = self._new("java.io.InputStreamReader", stream, "UTF-8")
             return self._new("java.io.BufferedReader", decoded).readLine() or ""
 

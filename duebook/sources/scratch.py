@@ -5,7 +5,6 @@ lineages, and give the optimizer their true size for choosing and splitting join
 ever removed are the uniquely named ones that this module made for such tables.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.files import FileSystem
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without."""
@@ -24,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _SINGLE_MACHINE.fullmatch(context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
     return context.getCheckpointDir()

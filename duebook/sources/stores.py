@@ -120,8 +120,11 @@ class BronzeStore(SnapshotStore):
     # Cells may hold line breaks, so a file is read by one task and must stay moderate.
     _OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "multiLine": True, "maxRecordsPerFile": 2_000_000}
 
-    def __init__(self, spark: SparkSession, root: str):
+    COMPRESSIONS = ("none", "gzip", "lz4", "snappy")
+
+    def __init__(self, spark: SparkSession, root: str, compression: str = "none"):
         super().__init__(spark, root, BRONZE_COLUMNS)
+        self.compression = compression
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Snapshots landed from different extracts differ in columns; each follows its header."""
@@ -137,7 +140,7 @@ class BronzeStore(SnapshotStore):
         return conform(reader.csv(folders))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**self._OPTIONS)
+        return rows.write.format("csv").options(**self._OPTIONS, compression=self.compression)
 
 
 class ParquetStore(SnapshotStore):

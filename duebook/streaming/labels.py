@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.dates import is_month_start, literal
-from duebook.jobs.merge import touched_dates
+from duebook.jobs.merge import upsert_labels
 from duebook.operators import corrections, gold
 from duebook.operators.bronze import with_snapshot_date
 from duebook.operators.silver import silver_rows
@@ -50,7 +50,7 @@ class LabelAppender(StreamingJob):
 
 
 class LabelUpserter(StreamingJob):
-    """Apply the change feed to the snapshots that a datamart's label store holds.
+    """Apply the change feed to the snapshots that a datamart's label store holds at the start.
 
     The query's state holds the winning change of each loan and date, so an older change that
     arrives later loses even against a deletion. A batch imposes the current winners of the keys
@@ -59,21 +59,19 @@ class LabelUpserter(StreamingJob):
 
     def __init__(self, mart: Datamart, definition: LabelDefinition = STANDARD_LABEL):
         super().__init__(mart.spark, f"{mart.root}/gold/upserts")
-        self.store = mart.gold
+        self.mart = mart
         self.definition = definition
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        addressed = corrections.silver_changes(stream, self.store.dates())
+        addressed = corrections.silver_changes(stream, self.mart.gold.dates())
         winners = corrections.latest_changes(addressed, corrections.LABEL_INPUTS)
         return winners.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, winners: DataFrame, batch_id: int) -> None:
         """Rewrite the snapshots that a batch of winning changes touches."""
         with temporary_table(winners) as batch:
-            dates = touched_dates(batch)
-            stored = self.store.read(dates, CHANGE_ID)
-            self.store.replace(corrections.corrected_labels(stored, batch, self.definition), dates)
+            upsert_labels(batch, self.mart, self.definition)
 
     def result(self) -> DataFrame:
         """The store, with the change that made each label, if any."""
-        return self.store.read(extras=CHANGE_ID)
+        return self.mart.gold.read(extras=CHANGE_ID)

@@ -189,13 +189,14 @@ NEWER = [
 ]
 
 
+@pytest.mark.parametrize("room", [2**20, 0], ids=["broadcast", "shuffled"])
 @pytest.mark.parametrize("feeds", [(OLDER, NEWER), (NEWER * 2, OLDER)], ids=["in order", "late"])
-def test_the_latest_change_wins_in_any_order_of_merging(spark, mart, feeds):
+def test_the_latest_change_wins_in_any_order_of_merging(spark, mart, feeds, room):
     rows = [*ROWS, loan_row(None, JUNE), loan_row("kept", JULY, branch="north")]
     layers.load_silver(raw_table(spark, rows), mart, DATES)
     june = file_stamps(mart.silver.folder(JUNE))
     for feed in feeds:
-        sizes = merge_into_silver(change_table(spark, feed), mart)
+        sizes = merge_into_silver(change_table(spark, feed), mart, most_broadcast_bytes=room)
 
     assert sizes == {JULY: 4, AUGUST: 0}
     merged = mart.silver.read(extras={**CHANGE_ID, "branch": "string"})

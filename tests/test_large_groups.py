@@ -7,11 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.operators import corrections, gold
 from duebook.operators.components import connected_components
-from duebook.operators.groups import with_group_summary
-from duebook.operators.versions import versions
+from duebook.operators.groups import MOST_ROWS_PER_GROUP, groups_fit_tasks, with_group_summary
+from duebook.operators.versions import sliced_versions, versions
 from duebook.sources.local import local_table
 from tests.support.checks import in_order, rows_of
+from tests.support.rows import change, change_table, loan_row, month, silver_table
 from tests.support.session import with_settings
 
 
@@ -67,8 +69,9 @@ def versions_by_hand(events):
         yield from ((*event, place + 1, ends[place]) for place, event in enumerate(kept))
 
 
+@pytest.mark.parametrize("number_versions", [versions, sliced_versions])
 @pytest.mark.parametrize("chance_of_change", [0.7, 0.02])
-def test_versions_are_numbered_across_slices(finely_split, chance_of_change):
+def test_versions_are_the_same_whole_or_sliced(finely_split, chance_of_change, number_versions):
     random = Random(1)
     events = [("hot", None, None, 1), ("other 3", None, None, 0)]
     for key, length in [("hot", 600), ("quiet", 150), *((f"other {n}", n) for n in range(12))]:
@@ -79,5 +82,18 @@ def test_versions_are_numbered_across_slices(finely_split, chance_of_change):
             events.append((key, number // 7, number, value))
     random.shuffle(events)
     columns = {"key": "string", "time": "int", "id": "int", "value": "int"}
-    found = versions(local_table(finely_split, events, columns), ["key"], "time", "id", "value")
+    log = local_table(finely_split, events, columns)
+    found = number_versions(log, ["key"], "time", "id", "value")
     assert rows_of(found) == list(versions_by_hand(events))
+
+
+def test_a_label_with_a_flood_of_changes_keeps_its_whole_history(spark):
+    flood = range(MOST_ROWS_PER_GROUP + 1)
+    feed = [change(n, "2023-09-01", loan_row(overdue_amt=100 * (n // 2 % 2))) for n in flood]
+    changes = corrections.silver_changes(change_table(spark, feed), [month(7)])
+    assert not groups_fit_tasks(changes, ["loan_id"]) and groups_fit_tasks(changes, ["change_id"])
+
+    history = corrections.label_history(gold.labels(silver_table(spark, [loan_row()])), changes)
+    assert rows_of(history, "version_no", "label", "change_id") == [
+        (n // 2 + 1, n // 2 % 2, n or None) for n in flood[::2]
+    ]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from duebook.jobs.layers import build_silver, land_bronze
 from duebook.operators.silver import enforce_types
 from duebook.sources import scratch
+from duebook.sources.datamart import Datamart
 from duebook.sources.extract import MissingColumnsError, read_extract
-from duebook.sources.stores import ParquetStore
+from duebook.sources.stores import BronzeStore, ParquetStore
 from tests.support.checks import file_stamps, in_order, rows_of
 from tests.support.rows import HEADER, csv_file, loan_row, month, raw_table
 from tests.support.session import with_settings
@@ -85,6 +86,15 @@ def test_snapshots_from_extracts_with_different_columns_are_read_together(spark,
         assert rows_of(stored, "loan_id", "branch") == [("A", None), ("B", "north")]
 
 
+def test_snapshots_with_different_compressions_are_read_together(spark, mart):
+    for number, compression in enumerate(BronzeStore.COMPRESSIONS, start=1):
+        rows = raw_table(spark, [loan_row(compression, month(number))])
+        land_bronze(rows, Datamart(spark, mart.root, compression), [month(number)])
+    stored = mart.bronze.read()
+    assert rows_of(stored, "loan_id") == sorted(zip(BronzeStore.COMPRESSIONS))
+    assert {Path(file).suffix for file in stored.inputFiles()} == {".csv", ".gz", ".lz4", ".snappy"}
+
+
 def test_silver_refuses_a_bronze_snapshot_that_is_absent_or_lacks_a_column(mart):
     with pytest.raises(FileNotFoundError, match="2023-07-01"):
         build_silver(mart, [JULY])
