@@ -58,7 +58,7 @@ class LabelUpserter(StreamingJob):
     """
 
     def __init__(self, mart: Datamart, definition: LabelDefinition = STANDARD_LABEL):
-        super().__init__(mart.spark, f"{mart.root}/gold/upserts")
+        super().__init__(mart.spark, f"{mart.root}/streams/upserts")
         self.mart = mart
         self.definition = definition
 
