@@ -75,7 +75,7 @@ def _follow(job: StreamingJob, table: str, args: Namespace) -> None:
     job.start(arriving, args.every).awaitTermination()
 
 
-@_command("backfill", *_ALL_LAYERS, options.month_range, options.restart)
+@_command("backfill", *_ALL_LAYERS, options.month_range, options.long_run)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build bronze, silver and gold for the first of each month in a range."""
     backfill(
@@ -85,6 +85,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         _label(args),
         resume=args.resume,
         dates_per_step=args.dates_per_step,
+        in_date_order=args.in_date_order,
         numeric_extras=args.numeric_extras,
     )
 

@@ -124,9 +124,10 @@ def definitions(parser: ArgumentParser) -> None:
     parser.add_argument("--definitions", required=True, **_DEFINITIONS, help="the labels to build")
 
 
-def restart(parser: ArgumentParser) -> None:
-    """How a long backfill survives being stopped."""
+def long_run(parser: ArgumentParser) -> None:
+    """How a long backfill saves work and survives being stopped."""
     add = parser.add_argument
+    add("--in-date-order", action="store_true", help="the extract is sorted: skip its shuffle")
     add("--resume", action="store_true", help="skip the dates that an earlier run finished")
     add("--dates-per-step", type=int, metavar="N", help="finish N dates at a time (default: all)")
 

@@ -31,6 +31,7 @@ def backfill(
     *,
     resume: bool = False,
     dates_per_step: int | None = None,
+    in_date_order: bool = False,
     numeric_extras: Collection[str] = NUMERIC_EXTRAS,
 ) -> dict[date, LayerCounts]:
     """Replace the dates in all three layers, and return the rows written for each.
@@ -57,7 +58,7 @@ def backfill(
     written = {}
     for start in range(0, len(pending), step):
         days = pending[start : start + step]
-        bronze = land_bronze(source, mart, days)
+        bronze = land_bronze(source, mart, days, in_date_order)
         silver = build_silver(mart, days, numeric_extras)
         gold = build_gold(mart, days, definition)
         mart.runs.record(run_no, days, definition, finished=True)

@@ -22,10 +22,16 @@ def report(what: str, counts: RowCounts) -> RowCounts:
     return counts
 
 
-def land_bronze(source: DataFrame, mart: Datamart, dates: Sequence[date]) -> RowCounts:
-    """Replace the dates in bronze with the source's rows of those dates."""
+def land_bronze(
+    source: DataFrame, mart: Datamart, dates: Sequence[date], in_date_order: bool = False
+) -> RowCounts:
+    """Replace the dates in bronze with the source's rows of those dates.
+
+    A source that lies ``in_date_order`` needs no shuffle to make files of a good size. If it
+    doesn't after all, the same rows are stored in more and smaller files.
+    """
     rows = bronze.select_snapshots(conform(source), dates)
-    return report("bronze", mart.bronze.replace(rows, dates))
+    return report("bronze", mart.bronze.replace(rows, dates, regroup=not in_date_order))
 
 
 def build_silver(

@@ -32,7 +32,7 @@ from duebook.sources.datamart import Datamart
 
 @dataclass(frozen=True)
 class Book:
-    """A datamart's monthly snapshots within a range, and the terms on which to judge them."""
+    """A datamart's monthly snapshots within a range, and the parameters of reports on them."""
 
     mart: Datamart
     start: date = date.min

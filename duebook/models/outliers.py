@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.histories import previous_month
 from duebook.operators.silver import loan_months
+from duebook.policy import LEAST_AMOUNT
 from duebook.schema import LOAN_MONTH
 from duebook.sources.scratch import materialize
 
@@ -37,8 +38,8 @@ def _binned_months(silver: DataFrame) -> DataFrame:
     months = loan_months(silver, "tenure", *_AMOUNTS)
     usual = F.median(F.expr("try_divide(loan_amt, tenure)")).over(Window.partitionBy("loan_id"))
     context = {
-        "installment": F.greatest(usual, F.lit(1.0)),
         "earlier": previous_month(F.struct("loan_amt", "overdue_amt", "balance")),
+        "installment": F.greatest(usual, F.lit(LEAST_AMOUNT)),
     }
     bins = (f"{_binned(measure)} AS {name}" for name, measure in _MEASURES.items())
     return months.withColumns(context).selectExpr(*LOAN_MONTH, *bins)
@@ -58,12 +59,13 @@ def _surprises(months: DataFrame) -> dict[str, Column]:
     return {name: lookup(name, counts) for name, counts in histograms.items()}
 
 
-def loan_outlier_scores(silver: DataFrame) -> DataFrame:
-    """Every loan's most unusual month, its ``score`` and the measure that adds most to it."""
+def _loan_scores(silver: DataFrame) -> DataFrame:
     months = materialize(_binned_months(silver))
     named = ", ".join(f"named_struct('bits', {name}, 'name', '{name}')" for name in _MEASURES)
     scored = months.withColumns(_surprises(months)).selectExpr(
-        *LOAN_MONTH, f"{' + '.join(_MEASURES)} AS score", f"greatest({named}).name AS main_reason"
+        *LOAN_MONTH,
+        f"rint(100 * ({' + '.join(_MEASURES)})) / 100 AS score",
+        f"greatest({named}).name AS main_reason",
     )
     loans = scored.groupBy("loan_id").agg(
         F.max(F.struct("score", "snapshot_date", "main_reason")).alias("worst"),
@@ -72,8 +74,15 @@ def loan_outlier_scores(silver: DataFrame) -> DataFrame:
     return loans.select("loan_id", "worst.*", "months")
 
 
-def unusual_loans(silver: DataFrame, top: int = 100) -> DataFrame:
-    """The loans with the highest outlier scores, ranked for someone to look at."""
-    order = [F.desc("score"), F.asc("loan_id")]
-    leaders = loan_outlier_scores(silver).orderBy(*order).limit(top)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
+def unusual_loans(silver: DataFrame) -> DataFrame:
+    """All loans ranked by their most unusual month, with its date and the measure most at fault.
+
+    ``score`` says how many bits rarer that month is than an ordinary one. Equal scores share a
+    rank. They are kept to two decimals, so there are fewer than 50,000 different ones however
+    large the book is, and ranks are read off their histogram rather than counted in one task.
+    """
+    loans = materialize(_loan_scores(silver))
+    ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
+    ranks = loans.groupBy("score").count().select("score", (ahead + 1).alias("rank_no"))
+    ranked = loans.join(F.broadcast(ranks), "score").select("rank_no", *loans.columns)
+    return ranked.orderBy("rank_no", "loan_id")

@@ -48,7 +48,7 @@ def _known_so_far(silver: DataFrame) -> DataFrame:
 
 
 def _with_later_outcome(silver: DataFrame, mob: int, later_mob: int, outcome: Column) -> DataFrame:
-    """Each loan's first month at one age, with the ``outcome`` of its first month at a later age."""
+    """Each loan's first month at one age, with the ``outcome`` of its first at a later age."""
     loan = Window.partitionBy("loan_id")
 
     def earliest(age: int, value: Column) -> Column:

@@ -45,5 +45,5 @@ def repayment_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_loan_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred loans whose amounts look least like the rest, with the month and the reason."""
+    """Loans ranked by how little their amounts look like the rest, with the month and reason."""
     return outliers.unusual_loans(inputs.silver_rows(spark, data_dir))

@@ -7,7 +7,7 @@ WITH described AS (
             WHEN loan_amt < 20000 THEN 'medium'
             ELSE 'large'
         END AS size,
-        coalesce(strftime(loan_start_date, '%Y') || 'Q' || quarter(loan_start_date), 'none') AS began,
+        ifnull(strftime(loan_start_date, '%Y') || 'Q' || quarter(loan_start_date), 'none') AS began,
         dpd
     FROM ${silver_backfill}
     WHERE mob = 6

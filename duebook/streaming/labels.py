@@ -65,9 +65,9 @@ class LabelUpserter(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         addressed = corrections.silver_changes(stream, self.mart.gold.dates())
         winners = corrections.latest_changes(addressed, corrections.LABEL_INPUTS)
-        return winners.writeStream.outputMode("update").foreachBatch(self.apply)
+        return winners.writeStream.outputMode("update").foreachBatch(self._apply)
 
-    def apply(self, winners: DataFrame, batch_id: int) -> None:
+    def _apply(self, winners: DataFrame, batch_id: int) -> None:
         """Rewrite the snapshots that a batch of winning changes touches."""
         with temporary_table(winners) as batch:
             upsert_labels(batch, self.mart, self.definition)

@@ -1,5 +1,6 @@
 """A local Spark session that is quick on tiny inputs."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,7 +9,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 # Short jobs are over before the optimizing compiler pays off.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    # Hadoop starts a process for each local file that it creates.
+    _JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def local_session(folder: Path) -> SparkSession:

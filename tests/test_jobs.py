@@ -70,6 +70,11 @@ def test_a_backfill_equals_running_each_date_alone(spark, source, mart, tmp_path
         assert rows_of(getattr(stepwise, layer).read()) == rows_of(getattr(mart, layer).read())
 
 
+def test_skipping_the_shuffle_stores_the_same_rows_even_of_an_unsorted_source(source, mart):
+    backfill(source, mart, [JULY, AUGUST], in_date_order=True)
+    assert labels_in(mart) == LABELS
+
+
 def test_a_malformed_date_writes_nothing(source, mart):
     with pytest.raises(ValueError, match="real day"):
         snapshot.bronze_snapshot(source, mart, "2023-02-30")

@@ -210,14 +210,14 @@ def test_a_planted_error_makes_the_most_unusual_loan(spark):
     for row in rows:
         row["balance"] = str(1000 - 100 * int(row["installment_num"]))
     rows[17]["loan_amt"] = "100000"
-    unusual = outliers.unusual_loans(silver_table(spark, rows), top=2)
-    first, second = rows_of(unusual, "rank_no", "loan_id", "snapshot_date", "main_reason", "score")
-    assert first[:4] == (1, "L2", month(7), "principal_change")
-    assert first[4] > 2 * second[4]
+    ranked = outliers.unusual_loans(silver_table(spark, rows))
+    first, second = ranked.take(2)
+    assert (first.rank_no, first.loan_id, first.snapshot_date) == (1, "L2", month(7))
+    assert first.main_reason == "principal_change" and first.score > 2 * second.score
 
 
-def test_outlier_scores_stay_finite_on_spoilt_amounts(spark, awkward_dir):
+def test_every_loan_is_ranked_even_with_spoilt_amounts(spark, awkward_dir):
     ranked = rows_of(forecasts.unusual_loan_histories(spark, awkward_dir), "rank_no", "score")
     ranks, scores = zip(*ranked, strict=True)
-    assert ranks == tuple(range(1, 101))
-    assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
+    assert len(scores) == loan_months(awkward_dir).loan_id.nunique() and np.isfinite(scores).all()
+    assert list(ranks) == [1 + sum(other > score for other in scores) for score in scores]
