@@ -27,9 +27,10 @@ Run = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Run, tuple[options.OptionGroup, ...]]] = {}
 
 _ALL_LAYERS = (options.landing, options.label, options.extras)
-_ARRIVING_ROWS = (options.input_path("where loan rows arrive"), options.mart, options.trigger)
-_ARRIVING_CHANGES = (options.input_path("where changes arrive"), options.mart, options.trigger)
-_ARRIVING_FILES = (options.input_path("where deliveries arrive"), options.mart, options.trigger)
+_STREAM = (options.mart, options.trigger, options.output)
+_ARRIVING_ROWS = (options.input_path("where loan rows arrive"), *_STREAM)
+_ARRIVING_CHANGES = (options.input_path("where changes arrive"), *_STREAM)
+_ARRIVING_FILES = (options.input_path("where deliveries arrive"), *_STREAM)
 
 
 def _command(name: str, *option_groups: options.OptionGroup) -> Callable[[Run], Run]:
@@ -73,6 +74,7 @@ def _stream_folder(args: Namespace) -> str:
 def _follow(job: StreamingJob, table: str, args: Namespace) -> None:
     arriving = tables.stream(job.spark, args.input, table, args.files_per_batch)
     job.start(arriving, args.every).awaitTermination()
+    _deliver(job.result(), args)
 
 
 @_command("backfill", *_ALL_LAYERS, options.month_range, options.long_run)
@@ -163,13 +165,22 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     options.label,
     options.cohort,
     options.outcome,
+    options.comparison,
     options.output,
 )
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Draw a report from the stored layers."""
-    mart, label = Datamart(spark, args.mart), _label(args)
-    candidates = args.candidates or [label]
-    book = Book(mart, args.start, args.end, label, args.cutoff, args.final_mob, candidates)
+    book = Book(
+        Datamart(spark, args.mart),
+        start=args.start,
+        end=args.end,
+        label=_label(args),
+        cutoff=args.cutoff,
+        final_mob=args.final_mob,
+        candidates=args.candidates or [_label(args)],
+        as_of=args.as_of,
+        input_path=args.input,
+    )
     _deliver(REPORTS[args.name](book), args)
 
 

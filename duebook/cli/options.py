@@ -154,6 +154,13 @@ def outcome(parser: ArgumentParser) -> None:
     add("--candidates", **_DEFINITIONS, help="labels to compare (default: --dpd at --mob)")
 
 
+def comparison(parser: ArgumentParser) -> None:
+    """What some reports set the datamart against."""
+    add = parser.add_argument
+    add("--input", metavar="PATH", help="the change feed, restated extract or delivered files")
+    add("--as-of", default=date.max, **_DAY, help="count only what was known before this day")
+
+
 def output(parser: ArgumentParser) -> None:
     """Where a result goes."""
     add = parser.add_argument

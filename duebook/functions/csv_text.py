@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.cells import ascii_lower
-
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # One field with the comma after it. The possessive loops keep long fields off the JVM stack.
@@ -14,7 +12,9 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 def lines(text: Column) -> Column:
     """The lines of a file, ended by LF or CRLF, without a leading byte-order mark."""
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    # Splitting at one character is far quicker than at a pattern, and searching than replacing.
+    with_lf = F.when(text.contains("\r"), F.replace(body, F.lit("\r\n"), F.lit("\n")))
+    return F.split(with_lf.otherwise(body), "\n")
 
 
 def fields(line: Column) -> Column:
@@ -24,11 +24,6 @@ def fields(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def header_names(line: Column) -> Column:
-    """The fields of a header line, with ASCII letters in lower case."""
-    return fields(ascii_lower(line))
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -11,7 +11,6 @@ from duebook.functions import cells
 from duebook.jobs.layers import land_bronze
 from duebook.operators.bronze import rows_left_out
 from duebook.sources.datamart import Datamart
-from duebook.sources.extract import conform
 from duebook.sources.local import distinct_arguments, local_table
 from duebook.sources.scratch import write_and_read
 
@@ -27,6 +26,7 @@ def serve_snapshot_requests(requests: DataFrame, source: DataFrame, mart: Datama
     dates = [day for (day,) in distinct_arguments(parsed.select("snapshot_date"))]
     counts = land_bronze(source, mart, dates)
     columns = {"snapshot_date": "date", "row_count": "bigint"}
+    # One row per distinct argument, of which there is a checked number.
     landed = F.broadcast(local_table(mart.spark, counts.items(), columns))
     accepted = F.col("snapshot_date").isNotNull().alias("accepted")
     answered = parsed.join(landed, "snapshot_date", "left")
@@ -39,6 +39,6 @@ def quarantine(source: DataFrame, mart: Datamart, dates: Sequence[date]) -> Data
     Each run writes a folder of its own, so what earlier runs set aside is kept.
     """
     folder = f"{mart.quarantine}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    stored = write_and_read(rows_left_out(conform(source), dates), folder)
+    stored = write_and_read(rows_left_out(source, dates), folder)
     log.info("quarantined rows are in %s", folder)
     return stored

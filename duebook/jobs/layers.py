@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from duebook.operators import bronze, gold, silver
 from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
 from duebook.sources.datamart import Datamart
-from duebook.sources.extract import conform
 from duebook.sources.stores import RowCounts
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,7 @@ def land_bronze(
     A source that lies ``in_date_order`` needs no shuffle to make files of a good size. If it
     doesn't after all, the same rows are stored in more and smaller files.
     """
-    rows = bronze.select_snapshots(conform(source), dates)
+    rows = bronze.select_snapshots(source, dates)
     return report("bronze", mart.bronze.replace(rows, dates, regroup=not in_date_order))
 
 
@@ -49,7 +48,7 @@ def load_silver(
     numeric_extras: Collection[str] = NUMERIC_EXTRAS,
 ) -> RowCounts:
     """Replace the dates in silver straight from the source, where no raw copy is wanted."""
-    rows = silver.silver_rows(bronze.select_snapshots(conform(source), dates), numeric_extras)
+    rows = silver.silver_snapshots(source, dates, numeric_extras)
     return report("silver", mart.silver.replace(rows, dates))
 
 

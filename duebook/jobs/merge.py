@@ -4,37 +4,16 @@ If the changed keys are few enough to broadcast, stored rows pass from old files
 without any shuffle. Otherwise they are joined with the keys and regrouped into files.
 """
 
-from datetime import date
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.jobs.layers import report
 from duebook.operators import corrections
+from duebook.operators.corrections import MOST_BROADCAST_BYTES
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import CHANGE_ID, SILVER_COLUMNS
 from duebook.sources.datamart import Datamart
 from duebook.sources.stores import RowCounts
 
-MOST_BROADCAST_BYTES = 64 * 2**20
-
-# What a key takes up in a hash table besides the text of its loan id.
-_KEY_OVERHEAD_BYTES = 64
-
-
-class _Reach(NamedTuple):
-    """The snapshots that changes address, and whether their keys are few enough to broadcast."""
-
-    dates: list[date]
-    is_small: bool
-
-
-def _reach(changes: DataFrame, most_bytes: int) -> _Reach:
-    key_bytes = F.sum(F.octet_length("loan_id") + _KEY_OVERHEAD_BYTES)
-    per_snapshot = dict(changes.groupBy("snapshot_date").agg(key_bytes).collect())
-    return _Reach(sorted(per_snapshot), sum(per_snapshot.values()) <= most_bytes)
-
 
 def merge_into_silver(
     changes: DataFrame, mart: Datamart, most_broadcast_bytes: int = MOST_BROADCAST_BYTES
@@ -45,18 +24,20 @@ def merge_into_silver(
     competes with later deliveries. So feeds can be merged in any order and any number of times,
     and a merge that was stopped is finished by running it again.
     """
-    incoming = corrections.silver_changes(changes, mart.silver.dates())
-    reach = _reach(incoming, most_broadcast_bytes)
+    # A corrected snapshot that has gone missing must fail the merge rather than be passed over.
+    corrected = set(mart.corrections.dates())
+    incoming = corrections.silver_changes(changes, sorted(corrected.union(mart.silver.dates())))
+    reach = corrections.measure_reach(incoming, most_broadcast_bytes)
     if not reach.dates:
         return {}
-    corrected_before = set(reach.dates).intersection(mart.corrections.dates())
+    corrected_before = corrected.intersection(reach.dates)
     known = mart.corrections.read(corrected_before)
     contenders = known.unionByName(incoming.selectExpr(*known.columns))
     mart.corrections.replace(corrections.latest_changes(contenders, SILVER_COLUMNS), reach.dates)
 
     stored, winners = mart.silver.read_as_stored(reach.dates), mart.corrections.read(reach.dates)
     if corrected_before:
-        reach = _reach(winners, most_broadcast_bytes)
+        reach = corrections.measure_reach(winners, most_broadcast_bytes)
     merged = corrections.corrected_silver(stored, winners, broadcast=reach.is_small)
     return report("silver", mart.silver.replace(merged, reach.dates, regroup=not reach.is_small))
 
@@ -68,7 +49,7 @@ def upsert_labels(
     most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
 ) -> RowCounts:
     """Impose winning changes, one per loan and date, on the label store's snapshots."""
-    dates, is_small = _reach(winners, most_broadcast_bytes)
+    dates, is_small = corrections.measure_reach(winners, most_broadcast_bytes)
     stored = mart.gold.read(dates, CHANGE_ID)
     merged = corrections.corrected_labels(stored, winners, definition, broadcast=is_small)
     return report("gold", mart.gold.replace(merged, dates, regroup=not is_small))

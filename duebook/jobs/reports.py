@@ -1,7 +1,7 @@
 """The reports that can be drawn from a stored datamart.
 
-They read the typed, partitioned layers, so they open only the dates and columns that they need
-and parse no text. Each has the name of the plan that computes it straight from an extract.
+They read the partitioned layers, so they open only the dates and columns that they need. Each has
+the name of the plan that computes it straight from an extract.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,8 +15,11 @@ from duebook.jobs import inspection
 from duebook.models import age_vintage, outliers, patterns, predictions, roll_chain
 from duebook.operators import (
     borrowers,
+    corrections,
     curves,
     definitions,
+    deliveries,
+    feed,
     gold,
     histories,
     label_audit,
@@ -28,11 +31,16 @@ from duebook.operators import (
 )
 from duebook.policy import COHORT_CUTOFF, FINAL_INSTALLMENT, STANDARD_LABEL, LabelDefinition
 from duebook.sources.datamart import Datamart
+from duebook.sources.extract import read_extract
 
 
 @dataclass(frozen=True)
 class Book:
-    """A datamart's monthly snapshots within a range, and the parameters of reports on them."""
+    """A datamart's monthly snapshots within a range, and the parameters of reports on them.
+
+    ``input_path`` is for the reports that set the datamart against something else: the change
+    feed, a restated extract or delivered files.
+    """
 
     mart: Datamart
     start: date = date.min
@@ -41,6 +49,8 @@ class Book:
     cutoff: date = COHORT_CUTOFF
     final_mob: int = FINAL_INSTALLMENT
     candidates: Sequence[LabelDefinition] = (STANDARD_LABEL,)
+    as_of: date = date.max
+    input_path: str | None = None
 
     @cached_property
     def dates(self) -> list[date]:
@@ -71,6 +81,38 @@ class Book:
         """The stored labels of the dates."""
         return self.mart.gold.read(self.dates)
 
+    @property
+    def uncorrected_labels(self) -> DataFrame:
+        """The labels before any change, from bronze, into which changes are never merged."""
+        return gold.labels(silver.silver_rows(self.bronze), self.label)
+
+    @property
+    def restated_labels(self) -> DataFrame:
+        """The labels that the input, an extract, gives for the dates."""
+        extract = read_extract(self.mart.spark, self._given_input_path)
+        return gold.labels(silver.silver_snapshots(extract, self.dates), self.label)
+
+    @property
+    def changes(self) -> DataFrame:
+        """The input, a change feed, as silver rows of the dates."""
+        return corrections.silver_changes(self.input_table, self.dates)
+
+    @property
+    def delivered(self) -> DataFrame:
+        """The input, a table of delivered files, as silver rows of the dates."""
+        return silver.silver_snapshots(deliveries.read_files(self.input_table), self.dates)
+
+    @property
+    def input_table(self) -> DataFrame:
+        """The input as it is."""
+        return self.mart.spark.read.parquet(self._given_input_path)
+
+    @property
+    def _given_input_path(self) -> str:
+        if self.input_path is None:
+            raise ValueError("this report needs an input besides the datamart")
+        return self.input_path
+
 
 REPORTS: dict[str, Callable[[Book], DataFrame]] = {
     # The stores
@@ -79,6 +121,16 @@ REPORTS: dict[str, Callable[[Book], DataFrame]] = {
     "silver_loan_months": lambda b: silver.loan_months(b.silver),
     "one_label_per_loan": lambda b: gold.one_label_per_loan(b.labels),
     "borrower_labels": lambda b: borrowers.borrower_labels(b.silver, b.label),
+    # Corrections, which need an input
+    "restatement_label_diff": lambda b: corrections.label_differences(b.labels, b.restated_labels),
+    "label_store_as_of": lambda b: corrections.labels_as_of(
+        b.uncorrected_labels, b.changes, b.as_of, b.label
+    ),
+    "label_history": lambda b: corrections.label_history(b.uncorrected_labels, b.changes, b.label),
+    "snapshot_settling_time": lambda b: feed.settling_time(b.input_table, b.dates),
+    "delivery_reconciliation": lambda b: quality.delivery_mismatches(
+        b.delivered, b.silver, b.label.dpd
+    ),
     # Bad rates
     "completed_loans": lambda b: curves.flagged_cohort(b.silver, b.label.dpd, b.cutoff),
     "actual_bads": lambda b: curves.actual_bads(b.silver, b.label.dpd, b.cutoff, b.final_mob),

@@ -13,8 +13,8 @@ from duebook.sources.scratch import materialize
 
 _AMOUNTS = ("loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance")
 
-# What is measured of each loan month, in installments, so that large and small loans compare.
-_MEASURES = {
+# These are measured in installments, so that large and small loans compare.
+_RELATIVE = {
     "due": "due_amt",
     "payment": "paid_amt",
     "arrears": "overdue_amt",
@@ -23,23 +23,29 @@ _MEASURES = {
     "unexplained_arrears": "double(overdue_amt) - earlier.overdue_amt - due_amt + paid_amt",
     "unexplained_balance": "double(balance) - earlier.balance + paid_amt",
 }
+_MEASURES = {
+    "principal": "usual_principal",
+    **{name: f"({amount}) / installment" for name, amount in _RELATIVE.items()},
+}
 
 # Bins double in width away from zero. There are this many on each side; the last is open-ended.
-_BINS_PER_SIDE = 12
+_BINS_PER_SIDE = 40
 
 
 def _binned(measure: str) -> str:
-    doublings = f"least(rint(log2(1 + 4 * abs({measure}) / installment)), {_BINS_PER_SIDE})"
+    doublings = f"least(rint(log2(1 + 4 * abs({measure}))), {_BINS_PER_SIDE})"
     return f"try_cast(sign({measure}) * {doublings} + {_BINS_PER_SIDE} AS tinyint)"
 
 
 def _binned_months(silver: DataFrame) -> DataFrame:
     """Each loan month's bin per measure; null if it needs the month before and there is none."""
     months = loan_months(silver, "tenure", *_AMOUNTS)
-    usual = F.median(F.expr("try_divide(loan_amt, tenure)")).over(Window.partitionBy("loan_id"))
+    whole_loan = Window.partitionBy("loan_id")
+    installment = F.median(F.expr("try_divide(loan_amt, tenure)")).over(whole_loan)
     context = {
         "earlier": previous_month(F.struct("loan_amt", "overdue_amt", "balance")),
-        "installment": F.greatest(usual, F.lit(LEAST_AMOUNT)),
+        "usual_principal": F.median("loan_amt").over(whole_loan),
+        "installment": F.greatest(installment, F.lit(LEAST_AMOUNT)),
     }
     bins = (f"{_binned(measure)} AS {name}" for name, measure in _MEASURES.items())
     return months.withColumns(context).selectExpr(*LOAN_MONTH, *bins)
@@ -78,7 +84,7 @@ def unusual_loans(silver: DataFrame) -> DataFrame:
     """All loans ranked by their most unusual month, with its date and the measure most at fault.
 
     ``score`` says how many bits rarer that month is than an ordinary one. Equal scores share a
-    rank. They are kept to two decimals, so there are fewer than 50,000 different ones however
+    rank. They are kept to two decimals, so there are fewer than 60,000 different ones however
     large the book is, and ranks are read off their histogram rather than counted in one task.
     """
     loans = materialize(_loan_scores(silver))

@@ -15,10 +15,11 @@ from duebook.functions.numbers import clamp
 from duebook.models.scorecard import Feature, Scorecard
 from duebook.operators.histories import by_month, next_month
 from duebook.operators.silver import loan_months
-from duebook.policy import BAD_DPD, FINAL_INSTALLMENT, STANDARD_LABEL, LabelDefinition
+from duebook.policy import BAD_DPD, FINAL_INSTALLMENT, LEAST_AMOUNT, STANDARD_LABEL, LabelDefinition
 from duebook.sources.scratch import materialize
 
-_KNOWN = ("tenure", "mob", "loan_amt", "due_amt", "paid_amt", "overdue_amt", "installments_missed")
+_AMOUNTS = ("loan_amt", "due_amt", "paid_amt", "overdue_amt")
+_KNOWN = ("tenure", "mob", *_AMOUNTS, "installments_missed", "dpd")
 
 
 def behaviour_features(months_ahead: int) -> list[Feature]:
@@ -26,25 +27,25 @@ def behaviour_features(months_ahead: int) -> list[Feature]:
     matures = f"tenure > 0 AND tenure - {months_ahead} < mob"
     ends_after_february = f"month(add_months(snapshot_date, {months_ahead})) = 3"
     return [
-        Feature("owing", "overdue_amt >= 1"),
-        Feature("missed", "if(overdue_amt >= 1, installments_missed, 0)", top=10),
+        Feature("owing", "owes"),
+        Feature("missed", "if(owes, installments_missed, 0)", top=10),
         Feature("missed_several", "installments_missed >= 2"),
-        Feature("owing_with_nothing_due", "overdue_amt >= 1 AND dpd IS NULL"),
-        Feature("paid_nothing", "overdue_amt >= 1 AND due_amt > 0 AND paid_amt <= 0"),
+        Feature("owing_with_nothing_due", "owes AND dpd IS NULL"),
+        Feature("paid_nothing", "owes AND due_amt > 0 AND paid_amt <= 0"),
         Feature("in_credit", "overdue_amt < 0"),
-        Feature("cured_months", "if(overdue_amt >= 1, 0, months_owing)", top=4),
+        Feature("cured_months", "if(owes, 0, months_owing)", top=4),
         Feature("size", "if(loan_amt > 0, rint(log2(loan_amt / 1000)), 3)", top=6),
         # Nothing falls due after maturity, so arrears then count as no missed installments.
         Feature("matures", matures),
         # One installment missed over February is less than 30 days.
-        Feature("short_month", f"overdue_amt < 1 AND {ends_after_february}"),
+        Feature("short_month", f"NOT owes AND {ends_after_february}"),
     ]
 
 
-def _known_so_far(silver: DataFrame) -> DataFrame:
-    """Loan months with the number of the loan's months in arrears up to then."""
-    months_owing = F.count_if(F.col("overdue_amt") >= 1).over(by_month())
-    return loan_months(silver, "dpd", *_KNOWN).withColumn("months_owing", months_owing)
+def _with_arrears_so_far(months: DataFrame) -> DataFrame:
+    """Add whether the loan ``owes`` arrears, and in how many months it has done up to then."""
+    owing = months.withColumn("owes", F.col("overdue_amt") >= LEAST_AMOUNT)
+    return owing.withColumn("months_owing", F.count_if("owes").over(by_month()))
 
 
 def _with_later_outcome(silver: DataFrame, mob: int, later_mob: int, outcome: Column) -> DataFrame:
@@ -55,7 +56,8 @@ def _with_later_outcome(silver: DataFrame, mob: int, later_mob: int, outcome: Co
         return F.min(F.when(F.col("mob") == age, value)).over(loan)
 
     later = F.struct(F.col("snapshot_date").alias("outcome_date"), outcome.alias("outcome"))
-    paired = _known_so_far(silver).withColumns(
+    months = loan_months(silver, *_KNOWN).where(f"mob <= {mob} OR mob = {later_mob}")
+    paired = _with_arrears_so_far(months).withColumns(
         {"scored_on": earliest(mob, F.col("snapshot_date")), "later": earliest(later_mob, later)}
     )
     usable = paired.where("snapshot_date = scored_on AND later.outcome_date > scored_on")
@@ -68,8 +70,9 @@ def _train_and_score(
     """The cases from the split date on, with the expected ``outcome`` as ``score``."""
     cases = materialize(cases)
     training = cases.where(F.col("outcome_date") <= literal(split))
-    target = F.col("outcome") / top_outcome
-    model = Scorecard.fit(training, behaviour_features(months_ahead), target, 1 / top_outcome)
+    # A count out of several tells as much as that many yes-or-no cases, so it needs less damping.
+    share, penalty = F.col("outcome") / top_outcome, 1 / top_outcome
+    model = Scorecard.fit(training, behaviour_features(months_ahead), share, penalty)
     later = cases.where(F.col("snapshot_date") >= literal(split))
     return later.withColumn("score", model.score() * top_outcome)
 
@@ -103,7 +106,7 @@ def predict_final_missed(
 
 def predict_next_month(silver: DataFrame, split: date, threshold: int = BAD_DPD) -> DataFrame:
     """Score every loan month for the chance that the loan is bad at the next snapshot."""
-    cases = _known_so_far(silver).withColumns(
+    cases = _with_arrears_so_far(loan_months(silver, *_KNOWN)).withColumns(
         {"outcome": next_month(bad_flag(threshold)), "outcome_date": next_month("snapshot_date")}
     )
     return _train_and_score(cases, 1, split).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duebook.functions import cells
 from duebook.functions.dates import literal, snapshot_in
 from duebook.schema import LOAN_COLUMNS
+from duebook.sources.extract import conform
 
 _MOST_SCAN_HINTS = 8
 
@@ -22,7 +23,7 @@ def with_snapshot_date(raw: DataFrame) -> DataFrame:
 
 def select_snapshots(raw: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Bronze rows: those whose date cell reads as one of the dates, never as a nearby one."""
-    return with_snapshot_date(raw.where(_may_spell(dates))).where(snapshot_in(dates))
+    return with_snapshot_date(conform(raw).where(_may_spell(dates))).where(snapshot_in(dates))
 
 
 def _may_spell(dates: Sequence[date]) -> Column:
@@ -48,7 +49,7 @@ def rows_left_out(raw: DataFrame, dates: Sequence[date]) -> DataFrame:
         .when(~day.between(literal(min(dates)), literal(max(dates))), "out_of_range")
         .otherwise("mid_month")
     )
-    dated = with_snapshot_date(raw.select(*LOAN_COLUMNS, day.alias("date_cell")))
+    dated = with_snapshot_date(conform(raw).select(*LOAN_COLUMNS, day.alias("date_cell")))
     dropped = dated.where(~snapshot_in(dates).eqNullSafe(True))
     as_written = dropped.withColumns({"reason": reason, "snapshot_date": F.col("date_cell")})
     return as_written.select(*(cells.text(name).alias(name) for name in LOAN_COLUMNS), "reason")

@@ -6,6 +6,7 @@ by one, and the change booked last wins, with ``change_id`` breaking ties.
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import literal
 from duebook.functions.delinquency import bad_flag
 from duebook.operators import gold
-from duebook.operators.bronze import select_snapshots
 from duebook.operators.filters import with_loan_id
 from duebook.operators.groups import groups_fit_tasks
-from duebook.operators.silver import silver_rows
+from duebook.operators.silver import silver_snapshots
 from duebook.operators.versions import sliced_versions, versions
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import LOAN_MONTH, quoted
@@ -25,10 +25,22 @@ from duebook.sources.scratch import materialize
 # What labels need to know of a change.
 LABEL_INPUTS = ("customer_id", "mob", "dpd")
 
+MOST_BROADCAST_BYTES = 64 * 2**20
+
+# What a key takes up in a hash table besides the text of its loan id.
+_KEY_OVERHEAD_BYTES = 64
+
+
+class Reach(NamedTuple):
+    """The snapshots that changes address, and whether their keys are few enough to broadcast."""
+
+    dates: list[date]
+    is_small: bool
+
 
 def silver_changes(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The changes that address a loan on one of the dates, read as silver rows."""
-    return with_loan_id(silver_rows(select_snapshots(changes, dates)))
+    return with_loan_id(silver_snapshots(changes, dates))
 
 
 def latest_changes(changes: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -38,6 +50,13 @@ def latest_changes(changes: DataFrame, columns: Iterable[str]) -> DataFrame:
     return changes.groupBy(*LOAN_MONTH).agg(latest).select(*LOAN_MONTH, "latest.*")
 
 
+def measure_reach(changes: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> Reach:
+    """Measure the changes' keys, fetching one number per snapshot."""
+    key_bytes = F.sum(F.octet_length("loan_id") + _KEY_OVERHEAD_BYTES)
+    per_snapshot = dict(changes.groupBy("snapshot_date").agg(key_bytes).collect())
+    return Reach(sorted(per_snapshot), sum(per_snapshot.values()) <= most_bytes)
+
+
 def _overrule(
     rows: DataFrame, winners: DataFrame, replacements: DataFrame, broadcast: bool
 ) -> DataFrame:
@@ -80,7 +99,9 @@ def labels_as_of(
     had_passed = F.col("snapshot_date") < literal(cutoff)
     was_booked = F.col("changed_at") < literal(cutoff).cast("timestamp_ntz")
     winners = materialize(latest_changes(changes.where(had_passed & was_booked), LABEL_INPUTS))
-    return corrected_labels(labels.where(had_passed), winners, definition).drop("change_id")
+    is_small = measure_reach(winners).is_small
+    known = corrected_labels(labels.where(had_passed), winners, definition, broadcast=is_small)
+    return known.drop("change_id")
 
 
 def label_history(
@@ -100,8 +121,8 @@ def label_history(
         .groupBy(*LOAN_MONTH, "changed_at", "change_id")
         .agg(F.max("label").alias("label"))
     )
-    number = versions if groups_fit_tasks(changes, LOAN_MONTH) else sliced_versions
-    return number(events, LOAN_MONTH, "changed_at", "change_id", "label").selectExpr(
+    find_versions = versions if groups_fit_tasks(changes, LOAN_MONTH) else sliced_versions
+    return find_versions(events, LOAN_MONTH, "changed_at", "change_id", "label").selectExpr(
         *LOAN_MONTH, "version_no", "label", "change_id", "changed_at AS valid_from", "valid_to"
     )
 

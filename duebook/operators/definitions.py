@@ -1,9 +1,10 @@
 """Compare candidate label definitions on loans whose outcome is known."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.delinquency import is_bad
@@ -19,6 +20,11 @@ _DEFINITION = ["dpd_threshold", "label_mob"]
 FINAL_OUTCOME = LabelDefinition(BAD_DPD, FINAL_INSTALLMENT)
 
 
+def _worst_dpd_at(mob: int) -> Column:
+    """Null if the loan has no row at that age. Unknown days are below every threshold."""
+    return F.max(F.when(F.col("mob") == mob, F.coalesce("dpd", F.lit(-math.inf))))
+
+
 def backtest(
     silver: DataFrame,
     definitions: Sequence[LabelDefinition],
@@ -32,17 +38,12 @@ def backtest(
     """
     mobs = sorted({each.mob for each in (*definitions, outcome)})
     rows = with_loan_id(completed_loans(silver, cutoff)).where(F.col("mob").isin(mobs))
-
-    def worst_at(mob: int) -> str:
-        """Null if the loan has no row at that age, and -1 if its days past due are unknown."""
-        return f"max(if(mob = {mob}, coalesce(dpd, -1), NULL))"
-
-    ages = ", ".join(f"{mob}, {worst_at(mob)}" for mob in mobs)
     loans = rows.groupBy("loan_id").agg(
-        F.expr(f"map({ages}) AS ages"), F.expr(f"{worst_at(outcome.mob)} AS final_dpd")
+        F.map_from_arrays(F.lit(mobs), F.array(*map(_worst_dpd_at, mobs))).alias("ages"),
+        _worst_dpd_at(outcome.mob).alias("final_dpd"),
     )
     seen = loans.selectExpr("explode(ages) AS (label_mob, dpd)", "final_dpd").dropna()
-    histogram = seen.groupBy(*seen.columns).count().replace(-1, None, ["dpd", "final_dpd"])
+    histogram = seen.groupBy(*seen.columns).count()
 
     labelled, actual = is_bad("dpd_threshold"), is_bad(outcome.dpd, "final_dpd")
     verdicts = {

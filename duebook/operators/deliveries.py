@@ -1,7 +1,8 @@
 """Check and read CSV extracts that are delivered as one row per file.
 
 Branches order and case their columns as they like, so each file is read by its own header. A
-bad file gets a verdict and no rows; it never fails the others.
+bad file gets a verdict and no rows; it never fails the others. A file is one cell, which can't
+exceed 2 GB, and is taken apart by the task that reads it in time linear in its length.
 """
 
 from collections.abc import Sequence
@@ -33,7 +34,8 @@ def _with_header(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("lines", csv_text.lines(F.col("csv_text")))
         .withColumn("filled", F.array_remove("lines", ""))
-        .withColumn("header", csv_text.header_names(F.get("filled", 0)))
+        .withColumn("header_line", cells.ascii_lower(F.get("filled", 0)))
+        .withColumn("header", csv_text.fields(F.col("header_line")))
         .withColumn("missing", F.array_except(F.lit(list(LOAN_COLUMNS)), "header"))
         .withColumn("verdict", verdict)
     )

@@ -77,6 +77,7 @@ def book_roll_forward(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
     }
     by_date = loan_months(silver, "balance").withColumns(moves).groupBy("snapshot_date")
     counts = by_date.agg(F.count("*").alias("loans"), *(F.count_if(n).alias(n) for n in moves))
+    # From here on there is one row per date.
     months = Window.orderBy("snapshot_date")
     return counts_on_every_date(counts, dates).select(
         "snapshot_date",

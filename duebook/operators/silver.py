@@ -1,11 +1,13 @@
 """Type raw loan rows, derive how far behind each is, and reduce them to loan months."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import cells, delinquency
+from duebook.operators.bronze import select_snapshots
 from duebook.operators.filters import with_loan_id
 from duebook.policy import NUMERIC_EXTRAS
 from duebook.schema import LOAN_COLUMNS, LOAN_MONTH, SILVER_COLUMNS
@@ -61,6 +63,13 @@ def silver_rows(raw: DataFrame, numeric_extras: Collection[str] = NUMERIC_EXTRAS
     return add_delinquency(enforce_types(raw, numeric_extras))
 
 
+def silver_snapshots(
+    raw: DataFrame, dates: Sequence[date], numeric_extras: Collection[str] = NUMERIC_EXTRAS
+) -> DataFrame:
+    """The silver rows of the given dates, straight from raw rows of any dates."""
+    return silver_rows(select_snapshots(raw, dates), numeric_extras)
+
+
 def loan_months(silver: DataFrame, *columns: str) -> DataFrame:
     """Exactly one row per loan and snapshot: the worst of those reported.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs.backfill import backfill
 from duebook.jobs.merge import merge_into_silver
-from duebook.operators import bronze, corrections, feed, gold, silver
+from duebook.operators import corrections, feed, gold, silver
 from duebook.plans import inputs
 from duebook.policy import BACKFILL_DATES
 from duebook.schema import CHANGE_ID
@@ -31,8 +31,8 @@ def restatement_label_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that rerunning the restated dates would add, remove or flip."""
 
     def labels_from(table: str) -> DataFrame:
-        rows = bronze.select_snapshots(tables.extract(spark, data_dir, table), RESTATED_DATES)
-        return gold.labels(silver.silver_rows(rows))
+        extract = tables.extract(spark, data_dir, table)
+        return gold.labels(silver.silver_snapshots(extract, RESTATED_DATES))
 
     old, new = labels_from(tables.LOAN_DAILY), labels_from(tables.LOAN_RESTATED)
     return corrections.label_differences(old, new)

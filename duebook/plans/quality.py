@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import bronze, deliveries, label_audit, quality, silver
+from duebook.operators import deliveries, label_audit, quality, silver
 from duebook.plans import inputs
 from duebook.policy import BACKFILL_DATES
 from duebook.sources import tables
@@ -31,7 +31,7 @@ def loan_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan months in the branches' files that the extract lacks or reports with other arrears."""
     lines = deliveries.read_files(tables.read(spark, data_dir, tables.CSV_FILES))
-    delivered = silver.silver_rows(bronze.select_snapshots(lines, BACKFILL_DATES))
+    delivered = silver.silver_snapshots(lines, BACKFILL_DATES)
     return quality.delivery_mismatches(delivered, inputs.silver_rows(spark, data_dir))
 
 

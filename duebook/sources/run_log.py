@@ -33,7 +33,7 @@ class RunLog:
         local_table(self.spark, rows, _COLUMNS).coalesce(1).write.parquet(self.root, mode="append")
 
     def status(self) -> DataFrame:
-        """The latest entry of each date: ``run_no``, ``finished`` and ``label_def``."""
+        """One row per date, with its latest ``run_no``, ``finished`` and ``label_def``."""
         if not FileSystem(self.spark, self.root).exists(self.root):
             return local_table(self.spark, [], _COLUMNS)
         entries = self.spark.read.schema(ddl(_COLUMNS)).parquet(self.root)

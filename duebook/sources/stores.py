@@ -6,12 +6,12 @@ the folders in when it commits, so a job that fails before then leaves the old s
 
 import csv
 from abc import ABC, abstractmethod
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import snapshot_in
@@ -20,36 +20,18 @@ from duebook.schema import BRONZE_COLUMNS, LABEL_COLUMNS, Columns, ddl, quoted
 from duebook.sources.extract import CSV_OPTIONS, conform
 from duebook.sources.files import FileSystem
 from duebook.sources.local import local_table
+from duebook.sources.writing import Tally, overwrite_partitions, regrouped
 
 RowCounts = dict[date, int]
 
 _EPOCH = date(1970, 1, 1)
 
 
-def overwrite_partitions(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
-    """Set a writer to replace the partitions that get rows and to leave all others."""
-    dynamic = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return dynamic.partitionBy(*columns)
-
-
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with null for columns that a part lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-class _Tally:
-    """Counts ``rows`` per key on their way to a writer, which saves reading them again."""
-
-    def __init__(self, rows: DataFrame, key: Column, most_keys: int):
-        # Observed metrics can't be grouped, but a top-k sketch with room for every key is exact.
-        entries = F.call_function("approx_top_k", key, F.lit(most_keys), F.lit(2 * most_keys + 8))
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.map_from_entries(entries).alias("counts"))
-
-    def counts(self) -> Counter:
-        return Counter(self._observation.get["counts"])
-
-
 class SnapshotStore(ABC):
     """What the CSV and Parquet stores have in common."""
 
@@ -89,8 +71,8 @@ class SnapshotStore(ABC):
             return {}
         rows = rows.where(snapshot_in(dates))
         if regroup:
-            rows = rows.hint("rebalance", "snapshot_date")
-        tally = _Tally(rows, F.unix_date("snapshot_date"), len(dates))
+            rows = regrouped(rows, "snapshot_date")
+        tally = Tally(rows, F.unix_date("snapshot_date"), len(dates))
         overwrite_partitions(self._writer(tally.rows), "snapshot_date").save(self.root)
         written = tally.counts()
         counts = {day: written[(day - _EPOCH).days] for day in dates}
@@ -191,7 +173,7 @@ class DefinitionStore:
         names = [definition.name for definition in definitions]
         wanted = labels.where(F.col("label_def").isin(names) & snapshot_in(dates))
         folders = max(len(names) * len(dates), 1)
-        tally = _Tally(wanted.hint("rebalance", *self._KEYS), F.concat(*self._KEYS), folders)
+        tally = Tally(regrouped(wanted, *self._KEYS), F.concat(*self._KEYS), folders)
         overwrite_partitions(tally.rows.write, *self._KEYS).parquet(self.root)
         written = tally.counts()
         counts = {name: {day: written[f"{name}{day}"] for day in dates} for name in names}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.schema import Columns, ddl
 from duebook.sources.files import FileSystem
 from duebook.sources.local import local_table
-from duebook.sources.stores import overwrite_partitions
+from duebook.sources.writing import overwrite_partitions
 
 
 class BatchTable:

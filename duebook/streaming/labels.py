@@ -16,6 +16,7 @@ from duebook.schema import CHANGE_ID, LABEL_COLUMNS
 from duebook.sources.datamart import Datamart
 from duebook.sources.scratch import temporary_table
 from duebook.sources.stores import ParquetStore
+from duebook.sources.writing import regrouped
 from duebook.streaming.runtime import StreamingJob
 
 
@@ -41,8 +42,8 @@ class LabelAppender(StreamingJob):
         day = F.col("snapshot_date")
         wanted = is_month_start(day) & (day >= literal(self.first_date))
         labels = gold.labels(silver_rows(with_snapshot_date(stream).where(wanted)), self.definition)
-        sink = labels.writeStream.format("parquet").option("path", self.store.root)
-        return sink.partitionBy("snapshot_date")
+        sink = regrouped(labels, "snapshot_date").writeStream.format("parquet")
+        return sink.option("path", self.store.root).partitionBy("snapshot_date")
 
     def result(self) -> DataFrame:
         """The labels of all committed batches."""

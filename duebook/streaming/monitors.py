@@ -10,9 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from duebook.functions.dates import date_sql
 from duebook.functions.delinquency import is_bad
 from duebook.operators import curves, feed
-from duebook.operators.bronze import select_snapshots
 from duebook.operators.filters import where_derived, with_loan_id
-from duebook.operators.silver import silver_rows
+from duebook.operators.silver import silver_snapshots
 from duebook.policy import BAD_DPD, COHORT_CUTOFF
 from duebook.schema import Columns
 from duebook.streaming.batch_table import BatchTable
@@ -55,7 +54,7 @@ class BadRateCurve(PublishedReport):
         self.cutoff = cutoff
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        silver = silver_rows(select_snapshots(stream, self.dates))
+        silver = silver_snapshots(stream, self.dates)
         return self._publish(curves.bad_counts_by_mob(silver, self.threshold, self.cutoff))
 
 
@@ -98,27 +97,31 @@ class Watchlist(StreamingJob):
         self.dates = sorted(set(dates))
         self.threshold = threshold
 
+    def result(self) -> DataFrame:
+        """Each loan's latest entry."""
+        entry = F.struct(*(name for name in self.COLUMNS if name != "loan_id"))
+        latest = F.max_by(entry, "batch_id").alias("entry")
+        return self.alerts.read().groupBy("loan_id").agg(latest).select("loan_id", "entry.*")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = with_loan_id(silver_rows(select_snapshots(stream, self.dates)))
-        bad = where_derived(rows, is_bad(self.threshold)).selectExpr("*", "now() AS arrived")
-        arrivals = (f"min(if(snapshot_date = {date_sql(d)}, arrived, NULL))" for d in self.dates)
-        loans = bad.groupBy("loan_id").agg(
-            F.expr("min(struct(snapshot_date, -dpd AS negated_dpd, arrived)) AS earliest"),
-            F.expr("max(snapshot_date) AS last_bad_date"),
-            F.expr(f"array_compact(array({', '.join(arrivals)})) AS arrivals"),
-        )
-        news = loans.where("array_contains(array_append(arrivals, earliest.arrived), now())")
-        entries = news.selectExpr(
+        rows = with_loan_id(silver_snapshots(stream, self.dates))
+        loans = self._states(where_derived(rows, is_bad(self.threshold)))
+        arrivals = F.array_append("arrivals", F.col("earliest.arrived"))
+        news = loans.where(F.array_contains(arrivals, F.current_timestamp())).selectExpr(
             "loan_id",
             "earliest.snapshot_date AS first_bad_date",
             "-earliest.negated_dpd AS first_bad_dpd",
             "last_bad_date",
             "size(arrivals) AS bad_months",
         )
-        return entries.writeStream.outputMode("update").foreachBatch(self.alerts.write)
+        return news.writeStream.outputMode("update").foreachBatch(self.alerts.write)
 
-    def result(self) -> DataFrame:
-        """Each loan's latest entry."""
-        entry = F.struct(*(name for name in self.COLUMNS if name != "loan_id"))
-        latest = F.max_by(entry, "batch_id").alias("entry")
-        return self.alerts.read().groupBy("loan_id").agg(latest).select("loan_id", "entry.*")
+    def _states(self, bad_rows: DataFrame) -> DataFrame:
+        # In a stream this is the time of the batch, and a replayed batch gets the same one again.
+        stamped = bad_rows.withColumn("arrived", F.current_timestamp())
+        per_date = (f"min(if(snapshot_date = {date_sql(d)}, arrived, NULL))" for d in self.dates)
+        return stamped.groupBy("loan_id").agg(
+            F.expr("min(struct(snapshot_date, -dpd AS negated_dpd, arrived)) AS earliest"),
+            F.expr("max(snapshot_date) AS last_bad_date"),
+            F.expr(f"array_compact(array({', '.join(per_date)})) AS arrivals"),
+        )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duebook.operators.groups import SALTS
+
 # State is never evicted, so it is kept on the executors' disks rather than on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,8 +21,6 @@ _STATE_ON_DISK = {
 
 _SETTINGS_LOCK = Lock()
 
-_COPY_LANES = 64
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -70,5 +70,5 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     Streams don't thin out copies before they shuffle. A first stage does that per group of input
     tasks, so that a flood of one key reaches the task that owns it as a few rows.
     """
-    laned = stream.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_COPY_LANES)))
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])

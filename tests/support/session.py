@@ -8,8 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# Short jobs are over before the optimizing compiler pays off.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Hundreds of queries generate more code than the JVM has room for by default.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 if sys.platform == "linux":
     # Hadoop starts a process for each local file that it creates.
     _JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"

@@ -10,9 +10,6 @@ import pytest
 import duebook
 from duebook.cli import main
 from duebook.sources import tables
-from duebook.streaming.deliveries import DeliveryLoader
-from duebook.streaming.labels import LabelAppender
-from duebook.streaming.monitors import BadRateCurve, DailyChangeCounts, Watchlist
 from tests.support.checks import file_stamps, rows_of
 from tests.support.rows import change, csv_file, loan_row, month, write_tables
 
@@ -60,6 +57,9 @@ def test_a_datamart_from_backfill_to_relabelling(run, mart, caplog, capsys):
 
     run("merge --input {data}/lms_loan_changes.parquet --mart {mart} --relabel")
     assert labels_in(mart) == [("007", 0, "30dpd_6mob"), ("C", 1, "30dpd_6mob")]
+    changes = "--input {data}/lms_loan_changes.parquet"
+    run("report label_store_as_of --mart {mart} --as-of 2023-09-01 " + changes)
+    assert "|007|C1|1|" in capsys.readouterr().out.replace(" ", "")
     run("relabel --mart {mart} --dpd 90")
     assert labels_in(mart) == [("007", 0, "90dpd_6mob"), ("C", 0, "90dpd_6mob")]
     run("definitions --mart {mart} --definitions 1dpd_3mob 60dpd_6mob --end 2023-07-01")
@@ -90,18 +90,18 @@ def test_requests_quarantine_and_plans_print_their_answers(run, mart, capsys):
 
 
 @pytest.mark.parametrize(
-    ("name", "table", "options", "job", "arguments", "rows"),
+    ("command", "table", "rows"),
     [
-        ("labels", tables.LOAN_DAILY, "--start 2023-08-01", LabelAppender, [AUGUST], 1),
-        ("deliveries", tables.CSV_FILES, "", DeliveryLoader, [], 3),
-        ("change-counts", tables.LOAN_CHANGES, "", DailyChangeCounts, [], 1),
-        ("bad-rate", tables.LOAN_DAILY, "--start 2023-7-1 --end 2023-8-1", BadRateCurve, [[]], 2),
-        ("watchlist", tables.LOAN_DAILY, "--start 2023-7-1 --end 2023-7-1", Watchlist, [[]], 1),
+        ("stream-labels --start 2023-08-01", tables.LOAN_DAILY, 1),
+        ("stream-deliveries", tables.CSV_FILES, 3),
+        ("stream-change-counts", tables.LOAN_CHANGES, 1),
+        ("stream-bad-rate --start 2023-07-01 --end 2023-08-01", tables.LOAN_DAILY, 2),
+        ("stream-watchlist --start 2023-07-01 --end 2023-07-01", tables.LOAN_DAILY, 1),
     ],
 )
-def test_streams_catch_up_and_stop(spark, run, mart, name, table, options, job, arguments, rows):
-    run(f"stream-{name} --input {{data}}/{table}.parquet --mart {{mart}} {options}")
-    assert job(spark, f"{mart.root}/streams/{name}", *arguments).result().count() == rows
+def test_streams_catch_up_and_stop(spark, run, tmp_path, command, table, rows):
+    run(f"{command} --input {{data}}/{table}.parquet --mart {{mart}} --output {{data}}/result")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == rows
 
 
 @pytest.mark.parametrize(

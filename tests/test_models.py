@@ -216,6 +216,13 @@ def test_a_planted_error_makes_the_most_unusual_loan(spark):
     assert first.main_reason == "principal_change" and first.score > 2 * second.score
 
 
+def test_a_loan_reported_in_cents_throughout_stands_out(spark):
+    rows = [row for number in range(40) for row in history(f"L{number}", [0] * 6)]
+    rows += history("cents", [0] * 6, loan_amt=1e5, due_amt=1e4, paid_amt=1e4, balance=4e4)
+    first, second = outliers.unusual_loans(silver_table(spark, rows)).take(2)
+    assert (first.loan_id, first.main_reason, second.score) == ("cents", "principal", 0)
+
+
 def test_every_loan_is_ranked_even_with_spoilt_amounts(spark, awkward_dir):
     ranked = rows_of(forecasts.unusual_loan_histories(spark, awkward_dir), "rank_no", "score")
     ranks, scores = zip(*ranked, strict=True)

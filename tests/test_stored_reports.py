@@ -2,13 +2,21 @@
 
 import pytest
 
+from duebook.functions.dates import snapshot_in
 from duebook.jobs.reports import REPORTS, Book
 from duebook.plans import inputs, sql
+from duebook.plans.corrections import AS_OF, RESTATED_DATES
 from duebook.policy import LabelDefinition
+from duebook.sources import tables
 from tests.support.checks import assert_same_table, rows_of, run_sql
 from tests.support.rows import month
 from tests.support.session import started
 
+INPUTS = {
+    "restatement_label_diff": tables.LOAN_RESTATED,
+    "delivery_reconciliation": tables.CSV_FILES,
+}
+
 
 @pytest.fixture(scope="module")
 def stored(spark, awkward_dir):
@@ -22,7 +30,12 @@ def results(spark, awkward_dir, stored, selected_cases):
     def run(name):
         # This curve is also drawn for a threshold that was requested without a month on book.
         lone_threshold = [LabelDefinition(45, 0)] if name == "bad_rate_by_threshold" else []
-        return REPORTS[name](Book(stored, candidates=complete + lone_threshold)).toArrow()
+        path = tables.table_path(awkward_dir, INPUTS.get(name, tables.LOAN_CHANGES))
+        book = Book(stored, candidates=complete + lone_threshold, as_of=AS_OF, input_path=path)
+        report = REPORTS[name](book)
+        if name == "restatement_label_diff":
+            report = report.where(snapshot_in(RESTATED_DATES))
+        return report.toArrow()
 
     with started((case["name"] for case in selected_cases), run) as futures:
         yield futures
@@ -47,3 +60,8 @@ def test_a_range_limits_the_snapshots_that_are_opened(stored):
 def test_a_range_without_snapshots_is_an_error(stored):
     with pytest.raises(FileNotFoundError, match="no monthly snapshots"):
         REPORTS["arrears_ageing"](Book(stored, start=month(99)))
+
+
+def test_a_report_on_changes_asks_for_them(stored):
+    with pytest.raises(ValueError, match="needs an input"):
+        REPORTS["label_history"](Book(stored))

@@ -16,6 +16,7 @@ from duebook.sources import scratch
 from duebook.sources.datamart import Datamart
 from duebook.sources.extract import MissingColumnsError, read_extract
 from duebook.sources.stores import BronzeStore, ParquetStore
+from duebook.sources.writing import Tally, regrouped
 from tests.support.checks import file_stamps, in_order, rows_of
 from tests.support.rows import HEADER, csv_file, loan_row, month, raw_table
 from tests.support.session import with_settings
@@ -157,6 +158,19 @@ def test_a_large_date_is_written_by_many_tasks(spark, tmp_path):
     assert len(store.read().inputFiles()) == 8
 
 
+def test_a_large_date_stays_split_without_adaptive_execution(spark):
+    session = with_settings(spark, {"spark.sql.adaptive.enabled": False})
+    rows = session.range(0, 80_000, numPartitions=4)
+    one_date = regrouped(rows.withColumn("snapshot_date", F.lit(JULY)), "snapshot_date")
+    assert rows_of(one_date.groupBy(F.spark_partition_id()).count(), "count") == [(20_000,)] * 4
+
+
+def test_a_tally_is_exact_for_thousands_of_keys(spark):
+    tally = Tally(spark.range(0, 30_000, numPartitions=7), F.col("id") % 10_000, most_keys=10_000)
+    tally.rows.write.format("noop").mode("overwrite").save()
+    assert tally.counts() == dict.fromkeys(range(10_000), 3)
+
+
 @pytest.mark.parametrize(("name", "opener"), [("loans.csv", open), ("loans.csv.gz", gzip.open)])
 def test_a_csv_extract_is_read_as_text(spark, tmp_path, name, opener):
     text = csv_file(1, [loan_row("00123", tenure="10.0")])["csv_text"]
@@ -166,6 +180,16 @@ def test_a_csv_extract_is_read_as_text(spark, tmp_path, name, opener):
     assert rows_of(extract, "loan_id", "customer_id", "tenure") == [("00123", "C1", "10.0")]
 
 
+def test_a_folder_with_a_csv_file_per_month_is_one_extract(spark, tmp_path):
+    for day, rows in {JULY: [loan_row("A", JULY)], AUGUST: [], month(9): [loan_row("B")]}.items():
+        (tmp_path / f"loans_{day}.csv").write_text(csv_file(1, rows)["csv_text"])
+    assert rows_of(read_extract(spark, str(tmp_path), "csv"), "loan_id") == [("A",), ("B",)]
+
+    (tmp_path / "swapped.csv").write_text(HEADER.replace("due_amt,paid_amt", "paid_amt,due_amt"))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_extract(spark, str(tmp_path), "csv").collect()
+
+
 def test_an_extract_that_is_already_typed_keeps_its_values(spark, tmp_path):
     typed = enforce_types(raw_table(spark, [loan_row(due_amt=333.33, balance=None)]))
     typed.write.parquet(str(tmp_path / "typed"))

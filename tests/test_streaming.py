@@ -65,6 +65,21 @@ def test_the_curve_is_published_after_each_batch(spark, tmp_path, folder):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_running_stream_takes_files_that_arrive_after_its_start(spark, tmp_path, folder):
+    job, inbox = BadRateCurve(spark, folder, DATES), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(tables.stream(spark, str(inbox), tables.LOAN_DAILY), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result()) == []
+        write_table(tmp_path / "whole.parquet", tables.LOAN_DAILY, [loan_row()])
+        (inbox / "whole.parquet").hardlink_to(tmp_path / "whole.parquet")
+        query.processAllAvailable()
+        assert rows_of(job.result()) == [(6, 1, 0, 0.0)]
+    finally:
+        query.stop()
+
+
 def test_a_change_counts_once_however_late_it_is_repeated(spark, tmp_path, folder):
     inbox = Inbox(tmp_path, tables.LOAN_CHANGES, DailyChangeCounts(spark, folder))
     first = change(1, "2023-08-01T23:59", loan_row(on=JULY))
