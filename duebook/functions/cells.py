@@ -2,7 +2,8 @@
 
 Spark's casts do the conversion, but they accept more than the extract allows, such as signed or
 six-digit years, and are slow to fail. So a pattern decides what may be cast. Patterns cost more
-than the casts themselves; cells that look plain at a glance, nearly all of them, skip it.
+than the casts themselves; cells that look plain at a glance, nearly all of them, skip it. The
+price is that a few spellings which only look plain, such as ``5d`` for 5, are read as Spark does.
 """
 
 from string import ascii_lowercase, ascii_uppercase

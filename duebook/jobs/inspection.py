@@ -23,6 +23,6 @@ def stored_row_counts(mart: Datamart, dates: Sequence[date]) -> DataFrame:
 
 def inspect_labels(mart: Datamart, rows: int = 20) -> DataFrame:
     """Report the columns that the label store's files hold, and preview its first rows."""
-    stored = mart.gold.read_as_stored()
+    stored = mart.gold.read_as_stored(mart.gold.require_dates())
     log.info("label store columns: %s", ", ".join(map(" ".join, stored.dtypes)))
     return preview(stored, rows)

@@ -62,7 +62,7 @@ def build_gold(
 
 def relabel(mart: Datamart, definition: LabelDefinition) -> RowCounts:
     """Switch every snapshot of the label store to another definition, from stored silver."""
-    return build_gold(mart, mart.gold.dates(), definition)
+    return build_gold(mart, mart.gold.require_dates(), definition)
 
 
 def build_definitions(

@@ -26,7 +26,8 @@ def merge_into_silver(
     """
     # A corrected snapshot that has gone missing must fail the merge rather than be passed over.
     corrected = set(mart.corrections.dates())
-    incoming = corrections.silver_changes(changes, sorted(corrected.union(mart.silver.dates())))
+    expected = sorted(corrected.union(mart.silver.require_dates()))
+    incoming = corrections.silver_changes(changes, expected)
     reach = corrections.measure_reach(incoming, most_broadcast_bytes)
     if not reach.dates:
         return {}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.schema import LOAN_COLUMNS, quoted
+from duebook.sources.files import FileSystem
 
 FORMATS = ("parquet", "csv")
 
@@ -13,7 +14,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
 }
 
 
@@ -46,7 +46,11 @@ def read_extract(
     named_csv = path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
     match file_format or ("csv" if named_csv else "parquet"):
         case "csv":
-            rows = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(path)
+            # The files of a folder must have the same header. Spark's check of that refuses
+            # unnamed columns, so a lone file is spared it.
+            alone = FileSystem(spark, path).is_file(path)
+            reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, enforceSchema=alone)
+            rows = reader.csv(path)
         case "parquet":
             rows = spark.read.parquet(path)
         case _:

@@ -50,6 +50,12 @@ class SnapshotStore(ABC):
         stored = self._files.partition_values(self.root, "snapshot_date")
         return sorted(map(date.fromisoformat, stored))
 
+    def require_dates(self) -> list[date]:
+        """:meth:`dates` for jobs that would otherwise do nothing, in silence, on a wrong path."""
+        if dates := self.dates():
+            return dates
+        raise FileNotFoundError(f"no snapshots are stored in {self.root}")
+
     @abstractmethod
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, which must exist, or else all of them, as one table."""
@@ -119,7 +125,7 @@ class BronzeStore(SnapshotStore):
     def _read_alike(self, header: str, folders: list[str]) -> DataFrame:
         columns = {**dict.fromkeys(next(csv.reader([header])), "string"), "snapshot_date": "date"}
         reader = self.spark.read.schema(ddl(columns)).options(**self._OPTIONS, basePath=self.root)
-        return conform(reader.csv(folders))
+        return conform(reader.csv(folders, enforceSchema=False))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**self._OPTIONS, compression=self.compression)

@@ -64,7 +64,7 @@ class LabelUpserter(StreamingJob):
         self.definition = definition
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        addressed = corrections.silver_changes(stream, self.mart.gold.dates())
+        addressed = corrections.silver_changes(stream, self.mart.gold.require_dates())
         winners = corrections.latest_changes(addressed, corrections.LABEL_INPUTS)
         return winners.writeStream.outputMode("update").foreachBatch(self._apply)
 

@@ -119,6 +119,21 @@ def test_bad_arguments_fail_before_anything_is_written(run, mart, line):
     assert stopped.value.code and not Path(mart.root).exists()
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "relabel",
+        "report label_store_inspect",
+        "merge --input {data}/lms_loan_changes.parquet",
+        "stream-upserts --input {data}/lms_loan_changes.parquet",
+    ],
+)
+def test_a_mistyped_datamart_is_an_error(run, mart, command):
+    with pytest.raises(FileNotFoundError, match="no snapshots are stored"):
+        run(command + " --mart {mart}")
+    assert not Path(mart.root).exists()
+
+
 def test_a_process_of_its_own_starts_spark_and_cleans_up_after_itself(run, tmp_path):
     shared = tmp_path / "shared"
     submit_arguments = f"--conf spark.checkpoint.dir={shared} pyspark-shell"

@@ -216,6 +216,7 @@ def test_the_latest_change_wins_in_any_order_of_merging(spark, mart, feeds, room
 
 
 def test_a_merge_fails_if_a_corrected_snapshot_has_gone_missing(spark, mart):
+    mart.silver.store_empty([AUGUST])
     mart.corrections.store_empty([JULY])
     with pytest.raises(FileNotFoundError, match="2023-07-01"):
         merge_into_silver(change_table(spark, OLDER), mart)

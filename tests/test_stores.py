@@ -180,6 +180,13 @@ def test_a_csv_extract_is_read_as_text(spark, tmp_path, name, opener):
     assert rows_of(extract, "loan_id", "customer_id", "tenure") == [("00123", "C1", "10.0")]
 
 
+def test_an_unnamed_index_column_is_an_extra_column(spark, tmp_path):
+    header, line = csv_file(1, [loan_row()])["csv_text"].splitlines()
+    (tmp_path / "loans.csv").write_text(f",{header}\n0,{line}")
+    extract = read_extract(spark, str(tmp_path / "loans.csv"))
+    assert rows_of(extract) == [(*line.split(","), "0")]
+
+
 def test_a_folder_with_a_csv_file_per_month_is_one_extract(spark, tmp_path):
     for day, rows in {JULY: [loan_row("A", JULY)], AUGUST: [], month(9): [loan_row("B")]}.items():
         (tmp_path / f"loans_{day}.csv").write_text(csv_file(1, rows)["csv_text"])
