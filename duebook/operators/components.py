@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import RollingTable, materialize
 
 # A task holds this many Arrow batches of edges at a time, whatever the size of its partition.
 _BATCHES_PER_BLOCK = 32
@@ -17,21 +17,23 @@ _BATCHES_PER_BLOCK = 32
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` with an edge (``src``, ``dst``) to another node to its ``component``.
 
-    Nodes are text, and a component is named by an arbitrary one of them. This is randomised
-    contraction (Boegeholz, Brand and Todor, 2020): nodes merge into connected nodes of lower hash,
-    and the edges are renamed to match. A pass removes a constant share of the nodes on average, so
-    chains of any length take a logarithmic number of passes. Each step is a written table, which
-    lets Spark broadcast it when small and split the join around hubs when not.
+    Nodes are text, bytes or integers, and a component is named by an arbitrary one of them. This
+    is randomised contraction (Boegeholz, Brand and Todor, 2020): nodes merge into connected nodes
+    of lower hash, and the edges are renamed to match. A pass removes a constant share of the nodes
+    on average, so chains of any length take a logarithmic number of passes. Each step is a written
+    table, which lets Spark broadcast it when small and split the join around hubs when not.
     """
     merges: list[DataFrame] = []
-    remaining = _distinct_edges(edges)
-    while not remaining.isEmpty():
-        merge = materialize(_merge_targets(remaining, seed=len(merges)))
-        remaining = _distinct_edges(_rename(_rename(remaining, "src", merge), "dst", merge))
-        merges.append(merge)
+    with RollingTable() as table:
+        remaining = table.replace(_distinct_edges(edges))
+        while not remaining.isEmpty():
+            merge = materialize(_merge_targets(remaining, seed=len(merges)))
+            renamed = _rename(_rename(remaining, "src", merge), "dst", merge)
+            remaining = table.replace(_distinct_edges(renamed))
+            merges.append(merge)
 
     if not merges:
-        return remaining.toDF("node", "component")
+        return edges.select("src", "dst").limit(0).toDF("node", "component")
     # Later passes are smaller, so the merges are composed from the last back to the first.
     components = merges.pop()
     for earlier in reversed(merges):
@@ -41,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
+    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -72,7 +74,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
     hashes = F.array(*(F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")))
     hashed = edges.select(F.array("src", "dst").alias("ends"), hashes.alias("hashes"))
-    offers = hashed.mapInArrow(offer_targets, "node string, target string, hash bigint")
+    kind = dict(edges.dtypes)["src"]
+    offers = hashed.mapInArrow(offer_targets, f"node {kind}, target {kind}, hash bigint")
     return offers.groupBy("node").agg(F.min_by("target", "hash").alias("component"))
 
 

@@ -7,7 +7,8 @@ ever removed are the uniquely named ones that this module made for such tables.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a session that runs in one process. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="duebook-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,3 +62,12 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         files = FileSystem(rows.sparkSession, own_folder)
         files.hadoop.delete(files.path(own_folder), True)
+
+
+class RollingTable(ExitStack):
+    """The state of a loop. Each version lasts until the next is written or the block ends."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Compute the next version, which may be made from the current one."""
+        with self.pop_all():
+            return self.enter_context(temporary_table(rows))
