@@ -3,7 +3,7 @@
 Spark's casts do the conversion, but they accept more than the extract allows, such as signed or
 six-digit years, and are slow to fail. So a pattern decides what may be cast. Patterns cost more
 than the casts themselves; cells that look plain at a glance, nearly all of them, skip it. The
-price is that a few spellings which only look plain, such as ``5d`` for 5, are read as Spark does.
+price is that a few numbers which only look plain, such as ``5d`` for 5, are read as Spark does.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -58,7 +58,11 @@ def cents(column: str) -> Column:
 def day(column: str) -> Column:
     """A real day written yyyy-m-d; padding and a trailing time are ignored."""
     cell = quoted(column)
-    looks_plain = f"octet_length({cell}) = 10 AND instr({cell}, '-') = 5 AND {cell} >= '0001'"
+    # With both dashes and a last digit in place, a cast accepts only what the pattern does.
+    looks_plain = (
+        f"octet_length({cell}) = 10 AND instr({cell}, '-') = 5 AND {cell} >= '0001'"
+        f" AND substr({cell}, 8, 1) = '-' AND instr('0123456789', substr({cell}, 10)) > 0"
+    )
     return F.expr(_cast_matching(cell, _DAY_IN_CELL, "date", looks_plain))
 
 

@@ -10,7 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duebook.functions import cells
+from duebook.operators.bronze import select_snapshots
 from duebook.sources.local import local_table
+from tests.support.checks import rows_of
+from tests.support.rows import loan_row, month, raw_table
 from tests.support.session import with_settings
 
 UNREADABLE = dict.fromkeys([None, "", " ", "N/A", "NULL", "1,200.50", "$80", "1 2", "٣", "--1"])
@@ -102,3 +105,14 @@ def test_random_text_as_dates(spark, texts):
 @given(texts_of("0", "17", ".", "-", "+", "e", "E", " ", "\t", ","))
 def test_random_text_as_numbers(spark, texts):
     assert read(spark, texts, cells.number, "double") == list(map(number_by_hand, texts))
+
+
+@settings(max_examples=4, deadline=None, derandomize=True)
+@given(st.lists(st.text("0177-- T\t\0", min_size=5, max_size=5), min_size=200, max_size=300))
+def test_a_date_gets_the_same_rows_however_many_are_asked_for(spark, endings):
+    texts = [f"2023-{end}" for end in (*endings, "07   ", "7    ", "07-01", "7-1 x", "07-1\0")]
+    raw = raw_table(spark, [loan_row(text, text) for text in texts])
+    expected = sorted((text,) for text in texts if day_by_hand(text) == month(7))
+    for months in (1, 5, 24, 120):
+        chosen = select_snapshots(raw, [month(7 + number) for number in range(months)])
+        assert rows_of(chosen.where("snapshot_date = '2023-07-01'"), "loan_id") == expected
