@@ -2,22 +2,25 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.cli import options
 from duebook.days import month_starts
-from duebook.jobs import intake, layers, snapshot
+from duebook.jobs import inspection, intake, layers, snapshot
+from duebook.jobs.audit import audit
 from duebook.jobs.backfill import backfill
-from duebook.jobs.merge import merge_into_silver
+from duebook.jobs.merge import merge_into_silver, relabel_merged
 from duebook.jobs.reports import REPORTS, Book
 from duebook.plans.catalog import all_plans
 from duebook.policy import LabelDefinition
 from duebook.sources import tables
 from duebook.sources.datamart import Datamart
 from duebook.sources.extract import read_extract
-from duebook.streaming.deliveries import DeliveryLoader
+from duebook.sources.loaded_snapshots import LoadedSnapshots
+from duebook.streaming.deliveries import LOADED_COLUMNS, DeliveryLoader
 from duebook.streaming.labels import LabelAppender, LabelUpserter
 from duebook.streaming.monitors import BadRateCurve, DailyChangeCounts, Watchlist
 from duebook.streaming.runtime import StreamingJob
@@ -49,8 +52,12 @@ def _landing_mart(spark: SparkSession, args: Namespace) -> Datamart:
     return Datamart(spark, args.mart, args.compression)
 
 
-def _label(args: Namespace) -> LabelDefinition:
-    return LabelDefinition(args.dpd, args.mob)
+def _label(spark: SparkSession, args: Namespace) -> LabelDefinition:
+    """The options' definition, with the label store's own for what they leave open."""
+    given = {name: value for name in ("dpd", "mob") if (value := getattr(args, name)) is not None}
+    if len(given) == 2:
+        return LabelDefinition(**given)
+    return replace(layers.choose_definition(Datamart(spark, args.mart)), **given)
 
 
 def _months(args: Namespace) -> tuple[date, ...]:
@@ -84,7 +91,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         _source(spark, args),
         _landing_mart(spark, args),
         _months(args),
-        _label(args),
+        _label(spark, args),
         resume=args.resume,
         dates_per_step=args.dates_per_step,
         in_date_order=args.in_date_order,
@@ -96,7 +103,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Build all three layers for given dates: the monthly run, or a rerun after a restatement."""
     source, mart = _source(spark, args), _landing_mart(spark, args)
-    backfill(source, mart, args.snapshot_date, _label(args), numeric_extras=args.numeric_extras)
+    label = _label(spark, args)
+    backfill(source, mart, args.snapshot_date, label, numeric_extras=args.numeric_extras)
 
 
 @_command("bronze", options.landing, options.snapshot_date)
@@ -116,13 +124,14 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 @_command("gold", options.mart, options.snapshot_date, options.label)
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Label one silver snapshot."""
-    snapshot.gold_snapshot(Datamart(spark, args.mart), args.snapshot_date.isoformat(), _label(args))
+    mart = Datamart(spark, args.mart)
+    snapshot.gold_snapshot(mart, args.snapshot_date.isoformat(), _label(spark, args))
 
 
 @_command("relabel", options.mart, options.label)
 def _relabel(spark: SparkSession, args: Namespace) -> None:
     """Switch the whole label store to another definition."""
-    layers.relabel(Datamart(spark, args.mart), _label(args))
+    layers.relabel(Datamart(spark, args.mart), _label(spark, args))
 
 
 @_command("definitions", options.mart, options.definitions, options.stored_range)
@@ -133,14 +142,45 @@ def _definitions(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "merge", options.input_path("the changes"), options.mart, options.then_relabel, options.label
+    "merge",
+    options.input_path("the changes"),
+    options.mart,
+    options.extras,
+    options.then_relabel,
+    options.label,
 )
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections, late rows and deletions into silver."""
     mart = Datamart(spark, args.mart)
-    rewritten = merge_into_silver(spark.read.parquet(args.input), mart)
+    label = layers.choose_definition(mart, _label(spark, args)) if args.relabel else None
+    merge_into_silver(spark.read.parquet(args.input), mart, numeric_extras=args.numeric_extras)
     if args.relabel:
-        layers.build_gold(mart, list(rewritten), _label(args))
+        relabel_merged(mart, label)
+
+
+@_command("inspect", options.mart, options.layer, options.snapshot_date, options.output)
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Describe the columns of one stored snapshot, and show its rows."""
+    wanted = Datamart(spark, args.mart), args.layer, args.snapshot_date.isoformat()
+    rows = inspection.stored_snapshot(*wanted)
+    inspection.describe_snapshot(*wanted).show(len(rows.columns), truncate=False)
+    _deliver(rows, args)
+
+
+@_command("audit", options.source, options.mart, options.month_range, options.label, options.output)
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows by which each stored snapshot differs from what the layer below gives."""
+    mart = Datamart(spark, args.mart)
+    _deliver(audit(_source(spark, args), mart, _months(args), _label(spark, args)), args)
+
+
+@_command("compact", options.compaction)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that stream-deliveries has left. Stop the stream first."""
+    store = LoadedSnapshots(spark, args.store.rstrip("/"), LOADED_COLUMNS)
+    if not store.exists():
+        raise FileNotFoundError(f"no snapshots are stored in {store.root}")
+    print(f"compacted {len(store.compact(args.target_mib << 20))} snapshots")
 
 
 @_command("requests", options.input_path("the queue"), options.landing, options.output)
@@ -170,16 +210,18 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 )
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Draw a report from the stored layers."""
+    label = _label(spark, args)
     book = Book(
         Datamart(spark, args.mart),
         start=args.start,
         end=args.end,
-        label=_label(args),
+        label=label,
         cutoff=args.cutoff,
         final_mob=args.final_mob,
-        candidates=args.candidates or [_label(args)],
+        candidates=args.candidates or [label],
         as_of=args.as_of,
         input_path=args.input,
+        by=args.by,
     )
     _deliver(REPORTS[args.name](book), args)
 
@@ -193,14 +235,15 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-labels", *_ARRIVING_ROWS, options.first_date, options.label)
 def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     """Label loan rows as they arrive."""
-    job = LabelAppender(spark, _stream_folder(args), args.start, _label(args))
+    job = LabelAppender(spark, _stream_folder(args), args.start, _label(spark, args))
     _follow(job, tables.LOAN_DAILY, args)
 
 
 @_command("stream-upserts", *_ARRIVING_CHANGES, options.label)
 def _stream_upserts(spark: SparkSession, args: Namespace) -> None:
     """Apply changes to the label store as they arrive."""
-    _follow(LabelUpserter(Datamart(spark, args.mart), _label(args)), tables.LOAN_CHANGES, args)
+    job = LabelUpserter(Datamart(spark, args.mart), _label(spark, args))
+    _follow(job, tables.LOAN_CHANGES, args)
 
 
 @_command("stream-deliveries", *_ARRIVING_FILES)

@@ -8,6 +8,8 @@ from duebook import policy
 from duebook.days import parse_day
 from duebook.policy import LabelDefinition
 from duebook.sources.extract import FORMATS
+from duebook.sources.loaded_snapshots import TARGET_FILE_BYTES
+from duebook.sources.run_log import LAYERS
 from duebook.sources.stores import BronzeStore
 from duebook.sources.tables import FILES_PER_BATCH
 
@@ -60,7 +62,10 @@ def landing(parser: ArgumentParser) -> None:
     source(parser)
     mart(parser)
     parser.add_argument(
-        "--compression", choices=BronzeStore.COMPRESSIONS, default="none", help="of bronze files"
+        "--compression",
+        choices=BronzeStore.COMPRESSIONS,
+        default="lz4",
+        help="of bronze files (%(default)s)",
     )
 
 
@@ -77,7 +82,7 @@ def extras(parser: ArgumentParser) -> None:
 
 def snapshot_date(parser: ArgumentParser) -> None:
     """One snapshot."""
-    parser.add_argument("--snapshot-date", required=True, **_DAY, help="the snapshot to build")
+    parser.add_argument("--snapshot-date", required=True, **_DAY, help="the snapshot's day")
 
 
 def snapshot_dates(parser: ArgumentParser) -> None:
@@ -113,10 +118,21 @@ def dpd(parser: ArgumentParser) -> None:
 
 def label(parser: ArgumentParser) -> None:
     """What counts as bad, and when."""
-    dpd(parser)
-    parser.add_argument(
-        "--mob", type=int, default=policy.STANDARD_LABEL.mob, help="month on book (%(default)s)"
-    )
+    add, usual = parser.add_argument, policy.STANDARD_LABEL
+    add("--dpd", type=int, help=f"bad from these days past due (as stored, or else {usual.dpd})")
+    add("--mob", type=int, help=f"month on book (as stored, or else {usual.mob})")
+
+
+def layer(parser: ArgumentParser) -> None:
+    """One of the three layers."""
+    parser.add_argument("--layer", required=True, choices=LAYERS, help="where to look")
+
+
+def compaction(parser: ArgumentParser) -> None:
+    """A store that a stream loads, and the size that its files should have."""
+    add, usual = parser.add_argument, TARGET_FILE_BYTES >> 20
+    add("--store", required=True, metavar="PATH", help="such as MART/streams/deliveries/silver")
+    add("--target-mib", type=int, default=usual, help="the size of a file (%(default)s)")
 
 
 def definitions(parser: ArgumentParser) -> None:
@@ -158,6 +174,7 @@ def comparison(parser: ArgumentParser) -> None:
     """What some reports set the datamart against."""
     add = parser.add_argument
     add("--input", metavar="PATH", help="the change feed, restated extract or delivered files")
+    add("--by", default=policy.BRANCH_COLUMN, metavar="COLUMN", help="to compare by (%(default)s)")
     add("--as-of", default=date.max, **_DAY, help="count only what was known before this day")
 
 

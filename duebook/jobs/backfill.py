@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.jobs.layers import build_gold, build_silver, land_bronze
-from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
+from duebook.jobs.layers import build_gold, build_silver, choose_definition, land_bronze
+from duebook.policy import NUMERIC_EXTRAS, LabelDefinition
 from duebook.sources.datamart import Datamart
+from duebook.sources.local import local_table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def backfill(
     source: DataFrame,
     mart: Datamart,
     dates: Sequence[date],
-    definition: LabelDefinition = STANDARD_LABEL,
+    definition: LabelDefinition | None = None,
     *,
     resume: bool = False,
     dates_per_step: int | None = None,
@@ -38,36 +39,37 @@ def backfill(
 
     The same job serves a first load, the monthly run and a rerun from a restated extract. Other
     dates are never touched. With ``resume``, neither are dates that an earlier run finished
-    under the same label definition.
+    under the same label definition. That is the label store's own unless another is given, which
+    is refused if it would leave the store with two.
 
     By default the source is read once. ``dates_per_step`` reads it once per step instead and
     logs each step as it ends, so that less is lost when a long run is stopped.
     """
     if dates_per_step is not None and dates_per_step < 1:
         raise ValueError("dates_per_step must be at least 1")
-    history = mart.runs.status().collect()
-    finished = {e.snapshot_date for e in history if e.finished and e.label_def == definition.name}
+    definition = choose_definition(mart, definition, dates)
+    finished = {day for day, known in mart.runs.status().items() if known.is_finished(definition)}
     pending = sorted(set(dates) - finished if resume else set(dates))
     if not pending:
         log.info("no snapshots to build")
         return {}
 
-    run_no = max((entry.run_no for entry in history), default=0) + 1
     step = dates_per_step or len(pending)
-    mart.runs.record(run_no, pending, definition, finished=False)
+    mart.runs.begin_run(pending)
     written = {}
     for start in range(0, len(pending), step):
         days = pending[start : start + step]
         bronze = land_bronze(source, mart, days, in_date_order)
         silver = build_silver(mart, days, numeric_extras)
-        gold = build_gold(mart, days, definition)
-        mart.runs.record(run_no, days, definition, finished=True)
+        gold = build_gold(mart, days, definition, to_follow=pending[start + step :])
         written.update({day: LayerCounts(bronze[day], silver[day], gold[day]) for day in days})
     return written
 
 
 def labels_with_run_no(mart: Datamart) -> DataFrame:
     """The label store, with the number of the run that last built each row's snapshot."""
-    run_per_date = F.broadcast(mart.runs.status().select("snapshot_date", "run_no"))
+    runs = [(day, known.run_no) for day, known in mart.runs.status().items()]
+    columns = {"snapshot_date": "date", "run_no": "int"}
+    run_per_date = F.broadcast(local_table(mart.spark, runs, columns))
     labels = mart.gold.read()
     return labels.join(run_per_date, "snapshot_date", "left").select(*labels.columns, "run_no")

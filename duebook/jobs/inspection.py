@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from duebook.days import parse_day
+from duebook.operators import profiles
 from duebook.operators.gold import preview
 from duebook.operators.spine import counts_on_every_date
+from duebook.schema import LOAN_COLUMNS
 from duebook.sources.datamart import Datamart
+from duebook.sources.scratch import materialize
 from duebook.sources.stores import stack
 
 log = logging.getLogger(__name__)
@@ -26,3 +31,31 @@ def inspect_labels(mart: Datamart, rows: int = 20) -> DataFrame:
     stored = mart.gold.read_as_stored(mart.gold.require_dates())
     log.info("label store columns: %s", ", ".join(map(" ".join, stored.dtypes)))
     return preview(stored, rows)
+
+
+def stored_snapshot(mart: Datamart, layer: str, snapshot_date: str) -> DataFrame:
+    """The rows of one date, written yyyy-m-d, in one layer, with all the columns that it holds."""
+    readers = {
+        "bronze": mart.bronze.read,
+        "silver": mart.silver.read_as_stored,
+        "gold": mart.gold.read_as_stored,
+    }
+    if layer not in readers:
+        raise ValueError(f"{layer!r} is none of {', '.join(readers)}")
+    return readers[layer]([parse_day(snapshot_date)])
+
+
+def describe_snapshot(mart: Datamart, layer: str, snapshot_date: str) -> DataFrame:
+    """Each column of a :func:`stored_snapshot`, with its type, nulls and distinct values."""
+    summary = profiles.column_summary(stored_snapshot(mart, layer, snapshot_date))
+    return summary.select(F.lit(layer).alias("layer"), "*")
+
+
+def bronze_types(mart: Datamart, dates: Sequence[date] | None = None) -> DataFrame:
+    """The types found in bronze snapshots. Reports which extra columns can be read as numbers."""
+    types = materialize(profiles.found_types(mart.bronze.read(dates)))
+    verdicts = sorted(types.select("column_name", "numeric_extra").distinct().collect())
+    for wanted, title in {True: "numeric extra columns", False: "extra columns of text"}.items():
+        names = [n for n, is_numeric in verdicts if is_numeric == wanted and n not in LOAN_COLUMNS]
+        log.info("%s: %s", title, ", ".join(names) or "none")
+    return types

@@ -11,7 +11,7 @@ from duebook.functions import cells
 from duebook.jobs.layers import land_bronze
 from duebook.operators.bronze import rows_left_out
 from duebook.sources.datamart import Datamart
-from duebook.sources.local import distinct_arguments, local_table
+from duebook.sources.local import argument_chunks, gathered, local_table
 from duebook.sources.scratch import write_and_read
 
 log = logging.getLogger(__name__)
@@ -20,14 +20,13 @@ log = logging.getLogger(__name__)
 def serve_snapshot_requests(requests: DataFrame, source: DataFrame, mart: Datamart) -> DataFrame:
     """Land every well-formed ``snapshot_arg`` in bronze, and answer each request.
 
-    The source is read once however many dates are asked for, and however often.
+    The source is read once per thousand different dates, however often each is asked for.
     """
     parsed = requests.withColumn("snapshot_date", cells.day_argument("snapshot_arg"))
-    dates = [day for (day,) in distinct_arguments(parsed.select("snapshot_date"))]
-    counts = land_bronze(source, mart, dates)
     columns = {"snapshot_date": "date", "row_count": "bigint"}
-    # One row per distinct argument, of which there is a checked number.
-    landed = F.broadcast(local_table(mart.spark, counts.items(), columns))
+    chunks = argument_chunks(parsed.select("snapshot_date"))
+    counts = (land_bronze(source, mart, [day for (day,) in chunk]) for chunk in chunks)
+    landed = gathered(local_table(mart.spark, each.items(), columns) for each in counts)
     accepted = F.col("snapshot_date").isNotNull().alias("accepted")
     answered = parsed.join(landed, "snapshot_date", "left")
     return answered.select("request_id", accepted, "snapshot_date", "row_count")

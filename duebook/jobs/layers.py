@@ -1,4 +1,8 @@
-"""Build snapshots of one layer from the layer below. Each job is one pass for all its dates."""
+"""Build snapshots of one layer from the layer below. Each job is one pass for all its dates.
+
+Changes that were merged or streamed for a date stand: a build imposes them again, also if they
+came before the date was first built.
+"""
 
 import logging
 from collections.abc import Collection, Sequence
@@ -6,14 +10,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from duebook.operators import bronze, gold, silver
+from duebook.functions.dates import snapshot_in
+from duebook.operators import bronze, corrections, gold, silver
 from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
+from duebook.schema import LABEL_INPUTS, SILVER_COLUMNS
 from duebook.sources.datamart import Datamart
-from duebook.sources.stores import RowCounts
+from duebook.sources.scratch import materialize
+from duebook.sources.stores import RowCounts, stack
 
 log = logging.getLogger(__name__)
 
 
+class MixedDefinitionsError(ValueError):
+    """A job would leave labels of more than one definition in the label store."""
+
+
 def report(what: str, counts: RowCounts) -> RowCounts:
     """Log one line per date, and pass the counts on."""
     for day, rows in counts.items():
@@ -30,7 +41,8 @@ def land_bronze(
     doesn't after all, the same rows are stored in more and smaller files.
     """
     rows = bronze.select_snapshots(source, dates)
-    return report("bronze", mart.bronze.replace(rows, dates, regroup=not in_date_order))
+    with mart.runs.replacing("bronze", dates):
+        return report("bronze", mart.bronze.replace(rows, dates, regroup=not in_date_order))
 
 
 def build_silver(
@@ -38,7 +50,7 @@ def build_silver(
 ) -> RowCounts:
     """Replace the dates in silver from their stored bronze snapshots."""
     rows = silver.silver_rows(mart.bronze.read(dates), numeric_extras)
-    return report("silver", mart.silver.replace(rows, dates, regroup=False))
+    return _write_silver(rows, mart, dates, regroup=False)
 
 
 def load_silver(
@@ -49,15 +61,73 @@ def load_silver(
 ) -> RowCounts:
     """Replace the dates in silver straight from the source, where no raw copy is wanted."""
     rows = silver.silver_snapshots(source, dates, numeric_extras)
-    return report("silver", mart.silver.replace(rows, dates))
+    return _write_silver(rows, mart, dates, regroup=True)
+
+
+def _write_silver(
+    rows: DataFrame, mart: Datamart, dates: Sequence[date], regroup: bool
+) -> RowCounts:
+    if texts := [n for n, kind in rows.dtypes if kind == "string" and n not in SILVER_COLUMNS]:
+        log.info("extra columns left as text: %s", ", ".join(texts))
+    if corrected := mart.corrections.stored_of(dates):
+        winners = mart.corrections.read_as_stored(corrected)
+        is_small = corrections.measure_reach(winners).is_small
+        rows = corrections.corrected_silver(rows, winners, broadcast=is_small)
+        regroup = regroup or not is_small
+    with mart.runs.replacing("silver", dates):
+        return report("silver", mart.silver.replace(rows, dates, regroup=regroup))
+
+
+def choose_definition(
+    mart: Datamart, wanted: LabelDefinition | None = None, replaced: Collection[date] = ()
+) -> LabelDefinition:
+    """The wanted definition, or else the label store's own, or else the standard one.
+
+    It is refused if a snapshot that isn't about to be ``replaced`` has labels of another.
+    """
+    stored = set(mart.gold.dates())
+    staying = _definitions_held(mart, stored.difference(replaced))
+    if wanted is None:
+        held = staying or _definitions_held(mart, stored) or {STANDARD_LABEL.name}
+    else:
+        held = staying | {wanted.name}
+    if len(held) > 1:
+        names = " and ".join(sorted(held))
+        raise MixedDefinitionsError(f"the label store would mix {names}; relabel it as a whole")
+    return wanted or LabelDefinition.parse(*held)
+
+
+def _definitions_held(mart: Datamart, dates: Collection[date]) -> set[str]:
+    """Stored labels speak for the dates that the log doesn't know."""
+    logged = {day: known.label_defs for day, known in mart.runs.status().items() if day in dates}
+    names = {name for held in logged.values() for name in held}
+    if unknown := [day for day in dates if not logged.get(day)]:
+        found = mart.gold.read(unknown).select("label_def").distinct()
+        names.update(name for (name,) in found.collect())
+    return names
 
 
 def build_gold(
-    mart: Datamart, dates: Sequence[date], definition: LabelDefinition = STANDARD_LABEL
+    mart: Datamart,
+    dates: Sequence[date],
+    definition: LabelDefinition | None = None,
+    to_follow: Collection[date] = (),
 ) -> RowCounts:
-    """Replace the dates in the label store from their stored silver snapshots."""
+    """Replace the dates in the label store from their stored silver snapshots.
+
+    The definition is settled by :func:`choose_definition`. A job that switches the store in steps
+    names the dates that are ``to_follow``.
+    """
+    definition = choose_definition(mart, definition, {*dates, *to_follow})
     rows = gold.labels(mart.silver.read(dates), definition)
-    return report("gold", mart.gold.replace(rows, dates))
+    if mart.streamed_changes.exists():
+        streamed = mart.streamed_changes.read().where(snapshot_in(dates))
+        merged = mart.corrections.read(mart.corrections.stored_of(dates))
+        winners = materialize(corrections.latest_changes(stack([streamed, merged]), LABEL_INPUTS))
+        is_small = corrections.measure_reach(winners).is_small
+        rows = corrections.corrected_labels(rows, winners, definition, broadcast=is_small)
+    with mart.runs.replacing("gold", dates, definition):
+        return report("gold", mart.gold.replace(rows, dates))
 
 
 def relabel(mart: Datamart, definition: LabelDefinition) -> RowCounts:

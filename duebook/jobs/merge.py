@@ -1,56 +1,114 @@
-"""Merge the source's change feed into stored snapshots, rewriting only those it touches.
+"""Merge the source's change feed into stored snapshots, rewriting only those it alters.
 
 If the changed keys are few enough to broadcast, stored rows pass from old files to new ones
 without any shuffle. Otherwise they are joined with the keys and regrouped into files.
 """
 
+import logging
+from collections.abc import Collection, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from duebook.jobs.layers import report
-from duebook.operators import corrections
+from duebook.functions.dates import snapshot_in
+from duebook.jobs.layers import build_gold, choose_definition, report
+from duebook.operators import corrections, gold
 from duebook.operators.corrections import MOST_BROADCAST_BYTES
-from duebook.policy import STANDARD_LABEL, LabelDefinition
-from duebook.schema import CHANGE_ID, SILVER_COLUMNS
+from duebook.policy import NUMERIC_EXTRAS, LabelDefinition
+from duebook.schema import CHANGE_ID, LABEL_INPUTS, LOAN_MONTH
 from duebook.sources.datamart import Datamart
-from duebook.sources.stores import RowCounts
+from duebook.sources.scratch import RollingTable
+from duebook.sources.stores import RowCounts, stack
+
+log = logging.getLogger(__name__)
 
 
 def merge_into_silver(
-    changes: DataFrame, mart: Datamart, most_broadcast_bytes: int = MOST_BROADCAST_BYTES
+    changes: DataFrame,
+    mart: Datamart,
+    most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
+    numeric_extras: Collection[str] = NUMERIC_EXTRAS,
 ) -> RowCounts:
     """Apply raw changes to the stored silver snapshots, and return the rewritten ones' sizes.
 
     The winning change of each loan and date, deletions included, is kept beside silver and
-    competes with later deliveries. So feeds can be merged in any order and any number of times,
-    and a merge that was stopped is finished by running it again.
+    competes with later deliveries. So feeds can be merged in any order, a replayed feed rewrites
+    nothing, and a merge that was stopped is finished by running it again. Changes to a month that
+    isn't built yet wait for it. Those to any other day that isn't stored are counted and left out.
     """
-    # A corrected snapshot that has gone missing must fail the merge rather than be passed over.
-    corrected = set(mart.corrections.dates())
-    expected = sorted(corrected.union(mart.silver.require_dates()))
-    incoming = corrections.silver_changes(changes, expected)
+    stored = set(mart.silver.require_dates())
+    incoming = corrections.silver_changes(changes, numeric_extras=numeric_extras)
     reach = corrections.measure_reach(incoming, most_broadcast_bytes)
-    if not reach.dates:
+    dates = {day for day in reach.dates if day in stored or day.day == 1}
+    log.info(
+        "%d changes wait for their month, and %d to other days that aren't stored are left out",
+        sum(reach.changes[day] for day in dates - stored),
+        sum(count for day, count in reach.changes.items() if day not in dates),
+    )
+
+    known = mart.corrections.stored_of(dates)
+    renewed = _keep_winners(incoming.where(snapshot_in(dates)), mart, dates, known)
+    is_small, stale = reach.is_small, renewed & stored
+    if known:
+        all_winners = mart.corrections.read(dates & stored)
+        is_small = corrections.measure_reach(all_winners, most_broadcast_bytes).is_small
+    if as_before := (dates & stored) - renewed:
+        # These winners are nothing new, but the merge that brought them may have been stopped.
+        rows, winners = mart.silver.read(as_before, CHANGE_ID), mart.corrections.read(as_before)
+        stale |= corrections.dates_behind(rows, winners, winners.where("NOT is_deleted"), is_small)
+    if not stale:
         return {}
-    corrected_before = corrected.intersection(reach.dates)
-    known = mart.corrections.read(corrected_before)
-    contenders = known.unionByName(incoming.selectExpr(*known.columns))
-    mart.corrections.replace(corrections.latest_changes(contenders, SILVER_COLUMNS), reach.dates)
 
-    stored, winners = mart.silver.read_as_stored(reach.dates), mart.corrections.read(reach.dates)
-    if corrected_before:
-        reach = corrections.measure_reach(winners, most_broadcast_bytes)
-    merged = corrections.corrected_silver(stored, winners, broadcast=reach.is_small)
-    return report("silver", mart.silver.replace(merged, reach.dates, regroup=not reach.is_small))
+    rows, winners = mart.silver.read_as_stored(stale), mart.corrections.read_as_stored(stale)
+    merged = corrections.corrected_silver(rows, winners, broadcast=is_small)
+    with mart.runs.replacing("silver", stale):
+        return report("silver", mart.silver.replace(merged, stale, regroup=not is_small))
+
+
+def _keep_winners(
+    incoming: DataFrame, mart: Datamart, dates: set[date], known: Sequence[date]
+) -> set[date]:
+    """Let changes compete with the stored winners, and return the dates on which any won."""
+    holders = mart.corrections.read_as_stored(known)
+    renewed = dates.difference(known)
+    if known:
+        renewed |= corrections.dates_with_news(holders, incoming.where(snapshot_in(known)))
+    contenders = stack([holders, incoming])
+    mart.corrections.replace(corrections.latest_changes(contenders, contenders.columns), renewed)
+    return renewed
+
+
+def relabel_merged(mart: Datamart, definition: LabelDefinition | None = None) -> RowCounts:
+    """Label the corrected silver snapshots that have changed since they were last labelled."""
+    definition = choose_definition(mart, definition)
+    finished = {day for day, known in mart.runs.status().items() if known.is_finished(definition)}
+    corrected = mart.silver.stored_of(mart.corrections.dates())
+    return build_gold(mart, [day for day in corrected if day not in finished], definition)
 
 
 def upsert_labels(
     winners: DataFrame,
     mart: Datamart,
-    definition: LabelDefinition = STANDARD_LABEL,
+    definition: LabelDefinition | None = None,
     most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
 ) -> RowCounts:
-    """Impose winning changes, one per loan and date, on the label store's snapshots."""
-    dates, is_small = corrections.measure_reach(winners, most_broadcast_bytes)
-    stored = mart.gold.read(dates, CHANGE_ID)
-    merged = corrections.corrected_labels(stored, winners, definition, broadcast=is_small)
-    return report("gold", mart.gold.replace(merged, dates, regroup=not is_small))
+    """Impose winning changes, one per loan and date, on the snapshots that the label store holds.
+
+    Only a snapshot in which a label appears, goes or is replaced is rewritten. A later change that
+    was merged into silver takes the place of an earlier winner.
+    """
+    definition = choose_definition(mart, definition)
+    reach = corrections.measure_reach(winners, most_broadcast_bytes)
+    dates = mart.gold.stored_of(reach.dates)
+    winners = winners.where(snapshot_in(dates))
+    with RollingTable() as table:
+        if corrected := mart.corrections.stored_of(dates):
+            rivals = mart.corrections.read(corrected).join(winners, LOAN_MONTH, "left_semi")
+            both = stack([winners, rivals])
+            winners = table.replace(corrections.latest_changes(both, LABEL_INPUTS))
+        made = gold.labels(winners.where("NOT is_deleted"), definition)
+        stored = mart.gold.read(dates, CHANGE_ID)
+        stale = corrections.dates_behind(stored, winners, made, reach.is_small)
+        stored = mart.gold.read(stale, CHANGE_ID)
+        merged = corrections.corrected_labels(stored, winners, definition, reach.is_small)
+        return report("gold", mart.gold.replace(merged, stale, regroup=not reach.is_small))

@@ -5,7 +5,7 @@ the name of the plan that computes it straight from an extract.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -29,7 +29,13 @@ from duebook.operators import (
     silver,
     sketches,
 )
-from duebook.policy import COHORT_CUTOFF, FINAL_INSTALLMENT, STANDARD_LABEL, LabelDefinition
+from duebook.policy import (
+    BRANCH_COLUMN,
+    COHORT_CUTOFF,
+    FINAL_INSTALLMENT,
+    STANDARD_LABEL,
+    LabelDefinition,
+)
 from duebook.sources.datamart import Datamart
 from duebook.sources.extract import read_extract
 
@@ -39,7 +45,7 @@ class Book:
     """A datamart's monthly snapshots within a range, and the parameters of reports on them.
 
     ``input_path`` is for the reports that set the datamart against something else: the change
-    feed, a restated extract or delivered files.
+    feed, a restated extract or delivered files. ``by`` is the column whose values are compared.
     """
 
     mart: Datamart
@@ -51,6 +57,7 @@ class Book:
     candidates: Sequence[LabelDefinition] = (STANDARD_LABEL,)
     as_of: date = date.max
     input_path: str | None = None
+    by: str = BRANCH_COLUMN
 
     @cached_property
     def dates(self) -> list[date]:
@@ -61,6 +68,11 @@ class Book:
             raise FileNotFoundError(f"no monthly snapshots to report on in {self.mart.silver.root}")
         return dates
 
+    @property
+    def landed(self) -> list[date]:
+        """The dates in the range that bronze holds, whether or not they are typed yet."""
+        return [day for day in self.mart.bronze.require_dates() if self.start <= day <= self.end]
+
     @property
     def split(self) -> date:
         """Models learn from the first two thirds of the months and are tried on the rest."""
@@ -76,6 +88,21 @@ class Book:
         """The stored silver rows of the dates."""
         return self.mart.silver.read(self.dates)
 
+    @property
+    def silver_with_extras(self) -> DataFrame:
+        """The stored silver rows of the dates, with any undeclared columns."""
+        return self.mart.silver.read_as_stored(self.dates)
+
+    @property
+    def reported(self) -> DataFrame:
+        """Silver's rows with unknown numbers as null, as bronze and the changes have them."""
+        rows = silver.reported_rows(self.bronze)
+        if corrected := self.mart.corrections.stored_of(self.dates):
+            winners = self.mart.corrections.read(corrected)
+            is_small = corrections.measure_reach(winners).is_small
+            return corrections.corrected_silver(rows, winners, is_small, fill=False)
+        return rows
+
     @property
     def labels(self) -> DataFrame:
         """The stored labels of the dates."""
@@ -118,6 +145,7 @@ REPORTS: dict[str, Callable[[Book], DataFrame]] = {
     # The stores
     "label_store_inspect": lambda b: inspection.inspect_labels(b.mart),
     "layer_row_counts": lambda b: inspection.stored_row_counts(b.mart, b.dates),
+    "bronze_column_types": lambda b: inspection.bronze_types(b.mart, b.landed),
     "silver_loan_months": lambda b: silver.loan_months(b.silver),
     "one_label_per_loan": lambda b: gold.one_label_per_loan(b.labels),
     "borrower_labels": lambda b: borrowers.borrower_labels(b.silver, b.label),
@@ -132,8 +160,13 @@ REPORTS: dict[str, Callable[[Book], DataFrame]] = {
         b.delivered, b.silver, b.label.dpd
     ),
     # Bad rates
-    "completed_loans": lambda b: curves.flagged_cohort(b.silver, b.label.dpd, b.cutoff),
-    "actual_bads": lambda b: curves.actual_bads(b.silver, b.label.dpd, b.cutoff, b.final_mob),
+    "completed_loans": lambda b: curves.flagged_cohort(b.silver_with_extras, b.label.dpd, b.cutoff),
+    "actual_bads": lambda b: curves.actual_bads(
+        b.silver_with_extras, b.label.dpd, b.cutoff, b.final_mob
+    ),
+    "branch_performance": lambda b: curves.age_adjusted_performance(
+        b.silver_with_extras, b.by, b.label.dpd, b.cutoff, b.final_mob
+    ),
     "bad_rate_by_mob": lambda b: curves.bad_rate_by_mob(b.silver, b.label.dpd, b.cutoff),
     "bad_rate_by_threshold": lambda b: curves.bad_rate_by_threshold(
         b.silver, [each.dpd for each in b.candidates], b.cutoff
@@ -144,8 +177,8 @@ REPORTS: dict[str, Callable[[Book], DataFrame]] = {
     "label_definition_backtest": lambda b: definitions.backtest(
         b.silver, b.candidates, LabelDefinition(b.label.dpd, b.final_mob), b.cutoff
     ),
-    "label_definition_choice": lambda b: definitions.recommend(
-        b.silver, b.candidates, final_mob=b.final_mob, cutoff=b.cutoff
+    "label_definition_choice": lambda b: definitions.ranked(
+        definitions.assess(b.silver, b.candidates, final_mob=b.final_mob, cutoff=b.cutoff)
     ),
     "label_rate_trend": lambda b: monitoring.label_rate_trend(b.labels, b.dates),
     "label_population_drift": lambda b: monitoring.population_drift(b.silver, b.dates, b.label.mob),
@@ -162,7 +195,9 @@ REPORTS: dict[str, Callable[[Book], DataFrame]] = {
     "unlabelled_loans": lambda b: label_audit.unlabelled_loans(b.silver, b.dates, b.label.mob),
     # The portfolio
     "arrears_ageing": lambda b: portfolio.arrears_ageing(b.silver),
-    "book_roll_forward": lambda b: portfolio.book_roll_forward(b.silver, b.dates),
+    "book_roll_forward": lambda b: portfolio.book_roll_forward(
+        replace(b, start=date.min).reported, b.dates
+    ),
     "top_overdue_borrowers": lambda b: portfolio.top_overdue_borrowers(b.silver),
     "roll_rate_matrix": lambda b: histories.roll_rates(b.silver, b.dates[-1]),
     "delinquency_spells": lambda b: histories.delinquency_spells(b.silver, b.dates[-1]),
@@ -194,5 +229,5 @@ REPORTS: dict[str, Callable[[Book], DataFrame]] = {
     "repayment_pattern_clusters": lambda b: patterns.repayment_clusters(
         b.silver, months=b.final_mob
     ),
-    "unusual_loan_histories": lambda b: outliers.unusual_loans(b.silver),
+    "unusual_loan_histories": lambda b: outliers.unusual_loans(b.reported),
 }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from duebook.days import parse_day
 from duebook.jobs import layers
-from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
+from duebook.policy import NUMERIC_EXTRAS, LabelDefinition
 from duebook.sources.datamart import Datamart
 
 
@@ -31,7 +31,7 @@ def silver_snapshot(
 
 
 def gold_snapshot(
-    mart: Datamart, snapshot_date: str, definition: LabelDefinition = STANDARD_LABEL
+    mart: Datamart, snapshot_date: str, definition: LabelDefinition | None = None
 ) -> DataFrame:
     """Label the date's stored silver snapshot, and report how many rows that holds."""
     day = parse_day(snapshot_date)

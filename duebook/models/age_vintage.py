@@ -1,5 +1,7 @@
 """Split bad rates into an effect of the loan's age and an effect of its origination month."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from duebook.operators.curves import vintage_curves
 from duebook.policy import BAD_DPD, FINAL_INSTALLMENT
 from duebook.sources.local import local_table
 
+log = logging.getLogger(__name__)
+
 _COLUMNS = {
     "vintage": "date",
     "mob": "int",
@@ -41,6 +45,8 @@ def fit_factors(rows: np.ndarray, bads: np.ndarray) -> tuple[np.ndarray, np.ndar
         column_factors = _ratio(column_bads, row_factors @ rows)
         tolerance = _TIGHT if sweep < _TIGHT_SWEEPS else _LOOSE
         if np.allclose(row_factors * (rows @ column_factors), row_bads, tolerance, tolerance):
+            if tolerance == _LOOSE:
+                log.warning("the age and vintage factors meet their margins only within %g", _LOOSE)
             scale = np.average(row_factors, weights=rows.sum(axis=1)) if bads.any() else 1.0
             return row_factors / scale, column_factors * scale
     raise ArithmeticError("the age and vintage factors did not converge")

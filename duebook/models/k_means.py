@@ -1,46 +1,54 @@
 """K-means for short arrays of numbers of which many are equal."""
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.sources.scratch import temporary_table
+
+log = logging.getLogger(__name__)
+
 _STARTS = 25
-_MOST_PASSES = 50
-_SETTLED = 1e-3
+_LEAST_PASSES = 6
 
 
 @dataclass(frozen=True)
 class Centres:
-    """One row of coordinates per cluster."""
+    """One row of coordinates per cluster, lowest first, and whether they had stopped moving."""
 
     points: np.ndarray
+    settled: bool = True
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, column: str, clusters: int, seed: int = 0, start_from: int = 2_000
+        cls, rows: DataFrame, column: str, clusters: int, seed: int = 0, most_passes: int = 200
     ) -> "Centres":
-        """Run Lloyd's algorithm over all rows, as one aggregation per pass.
+        """Run Lloyd's algorithm over the table of distinct arrays, each weighted by its count.
 
         A single random start, which is all that Spark ML's k-means takes, often ends in a poor
-        optimum when one array outweighs the rest. So the start is the best of many tried on the
-        ``start_from`` commonest arrays, which also leaves few passes to make over the whole table.
+        optimum when one array outweighs the rest. So many k-means++ starts are drawn and refined
+        side by side, one aggregation a pass for all of them, until the cheapest has settled.
         """
-        counted = rows.groupBy(column).count()
-        commonest = counted.orderBy(F.desc("count"), column).take(start_from)
-        if not commonest:
-            return cls(np.zeros((1, 1)))
-        points, weights = (np.array(part, dtype=float) for part in zip(*commonest, strict=True))
-        random = np.random.default_rng(seed)
-        starts = (_try_start(points, weights, clusters, random) for _ in range(_STARTS))
-        centres = cls(min(starts, key=lambda one: weights @ _distances(points, one).min(axis=1)))
-
-        for _ in range(_MOST_PASSES):
-            before, centres = centres, centres._moved_to_means(rows, column)
-            if np.abs(centres.points - before.points).max() < _SETTLED:
-                break
-        return centres
+        counted = rows.groupBy(F.col(column).cast("array<double>").alias("point")).count()
+        with temporary_table(counted) as points:
+            if points.isEmpty():
+                return cls(np.zeros((1, 1)))
+            starts, settled = _draw_starts(points, clusters, seed), False
+            for passes in range(1, most_passes + 1):
+                before, (starts, costs) = starts, _move_to_means(points, starts)
+                best = costs.argmin()
+                resting = np.isclose(starts, before, rtol=1e-9).all(axis=(1, 2))
+                if settled := resting.all() or (resting[best] and passes >= _LEAST_PASSES):
+                    break
+        if not settled:
+            log.warning("the cluster centres were still moving after %d passes", most_passes)
+        centres = np.unique(starts[best], axis=0)
+        return cls(centres[np.argsort(centres.sum(axis=1), kind="stable")], bool(settled))
 
     def nearest(self, column: str) -> Column:
         """The number of the centre closest to the array in a column."""
@@ -51,35 +59,50 @@ class Centres:
         each = F.expr(f"array({distances})")
         return (F.array_position(each, F.array_min(each)) - 1).cast("int")
 
-    def _moved_to_means(self, rows: DataFrame, column: str) -> "Centres":
-        mean = F.array(*(F.avg(F.col(column)[i]) for i in range(self.points.shape[1])))
-        points = self.points.copy()
-        for cluster, centre in rows.groupBy(self.nearest(column)).agg(mean).collect():
-            points[cluster] = centre
-        return Centres(points)
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, with a row per point and a column per centre."""
-    squares = (points**2).sum(axis=1, keepdims=True) + (centres**2).sum(axis=1)
-    return np.maximum(squares - 2 * points @ centres.T, 0)
-
-
-def _try_start(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Centres for distinct weighted points from one k-means++ draw, lowest coordinates first."""
-    centres, odds = points[:0], weights
-    for _ in range(min(clusters, len(points))):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _distances(points, centres).min(axis=1)
-
-    nearest = None
-    for _ in range(_MOST_PASSES):
-        before, nearest = nearest, _distances(points, centres).argmin(axis=1)
-        if np.array_equal(before, nearest):
-            break
-        for cluster in np.unique(nearest):
-            members = weights * (nearest == cluster)
-            centres[cluster] = members @ points / members.sum()
-    return centres[np.argsort(centres.sum(axis=1))]
+
+def _assigned(points: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Each point once per ``start``, with its nearest ``cluster`` there and its squared ``gap``."""
+
+    # Nested, so that it is shipped with the task and executors need not import this package.
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["point"].flatten().to_numpy().reshape(len(batch), 1, -1)
+            gaps = np.stack([((values - centres) ** 2).sum(axis=2) for centres in starts], axis=1)
+            nearest = gaps.argmin(axis=2).ravel(), gaps.min(axis=2).ravel()
+            fits = pa.StructArray.from_arrays(nearest, ["cluster", "gap"])
+            bounds = np.arange(len(batch) + 1) * len(starts)
+            yield batch.append_column("fits", pa.ListArray.from_arrays(bounds, fits))
+
+    schema = "point array<double>, count bigint, fits array<struct<cluster: bigint, gap: double>>"
+    fitted = points.mapInArrow(assign, schema)
+    each = fitted.select("point", "count", F.posexplode("fits").alias("start", "fit"))
+    return each.select("point", "count", "start", "fit.*")
+
+
+def _draw_starts(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """K-means++: each next centre is drawn by weight times squared distance from those before.
+
+    A draw is a race of exponential clocks, so it is an aggregation too.
+    """
+    every_start = F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))).alias("start")
+    entrants, drawn = points.select("*", every_start, F.lit(1.0).alias("gap")), []
+    for number in range(clusters):
+        luck = F.pmod(F.xxhash64("point", "start", F.lit([seed, number])), F.lit(2**52)) + 0.5
+        clock = F.try_divide(-F.log(luck / 2**52), F.col("count") * F.col("gap"))
+        winner = F.min(F.struct(F.coalesce(clock, F.lit(np.inf)), "point"))["point"]
+        winners = entrants.groupBy("start").agg(winner).collect()
+        drawn.append([point for _, point in sorted(winners)])
+        entrants = _assigned(points, np.stack(drawn, axis=1))
+    return np.stack(drawn, axis=1)
+
+
+def _move_to_means(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of all starts after one more pass, and each start's cost before it."""
+    means = (f"sum(count * point[{i}]) / sum(count)" for i in range(starts.shape[2]))
+    totals = F.expr("sum(count * gap)"), F.expr(f"array({', '.join(means)})")
+    groups = _assigned(points, starts).groupBy("start", "cluster")
+    moved, costs = starts.copy(), np.zeros(len(starts))
+    for start, cluster, cost, mean in sorted(groups.agg(*totals).collect()):
+        moved[start, cluster] = mean
+        costs[start] += cost
+    return moved, costs

@@ -25,6 +25,7 @@ _RELATIVE = {
 }
 _MEASURES = {
     "principal": "usual_principal",
+    "tenure": "double(tenure)",
     **{name: f"({amount}) / installment" for name, amount in _RELATIVE.items()},
 }
 
@@ -37,15 +38,15 @@ def _binned(measure: str) -> str:
     return f"try_cast(sign({measure}) * {doublings} + {_BINS_PER_SIDE} AS tinyint)"
 
 
-def _binned_months(silver: DataFrame) -> DataFrame:
-    """Each loan month's bin per measure; null if it needs the month before and there is none."""
-    months = loan_months(silver, "tenure", *_AMOUNTS)
+def _binned_months(reported: DataFrame) -> DataFrame:
+    """Each loan month's bin per measure; null if anything that the measure needs is unknown."""
+    months = loan_months(reported, "tenure", *_AMOUNTS)
     whole_loan = Window.partitionBy("loan_id")
-    installment = F.median(F.expr("try_divide(loan_amt, tenure)")).over(whole_loan)
+    installment = F.median(F.expr("if(tenure > 0, loan_amt / tenure, NULL)")).over(whole_loan)
     context = {
         "earlier": previous_month(F.struct("loan_amt", "overdue_amt", "balance")),
         "usual_principal": F.median("loan_amt").over(whole_loan),
-        "installment": F.greatest(installment, F.lit(LEAST_AMOUNT)),
+        "installment": F.when(installment >= LEAST_AMOUNT, installment),
     }
     bins = (f"{_binned(measure)} AS {name}" for name, measure in _MEASURES.items())
     return months.withColumns(context).selectExpr(*LOAN_MONTH, *bins)
@@ -65,8 +66,8 @@ def _surprises(months: DataFrame) -> dict[str, Column]:
     return {name: lookup(name, counts) for name, counts in histograms.items()}
 
 
-def _loan_scores(silver: DataFrame) -> DataFrame:
-    months = materialize(_binned_months(silver))
+def _loan_scores(reported: DataFrame) -> DataFrame:
+    months = materialize(_binned_months(reported))
     named = ", ".join(f"named_struct('bits', {name}, 'name', '{name}')" for name in _MEASURES)
     scored = months.withColumns(_surprises(months)).selectExpr(
         *LOAN_MONTH,
@@ -80,14 +81,17 @@ def _loan_scores(silver: DataFrame) -> DataFrame:
     return loans.select("loan_id", "worst.*", "months")
 
 
-def unusual_loans(silver: DataFrame) -> DataFrame:
+def unusual_loans(reported: DataFrame) -> DataFrame:
     """All loans ranked by their most unusual month, with its date and the measure most at fault.
 
+    Takes ``reported_rows``. A missing or unreadable cell adds nothing to a score, since fixed
+    checks count those; nor do the amounts of a loan whose installment can't be worked out.
+
     ``score`` says how many bits rarer that month is than an ordinary one. Equal scores share a
     rank. They are kept to two decimals, so there are fewer than 60,000 different ones however
     large the book is, and ranks are read off their histogram rather than counted in one task.
     """
-    loans = materialize(_loan_scores(silver))
+    loans = materialize(_loan_scores(reported))
     ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = loans.groupBy("score").count().select("score", (ahead + 1).alias("rank_no"))
     ranked = loans.join(F.broadcast(ranks), "score").select("rank_no", *loans.columns)

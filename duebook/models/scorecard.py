@@ -1,5 +1,6 @@
 """Logistic regression on binned features, trained from a single aggregation of the rows."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _NEWTON_STEPS = 100
 _INTERCEPT_PENALTY = 1e-2
 
@@ -72,4 +75,6 @@ def _solve(values: np.ndarray, counts: np.ndarray, hits: np.ndarray, penalty: fl
         weights -= step
         if np.abs(step).max() < 1e-9:
             break
+    else:
+        log.warning("the scorecard's points were still moving after %d steps", _NEWTON_STEPS)
     return weights

@@ -9,7 +9,7 @@ from duebook.operators.filters import with_customer_id, with_loan_id
 from duebook.operators.gold import one_label_per_loan
 from duebook.operators.groups import with_group_summary
 from duebook.policy import BAD_DPD, STANDARD_LABEL, LabelDefinition
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, temporary_table
 
 
 def borrower_labels(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
@@ -56,15 +56,25 @@ def linked_borrowers(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     Every holder of a loan is linked to its least holder, the anchor, rather than to each other
     holder. The loan is counted at its anchor, which counts it once for the group.
     """
-    holdings = _anchored_holdings(silver, threshold)
-    links = holdings.selectExpr("customer_id AS src", "anchor AS dst")
-    components = connected_components(links).withColumnRenamed("node", "customer_id")
+    rows = with_customer_id(with_loan_id(silver))
+    bad = F.max(bad_flag(threshold)).alias("bad")
+    holdings = materialize(rows.groupBy("loan_id", "customer_id").agg(bad))
+    loans = holdings.groupBy("loan_id").agg(
+        F.min("customer_id").alias("anchor"),
+        F.count("*").alias("holders"),
+        F.max("bad").alias("bad"),
+    )
+    # Few loans change hands. As a table they are broadcast if small, and else split around hubs.
+    with temporary_table(loans.where("holders > 1").select("loan_id", "anchor")) as shared:
+        links = holdings.join(shared, "loan_id").selectExpr("customer_id AS src", "anchor AS dst")
+        components = connected_components(links).withColumnRenamed("node", "customer_id")
 
-    is_anchor = F.col("customer_id") == F.col("anchor")
-    borrowers = holdings.groupBy("customer_id").agg(
+    anchored = loans.selectExpr("anchor AS customer_id", "1 AS loans", "bad")
+    everyone = anchored.union(holdings.selectExpr("customer_id", "0", "0"))
+    borrowers = everyone.groupBy("customer_id").agg(
         F.lit(1).cast("bigint").alias("ids"),
-        F.count_if(is_anchor).alias("loans"),
-        F.count_if(is_anchor & (F.col("bad_loan") == 1)).alias("bad_loans"),
+        F.sum("loans").alias("loans"),
+        F.sum("bad").alias("bad_loans"),
     )
     measures = {
         "group_id": (F.min, "customer_id"),
@@ -80,12 +90,3 @@ def linked_borrowers(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     linked = placed.where("component IS NOT NULL")
     grouped = with_group_summary(linked, ["component"], "customer_id", measures)
     return grouped.select(*alone.columns).unionByName(alone)
-
-
-def _anchored_holdings(silver: DataFrame, threshold: int) -> DataFrame:
-    """One row per loan and holder, with the loan's ``anchor`` and whether it is a ``bad_loan``."""
-    rows = with_customer_id(with_loan_id(silver))
-    holdings = rows.groupBy("loan_id", "customer_id").agg(F.max(bad_flag(threshold)).alias("bad"))
-    per_loan = {"anchor": (F.min, "customer_id"), "bad_loan": (F.max, "bad")}
-    anchored = with_group_summary(materialize(holdings), ["loan_id"], "customer_id", per_loan)
-    return materialize(anchored.select("customer_id", "anchor", "bad_loan"))

@@ -4,7 +4,7 @@ A change addresses a loan and a snapshot date. It either withdraws their rows or
 by one, and the change booked last wins, with ``change_id`` breaking ties.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import literal
 from duebook.functions.delinquency import bad_flag
 from duebook.operators import gold
+from duebook.operators.bronze import select_snapshots, with_snapshot_date
 from duebook.operators.filters import with_loan_id
 from duebook.operators.groups import groups_fit_tasks
-from duebook.operators.silver import silver_snapshots
+from duebook.operators.silver import reported_rows
 from duebook.operators.versions import sliced_versions, versions
-from duebook.policy import STANDARD_LABEL, LabelDefinition
-from duebook.schema import LOAN_MONTH, quoted
+from duebook.policy import NUMERIC_EXTRAS, STANDARD_LABEL, LabelDefinition
+from duebook.schema import CHANGE_COLUMNS, LABEL_INPUTS, LOAN_MONTH, quoted
+from duebook.sources.extract import conform
 from duebook.sources.scratch import materialize
 
-# What labels need to know of a change.
-LABEL_INPUTS = ("customer_id", "mob", "dpd")
-
 MOST_BROADCAST_BYTES = 64 * 2**20
 
 # What a key takes up in a hash table besides the text of its loan id.
@@ -32,29 +31,75 @@ _KEY_OVERHEAD_BYTES = 64
 
 
 class Reach(NamedTuple):
-    """The snapshots that changes address, and whether their keys are few enough to broadcast."""
+    """The changes per snapshot, and whether their keys are few enough to broadcast."""
 
-    dates: list[date]
+    changes: dict[date, int]
     is_small: bool
 
+    @property
+    def dates(self) -> list[date]:
+        """The snapshots that are addressed."""
+        return sorted(self.changes)
+
+
+def silver_changes(
+    changes: DataFrame,
+    dates: Sequence[date] | None = None,
+    numeric_extras: Collection[str] = NUMERIC_EXTRAS,
+) -> DataFrame:
+    """The changes that address a loan on one of the dates, or else on any, as typed rows.
 
-def silver_changes(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The changes that address a loan on one of the dates, read as silver rows."""
-    return with_loan_id(silver_snapshots(changes, dates))
+    They have silver's columns. Unknown numbers stay null until a change is imposed on silver.
+    """
+    if dates is None:
+        dated = with_snapshot_date(conform(changes)).where("snapshot_date IS NOT NULL")
+    else:
+        dated = select_snapshots(changes, dates)
+    return with_loan_id(reported_rows(dated, numeric_extras))
 
 
 def latest_changes(changes: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The winning change of each loan and date, deletions included. Works on streams too."""
-    others = [name for name in columns if name not in LOAN_MONTH]
+    others = [quoted(name) for name in columns if name not in (*LOAN_MONTH, *CHANGE_COLUMNS)]
     latest = F.max(F.struct("changed_at", "change_id", "is_deleted", *others)).alias("latest")
     return changes.groupBy(*LOAN_MONTH).agg(latest).select(*LOAN_MONTH, "latest.*")
 
 
 def measure_reach(changes: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> Reach:
-    """Measure the changes' keys, fetching one number per snapshot."""
+    """Measure the changes' keys, fetching two numbers per snapshot."""
     key_bytes = F.sum(F.octet_length("loan_id") + _KEY_OVERHEAD_BYTES)
-    per_snapshot = dict(changes.groupBy("snapshot_date").agg(key_bytes).collect())
-    return Reach(sorted(per_snapshot), sum(per_snapshot.values()) <= most_bytes)
+    found = changes.groupBy("snapshot_date").agg(F.count("*"), key_bytes).collect()
+    is_small = sum(size for *_, size in found) <= most_bytes
+    return Reach({day: count for day, count, _ in found}, is_small)
+
+
+def _dates_of(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select("snapshot_date").distinct().collect()}
+
+
+def dates_with_news(winners: DataFrame, changes: DataFrame) -> set[date]:
+    """The dates on which some change is later than its key's winner so far, or has no rival."""
+    held, new = (
+        rows.select(*LOAN_MONTH, "changed_at", "change_id", F.lit(rows is winners).alias("held"))
+        for rows in (winners, changes)
+    )
+    latest = F.max(F.struct("changed_at", "change_id", "held")).alias("latest")
+    return _dates_of(held.union(new).groupBy(*LOAN_MONTH).agg(latest).where("NOT latest.held"))
+
+
+def dates_behind(
+    rows: DataFrame, winners: DataFrame, replacements: DataFrame, broadcast: bool
+) -> set[date]:
+    """The dates on which imposing the winners would alter the rows, which have a ``change_id``.
+
+    Nothing is left to do if each row of a winner's key was made by it, and none is missing.
+    """
+    keys = winners.select(*LOAN_MONTH, F.col("change_id").alias("winner"))
+    met = rows.join(F.broadcast(keys) if broadcast else keys, LOAN_MONTH)
+    present = met.selectExpr("snapshot_date", "1 AS excess", "change_id <=> winner AS is_current")
+    tallies = present.union(replacements.selectExpr("snapshot_date", "-1", "true"))
+    in_step = F.expr("sum(excess) = 0 AND bool_and(is_current) AS in_step")
+    return _dates_of(tallies.groupBy("snapshot_date").agg(in_step).where("NOT in_step"))
 
 
 def _overrule(
@@ -72,10 +117,19 @@ def _overrule(
     return in_order.unionByName(replacements, allowMissingColumns=True)
 
 
-def corrected_silver(silver: DataFrame, winners: DataFrame, broadcast: bool = False) -> DataFrame:
-    """Silver rows after the winning changes, with the ``change_id`` that made each, if any."""
-    replacements = winners.where("NOT is_deleted").drop("changed_at", "is_deleted")
-    return _overrule(silver, winners, replacements, broadcast)
+def corrected_silver(
+    silver: DataFrame, winners: DataFrame, broadcast: bool = False, fill: bool = True
+) -> DataFrame:
+    """Silver rows after the winning changes, with the ``change_id`` that made each, if any.
+
+    With ``fill``, a number that a change doesn't state is 0, also in a column that the feed lacks.
+    """
+    made = winners.where("NOT is_deleted").drop("changed_at", "is_deleted")
+    if fill:
+        lacking = {n: F.lit(None).cast(kind) for n, kind in silver.dtypes if n not in made.columns}
+        stated = [quoted(name) for name in (*made.columns, *lacking) if name != "dpd"]
+        made = made.withColumns(lacking).fillna(0, stated)
+    return _overrule(silver, winners, made, broadcast)
 
 
 def corrected_labels(

@@ -14,7 +14,10 @@ from duebook.functions.dates import literal, month_number, month_start
 from duebook.functions.delinquency import bad_counts, bad_flag, is_bad
 from duebook.functions.numbers import positive_sum, total_where
 from duebook.operators.filters import completed_loans, with_loan_id
+from duebook.operators.groups import with_group_summary
 from duebook.policy import BAD_DPD, COHORT_CUTOFF, FINAL_INSTALLMENT
+from duebook.schema import quoted
+from duebook.sources.scratch import materialize
 
 
 def flagged_cohort(
@@ -63,6 +66,42 @@ def bad_rate_by_threshold(
     return counted.withColumn("bad_rate", F.col("bad_rows") / F.col("row_count"))
 
 
+def age_adjusted_performance(
+    silver: DataFrame,
+    by: str,
+    threshold: int = BAD_DPD,
+    cutoff: date = COHORT_CUTOFF,
+    final_installment: int = FINAL_INSTALLMENT,
+) -> DataFrame:
+    """Compare groups of completed loans, such as branches, whose loans differ in age.
+
+    ``expected_bad_rows`` is what a group would have at the whole cohort's bad rate for each month
+    on book, so a ``bad_ratio`` above 1 marks a group that does worse. Null is a group of its own.
+    """
+    bad, final = F.col("dpd_flag") == 1, F.col("installment_num") == final_installment
+    counts = {
+        "row_count": F.count("*"),
+        "bad_rows": F.count_if(bad),
+        "final_rows": F.count_if(final),
+        "final_bad_rows": F.count_if(final & bad),
+    }
+    ages = flagged_cohort(silver, threshold, cutoff).groupBy(F.col(quoted(by)).alias("key"), "mob")
+    cells = materialize(ages.agg(*(count.alias(name) for name, count in counts.items())))
+    per_age = {"all_bad": (F.sum, "bad_rows"), "all_rows": (F.sum, "row_count")}
+    groups = with_group_summary(cells, ["mob"], "key", per_age).groupBy("key")
+    expected = F.expr("sum(row_count * (all_bad / all_rows)) AS expected_bad_rows")
+    totals = groups.agg(*(F.sum(name).alias(name) for name in counts), expected)
+    return totals.select(
+        F.col("key").alias(by),
+        "row_count",
+        "bad_rows",
+        "expected_bad_rows",
+        F.try_divide("bad_rows", "expected_bad_rows").alias("bad_ratio"),
+        "final_rows",
+        "final_bad_rows",
+    )
+
+
 def vintage_curves(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     """The bad rate per origination month and month on book, by rows and by balance."""
     dated = silver.where("loan_start_date IS NOT NULL")

@@ -15,6 +15,7 @@ from duebook.operators.gold import definition_table
 from duebook.policy import BAD_DPD, COHORT_CUTOFF, FINAL_INSTALLMENT, LabelDefinition
 
 _DEFINITION = ["dpd_threshold", "label_mob"]
+_LEVELLED_OFF, _NO_BAD_ROWS = "levelled_off", "no_bad_rows"
 
 # What a label is meant to foretell.
 FINAL_OUTCOME = LabelDefinition(BAD_DPD, FINAL_INSTALLMENT)
@@ -63,45 +64,78 @@ def backtest(
     )
 
 
-def recommend(
+def assess(
     silver: DataFrame,
     definitions: Sequence[LabelDefinition],
-    most_growth: float = 0.05,
+    most_slope_ratio: float = 0.25,
+    least_maturity: float = 0.9,
     final_mob: int = FINAL_INSTALLMENT,
     cutoff: date = COHORT_CUTOFF,
 ) -> DataFrame:
-    """Rank candidate definitions by where their bad-rate curves level off, and recommend one.
-
-    ``plateau_rate`` is the highest bad rate from the candidate's age to the final installment,
-    and ``maturity`` the share of it that the candidate sees. The curve has ``levelled_off`` if
-    the remaining share comes at no more than ``most_growth`` a month. A label is worth more the
-    sooner it is known, so the youngest such candidate wins, and of those the one that asks for
-    the deepest arrears. If none has levelled off, the flattest wins. Candidates without bad rows,
-    or past the final installment where only long loans remain, are listed last and never chosen.
+    """Judge whether each definition's bad-rate curve has levelled off by its age.
+
+    ``slope_before`` is the mean monthly rise since the curve's first bad rows, ``slope_after`` the
+    steepest mean rise to any later age, and ``maturity`` the share that the age sees of the highest
+    rate still to come. The ``finding`` is ``levelled_off`` if the slope has fallen to the given
+    ratio and the maturity is reached. Otherwise it is ``still_rising``, ``end_of_curve`` if no
+    later age could show a plateau, or ``no_bad_rows``, as for ages past the final installment.
+
+    The first age at which a threshold's curve levels off, its knee, gets a row even if it wasn't
+    ``requested``.
     """
     in_term = silver.where(F.col("mob").between(0, final_mob))
     curves = bad_rate_by_threshold(in_term, [each.dpd for each in definitions], cutoff)
-    from_here_on = Window.partitionBy("dpd_threshold").orderBy(F.desc("mob"))
-    points = curves.withColumn("plateau_rate", F.max("bad_rate").over(from_here_on)).selectExpr(
+    curve = Window.partitionBy("dpd_threshold")
+    later = curve.orderBy("mob").rowsBetween(1, Window.unboundedFollowing)
+    point = F.struct("mob", "bad_rate")
+    onset = F.min(F.when(F.col("bad_rows") > 0, point)).over(curve.orderBy("mob"))
+    seen = curves.withColumns({"onset": onset, "later": F.collect_list(point).over(later)})
+    points = seen.selectExpr(
         "dpd_threshold",
         "mob AS label_mob",
         "row_count",
         "bad_rate",
-        "plateau_rate",
-        "if(bad_rows > 0, try_divide(bad_rate, plateau_rate), NULL) AS maturity",
+        "nullif(bad_rate, 0) / greatest(bad_rate, array_max(later.bad_rate)) AS maturity",
+        "coalesce(try_divide(bad_rate - onset.bad_rate, mob - onset.mob), 0) AS slope_before",
+        "array_max(transform(later, p -> (p.bad_rate - bad_rate) / (p.mob - mob))) AS slope_after",
     )
-    growth = F.expr(f"(1 - maturity) / greatest({final_mob} - label_mob, 1)")
-    candidates = (
-        definition_table(silver.sparkSession, definitions)
-        .join(points.withColumn("monthly_growth", growth), _DEFINITION, "left")
-        .withColumn("levelled_off", F.col("monthly_growth") <= most_growth)
-        .fillna({"row_count": 0, "levelled_off": False})
+    slowed = F.col("slope_after") <= most_slope_ratio * F.greatest("slope_before", F.lit(0))
+    finding = (
+        F.when(F.col("maturity").isNull(), _NO_BAD_ROWS)
+        .when(F.col("slope_after").isNull(), "end_of_curve")
+        .when(slowed & (F.col("maturity") >= least_maturity), _LEVELLED_OFF)
+        .otherwise("still_rising")
     )
+    knee = F.min(F.when(finding == _LEVELLED_OFF, F.col("label_mob"))).over(curve)
+    judged = points.withColumns({"finding": finding, "is_knee": F.col("label_mob") == knee})
+
+    asked = definition_table(silver.sparkSession, definitions)
+    rows = asked.selectExpr(*_DEFINITION, "true AS requested").join(judged, _DEFINITION, "full")
+    blanks = {"requested": False, "row_count": 0, "finding": _NO_BAD_ROWS}
+    return rows.where("requested OR is_knee").drop("is_knee").fillna(blanks)
+
+
+def ranked(assessments: DataFrame) -> DataFrame:
+    """Rank the rows of one or more calls of :func:`assess`, and recommend the first.
+
+    A label is worth more the sooner it is known, so the youngest age that has levelled off wins,
+    and at that age the deepest arrears. The others follow by maturity. If no curve levels off,
+    nothing is recommended.
+    """
+    others = [name for name in assessments.columns if name not in _DEFINITION]
+    distinct = assessments.groupBy(*_DEFINITION).agg(*(F.max(name).alias(name) for name in others))
+    levelled = F.col("finding") == _LEVELLED_OFF
     preference = Window.orderBy(
-        F.desc("levelled_off"),
-        F.expr("if(levelled_off, label_mob, monthly_growth)").asc_nulls_last(),
+        levelled.desc(),
+        F.when(levelled, F.col("label_mob")).otherwise(-F.col("maturity")).asc_nulls_last(),
         F.desc("dpd_threshold"),
         "label_mob",
     )
-    ranked = candidates.withColumn("rank_no", F.row_number().over(preference))
-    return ranked.withColumn("recommended", F.expr("rank_no = 1 AND maturity IS NOT NULL"))
+    rank = F.row_number().over(preference)
+    return distinct.select(
+        *_DEFINITION,
+        F.format_string("%ddpd_%dmob", *_DEFINITION).alias("label_def"),
+        *others,
+        rank.alias("rank_no"),
+        ((rank == 1) & levelled).alias("recommended"),
+    )

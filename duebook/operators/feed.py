@@ -24,9 +24,15 @@ def settling_time(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     The quantiles are read off a histogram with one row per day of lag, so no changes are sorted.
     """
-    dated = select_snapshots(changes, dates)
-    distinct = dated.select("change_id", "snapshot_date", _lag().alias("lag")).distinct()
-    histogram = distinct.groupBy("snapshot_date", "lag").count()
+    loan, lag = cells.text("loan_id").alias("loan_id"), _lag().alias("lag")
+    facts = select_snapshots(changes, dates).select("change_id", "snapshot_date", loan, lag)
+    by_lag, by_loan = ["snapshot_date", "lag"], ["snapshot_date", "loan_id"]
+    both = facts.distinct().groupingSets([by_lag, by_loan], *by_lag, "loan_id").count()
+    # A date's rows per loan have no lag, and shrink to one row that counts them.
+    histogram = both.groupBy(*by_lag).agg(
+        F.sum(F.when(F.col("lag").isNotNull(), F.col("count"))).alias("count"),
+        F.count("loan_id").alias("loans"),
+    )
     snapshot = Window.partitionBy("snapshot_date")
     running = histogram.withColumns(
         {
@@ -38,17 +44,13 @@ def settling_time(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
     def least_lag_covering(tenths: int) -> Column:
         return F.min(F.when(F.col("so_far") * 10 >= F.col("total") * tenths, F.col("lag")))
 
-    lags = running.groupBy("snapshot_date").agg(
+    return running.groupBy("snapshot_date").agg(
         F.sum("count").alias("change_count"),
+        F.sum("loans").alias("loans"),
         least_lag_covering(5).alias("median_lag"),
         least_lag_covering(9).alias("p90_lag"),
         F.max("lag").alias("max_lag"),
     )
-    distinct_loans = F.count_distinct(cells.text("loan_id")).alias("loans")
-    loans = dated.groupBy("snapshot_date").agg(distinct_loans)
-    return lags.join(loans, "snapshot_date").select(
-        "snapshot_date", "change_count", "loans", "median_lag", "p90_lag", "max_lag"
-    )
 
 
 def change_facts(changes: DataFrame, backdated_after: int = 31) -> DataFrame:

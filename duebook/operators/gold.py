@@ -1,6 +1,6 @@
 """Label loans as bad or good, and look at the labels."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from duebook.functions.delinquency import bad_flag
 from duebook.operators.filters import with_loan_id
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import LABEL_COLUMNS
-from duebook.sources.local import distinct_arguments, local_table
+from duebook.sources.local import argument_chunks, local_table
 
 
 def labels(
@@ -21,10 +21,10 @@ def labels(
     return at_mob.withColumns(verdict).select(*LABEL_COLUMNS, *keep)
 
 
-def requested_definitions(requests: DataFrame) -> list[LabelDefinition]:
-    """The distinct complete pairs of ``dpd_threshold`` and ``label_mob`` in a request table."""
-    pairs = distinct_arguments(requests.select("dpd_threshold", "label_mob"))
-    return [LabelDefinition(*pair) for pair in pairs]
+def requested_definitions(requests: DataFrame) -> Iterator[list[LabelDefinition]]:
+    """The distinct complete pairs of ``dpd_threshold`` and ``label_mob``, in chunks."""
+    for pairs in argument_chunks(requests.select("dpd_threshold", "label_mob")):
+        yield [LabelDefinition(*pair) for pair in pairs]
 
 
 def definition_table(spark: SparkSession, definitions: Sequence[LabelDefinition]) -> DataFrame:

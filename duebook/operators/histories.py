@@ -97,7 +97,9 @@ def arrears_by_due_schedule(silver: DataFrame, tolerance: float = LEAST_AMOUNT)
     or in a payment holiday, and errs when dues vary. Payments settle the oldest dues first, so
     arrears are the latest ones: ``oldest_unpaid_date`` is the last snapshot from which the dues
     add up to them. It is null if the loan's unbroken run of snapshots doesn't reach back that far.
-    ``schedule_dpd`` counts the days as ``dpd`` does, a whole month for each snapshot.
+
+    ``schedule_dpd`` is the days since that date, so it is 0 on the day that a due is first missed.
+    ``dpd`` counts that day as a whole month, and is a month higher even where both are sound.
     """
     months = loan_months(silver, "mob", "overdue_amt", "dpd", "due_amt")
     so_far = Window.partitionBy("loan_id", "run").orderBy("snapshot_date")
@@ -108,7 +110,7 @@ def arrears_by_due_schedule(silver: DataFrame, tolerance: float = LEAST_AMOUNT)
     return owing.selectExpr(
         *(name for name in months.columns if name != "due_amt"),
         "add_months(snapshot_date, 1 - unpaid) AS oldest_unpaid_date",
-        "datediff(snapshot_date, add_months(snapshot_date, -unpaid)) AS schedule_dpd",
+        "datediff(snapshot_date, add_months(snapshot_date, 1 - unpaid)) AS schedule_dpd",
     )
 
 

@@ -1,17 +1,18 @@
 """Month-end reports on the loan book, with each loan counted once per snapshot."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import is_month_start, literal
 from duebook.functions.delinquency import bucket_name, bucket_number
 from duebook.functions.numbers import positive_sum
 from duebook.operators.filters import with_customer_id
 from duebook.operators.histories import by_month, has_next_month, previous_month
 from duebook.operators.silver import loan_months
-from duebook.operators.spine import counts_on_every_date
+from duebook.operators.spine import spine
 from duebook.policy import LEAST_AMOUNT
 
 _TOTALS = {
@@ -60,31 +61,42 @@ def top_overdue_borrowers(
     return ranked.where("rank_no > 0")
 
 
-def book_roll_forward(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
+def book_roll_forward(reported: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Explain the loans of each of some consecutive months from those of the month before.
 
     Closing loans are the opening, new and returned ones less the settled and vanished ones. A loan
-    that drops out while it still owes has vanished. A jump in those is the mark of an extract that
-    was cut short, and it shows before that month's labels are used.
+    that drops out is settled only if its last balance and arrears were both stated and nil; else
+    it has vanished. A jump in those is the mark of an extract that was cut short, and it shows
+    before that month's labels are used.
+
+    Takes ``reported_rows``, with as many earlier months as there are, to tell new loans from old.
+    Up to and including the first month that has rows, the movements are unknown and null.
     """
-    is_new = F.row_number().over(by_month()) == 1
-    owes = F.col("balance") >= LEAST_AMOUNT
+    day, is_new = F.col("snapshot_date"), F.row_number().over(by_month()) == 1
+    nil = (F.col("balance") < LEAST_AMOUNT) & (F.col("overdue_amt") < LEAST_AMOUNT)
     moves = {
         "new_loans": is_new,
         "returned_loans": ~is_new & previous_month("snapshot_date").isNull(),
-        "settling": ~has_next_month() & ~owes,
-        "vanishing": ~has_next_month() & owes,
+        "settling": ~has_next_month() & nil.eqNullSafe(True),
+        "vanishing": ~has_next_month() & ~nil.eqNullSafe(True),
     }
-    by_date = loan_months(silver, "balance").withColumns(moves).groupBy("snapshot_date")
+    monthly = reported.where(is_month_start(day) & (day <= literal(max(dates))))
+    by_date = loan_months(monthly, "overdue_amt", "balance").withColumns(moves).groupBy(day)
     counts = by_date.agg(F.count("*").alias("loans"), *(F.count_if(n).alias(n) for n in moves))
+
     # From here on there is one row per date.
-    months = Window.orderBy("snapshot_date")
-    return counts_on_every_date(counts, dates).select(
-        "snapshot_date",
-        F.lag("loans", default=0).over(months).alias("opening_loans"),
-        "new_loans",
-        "returned_loans",
-        F.lag("settling", default=0).over(months).alias("settled_loans"),
-        F.lag("vanishing", default=0).over(months).alias("vanished_loans"),
-        F.col("loans").alias("closing_loans"),
-    )
+    month_before = (min(dates) - timedelta(days=1)).replace(day=1)
+    calendar = spine(reported.sparkSession, [month_before, *dates])
+    months = Window.orderBy(day)
+    has_past = F.sum("loans").over(months) > F.col("loans")
+    movements = {
+        "opening_loans": F.lag("loans").over(months),
+        "new_loans": F.col("new_loans"),
+        "returned_loans": F.col("returned_loans"),
+        "settled_loans": F.lag("settling").over(months),
+        "vanished_loans": F.lag("vanishing").over(months),
+    }
+    known = (F.when(has_past, count).alias(name) for name, count in movements.items())
+    every_month = counts.join(calendar, "snapshot_date", "full").fillna(0)
+    explained = every_month.select(day, *known, F.col("loans").alias("closing_loans"))
+    return explained.where(day > literal(month_before))

@@ -80,16 +80,19 @@ def loan_id_variants(silver: DataFrame, label_mob: int = STANDARD_LABEL.mob) ->
 
     Ids are compared exactly everywhere else, so such a spelling tears a hole in the loan's history
     and, with its ``label_rows``, files labels under a loan that doesn't exist. Of spellings that
-    are equally common, the first by code point counts as the ``usual_loan_id``.
+    are equally common, the ``usual_loan_id`` is the unpadded one, then the one in upper case, then
+    the one with the most leading zeros, and then the first by code point.
     """
     spellings = with_loan_id(silver).groupBy("loan_id")
     counted = spellings.agg(
         F.count("*").alias("row_count"), F.count_if(F.col("mob") == label_mob).alias("label_rows")
     )
+    loan_id = F.col("loan_id")
+    faults = loan_id != F.trim(loan_id), loan_id.rlike("[a-z]"), -F.length(F.trim(loan_id))
     keyed = materialize(counted).select(
         "*",
         F.ltrim(cells.ascii_lower(F.trim("loan_id")), F.lit("0")).alias("loose_id"),
-        F.struct(-F.col("row_count"), "loan_id").alias("preference"),
+        F.struct(-F.col("row_count"), *faults, "loan_id").alias("preference"),
     )
     grouped = with_group_summary(keyed, ["loose_id"], "loan_id", {"usual": (F.min, "preference")})
     return grouped.where("loan_id != usual.loan_id").selectExpr(

@@ -10,7 +10,7 @@ from duebook.functions import cells, delinquency
 from duebook.operators.bronze import select_snapshots
 from duebook.operators.filters import with_loan_id
 from duebook.policy import NUMERIC_EXTRAS
-from duebook.schema import LOAN_COLUMNS, LOAN_MONTH, SILVER_COLUMNS
+from duebook.schema import LOAN_COLUMNS, LOAN_MONTH, SILVER_COLUMNS, quoted
 from duebook.sources.extract import conform
 
 # Of a loan's rows in one snapshot, the highest by these columns is its loan month.
@@ -63,6 +63,23 @@ def silver_rows(raw: DataFrame, numeric_extras: Collection[str] = NUMERIC_EXTRAS
     return add_delinquency(enforce_types(raw, numeric_extras))
 
 
+def reported_rows(raw: DataFrame, numeric_extras: Collection[str] = NUMERIC_EXTRAS) -> DataFrame:
+    """Silver rows in which a number that the source didn't state is null, not 0.
+
+    The four derived columns are as in silver, so filling the nulls gives silver rows.
+    """
+    typed = enforce_types(raw, numeric_extras)
+    amounts = {name: kind for name, kind in typed.dtypes if kind in ("float", "double")}
+    known = {name: F.expr(f"nanvl({quoted(name)}, {kind}(NULL))") for name, kind in amounts.items()}
+    counts = {"mob": "installment_num", "installments_missed": delinquency.installments_missed()}
+    return (
+        typed.withColumns(known)
+        .withColumns({name: F.coalesce(count, F.lit(0)) for name, count in counts.items()})
+        .withColumn("first_missed_date", delinquency.first_missed_date())
+        .withColumn("dpd", delinquency.days_past_due())
+    )
+
+
 def silver_snapshots(
     raw: DataFrame, dates: Sequence[date], numeric_extras: Collection[str] = NUMERIC_EXTRAS
 ) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import borrowers, curves, definitions, monitoring
 from duebook.plans import inputs
-from duebook.policy import BACKFILL_DATES
+from duebook.policy import BACKFILL_DATES, BRANCH_COLUMN
 from duebook.sources import tables
-from duebook.sources.local import distinct_arguments
+from duebook.sources.local import argument_chunks, gathered
 
 
 def completed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,15 @@ def bad_rate_by_mob(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_rate_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad-rate curve for every days-past-due threshold that was asked for."""
     asked = tables.read(spark, data_dir, tables.LABEL_DEFINITIONS).select("dpd_threshold")
-    thresholds = [threshold for (threshold,) in distinct_arguments(asked)]
-    return curves.bad_rate_by_threshold(inputs.silver_rows(spark, data_dir), thresholds)
+    silver = inputs.silver_rows(spark, data_dir)
+    chunks = ([threshold for (threshold,) in chunk] for chunk in argument_chunks(asked))
+    return gathered(curves.bad_rate_by_threshold(silver, thresholds) for thresholds in chunks)
+
+
+def branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each servicing branch's bad rows against what the ages of its completed loans predict."""
+    stored = inputs.typed_mart(spark, data_dir, tables.LOAN_RESTATED).silver.read_as_stored()
+    return curves.age_adjusted_performance(stored, BRANCH_COLUMN)
 
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +55,14 @@ def time_to_bad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_definition_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each requested definition foretells the state at the final installment."""
-    candidates = inputs.definitions(spark, data_dir)
-    return definitions.backtest(inputs.silver_rows(spark, data_dir), candidates)
+    silver, chunks = inputs.silver_rows(spark, data_dir), inputs.definitions(spark, data_dir)
+    return gathered(definitions.backtest(silver, candidates) for candidates in chunks)
 
 
 def label_definition_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested definitions ranked by where their curves level off, with one recommended."""
-    candidates = inputs.definitions(spark, data_dir)
-    return definitions.recommend(inputs.silver_rows(spark, data_dir), candidates)
+    """Where the curve of each requested threshold levels off, and which label follows from it."""
+    silver, chunks = inputs.silver_rows(spark, data_dir), inputs.definitions(spark, data_dir)
+    return definitions.ranked(gathered(definitions.assess(silver, chunk) for chunk in chunks))
 
 
 def label_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.jobs.audit import audit
 from duebook.jobs.backfill import backfill
 from duebook.jobs.merge import merge_into_silver
 from duebook.operators import corrections, feed, gold, silver
@@ -45,6 +46,13 @@ def merge_changes_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.silver.read(extras=CHANGE_ID)
 
 
+def datamart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit a backfilled datamart after the change feed was merged into silver alone."""
+    mart = inputs.backfilled_mart(spark, data_dir)
+    merge_into_silver(_changes(spark, data_dir), mart)
+    return audit(tables.extract(spark, data_dir), mart, BACKFILL_DATES)
+
+
 def label_store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels as they were known when July 2024 began."""
     changes = corrections.silver_changes(_changes(spark, data_dir), BACKFILL_DATES)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.models import age_vintage, outliers, patterns, predictions, roll_chain
+from duebook.operators.silver import reported_rows
 from duebook.plans import inputs
 from duebook.plans.inputs import LAST_DATE
 
@@ -46,4 +47,4 @@ def repayment_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_loan_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans ranked by how little their amounts look like the rest, with the month and reason."""
-    return outliers.unusual_loans(inputs.silver_rows(spark, data_dir))
+    return outliers.unusual_loans(reported_rows(inputs.bronze_rows(spark, data_dir)))

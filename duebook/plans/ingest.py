@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import is_month_start
-from duebook.jobs import intake, layers, snapshot
+from duebook.jobs import inspection, intake, snapshot
 from duebook.operators import bronze, deliveries, silver, spine
 from duebook.plans import inputs
 from duebook.policy import BACKFILL_DATES
@@ -34,9 +34,12 @@ def bronze_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all backfill dates in bronze and read the store back."""
-    mart = inputs.empty_mart(spark)
-    layers.land_bronze(tables.extract(spark, data_dir), mart, BACKFILL_DATES)
-    return mart.bronze.read()
+    return inputs.bronze_mart(spark, data_dir).bronze.read()
+
+
+def bronze_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each column's cells have in each bronze snapshot of the restated extract."""
+    return inspection.bronze_types(inputs.bronze_mart(spark, data_dir, tables.LOAN_RESTATED))
 
 
 def bronze_requested_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,21 +67,23 @@ def silver_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.silver_snapshot(mart, "2024-12-01")
 
 
+def snapshot_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the stored bronze and silver snapshots of December 2024 holds."""
+    mart, day = inputs.empty_mart(spark), "2024-12-01"
+    snapshot.bronze_snapshot(tables.extract(spark, data_dir), mart, day)
+    snapshot.silver_snapshot(mart, day)
+    raw, typed = (inspection.describe_snapshot(mart, layer, day) for layer in ("bronze", "silver"))
+    return raw.union(typed)
+
+
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all backfill dates in silver from stored bronze and read the store back."""
-    mart = inputs.empty_mart(spark)
-    layers.land_bronze(tables.extract(spark, data_dir), mart, BACKFILL_DATES)
-    layers.build_silver(mart, BACKFILL_DATES)
-    return mart.silver.read()
+    return inputs.typed_mart(spark, data_dir).silver.read()
 
 
 def silver_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the restated extract through bronze and silver with its undeclared columns."""
-    mart = inputs.empty_mart(spark)
-    source = tables.extract(spark, data_dir, tables.LOAN_RESTATED)
-    layers.land_bronze(source, mart, BACKFILL_DATES)
-    layers.build_silver(mart, BACKFILL_DATES)
-    return mart.silver.read_as_stored()
+    return inputs.typed_mart(spark, data_dir, tables.LOAN_RESTATED).silver.read_as_stored()
 
 
 def silver_interim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """The starting points that plans share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs.backfill import backfill
-from duebook.jobs.layers import load_silver
+from duebook.jobs.layers import build_silver, land_bronze, load_silver
 from duebook.operators import bronze, gold, silver
-from duebook.policy import BACKFILL_DATES, LabelDefinition
+from duebook.policy import BACKFILL_DATES, STANDARD_LABEL, LabelDefinition
 from duebook.sources import tables
 from duebook.sources.datamart import Datamart
 from duebook.sources.scratch import new_folder
@@ -31,8 +31,8 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.labels(silver_rows(spark, data_dir))
 
 
-def definitions(spark: SparkSession, data_dir: str) -> list[LabelDefinition]:
-    """The label definitions that were asked for."""
+def definitions(spark: SparkSession, data_dir: str) -> Iterator[list[LabelDefinition]]:
+    """The label definitions that were asked for, in chunks."""
     return gold.requested_definitions(tables.read(spark, data_dir, tables.LABEL_DEFINITIONS))
 
 
@@ -41,6 +41,20 @@ def empty_mart(spark: SparkSession) -> Datamart:
     return Datamart(spark, new_folder(spark, "datamart"))
 
 
+def bronze_mart(spark: SparkSession, data_dir: str, table: str = tables.LOAN_DAILY) -> Datamart:
+    """A new datamart that holds only the bronze snapshots of an extract's backfill dates."""
+    mart = empty_mart(spark)
+    land_bronze(tables.extract(spark, data_dir, table), mart, BACKFILL_DATES)
+    return mart
+
+
+def typed_mart(spark: SparkSession, data_dir: str, table: str = tables.LOAN_DAILY) -> Datamart:
+    """:func:`bronze_mart` with silver built from it."""
+    mart = bronze_mart(spark, data_dir, table)
+    build_silver(mart, BACKFILL_DATES)
+    return mart
+
+
 def silver_mart(
     spark: SparkSession, data_dir: str, dates: Sequence[date] = BACKFILL_DATES
 ) -> Datamart:
@@ -53,7 +67,8 @@ def silver_mart(
 def gold_mart(spark: SparkSession, data_dir: str) -> Datamart:
     """A new datamart that holds only the label store of the standard backfill."""
     mart = empty_mart(spark)
-    mart.gold.replace(labels(spark, data_dir), BACKFILL_DATES)
+    with mart.runs.replacing("gold", BACKFILL_DATES, STANDARD_LABEL):
+        mart.gold.replace(labels(spark, data_dir), BACKFILL_DATES)
     return mart
 
 

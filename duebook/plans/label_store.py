@@ -46,7 +46,8 @@ def label_store_all_definitions(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the labels of every requested definition side by side, and read them back."""
     mart = inputs.empty_mart(spark)
     silver = inputs.silver_rows(spark, data_dir)
-    layers.build_definitions(silver, mart, BACKFILL_DATES, inputs.definitions(spark, data_dir))
+    for definitions in inputs.definitions(spark, data_dir):
+        layers.build_definitions(silver, mart, BACKFILL_DATES, definitions)
     return mart.definitions.read()
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import borrowers, histories, portfolio
+from duebook.operators import borrowers, bronze, histories, portfolio, silver
 from duebook.plans import inputs
 from duebook.plans.inputs import LAST_DATE
 from duebook.policy import BACKFILL_DATES
+from duebook.sources import tables
 
 
 def arrears_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,8 @@ def arrears_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's loans as last month's plus new and returned, less settled and vanished ones."""
-    return portfolio.book_roll_forward(inputs.silver_rows(spark, data_dir), BACKFILL_DATES)
+    all_dates = silver.reported_rows(bronze.with_snapshot_date(tables.extract(spark, data_dir)))
+    return portfolio.book_roll_forward(all_dates, BACKFILL_DATES)
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

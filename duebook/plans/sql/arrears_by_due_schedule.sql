@@ -18,6 +18,6 @@ SELECT
     overdue_amt,
     dpd,
     max(billed_on) FILTER (covers AND unbroken) AS oldest_unpaid_date,
-    CAST(snapshot_date - (oldest_unpaid_date - INTERVAL 1 MONTH)::DATE AS INTEGER) AS schedule_dpd
+    CAST(snapshot_date - oldest_unpaid_date AS INTEGER) AS schedule_dpd
 FROM looking_back
 GROUP BY loan_id, snapshot_date, mob, overdue_amt, dpd

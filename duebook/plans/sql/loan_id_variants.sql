@@ -6,7 +6,12 @@ SELECT
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
             'abcdefghijklmnopqrstuvwxyz'
         )
-        ORDER BY count(*) DESC, loan_id
+        ORDER BY
+            count(*) DESC,
+            loan_id <> trim(loan_id, ' '),
+            regexp_matches(loan_id, '[a-z]'),
+            length(trim(loan_id, ' ')) DESC,
+            loan_id
     ) AS usual_loan_id,
     count(*) AS row_count,
     count(*) FILTER (mob = 6) AS label_rows

@@ -22,7 +22,7 @@ class LabelDefinition:
     @classmethod
     def parse(cls, name: str) -> "LabelDefinition":
         """The definition with the given :attr:`name`."""
-        match = re.fullmatch(r"(\d+)dpd_(\d+)mob", name, re.ASCII)
+        match = re.fullmatch(r"(-?\d+)dpd_(-?\d+)mob", name, re.ASCII)
         if not match:
             raise ValueError(f"{name!r} is not a label definition written like 30dpd_6mob")
         return cls(*map(int, match.groups()))
@@ -44,3 +44,6 @@ LEAST_AMOUNT = 1.0
 
 # Source columns beyond the declared ones that hold numbers. All others are kept as text.
 NUMERIC_EXTRAS = ("late_fee_amt",)
+
+# The source column that names the servicing branch, where an extract has one.
+BRANCH_COLUMN = "branch_code"

@@ -46,6 +46,9 @@ CHANGE_COLUMNS: Columns = {
     "is_deleted": "boolean",
 }
 
+# What labels need to know of a change, besides its loan and date.
+LABEL_INPUTS = ("customer_id", "mob", "dpd")
+
 # Marks the stored rows and labels that were made from a change.
 CHANGE_ID: Columns = {"change_id": "bigint"}
 

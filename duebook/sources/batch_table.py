@@ -31,6 +31,10 @@ class BatchTable:
         stamped = rows.withColumn("batch_id", F.lit(batch_id)).selectExpr(*self.columns)
         overwrite_partitions(stamped.write, *self.partition_by).parquet(self.root)
 
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return self._files.exists(self.root)
+
     def read(self) -> DataFrame:
         """Everything written so far, with its ``batch_id``."""
         return self._read(self.root)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from duebook.schema import CHANGE_COLUMNS, LABEL_COLUMNS, SILVER_COLUMNS
+from duebook.schema import CHANGE_COLUMNS, LABEL_COLUMNS, LABEL_INPUTS, LOAN_MONTH, SILVER_COLUMNS
+from duebook.sources.batch_table import BatchTable
 from duebook.sources.run_log import RunLog
 from duebook.sources.stores import BronzeStore, DefinitionStore, ParquetStore
 
@@ -23,6 +24,11 @@ class Datamart:
             spark, f"{root}/silver/corrections", {**SILVER_COLUMNS, **CHANGE_COLUMNS}
         )
         self.gold = ParquetStore(spark, f"{root}/gold/label_store", LABEL_COLUMNS)
+        streamed = {name: SILVER_COLUMNS[name] for name in (*LOAN_MONTH, *LABEL_INPUTS)}
+        self.streamed_changes = BatchTable(
+            spark, f"{root}/streams/upserts/winners", {**streamed, **CHANGE_COLUMNS}
+        )
         self.definitions = DefinitionStore(spark, f"{root}/gold/labels_by_definition")
         self.quarantine = f"{root}/quarantine"
+        self.audits = f"{root}/audits"
         self.runs = RunLog(spark, f"{root}/runs")

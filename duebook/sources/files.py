@@ -1,4 +1,4 @@
-"""Read-only looks at folders, on whatever file system Spark is set up for."""
+"""Looks at folders, and small files, on whatever file system Spark is set up for."""
 
 from collections.abc import Iterator
 from contextlib import closing
@@ -46,6 +46,12 @@ class FileSystem:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
+    def partitions(self, pattern: str) -> Iterator[tuple[dict[str, str], int]]:
+        """For all that matches a glob: the ``column=value`` steps of its path, and its size."""
+        for status in self.hadoop.globStatus(self.path(pattern)) or ():
+            steps = status.getPath().toString().split("/")
+            yield dict(step.split("=", 1) for step in steps if "=" in step), status.getLen()
+
     def any_data_file(self, folder: str) -> str:
         """One of the files that Spark would read in a folder."""
         for name in self.names(folder):
@@ -63,5 +69,23 @@ class FileSystem:
             decoded = self._new("java.io.InputStreamReader", stream, "UTF-8")
             return self._new("java.io.BufferedReader", decoded).readLine() or ""
 
+    def read_bytes(self, file: str) -> bytes:
+        """The content of a small file."""
+        with closing(self.hadoop.open(self.path(file))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def publish(self, file: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
+        folder, _, name = file.rpartition("/")
+        draft = f"{folder}/_{name}.draft"
+        with closing(self.hadoop.create(self.path(draft))) as stream:
+            stream.write(content)
+        self.rename(draft, file)
+
+    def rename(self, file: str, new_name: str) -> None:
+        """Give a file a name that isn't taken."""
+        if self.exists(new_name) or not self.hadoop.rename(self.path(file), self.path(new_name)):
+            raise OSError(f"can't make {new_name}; is another job writing there?")
+
     def _new(self, java_class: str, *arguments: object) -> JavaObject:
         return getattr(self._spark._jvm, java_class)(*arguments)

@@ -1,6 +1,8 @@
 """Move small tables, such as job arguments and fitted parameters, to and from Python."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,8 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duebook.schema import Columns, ddl
+from duebook.sources.scratch import materialize
 
-MAX_ARGUMENTS = 10_000
+ARGUMENTS_PER_CHUNK = 1_000
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
@@ -19,13 +22,21 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def distinct_arguments(arguments: DataFrame) -> list[Row]:
-    """The distinct complete rows of a table of job arguments, in order.
+def argument_chunks(arguments: DataFrame) -> Iterator[Sequence[Row]]:
+    """The distinct complete rows of a table of job arguments, in order, a chunk at a time.
 
-    Arguments are typed by people and each names an output. A table with more of them than a job
-    could write folders for is a mistake, and is refused before it is fetched whole.
+    There is always a first chunk, though it may be empty. Nearly always it is the only one.
     """
-    rows = arguments.dropna().distinct().take(MAX_ARGUMENTS + 1)
-    if len(rows) > MAX_ARGUMENTS:
-        raise ValueError(f"more than {MAX_ARGUMENTS} distinct job arguments")
-    return sorted(rows)
+    ordered = arguments.dropna().distinct().orderBy(*arguments.columns)
+    head = ordered.take(ARGUMENTS_PER_CHUNK + 1)
+    if len(head) <= ARGUMENTS_PER_CHUNK:
+        return iter([head])
+    return batched(ordered.toLocalIterator(), ARGUMENTS_PER_CHUNK)
+
+
+def gathered(results: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one result per chunk. All but the last are written, so their plans can go."""
+    parts: list[DataFrame] = []
+    for result in results:
+        parts[-1:] = [*map(materialize, parts[-1:]), result]
+    return reduce(DataFrame.union, parts)

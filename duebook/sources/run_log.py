@@ -1,41 +1,87 @@
-"""A record of which backfill run set out to build which snapshots, and which it finished."""
+"""A record of how far each snapshot has been built, by which run and under which label."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from duebook.policy import LabelDefinition
-from duebook.schema import ddl
 from duebook.sources.files import FileSystem
-from duebook.sources.local import local_table
 
-_COLUMNS = {"snapshot_date": "date", "run_no": "int", "finished": "boolean", "label_def": "string"}
+LAYERS = ("bronze", "silver", "gold")
+
+
+class Progress(NamedTuple):
+    """What is known of one snapshot date.
+
+    ``layers`` counts the layers, from the bottom, that are whole and built from the one below.
+    ``label_defs`` has the definition of the stored labels, and two if a switch was stopped.
+    """
+
+    run_no: int | None = None
+    layers: int = 0
+    label_defs: Collection[str] = ()
+
+    def is_finished(self, definition: LabelDefinition) -> bool:
+        """Whether all layers are current, with labels of this definition."""
+        return self.layers == len(LAYERS) and set(self.label_defs) == {definition.name}
 
 
 class RunLog:
-    """An append-only table with a few rows per run and snapshot date.
+    """A folder of small numbered entries, of which the last holds the progress of every date.
 
-    A date is logged before any of its files is touched and again when all layers are written,
-    so a date that was left half done, even by a rerun, never looks finished.
+    Every job that replaces a layer logs its dates before it touches a file and again when it is
+    done. So a date that was left half written, or whose upper layers are stale, never looks
+    finished.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.root = root
+        self._files = FileSystem(spark, root)
+
+    def status(self) -> dict[date, Progress]:
+        """The progress of each date that any job has touched."""
+        if not (latest := self._latest_entry()):
+            return {}
+        entry = json.loads(self._files.first_line(self._entry_file(latest)))
+        return {date.fromisoformat(day): Progress(**known) for day, known in entry.items()}
+
+    def begin_run(self, dates: Collection[date]) -> None:
+        """Give the next run number to dates that are about to be built from the bottom up."""
+        status = self.status()
+        run_no = max((known.run_no or 0 for known in status.values()), default=0) + 1
+        for day in dates:
+            status[day] = status.get(day, Progress())._replace(run_no=run_no, layers=0)
+        self._append(status)
+
+    @contextmanager
+    def replacing(
+        self, layer: str, dates: Collection[date], definition: LabelDefinition | None = None
+    ) -> Iterator[None]:
+        """Log a block that replaces the dates in one layer; for gold, under a definition."""
+        below, names = LAYERS.index(layer), [definition.name] if definition else []
+        before = self.status()
+        during, after = dict(before), dict(before)
+        for day in dates:
+            run_no, layers, held = before.get(day, Progress())
+            during[day] = Progress(run_no, min(layers, below), sorted({*held, *names}))
+            after[day] = Progress(run_no, below + 1 if layers >= below else layers, names or held)
+        if during != before:
+            self._append(during)
+        yield
+        if after != during:
+            self._append(after)
+
+    def _append(self, status: Mapping[date, Progress]) -> None:
+        entry = {day.isoformat(): known._asdict() for day, known in sorted(status.items())}
+        self._files.publish(self._entry_file(self._latest_entry() + 1), json.dumps(entry).encode())
+
+    def _latest_entry(self) -> int:
+        stems = (name.removesuffix(".json") for name in self._files.names(self.root))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
-    def record(
-        self, run_no: int, dates: Iterable[date], definition: LabelDefinition, finished: bool
-    ) -> None:
-        """Log that a run has begun or finished the dates, in one file so that all or none are."""
-        rows = [(day, run_no, finished, definition.name) for day in dates]
-        local_table(self.spark, rows, _COLUMNS).coalesce(1).write.parquet(self.root, mode="append")
-
-    def status(self) -> DataFrame:
-        """One row per date, with its latest ``run_no``, ``finished`` and ``label_def``."""
-        if not FileSystem(self.spark, self.root).exists(self.root):
-            return local_table(self.spark, [], _COLUMNS)
-        entries = self.spark.read.schema(ddl(_COLUMNS)).parquet(self.root)
-        latest = F.max(F.struct("run_no", "finished", "label_def")).alias("latest")
-        return entries.groupBy("snapshot_date").agg(latest).select("snapshot_date", "latest.*")
+    def _entry_file(self, number: int) -> str:
+        return f"{self.root}/{number:08}.json"

@@ -54,16 +54,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once, into a table that lasts until the block ends."""
-    own_folder = new_folder(rows.sparkSession, "table")
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, whose content lasts until the block ends."""
+    own_folder = new_folder(spark, "table")
     try:
-        yield write_and_read(rows, own_folder)
+        yield own_folder
     finally:
-        files = FileSystem(rows.sparkSession, own_folder)
+        files = FileSystem(spark, own_folder)
         files.hadoop.delete(files.path(own_folder), True)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once, into a table that lasts until the block ends."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield write_and_read(rows, folder)
+
+
 class RollingTable(ExitStack):
     """The state of a loop. Each version lasts until the next is written or the block ends."""
 

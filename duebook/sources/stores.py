@@ -5,6 +5,7 @@ the folders in when it commits, so a job that fails before then leaves the old s
 """
 
 import csv
+import zlib
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -20,6 +21,7 @@ from duebook.schema import BRONZE_COLUMNS, LABEL_COLUMNS, Columns, ddl, quoted
 from duebook.sources.extract import CSV_OPTIONS, conform
 from duebook.sources.files import FileSystem
 from duebook.sources.local import local_table
+from duebook.sources.scratch import temporary_folder
 from duebook.sources.writing import Tally, overwrite_partitions, regrouped
 
 RowCounts = dict[date, int]
@@ -56,13 +58,17 @@ class SnapshotStore(ABC):
             return dates
         raise FileNotFoundError(f"no snapshots are stored in {self.root}")
 
+    def stored_of(self, dates: Iterable[date]) -> list[date]:
+        """Those of the dates that are stored."""
+        return sorted(set(dates).intersection(self.dates()))
+
     @abstractmethod
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, which must exist, or else all of them, as one table."""
 
     def row_counts(self, dates: Iterable[date]) -> DataFrame:
         """The ``row_count`` of each of the dates that has stored rows."""
-        stored = self.read(set(dates).intersection(self.dates()))
+        stored = self.read(self.stored_of(dates))
         return stored.groupBy("snapshot_date").agg(F.count("*").alias("row_count"))
 
     def replace(self, rows: DataFrame, dates: Iterable[date], regroup: bool = True) -> RowCounts:
@@ -86,10 +92,29 @@ class SnapshotStore(ABC):
         return counts
 
     def store_empty(self, dates: Iterable[date], columns: Columns | None = None) -> None:
-        """Store the dates as snapshots without rows, which a partitioned write can't do."""
-        for day in dates:
-            nothing = self._no_rows(columns or self.columns).drop("snapshot_date")
-            self._writer(nothing).mode("overwrite").save(self.folder(day))
+        """Store the dates as snapshots without rows, which a partitioned write can't do.
+
+        One empty file is made and copied to all new dates. Only a date that has other files to
+        lose takes a job of its own.
+        """
+        if not (dates := set(dates)):
+            return
+        columns = columns or self.columns
+        writer = self._writer(self._no_rows(columns).drop("snapshot_date")).mode("overwrite")
+        stem = f"empty-{zlib.crc32(ddl(columns).encode()):08x}"
+        stored = self.stored_of(dates)
+        for folder in map(self.folder, stored):
+            if not any(name.startswith(stem) for name in self._files.names(folder)):
+                writer.save(folder)
+        if new := dates.difference(stored):
+            with temporary_folder(self.spark) as sample:
+                writer.save(sample)
+                scratch = FileSystem(self.spark, sample)
+                file = scratch.any_data_file(sample)
+                content = scratch.read_bytes(file)
+            ending = file.rpartition("/")[2].partition(".")[2]
+            for day in new:
+                self._files.publish(f"{self.folder(day)}/{stem}.{ending}", content)
 
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -191,4 +216,4 @@ class DefinitionStore:
         if dates:
             columns = {key: kind for key, kind in LABEL_COLUMNS.items() if key != "label_def"}
             store = ParquetStore(self.spark, f"{self.root}/label_def={name}", columns)
-            store.store_empty(dates.intersection(store.dates()))
+            store.store_empty(store.stored_of(dates))

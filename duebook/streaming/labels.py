@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.dates import is_month_start, literal
+from duebook.jobs.layers import choose_definition
 from duebook.jobs.merge import upsert_labels
 from duebook.operators import corrections, gold
 from duebook.operators.bronze import with_snapshot_date
 from duebook.operators.silver import silver_rows
 from duebook.policy import STANDARD_LABEL, LabelDefinition
-from duebook.schema import CHANGE_ID, LABEL_COLUMNS
+from duebook.schema import CHANGE_ID, LABEL_COLUMNS, LABEL_INPUTS
 from duebook.sources.datamart import Datamart
-from duebook.sources.scratch import temporary_table
 from duebook.sources.stores import ParquetStore
 from duebook.sources.writing import regrouped
 from duebook.streaming.runtime import StreamingJob
@@ -51,27 +51,30 @@ class LabelAppender(StreamingJob):
 
 
 class LabelUpserter(StreamingJob):
-    """Apply the change feed to the snapshots that a datamart's label store holds at the start.
+    """Apply the change feed to a datamart's label store, under the store's own definition.
 
     The query's state holds the winning change of each loan and date, so an older change that
-    arrives later loses even against a deletion. A batch imposes the current winners of the keys
-    it touched, which is why replaying it changes nothing.
+    arrives later loses even against a deletion. A batch records the current winners of the keys
+    it touched and imposes them, which is why replaying it changes nothing. A snapshot that is
+    built later, or built again, takes its winners from that record.
     """
 
-    def __init__(self, mart: Datamart, definition: LabelDefinition = STANDARD_LABEL):
+    def __init__(self, mart: Datamart, definition: LabelDefinition | None = None):
         super().__init__(mart.spark, f"{mart.root}/streams/upserts")
         self.mart = mart
         self.definition = definition
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        addressed = corrections.silver_changes(stream, self.mart.gold.require_dates())
-        winners = corrections.latest_changes(addressed, corrections.LABEL_INPUTS)
+        # A wrong path or definition is refused before a checkpoint is made.
+        self.mart.gold.require_dates()
+        choose_definition(self.mart, self.definition)
+        winners = corrections.latest_changes(corrections.silver_changes(stream), LABEL_INPUTS)
         return winners.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, winners: DataFrame, batch_id: int) -> None:
-        """Rewrite the snapshots that a batch of winning changes touches."""
-        with temporary_table(winners) as batch:
-            upsert_labels(batch, self.mart, self.definition)
+        """Record a batch of winning changes, and rewrite the snapshots whose labels they alter."""
+        self.mart.streamed_changes.write(winners, batch_id)
+        upsert_labels(self.mart.streamed_changes.batch(batch_id), self.mart, self.definition)
 
     def result(self) -> DataFrame:
         """The store, with the change that made each label, if any."""

@@ -14,7 +14,7 @@ from duebook.operators.filters import where_derived, with_loan_id
 from duebook.operators.silver import silver_snapshots
 from duebook.policy import BAD_DPD, COHORT_CUTOFF
 from duebook.schema import Columns
-from duebook.streaming.batch_table import BatchTable
+from duebook.sources.batch_table import BatchTable
 from duebook.streaming.runtime import StreamingJob, drop_copies
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators.silver import silver_rows
+from duebook.operators.silver import reported_rows, silver_rows
 from duebook.schema import LOAN_COLUMNS, RAW_COLUMNS, Columns
 from duebook.sources import tables
 from duebook.sources.local import local_table
@@ -85,9 +85,16 @@ def silver_table(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
     return silver_rows(raw_table(spark, rows))
 
 
+def reported_table(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
+    """The silver rows of an extract, with unknown numbers left null."""
+    return reported_rows(raw_table(spark, rows))
+
+
 def change_table(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
-    """A change feed."""
-    return table(spark, rows, tables.DECLARED_COLUMNS[tables.LOAN_CHANGES])
+    """A change feed, with whatever extra columns the rows have."""
+    declared = tables.DECLARED_COLUMNS[tables.LOAN_CHANGES]
+    extras = {name: "string" for row in rows for name in row if name not in declared}
+    return table(spark, rows, {**declared, **extras})
 
 
 def write_table(path: Path | str, name: str, rows: Sequence[Mapping]) -> None:

@@ -9,6 +9,7 @@ import pytest
 
 import duebook
 from duebook.cli import main
+from duebook.jobs.layers import MixedDefinitionsError
 from duebook.sources import tables
 from tests.support.checks import file_stamps, rows_of
 from tests.support.rows import change, csv_file, loan_row, month, write_tables
@@ -67,6 +68,43 @@ def test_a_datamart_from_backfill_to_relabelling(run, mart, caplog, capsys):
     assert side_by_side == [("007", "60dpd_6mob"), ("B", "1dpd_3mob")]
 
 
+def test_commands_follow_the_definition_of_a_relabelled_store(run, mart):
+    run("run --source {csv} --mart {mart} --snapshot-date 2023-07-01")
+    run("relabel --mart {mart} --dpd 60")
+    run("run --source {csv} --mart {mart} --snapshot-date 2023-08-01")
+    merge = "merge --input {data}/lms_loan_changes.parquet --mart {mart} --relabel"
+    with pytest.raises(MixedDefinitionsError):
+        run(merge + " --dpd 30")
+    run(merge)
+    assert labels_in(mart) == [("007", 0, "60dpd_6mob"), ("C", 1, "60dpd_6mob")]
+
+
+def test_extra_columns_reach_inspection_and_analysis(run, tmp_path, capsys):
+    header, *lines = csv_file(1, [*ROWS, loan_row(installment_num=10)])["csv_text"].splitlines()
+    extended = [f"{header},region", *(f"{line},north" for line in lines)]
+    (tmp_path / "loans.csv").write_text("\n".join(extended))
+    run("run --source {csv} --mart {mart} --snapshot-date 2023-07-01")
+    for command in (
+        "inspect --layer bronze --snapshot-date 2023-7-1",
+        "inspect --layer silver --snapshot-date 2023-7-1",
+        "report completed_loans",
+        "report actual_bads",
+        "report branch_performance --by region",
+    ):
+        run(command + " --mart {mart}")
+        assert "|north" in capsys.readouterr().out, command
+    run("audit --source {csv} --mart {mart} --start 2023-07-01 --end 2023-08-01")
+    assert capsys.readouterr().out.count("|false") == 1
+
+
+def test_compacting_what_a_stream_has_loaded(run, capsys):
+    with pytest.raises(FileNotFoundError):
+        run("compact --store {mart}/streams/deliveries/silver")
+    run("stream-deliveries --input {data}/lms_csv_files.parquet --mart {mart}")
+    run("compact --store {mart}/streams/deliveries/silver --target-mib 1")
+    assert "compacted 0 snapshots" in capsys.readouterr().out
+
+
 def test_one_layer_at_a_time(spark, run, mart, tmp_path, caplog):
     run("bronze --source {csv} --mart {mart} --snapshot-date 2023-7-1")
     run("silver --mart {mart} --snapshot-date 2023-7-1")

@@ -8,7 +8,7 @@ from duebook.days import month_starts, parse_day
 from duebook.operators.spine import expand_ranges
 from duebook.policy import BACKFILL_DATES, LabelDefinition
 from duebook.sources import tables
-from duebook.sources.local import MAX_ARGUMENTS, distinct_arguments, local_table
+from duebook.sources.local import argument_chunks, local_table
 from tests.support.checks import rows_of
 from tests.support.rows import month
 
@@ -72,6 +72,8 @@ def test_a_definition_is_read_back_from_its_name():
         LabelDefinition.parse("60/3")
 
 
-def test_a_data_table_given_as_arguments_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="distinct job arguments"):
-        distinct_arguments(spark.range(MAX_ARGUMENTS + 1))
+@pytest.mark.parametrize(("count", "chunks"), [(0, 1), (1_000, 1), (10_500, 11)])
+def test_any_number_of_arguments_is_served_in_chunks(spark, count, chunks):
+    served = list(argument_chunks(spark.range(2 * count).selectExpr("id DIV 2 AS argument")))
+    assert len(served) == chunks
+    assert [argument for chunk in served for (argument,) in chunk] == list(range(count))

@@ -1,15 +1,17 @@
 """What the batch jobs write, and what they leave alone."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from duebook.jobs import inspection, intake, layers, snapshot
+from duebook.jobs.audit import audit
 from duebook.jobs.backfill import backfill, labels_with_run_no
-from duebook.jobs.merge import merge_into_silver
+from duebook.jobs.merge import merge_into_silver, relabel_merged
 from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.schema import CHANGE_ID
-from duebook.sources import tables
+from duebook.sources import local, tables
 from duebook.sources.datamart import Datamart
 from duebook.sources.local import local_table
 from tests.support.checks import file_stamps, rows_of
@@ -27,6 +29,8 @@ ROWS = [
     loan_row("E", "July"),
 ]
 
+EARLY = LabelDefinition(60, 3)
+
 LABELS = [(None, 0, JULY), ("A", 1, JULY), ("A", 1, JULY), ("B", 0, AUGUST)]
 
 
@@ -141,6 +145,54 @@ def test_relabelling_clears_dates_without_new_labels_and_spares_the_lower_layers
     assert file_stamps(mart.bronze.root, mart.silver.root) == below
 
 
+def definitions_in(mart):
+    return {name for (name,) in rows_of(mart.gold.read(), "label_def")}
+
+
+@pytest.fixture
+def both_ages(spark):
+    return raw_table(spark, [loan_row(on=day, installment_num=n) for day in DATES for n in (3, 6)])
+
+
+def test_a_relabelled_store_keeps_one_definition(both_ages, mart):
+    backfill(both_ages, mart, [JUNE])
+    layers.relabel(mart, EARLY)
+    assert list(backfill(both_ages, mart, [JUNE, JULY], resume=True)) == [JULY]
+    assert definitions_in(mart) == {EARLY.name}
+
+    everything = file_stamps(mart.root)
+    with pytest.raises(layers.MixedDefinitionsError, match="30dpd_6mob and 60dpd_3mob"):
+        backfill(both_ages, mart, [AUGUST], STANDARD_LABEL)
+    with pytest.raises(layers.MixedDefinitionsError):
+        snapshot.gold_snapshot(mart, "2023-07-01", STANDARD_LABEL)
+    assert file_stamps(mart.root) == everything
+
+    redone = backfill(both_ages, mart, DATES, STANDARD_LABEL, resume=True, dates_per_step=2)
+    assert tuple(redone) == DATES and definitions_in(mart) == {STANDARD_LABEL.name}
+
+
+def test_a_stopped_relabelling_must_be_finished_first(both_ages, mart, monkeypatch):
+    backfill(both_ages, mart, [JUNE, JULY])
+    fail_on(mart.gold, JULY, monkeypatch)
+    with pytest.raises(InterruptedError):
+        layers.relabel(mart, EARLY)
+    monkeypatch.undo()
+    with pytest.raises(layers.MixedDefinitionsError):
+        backfill(both_ages, mart, [AUGUST])
+    layers.relabel(mart, EARLY)
+    backfill(both_ages, mart, [AUGUST])
+    assert definitions_in(mart) == {EARLY.name}
+
+
+def test_replacing_a_lower_layer_alone_leaves_its_date_unfinished(source, mart):
+    backfill(source, mart, DATES)
+    snapshot.bronze_snapshot(source, mart, "2023-06-01")
+    snapshot.silver_snapshot(mart, "2023-07-01")
+    snapshot.silver_snapshot(mart, "2023-08-01")
+    snapshot.gold_snapshot(mart, "2023-08-01")
+    assert list(backfill(source, mart, DATES, resume=True)) == [JUNE, JULY]
+
+
 def test_rebuilding_one_definition_leaves_the_others(spark, mart):
     early = LabelDefinition(60, 3)
     layers.build_definitions(silver_table(spark, ROWS), mart, DATES, [early, STANDARD_LABEL])
@@ -169,6 +221,21 @@ def test_refused_requests_write_nothing_and_stop_no_others(spark, source, mart):
     assert rows_of(mart.bronze.read(), "loan_id") == [("D",)]
 
 
+def test_a_long_queue_is_served_in_chunks_without_a_job_per_date(spark, source, mart, monkeypatch):
+    monkeypatch.setattr(local, "ARGUMENTS_PER_CHUNK", 40)
+    days = [JUNE + timedelta(days=number) for number in range(100)]
+    asked = enumerate(map(str, days))
+    queue = local_table(spark, asked, tables.DECLARED_COLUMNS[tables.SNAPSHOT_REQUESTS])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "long queue")
+    answers = intake.serve_snapshot_requests(queue, source, mart)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    rows = {JULY: 3, JULY.replace(day=15): 1, AUGUST: 2}
+    assert rows_of(answers, "snapshot_date", "row_count") == [(d, rows.get(d, 0)) for d in days]
+    assert mart.bronze.dates() == days and mart.bronze.read().count() == 6
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long queue")) < 25
+
+
 def test_each_quarantine_run_keeps_its_own_rows(source, mart):
     first = intake.quarantine(source, mart, DATES)
     second = intake.quarantine(source, mart, [AUGUST])
@@ -200,8 +267,9 @@ def test_the_latest_change_wins_in_any_order_of_merging(spark, mart, feeds, room
     rows = [*ROWS, loan_row(None, JUNE), loan_row("kept", JULY, branch="north")]
     layers.load_silver(raw_table(spark, rows), mart, DATES)
     june = file_stamps(mart.silver.folder(JUNE))
+    sizes = {}
     for feed in feeds:
-        sizes = merge_into_silver(change_table(spark, feed), mart, most_broadcast_bytes=room)
+        sizes |= merge_into_silver(change_table(spark, feed), mart, most_broadcast_bytes=room)
 
     assert sizes == {JULY: 4, AUGUST: 0}
     merged = mart.silver.read(extras={**CHANGE_ID, "branch": "string"})
@@ -215,8 +283,103 @@ def test_the_latest_change_wins_in_any_order_of_merging(spark, mart, feeds, room
     assert file_stamps(mart.silver.folder(JUNE)) == june
 
 
-def test_a_merge_fails_if_a_corrected_snapshot_has_gone_missing(spark, mart):
-    mart.silver.store_empty([AUGUST])
-    mart.corrections.store_empty([JULY])
-    with pytest.raises(FileNotFoundError, match="2023-07-01"):
-        merge_into_silver(change_table(spark, OLDER), mart)
+def silver_in(mart):
+    return rows_of(mart.silver.read(extras=CHANGE_ID), "loan_id", "dpd", "change_id")
+
+
+def test_changes_wait_for_their_month_and_outlast_a_rebuild(spark, source, mart, caplog):
+    caplog.set_level("INFO", "duebook")
+    backfill(source, mart, [JULY])
+    mid_month = change(0, "2023-09-01", loan_row("D", "2023-07-15"))
+    assert merge_into_silver(change_table(spark, [*OLDER, mid_month]), mart) == {JULY: 3}
+    assert "1 changes wait for their month, and 1 to other days" in caplog.text
+
+    backfill(source, mart, [JULY, AUGUST])
+    corrected = [(None, 0, None), ("A", 91, 9), ("B", 92, 8), ("C", 61, None), ("new", 91, 1)]
+    assert silver_in(mart) == corrected
+    assert ("B", 1, AUGUST) in labels_in(mart)
+
+
+@pytest.mark.parametrize("room", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_a_stopped_merge_is_finished_and_a_replay_rewrites_nothing(
+    spark, source, mart, monkeypatch, room
+):
+    backfill(source, mart, DATES)
+    feed = change_table(spark, OLDER + NEWER)
+    monkeypatch.setattr(mart.silver, "replace", None)
+    with pytest.raises(TypeError):
+        merge_into_silver(feed, mart, room)
+    monkeypatch.undo()
+    assert merge_into_silver(feed, mart, room) == {JULY: 3, AUGUST: 0}
+    assert relabel_merged(mart) == {JULY: 3, AUGUST: 0}
+
+    everything = file_stamps(mart.root)
+    for replayed in (feed, change_table(spark, OLDER)):
+        assert merge_into_silver(replayed, mart, room) == relabel_merged(mart) == {}
+    assert file_stamps(mart.root) == everything
+
+
+def test_merged_rows_have_the_feeds_extras_with_numbers_filled(spark, mart):
+    rows = [loan_row(loan, late_fee_amt=5, branch="north") for loan in "ABC"]
+    layers.load_silver(raw_table(spark, rows), mart, [JULY])
+    merge_into_silver(change_table(spark, [change(1, "2023-09-01", loan_row("A"))]), mart)
+    stated = [
+        change(2, "2023-09-01", loan_row("B", late_fee_amt="7.5", branch="south")),
+        change(3, "2023-09-01", loan_row("C", late_fee_amt="NaN")),
+    ]
+    merge_into_silver(change_table(spark, stated), mart)
+    assert rows_of(mart.silver.read_as_stored(), "loan_id", "late_fee_amt", "branch") == [
+        ("A", 0, None),
+        ("B", 7.5, "south"),
+        ("C", 0, None),
+    ]
+
+
+def test_an_audit_finds_stale_labels_and_touches_no_store(spark, source, mart):
+    backfill(source, mart, [JULY])
+    assert rows_of(audit(source, mart, [JUNE, JULY]), "in_step") == [(True,)] * 6
+    merge_into_silver(change_table(spark, [change(1, "2023-09-01", loan_row("A"))]), mart)
+    stores = stamps_of(mart, JULY)
+
+    # stored, expected, missing, surplus
+    assert rows_of(audit(source, mart, DATES).where("NOT in_step").drop("in_step")) == [
+        (JULY, "gold", 3, 2, 1, 2),
+        (JULY, "silver", 2, 3, 2, 1),
+        (AUGUST, "bronze", 0, 2, 2, 0),
+    ]
+    unpaired = spark.read.parquet(f"{max(Path(mart.audits).iterdir())}/gold")
+    assert rows_of(unpaired, "layer", "loan_id", "label", "side", "copies") == [
+        ("gold", "A", 0, "missing", 1),
+        ("gold", "A", 1, "surplus", 2),
+    ]
+    assert stamps_of(mart, JULY) == stores
+
+
+def test_bronze_types_follow_the_cells(spark, mart, caplog):
+    caplog.set_level("INFO", "duebook")
+    fees = {JUNE: [" +7", "1" * 30], JULY: [None, ""], AUGUST: ["7", "NaN"]}
+    rows = [loan_row(on=day, Fee=fee, note=fee or " ") for day in DATES for fee in fees[day]]
+    layers.land_bronze(raw_table(spark, rows), mart, [*DATES, month(9)])
+    assert rows_of(inspection.bronze_types(mart).where("column_name = 'fee'")) == [
+        (JUNE, "fee", 2, "integer", False, True),
+        (JULY, "fee", 0, "empty", False, True),
+        (AUGUST, "fee", 2, "number", True, True),
+    ]
+    assert {"numeric extra columns: fee", "extra columns of text: note"} <= set(caplog.messages)
+    layers.build_silver(mart, DATES)
+    assert "extra columns left as text: Fee, note" in caplog.messages
+
+
+def test_a_snapshot_is_described_as_its_layer_holds_it(spark, mart):
+    rows = [loan_row(balance=text) for text in ("0", "-0.0", "N/A", "", "1")]
+    backfill(raw_table(spark, rows), mart, [JUNE, JULY])
+
+    def balance(layer, day):
+        described = inspection.describe_snapshot(mart, layer, day)
+        return tuple(described.where("column_name = 'balance'").first())[2:]
+
+    assert balance("bronze", "2023-7-1") == ("string", 5, 1, 4)
+    assert balance("silver", "2023-7-1") == ("float", 5, 0, 2)
+    assert balance("silver", "2023-6-1") == ("float", 0, 0, 0)
+    with pytest.raises(ValueError, match="yyyy-m-d"):
+        balance("silver", "July")

@@ -16,7 +16,7 @@ from duebook.plans import forecasts, inputs, sql
 from duebook.sources.local import local_table
 from duebook.sources.scratch import materialize
 from tests.support.checks import rows_of, run_sql
-from tests.support.rows import history, month, silver_table
+from tests.support.rows import history, month, reported_table
 
 BOTH_BOOKS = pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)
 
@@ -199,10 +199,23 @@ def test_clusters_fit_better_than_grouping_by_the_last_month(spark, data_dir):
     assert cost(clusters) <= 0.7 * cost(patterns[10].clip(upper=4))
 
 
-def test_centres_are_the_means_of_all_rows_not_only_of_the_commonest(spark):
-    values = [0, 0, 1, 1, 2, *range(100, 105)]
-    rows = local_table(spark, [([value],) for value in values], {"point": "array<int>"})
-    assert Centres.fit(rows, "point", clusters=2, start_from=2).points.tolist() == [[0.8], [102]]
+def test_rare_patterns_get_a_centre_among_thousands_of_commoner_ones(spark):
+    common = [[1000 * (n % 2) + n // 2 % 35, n // 70] for n in range(2450)]
+    rare = [[500 + n % 20, 5000 + n // 20] for n in range(400)]
+    rows = local_table(spark, zip(common * 2 + rare), {"point": "array<int>"})
+    centres = Centres.fit(rows, "point", clusters=3)
+    assert centres.settled and centres.points.tolist() == [[17, 17], [1017, 17], [509.5, 5009.5]]
+
+
+def test_centres_that_still_move_are_reported(spark, caplog):
+    rows = spark.range(1000).select(F.array("id").alias("point"))
+    assert not Centres.fit(rows, "point", clusters=4, most_passes=2).settled
+    assert "still moving after 2 passes" in caplog.text
+
+
+def test_there_are_no_more_centres_than_patterns(spark):
+    rows = local_table(spark, zip([[1], [1], [5]]), {"point": "array<int>"})
+    assert Centres.fit(rows, "point", clusters=5).points.tolist() == [[1], [5]]
 
 
 def test_a_planted_error_makes_the_most_unusual_loan(spark):
@@ -210,7 +223,7 @@ def test_a_planted_error_makes_the_most_unusual_loan(spark):
     for row in rows:
         row["balance"] = str(1000 - 100 * int(row["installment_num"]))
     rows[17]["loan_amt"] = "100000"
-    ranked = outliers.unusual_loans(silver_table(spark, rows))
+    ranked = outliers.unusual_loans(reported_table(spark, rows))
     first, second = ranked.take(2)
     assert (first.rank_no, first.loan_id, first.snapshot_date) == (1, "L2", month(7))
     assert first.main_reason == "principal_change" and first.score > 2 * second.score
@@ -219,10 +232,18 @@ def test_a_planted_error_makes_the_most_unusual_loan(spark):
 def test_a_loan_reported_in_cents_throughout_stands_out(spark):
     rows = [row for number in range(40) for row in history(f"L{number}", [0] * 6)]
     rows += history("cents", [0] * 6, loan_amt=1e5, due_amt=1e4, paid_amt=1e4, balance=4e4)
-    first, second = outliers.unusual_loans(silver_table(spark, rows)).take(2)
+    first, second = outliers.unusual_loans(reported_table(spark, rows)).take(2)
     assert (first.loan_id, first.main_reason, second.score) == ("cents", "principal", 0)
 
 
+def test_unknown_cells_are_no_surprise_and_a_broken_tenure_is_named(spark):
+    rows = [row for number in range(40) for row in history(f"L{number}", [0] * 6)]
+    rows[2]["balance"], rows[9]["loan_amt"], rows[15]["paid_amt"] = "N/A", None, "NaN"
+    rows += history("broken", [0] * 6, tenure=-1)
+    first, second = outliers.unusual_loans(reported_table(spark, rows)).take(2)
+    assert (first.loan_id, first.main_reason, second.score) == ("broken", "tenure", 0)
+
+
 def test_every_loan_is_ranked_even_with_spoilt_amounts(spark, awkward_dir):
     ranked = rows_of(forecasts.unusual_loan_histories(spark, awkward_dir), "rank_no", "score")
     ranks, scores = zip(*ranked, strict=True)

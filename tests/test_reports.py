@@ -18,6 +18,7 @@ from duebook.operators import (
 )
 from duebook.operators.bronze import with_snapshot_date
 from duebook.policy import LabelDefinition
+from duebook.sources.local import gathered
 from tests.support.checks import rows_of
 from tests.support.rows import (
     change,
@@ -26,6 +27,7 @@ from tests.support.rows import (
     loan_row,
     month,
     raw_table,
+    reported_table,
     silver_table,
 )
 
@@ -81,14 +83,27 @@ def test_the_roll_forward_shows_a_lost_snapshot(spark):
     rows = [*history("open", [0, 0, None, 0]), *history("repaid", [0], balance=0)]
     months = [month(number) for number in range(2, 6)]
     # opening, new, returned, settled, vanished, closing
-    assert rows_of(portfolio.book_roll_forward(silver_table(spark, rows), months)) == [
-        (month(2), 0, 2, 0, 0, 0, 2),
+    assert rows_of(portfolio.book_roll_forward(reported_table(spark, rows), months)) == [
+        (month(2), None, None, None, None, None, 2),
         (month(3), 2, 0, 0, 1, 0, 1),
         (month(4), 1, 0, 0, 0, 1, 0),
         (month(5), 0, 0, 1, 0, 0, 1),
     ]
 
 
+def test_the_roll_forward_knows_earlier_loans_and_settles_only_clear_ones(spark):
+    rows = [
+        *history("old", [0, 0, 0]),
+        *history("back", [0, None, 0]),
+        *history("new", [None, None, 0]),
+        *history("repaid", [0, 0], balance=0),
+        *history("unreadable", [0, 0], balance="N/A"),
+        *history("in arrears", [0, 500], balance=0),
+    ]
+    explained = portfolio.book_roll_forward(reported_table(spark, rows), [month(4)])
+    assert rows_of(explained) == [(month(4), 4, 1, 1, 1, 2, 3)]
+
+
 def test_the_due_schedule_dates_arrears_when_nothing_is_due(spark):
     rows = [
         *history("matured", [0, 100, 200]),
@@ -99,11 +114,11 @@ def test_the_due_schedule_dates_arrears_when_nothing_is_due(spark):
     dated = histories.arrears_by_due_schedule(silver_table(spark, rows))
     columns = "loan_id", "snapshot_date", "dpd", "oldest_unpaid_date", "schedule_dpd"
     assert rows_of(dated, *columns) == [
-        ("matured", month(3), 28, month(3), 28),
-        ("matured", month(4), 59, month(3), 59),
-        ("matured", month(5), None, month(3), 89),
-        ("matured", month(6), None, month(4), 92),
-        ("unseen", month(2), 31, month(2), 31),
+        ("matured", month(3), 28, month(3), 0),
+        ("matured", month(4), 59, month(3), 31),
+        ("matured", month(5), None, month(3), 61),
+        ("matured", month(6), None, month(4), 61),
+        ("unseen", month(2), 31, month(2), 0),
         ("unseen", month(4), 59, None, None),
     ]
 
@@ -117,6 +132,12 @@ def test_id_variants_point_to_the_commonest_spelling(spark):
     ]
 
 
+def test_the_cleanest_of_equally_common_spellings_is_the_usual_one(spark):
+    ids = [" LN7", "LN7", "lN7", "LN7 ", " 0042", "42", "0042"]
+    variants = quality.loan_id_variants(silver_table(spark, list(map(loan_row, ids))))
+    assert rows_of(variants, "usual_loan_id") == [("0042",)] * 2 + [("LN7",)] * 3
+
+
 def test_deliveries_are_reconciled_with_the_extract(spark):
     def side(**arrears):
         return silver_table(spark, [loan_row(k, overdue_amt=v) for k, v in arrears.items()])
@@ -186,24 +207,119 @@ def test_settling_quantiles_are_lags_that_occurred(spark):
     assert rows_of(settled) == [(month(7), 10, 1, 4, 8, 9)]
 
 
-def test_the_youngest_definition_on_the_plateau_is_recommended(spark):
-    def stops_paying(at_mob):
-        return history(str(at_mob), [100 * max(mob - at_mob + 1, 0) for mob in range(1, 11)])
-
-    rows = silver_table(spark, [row for mob in (1, 3, 4, 5, 99) for row in stops_paying(mob)])
-    candidates = [LabelDefinition(*pair) for pair in [(30, 3), (30, 6), (30, 9), (90, 6), (30, 40)]]
-    ranked = definitions.recommend(rows, candidates)
-    assert rows_of(ranked, "rank_no", "label_def", "maturity", "recommended") == [
-        (1, "30dpd_6mob", 1, True),
-        (2, "30dpd_9mob", 1, False),
-        (3, "90dpd_6mob", pytest.approx(0.75), False),
-        (4, "30dpd_3mob", 0.5, False),
-        (5, "30dpd_40mob", None, False),
+def stopping_at(spark, mobs):
+    """A loan for each month on book, which pays nothing from then on."""
+    arrears = ([100 * max(mob - stop + 1, 0) for mob in range(1, 11)] for stop in mobs)
+    rows = [row for number, owed in enumerate(arrears) for row in history(str(number), owed)]
+    return silver_table(spark, [*rows, loan_row("0", month(1), installment_num=0)])
+
+
+def test_the_knee_of_the_curve_is_recommended(spark):
+    pairs = [(30, 3), (30, 6), (30, 10), (90, 6), (30, 40)]
+    rows, candidates = stopping_at(spark, [1, 3, 4, 5, 99]), [LabelDefinition(*p) for p in pairs]
+    in_chunks = (definitions.assess(rows, chunk) for chunk in (candidates[:1], candidates[1:]))
+    ranked = definitions.ranked(gathered(in_chunks))
+    columns = "rank_no", "label_def", "requested", "maturity", "finding", "recommended"
+    assert rows_of(ranked, *columns) == [
+        (1, "30dpd_5mob", False, 1, "levelled_off", True),
+        (2, "30dpd_6mob", True, 1, "levelled_off", False),
+        (3, "90dpd_7mob", False, 1, "levelled_off", False),
+        (4, "30dpd_10mob", True, 1, "end_of_curve", False),
+        (5, "90dpd_6mob", True, pytest.approx(0.75), "still_rising", False),
+        (6, "30dpd_3mob", True, 0.5, "still_rising", False),
+        (7, "30dpd_40mob", True, None, "no_bad_rows", False),
     ]
 
 
+@pytest.mark.parametrize("bad_from_the_start", [0, 11])
+def test_a_straight_line_levels_off_at_no_age(spark, bad_from_the_start):
+    rows = stopping_at(spark, [*range(1, 11), *[1] * bad_from_the_start])
+    candidates = [LabelDefinition(1, mob) for mob in range(1, 11)]
+    ranked = definitions.ranked(definitions.assess(rows, candidates))
+    findings = rows_of(ranked, "finding", "recommended")
+    assert findings == [("end_of_curve", False)] + [("still_rising", False)] * 9
+
+
 def test_nothing_is_recommended_for_a_book_without_bad_loans(spark):
-    rows = silver_table(spark, history("A", [0] * 10))
-    assert rows_of(definitions.recommend(rows, [LabelDefinition(30, 6)]), "recommended") == [
-        (False,)
+    assessed = definitions.assess(stopping_at(spark, [99]), [LabelDefinition(30, 6)])
+    assert rows_of(definitions.ranked(assessed), "recommended") == [(False,)]
+
+
+def test_a_loan_that_cures_stays_ever_bad(book):
+    curve = curves.ever_bad_curves(book, [month(1), month(5)])
+    assert rows_of(curve, "mob", "loans", "ever_bad_loans") == [
+        (0, 3, 0),
+        (1, 3, 1),
+        (2, 3, 1),
+        (3, 3, 2),
+        (4, 3, 2),
+    ]
+
+
+def test_the_backtest_counts_each_loan_seen_at_both_ages_once(spark):
+    early_and_final = [(200, 200), (200, 0), (200, 0), (0, 200), (0, 0), (200, None)]
+    rows = [
+        row
+        for number, (early, final) in enumerate(early_and_final)
+        for row in history(str(number), [*[None] * 5, early, None, None, None, final])
+    ]
+    candidates = [LabelDefinition(30, 6), LabelDefinition(30, 7), LabelDefinition(90, 6)]
+    assert rows_of(definitions.backtest(silver_table(spark, rows * 2), candidates)) == [
+        (30, 6, 1, 2, 1, 1, pytest.approx(1 / 3), 0.5),
+        (30, 7, 0, 0, 0, 0, None, None),
+        (90, 6, 0, 0, 2, 3, None, 0),
+    ]
+
+
+def test_the_cell_profile_tells_the_kinds_of_dirt_apart(spark):
+    rows = [loan_row(balance=text) for text in (None, "", "N/A", "NaN", " 4e2", "0", "-1")]
+    profile = quality.cell_profile(raw_table(spark, [*rows, loan_row(on="July")]))
+    assert rows_of(profile.where("column_name IN ('balance', 'snapshot_date')")) == [
+        ("2023-07", "balance", 2, 1, 1, 3),
+        ("2023-07", "snapshot_date", 0, 0, 0, 7),
+        ("none", "balance", 0, 0, 0, 1),
+        ("none", "snapshot_date", 0, 1, 0, 0),
+    ]
+
+
+def test_the_trend_pools_rows_and_looks_back_a_year(spark):
+    rows = [loan_row(on=month(1), overdue_amt=200), *[loan_row(on=month(3))] * 3]
+    months = [month(number) for number in range(1, 14)]
+    trend = rows_of(monitoring.label_rate_trend(gold.labels(silver_table(spark, rows)), months))
+    assert [*trend[:4], trend[-1]] == [
+        (month(1), 1, 1, 1, 1, None),
+        (month(2), 0, 0, None, 1, None),
+        (month(3), 3, 0, 0, 0.25, None),
+        (month(4), 0, 0, None, 0, None),
+        (month(13), 0, 0, None, None, 1),
+    ]
+
+
+def test_segments_have_every_subtotal(spark):
+    rows = [
+        loan_row(loan_amt=4999, overdue_amt=100),
+        loan_row(loan_amt=5000, loan_start_date=None),
+        loan_row(installment_num=7),
+    ]
+    by_size_and_quarter = [
+        ("all", "2023Q1", 1, 1, 1),
+        ("all", "all", 2, 1, 0.5),
+        ("all", "none", 1, 0, 0),
+        ("medium", "all", 1, 0, 0),
+        ("medium", "none", 1, 0, 0),
+        ("small", "2023Q1", 1, 1, 1),
+        ("small", "all", 1, 1, 1),
+    ]
+    assert rows_of(monitoring.bad_rate_by_segment(silver_table(spark, rows))) == [
+        (tenure, *rest) for tenure in ("10", "all") for rest in by_size_and_quarter
+    ]
+
+
+def test_a_branch_is_judged_by_the_ages_of_its_loans(spark):
+    loans = [("old", 10, 100), ("old", 10, 0), (None, 10, 100), (None, 10, 100), ("young", 1, 0)]
+    rows = [loan_row(branch=name, installment_num=mob, overdue_amt=x) for name, mob, x in loans]
+    assert rows_of(curves.age_adjusted_performance(silver_table(spark, rows), "branch")) == [
+        (None, 2, 2, 1.5, pytest.approx(4 / 3), 2, 2),
+        ("old", 2, 1, 1.5, pytest.approx(2 / 3), 2, 1),
+        ("young", 1, 0, 0, None, 0, 0),
     ]

@@ -3,6 +3,7 @@
 import pytest
 
 from duebook.functions.dates import snapshot_in
+from duebook.jobs.backfill import backfill
 from duebook.jobs.reports import REPORTS, Book
 from duebook.plans import inputs, sql
 from duebook.plans.corrections import AS_OF, RESTATED_DATES
@@ -17,6 +18,8 @@ INPUTS = {
     "delivery_reconciliation": tables.CSV_FILES,
 }
 
+OF_THE_RESTATED_EXTRACT = ("branch_performance", "bronze_column_types")
+
 
 @pytest.fixture(scope="module")
 def stored(spark, awkward_dir):
@@ -25,13 +28,24 @@ def stored(spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, stored, selected_cases):
-    complete = inputs.definitions(spark, awkward_dir)
+    [complete] = inputs.definitions(spark, awkward_dir)
+
+    def mart_for(name):
+        if name in OF_THE_RESTATED_EXTRACT:
+            return inputs.typed_mart(spark, awkward_dir, tables.LOAN_RESTATED)
+        if name == "book_roll_forward":
+            with_earlier_months = inputs.empty_mart(spark)
+            months = [month(number) for number in range(-23, 25)]
+            backfill(tables.extract(spark, awkward_dir), with_earlier_months, months)
+            return with_earlier_months
+        return stored
 
     def run(name):
         # This curve is also drawn for a threshold that was requested without a month on book.
         lone_threshold = [LabelDefinition(45, 0)] if name == "bad_rate_by_threshold" else []
         path = tables.table_path(awkward_dir, INPUTS.get(name, tables.LOAN_CHANGES))
-        book = Book(stored, candidates=complete + lone_threshold, as_of=AS_OF, input_path=path)
+        given = {"candidates": complete + lone_threshold, "as_of": AS_OF, "input_path": path}
+        book = Book(mart_for(name), start=month(1), **given)
         report = REPORTS[name](book)
         if name == "restatement_label_diff":
             report = report.where(snapshot_in(RESTATED_DATES))

@@ -5,13 +5,26 @@ from pathlib import Path
 
 import pytest
 
+from duebook.jobs.backfill import backfill
+from duebook.jobs.layers import relabel
+from duebook.jobs.merge import merge_into_silver, relabel_merged
 from duebook.operators.gold import labels
+from duebook.policy import LabelDefinition
 from duebook.sources import tables
 from duebook.streaming.deliveries import DeliveryLoader
 from duebook.streaming.labels import LabelAppender, LabelUpserter
 from duebook.streaming.monitors import BadRateCurve, DailyChangeCounts, Watchlist
 from tests.support.checks import file_stamps, rows_of
-from tests.support.rows import change, csv_file, loan_row, month, silver_table, write_table
+from tests.support.rows import (
+    change,
+    change_table,
+    csv_file,
+    loan_row,
+    month,
+    raw_table,
+    silver_table,
+    write_table,
+)
 
 DATES = [month(number) for number in range(1, 13)]
 JUNE, JULY, AUGUST = DATES[5:8]
@@ -133,6 +146,44 @@ def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, mart):
     assert file_stamps(mart.gold.folder(JUNE)) == june
 
 
+def test_a_change_shows_when_its_month_is_built_or_built_again(spark, tmp_path, mart):
+    source = raw_table(spark, [loan_row("A", JULY), loan_row("B", AUGUST)])
+    backfill(source, mart, [JULY])
+    job = LabelUpserter(mart)
+    early = change(1, "2023-08-02", loan_row("B", AUGUST, overdue_amt=300))
+    Inbox(tmp_path, tables.LOAN_CHANGES, job).deliver(early)
+
+    expected = [("A", 0, None), ("B", 1, 1)]
+    backfill(source, mart, [AUGUST])
+    assert rows_of(job.result(), "loan_id", "label", "change_id") == expected
+    relabel(mart, LabelDefinition(90, 6))
+    assert rows_of(job.result(), "loan_id", "label", "change_id") == expected
+
+
+def test_a_batch_that_alters_no_label_rewrites_no_labels(spark, tmp_path, mart):
+    backfill(raw_table(spark, [loan_row("A", JULY), loan_row("B", AUGUST)]), mart, [JULY, AUGUST])
+    inbox = Inbox(tmp_path, tables.LOAN_CHANGES, LabelUpserter(mart))
+    august = file_stamps(mart.gold.folder(AUGUST))
+    inbox.deliver(
+        change(1, "2023-10-01", loan_row("A", JULY, overdue_amt=100)),
+        change(2, "2023-10-01", loan_row("older", AUGUST, installment_num=7)),
+        change(3, "2023-10-01", loan_row("unknown", AUGUST), is_deleted=True),
+    )
+    assert file_stamps(mart.gold.folder(AUGUST)) == august
+    store = file_stamps(mart.gold.root)
+    assert rows_of(inbox.replay_last_batch(), "loan_id", "label") == [("A", 1), ("B", 0)]
+    assert file_stamps(mart.gold.root) == store
+
+
+def test_a_streamed_change_loses_against_a_later_one_that_was_merged(spark, tmp_path, mart):
+    backfill(raw_table(spark, [loan_row()]), mart, [JULY])
+    later = change(2, "2023-10-01", loan_row(overdue_amt=100))
+    merge_into_silver(change_table(spark, [later]), mart)
+    relabel_merged(mart)
+    inbox = Inbox(tmp_path, tables.LOAN_CHANGES, LabelUpserter(mart))
+    assert rows_of(inbox.deliver(change(1, "2023-09-01", loan_row())), "label") == [(1,)]
+
+
 def test_each_distinct_file_is_loaded_once(spark, tmp_path, folder):
     job = DeliveryLoader(spark, folder)
     inbox = Inbox(tmp_path, tables.CSV_FILES, job)
@@ -145,3 +196,50 @@ def test_each_distinct_file_is_loaded_once(spark, tmp_path, folder):
     assert loaded == [("branch.csv", "A")] * 2 + [("other.csv", "A")] * 2
     rejected = rows_of(job.rejected(), "file_id", "csv_text", "verdict")
     assert rejected == [(3, "loan_id\nA", "missing_columns")]
+
+
+@pytest.fixture
+def loaded(spark, tmp_path, folder):
+    """Two batches of deliveries: June has one file, and July and August have two."""
+    inbox = Inbox(tmp_path, tables.CSV_FILES, DeliveryLoader(spark, folder))
+    inbox.deliver(csv_file(1, [loan_row("A", day) for day in (JUNE, JULY, JULY, AUGUST)]))
+    inbox.deliver(csv_file(2, [loan_row(None, day) for day in (JULY, AUGUST)]))
+    return inbox
+
+
+def test_compaction_changes_no_row_and_the_stream_goes_on(loaded):
+    store, rows = loaded.job.silver, rows_of(loaded.job.result())
+    june = file_stamps(f"{store.root}/snapshot_date={JUNE}")
+    assert store.compact(target_bytes=100) == []
+    assert store.compact() == [JULY, AUGUST]
+    assert store.file_counts() == {JUNE: 1, JULY: 1, AUGUST: 1}
+    assert file_stamps(f"{store.root}/snapshot_date={JUNE}") == june
+    everything = file_stamps(store.root)
+    assert store.compact() == [] and file_stamps(store.root) == everything
+
+    assert rows_of(loaded.replay_last_batch()) == rows
+    resent = csv_file(3, [loan_row(None, day) for day in (JULY, AUGUST)])
+    assert loaded.deliver(resent, csv_file(4, [loan_row("B")])).count() == len(rows) + 1
+    assert store.compact() == [JULY]
+    assert loaded.replay_last_batch().count() == len(rows) + 1
+
+
+@pytest.mark.parametrize("finisher", ["compaction", "stream"])
+def test_a_stopped_compaction_is_finished(spark, loaded, monkeypatch, finisher):
+    store, rows = loaded.job.silver, rows_of(loaded.job.result())
+
+    def stop_with_the_old_files_gone(entry):
+        emptied = f"{store.root}/snapshot_date={entry['snapshot_date']}"
+        spark.range(0).write.parquet(emptied, mode="overwrite")
+        raise InterruptedError
+
+    monkeypatch.setattr(store, "_replace_date", stop_with_the_old_files_gone)
+    with pytest.raises(InterruptedError):
+        store.compact()
+    monkeypatch.undo()
+    with pytest.raises(RuntimeError, match="was stopped"):
+        store.read()
+
+    {"compaction": store.compact, "stream": loaded.replay_last_batch}[finisher]()
+    assert rows_of(loaded.job.result()) == rows
+    assert store.file_counts() == {JUNE: 1, JULY: 1, AUGUST: 1}
