@@ -49,7 +49,8 @@ HARMLESS_PHRASES = (
     "trash can",
 )
 
-# The summed weight is divided by 1 + words / _LENGTH_SCALE.
+# The summed weight is divided by the square root of 1 + words / _LENGTH_SCALE. That grows like the
+# noise of chance matches, and padding an abusive passage with harmless text doesn't soon hide it.
 _LENGTH_SCALE = 100
 _GREATEST_BIAS = -1.0
 _BLOCK_BYTES = 4 << 20
@@ -58,6 +59,8 @@ _STEM_LENGTHS = range(4, 11)
 _LEAST_DOCUMENTS = 3
 _LEAST_ODDS_RATIO = 10
 _L1, _L2 = 0.01, 0.002
+_COMMON_SCALE = 3
+_DOCUMENTS_FOR_HALF_A_SHARE = 5
 
 
 @dataclass(frozen=True)
@@ -103,7 +106,7 @@ class _Matcher:
             for start, end, number in found
             if reach[bisect_right(excused, start, key=lambda span: span[0])] < end
         )
-        return counts, 1 + (variants[0].count(" ") - 1) / _LENGTH_SCALE
+        return counts, (1 + (variants[0].count(" ") - 1) / _LENGTH_SCALE) ** 0.5
 
 
 @lru_cache(maxsize=2)
@@ -161,12 +164,28 @@ def fit_lexicon(
         terms, harmless = _candidates(sample, most_terms)
         exceptions = (*exceptions, *harmless)
         densities, marks = _densities(sample, terms, exceptions)
-    scale = len(marks) ** 0.5
-    bias, weights = fit_lasso_logistic(densities, marks, _L1 * scale, _L2 * scale, positive=True)
+    bias, weights = _weigh_terms(densities, marks)
     kept = {term: float(weight) for term, weight in zip(terms, weights, strict=True) if weight}
     return Lexicon(kept, exceptions, min(float(bias), _GREATEST_BIAS))
 
 
+def _weigh_terms(densities: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The bias and each term's weight, from two fits.
+
+    The first selects terms, but gives next to nothing to one that seldom occurs alone. So the
+    second lets the selected terms share a common weight, each as far as its evidence goes.
+    """
+    penalties = _L1 * len(labels) ** 0.5, _L2 * len(labels) ** 0.5
+    _, weights = fit_lasso_logistic(densities, labels, *penalties, positive=True)
+    selected = densities[:, weights > 0]
+    seen = np.count_nonzero(selected[labels == 1], axis=0)
+    shares = _COMMON_SCALE * seen / (seen + _DOCUMENTS_FOR_HALF_A_SHARE)
+    pooled = np.column_stack((selected @ shares, selected))
+    bias, refitted = fit_lasso_logistic(pooled, labels, *penalties, positive=True)
+    weights[weights > 0] = refitted[0] * shares + refitted[1:]
+    return bias, weights
+
+
 def _count_words(batch: pa.RecordBatch) -> Iterator[dict]:
     """In how many texts of each class each word occurs."""
     for block in blocks(batch["text"], _BLOCK_BYTES):
@@ -205,7 +224,8 @@ def _candidates(sample: DataFrame, most_terms: int) -> tuple[tuple[str, ...], li
             & (~F.col("term").endswith("*") | (F.col("forms") >= _LEAST_DOCUMENTS))
         )
         evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-        chosen = tuple(row.term for row in telling.orderBy(-evidence, "term").take(most_terms))
+        strongest = telling.orderBy(-evidence, "term").select("term", "toxic").take(most_terms)
+        chosen = _narrowest(dict(strongest))
 
         innocent = (clean >= _LEAST_DOCUMENTS) & (toxic <= 2 * usual_odds * clean)
         harmless = entries.where(innocent & F.col("term").isin(*chosen)).select("word", "clean")
@@ -213,14 +233,28 @@ def _candidates(sample: DataFrame, most_terms: int) -> tuple[tuple[str, ...], li
         return chosen, [row.word for row in commonest]
 
 
+def _narrowest(counts: Mapping[str, int]) -> tuple[str, ...]:
+    """The terms, less each stem that one longer term all but accounts for."""
+    needless = {
+        f"{term[:length]}*"
+        for term, count in counts.items()
+        for length in _STEM_LENGTHS
+        if length < len(term.removesuffix("*"))
+        and count >= 0.9 * counts.get(f"{term[:length]}*", 0)
+    }
+    return tuple(term for term in counts if term not in needless)
+
+
 def _densities(
     sample: DataFrame, terms: tuple[str, ...], exceptions: tuple[str, ...]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The length-normalised count of each term in each training text, and the labels."""
 
     def measure(texts: pa.Array) -> pa.Array:
-        matches = map(_matcher(terms, exceptions).match, texts.to_pylist())
-        rows = [{"terms": [*c], "values": [n / divisor for n in c.values()]} for c, divisor in matches]
+        rows = [
+            {"terms": list(counts), "values": [count / divisor for count in counts.values()]}
+            for counts, divisor in map(_matcher(terms, exceptions).match, texts.to_pylist())
+        ]
         return pa.array(rows)
 
     result = "struct<terms: array<int>, values: array<double>>"

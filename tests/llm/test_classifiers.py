@@ -154,7 +154,7 @@ def test_a_hand_written_lexicon(spark):
     docs = with_clashing_columns(documents(spark, enumerate(cases)))
     for row in score_toxicity(docs, lexicon).collect():
         weight, words, terms = cases[row.text]
-        assert row.score == pytest.approx(1 / (1 + math.exp(3 - weight / (1 + words / 100))))
+        assert row.score == pytest.approx(sigmoid(weight / math.sqrt(1 + words / 100) - 3))
         assert row.toxic_terms == terms
     kept = drop_toxic(docs, lexicon)
     assert rows_of(kept, "doc_id") == [(1,), (3,), (5,)]
