@@ -92,7 +92,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``input_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``input_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
 
     def joined(parts: pa.Array) -> pa.Array:
         data, bounds = flat(parts.flatten())

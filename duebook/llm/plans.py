@@ -42,8 +42,8 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word runs of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word runs of which benchmark items."""
     searched = find_benchmark_matches(_texts(spark, data_dir), read(spark, data_dir, "benchmark"))
     named = F.array_compact(F.col("matches.item_id").cast("array<string>"))
     items = F.sort_array(F.array_distinct(named))

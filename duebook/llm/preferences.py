@@ -3,23 +3,26 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise, takewhile
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.support.arrays import bounds_of, run_bounds, run_heads
 from duebook.llm.support.tasks import map_batches
 from duebook.llm.support.texts import as_text
 from duebook.llm.tokenizer import Tokenizer
+from duebook.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
 _BLOCK_BYTES = 2 << 20
+_BYTES_PER_TURN = 64
 _RESULT = (
-    "status string, prompt_turns int, prompt string, chosen string, rejected string, "
-    "prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<boolean>, "
+    "segment int, status string, prompt_turns bigint, "
+    "prompt string, chosen string, rejected string, prompt_ids array<int>, "
+    "chosen_ids array<int>, chosen_mask array<boolean>, "
     "rejected_ids array<int>, rejected_mask array<boolean>"
 )
 
@@ -50,7 +53,11 @@ CHAT_ML = ChatTemplate()
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = CHAT_ML
+    chosen: DataFrame,
+    rejected: DataFrame,
+    tokenizer: Tokenizer,
+    template: ChatTemplate = CHAT_ML,
+    segment_bytes: int = 8 << 20,
 ) -> DataFrame:
     """One row per ``conv_id`` of two tables with the columns ``turn``, ``role`` and ``text``.
 
@@ -63,65 +70,99 @@ def format_preferences(
 
     Turns are ordered by number, those without one last, and ties by role and text. Repeated rows
     count once, a null text is empty, and a null role is the template's ``missing_role``. Rows
-    without a conv_id belong to no conversation and are ignored, as are other columns. Nothing is
-    truncated, so a pair must fit in one row.
+    without a conv_id belong to no conversation and are ignored, as are other columns.
+
+    Nothing is truncated. A pair of more than ``segment_bytes`` is cut by turn number, which its
+    sides must use alike, into rows that give the whole when joined in the order of ``segment``.
     """
     role = as_text(F.coalesce("role", F.lit(template.missing_role))).alias("role")
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", role, as_text().alias("text"))
+    said = F.struct(role, as_text().alias("text")).alias("said")
     first, second = (
-        rows.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+        rows.select("conv_id", F.col("turn").cast("bigint"), said, F.lit(side).alias("side"))
         for side, rows in zip(_SIDES, (chosen, rejected), strict=True)
     )
-
-    def turns_of(side: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
-
-    turns = first.union(second).where(F.col("conv_id").isNotNull())
-    size = F.sum(F.octet_length("turn.text")).alias("size")
-    pairs = turns.groupBy("conv_id").agg(*map(turns_of, _SIDES), size)
+    segments = _segments(first.union(second).where("conv_id IS NOT NULL"), segment_bytes)
+    forks = _forks(segments, template.trained_role)
+    split = segments.join(forks, ["conv_id", "stretch"]).withColumns(
+        {
+            "size": F.octet_length(F.concat_ws("", "chosen.text", "rejected.text")),
+            "prompt": F.slice("chosen", 1, F.col("common")),
+            **{side: F.slice(side, F.col("common") + 1, F.size(side)) for side in _SIDES},
+        }
+    )
     render = partial(_format_batch, tokenizer=tokenizer, template=template)
-    return map_batches(pairs, render, f"conv_id {dict(pairs.dtypes)['conv_id']}, {_RESULT}")
+    return map_batches(split, render, f"conv_id {dict(split.dtypes)['conv_id']}, {_RESULT}")
+
+
+def _segments(turns: DataFrame, segment_bytes: int) -> DataFrame:
+    """Each side's turns in order, per conversation and ``stretch`` of turn numbers."""
+    size = F.sum(F.octet_length("said.text") + _BYTES_PER_TURN).alias("size")
+    turn = F.col("turn").cast("double")
+    width = (F.max(turn) - F.min(turn) + 1) * segment_bytes / size
+    extents = turns.groupBy("conv_id").agg(size, F.min(turn).alias("first"), width.alias("width"))
+    overlong = materialize(extents.where(F.col("size") > segment_bytes).drop("size"))
+    numbered = F.coalesce(F.floor((turn - F.col("first")) / F.col("width")), F.lit(2**62))
+    stretch = F.when(F.col("width").isNull(), 0).otherwise(numbered).alias("stretch")
+
+    def said_by(side: str) -> Column:
+        own = F.when(F.col("side") == side, F.struct(turn.isNull(), "turn", "said"))
+        return F.sort_array(F.collect_set(own))["said"].alias(side)
+
+    placed = turns.join(overlong, "conv_id", "left")
+    return placed.groupBy("conv_id", stretch).agg(*map(said_by, _SIDES))
+
+
+def _forks(segments: DataFrame, trained_role: str) -> DataFrame:
+    """How many turns of each stretch are ``common`` to both sides, and facts about its pair."""
+    agreements = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
+    facts = {"agreeing": F.array_position(F.array_append(agreements, False), False) - 1}
+    for side in _SIDES:
+        from_end = F.nullifzero(F.array_position(F.reverse(F.col(side)["role"]), trained_role))
+        facts |= {side: F.size(side), f"{side}_answer": F.size(side) - from_end}
+    outlines = segments.withColumns(facts)
+
+    # From here on a stretch is a few numbers.
+    pair = Window.partitionBy("conv_id")
+    in_order, longer = pair.orderBy("stretch"), F.greatest(*_SIDES)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    has_forked = F.bool_or(F.col("agreeing") < longer).over(earlier)
+    common = F.col("common")
+
+    def ever(condition: Column) -> Column:
+        return F.bool_or(condition.eqNullSafe(True)).over(pair)
+
+    present = [ever(F.col(side) > 0) for side in _SIDES]
+    answered = [ever(F.col(f"{side}_answer") >= common) for side in _SIDES]
+    status = (
+        F.when(~F.least(*present), "unpaired")
+        .when(~ever(common < longer), "identical")
+        .when(~ever(common > 0), "no_prompt")
+        .when(~F.least(*answered), "no_answer")
+        .otherwise("ok")
+    )
+    return outlines.withColumn("common", F.when(has_forked, 0).otherwise(F.col("agreeing"))).select(
+        "conv_id",
+        "stretch",
+        common.cast("int"),
+        (F.row_number().over(in_order) - 1).alias("segment"),
+        status.alias("status"),
+        F.sum(common).over(pair).alias("prompt_turns"),
+    )
 
 
 def _format_batch(
     batch: pa.RecordBatch, tokenizer: Tokenizer, template: ChatTemplate
 ) -> Iterator[dict]:
-    stretches = run_bounds(run_heads(bounds_of(batch["size"].to_numpy())[:-1] // _BLOCK_BYTES))
-    for start, end in pairwise(stretches):
-        sides = [
-            [[(t["role"], t["text"]) for t in turns] for turns in batch[side][start:end].to_pylist()]
-            for side in _SIDES
-        ]
-        splits = [_split(*pair) for pair in zip(*sides, strict=True)]
-        columns = {
-            "conv_id": batch["conv_id"][start:end],
-            "status": [_status(*split, template.trained_role) for split in splits],
-            "prompt_turns": [len(prompt) for prompt, _, _ in splits],
-        }
-        for name, parts in zip(("prompt", *_SIDES), zip(*splits, strict=True), strict=True):
+    blocks = run_bounds(run_heads(bounds_of(batch["size"].to_numpy())[:-1] // _BLOCK_BYTES))
+    for start, end in pairwise(blocks):
+        columns = {name: batch[name][start:end] for name in batch.column_names}
+        for name in ("prompt", *_SIDES):
+            parts = [[(t["role"], t["text"]) for t in turns] for turns in columns[name].to_pylist()]
             columns[name] = [template.render(turns) for turns in parts]
             columns[f"{name}_ids"], columns[f"{name}_mask"] = _encode(parts, tokenizer, template)
         yield columns
 
 
-def _split(chosen: list[Turn], rejected: list[Turn]) -> tuple[list[Turn], ...]:
-    """The longest common prefix of turns, and what follows it on each side."""
-    agreeing = takewhile(lambda pair: pair[0] == pair[1], zip(chosen, rejected, strict=False))
-    common = sum(1 for _ in agreeing)
-    return chosen[:common], chosen[common:], rejected[common:]
-
-
-def _status(prompt: list[Turn], chosen: list[Turn], rejected: list[Turn], trained: str) -> str:
-    if not (prompt or (chosen and rejected)):
-        return "unpaired"
-    if not (chosen or rejected):
-        return "identical"
-    if not prompt:
-        return "no_prompt"
-    answered = all(any(role == trained for role, _ in side) for side in (chosen, rejected))
-    return "ok" if answered else "no_answer"
-
-
 def _encode(
     parts: Sequence[list[Turn]], tokenizer: Tokenizer, template: ChatTemplate
 ) -> tuple[pa.Array, pa.Array]:

@@ -51,7 +51,7 @@ class RuleEnsemble:
 
     def score(self, features: Column) -> Column:
         """The probability of label 1, as a plain expression over a struct of features."""
-        terms = (F.when(holds(rule, features), weight).otherwise(0.0) for rule, weight in self.rules)
+        terms = (F.when(holds(rule, features), weight).otherwise(0) for rule, weight in self.rules)
         return probability(_balanced_sum([F.lit(self.intercept), *terms]))
 
     def __str__(self) -> str:

@@ -21,6 +21,7 @@ from duebook.sources.scratch import temporary_table
 
 _ID_BITS = 22
 _SAMPLES_PER_RANGE = 8
+_LEAST_RANGES_PER_SHARD = 64
 
 
 class _Ranges(NamedTuple):
@@ -33,7 +34,7 @@ class _Ranges(NamedTuple):
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, tolerance: float = 0.005, ranges_per_shard: int = 64
+    docs: DataFrame, shards: int, tolerance: float = 0.005, range_bytes: int = 256 << 20
 ) -> DataFrame:
     """Add ``size`` (the text's bytes plus 1), ``shard`` and ``slot``, both counted from 0.
 
@@ -42,17 +43,17 @@ def assign_shards(
     tolerance and lie on a border. Rows equal in id and text are never parted, and take their
     slots in any order. With fewer documents than shards, some shards stay empty.
 
-    The result depends on the rows alone, not on how they are partitioned. What is fetched grows
-    with ``shards * ranges_per_shard`` and not with the corpus; a task sorts one range at a time.
+    The result depends on the rows alone, not on how they are partitioned. A task sorts one range
+    at a time, of about ``range_bytes`` or less, and a dozen numbers are fetched per range.
     """
-    if shards < 1 or ranges_per_shard < 1 or tolerance <= 0:
+    if shards < 1 or range_bytes < 1 or tolerance <= 0:
         raise ValueError("shards, ranges and the tolerance must be positive")
     text_hash = F.shiftleft(F.shiftrightunsigned(F.xxhash64(as_bytes()), _ID_BITS + 1), _ID_BITS)
     position = text_hash + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))
     size = F.length(as_bytes()).cast("bigint") + 1
     rows = wrapped(docs, position.alias("position"), size.alias("size"))
     with temporary_table(rows.select("position", "size")) as keys:
-        found = _balanced_ranges(keys, shards, tolerance, ranges_per_shard)
+        found = _balanced_ranges(keys, shards, tolerance, range_bytes)
 
     before = bounds_of(found.size)
     shard = ((before[:-1] + found.size / 2) * shards // max(before[-1], 1)).astype(np.int64)
@@ -88,12 +89,10 @@ def _weigh(keys: DataFrame, splitters: np.ndarray) -> _Ranges:
     return _Ranges(*(column.to_numpy() for column in table.columns[1:]))
 
 
-def _balanced_ranges(
-    keys: DataFrame, shards: int, tolerance: float, ranges_per_shard: int
-) -> _Ranges:
+def _balanced_ranges(keys: DataFrame, shards: int, tolerance: float, range_bytes: int) -> _Ranges:
     found = _weigh(keys, np.zeros(1, np.int64))
     shard_size = max(found.size.sum(), 1) / shards
-    usual = shard_size / ranges_per_shard
+    usual = min(shard_size / _LEAST_RANGES_PER_SHARD, range_bytes)
     while True:
         before = bounds_of(found.size) / shard_size
         on_border = np.floor(before[:-1]) + 1 < before[1:]

@@ -9,7 +9,7 @@ from duebook.llm.support.arrays import accompanied, run_heads
 
 
 class Matches(NamedTuple):
-    """Query suffixes whose first ``length`` tokens start the suffixes from ``low`` up to ``high``."""
+    """Queries whose first ``length`` tokens start the suffixes from ``low`` up to ``high``."""
 
     length: int
     queries: np.ndarray

@@ -53,7 +53,7 @@ def text_statistics(spark: SparkSession, text: Column | str = "text") -> Column:
 def _measure(texts: pa.Array) -> pa.Array:
     found = _of_characters(texts) | _of_words(texts) | _of_lines(texts)
     found["words_per_line"] = _ratio(found["words"], found["lines"])
-    return pa.StructArray.from_arrays([found[name].astype(float) for name in STATISTICS], STATISTICS)
+    return pa.StructArray.from_arrays([found[name] for name in STATISTICS], STATISTICS)
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

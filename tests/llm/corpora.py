@@ -27,7 +27,8 @@ def prose(seed: object, words: int) -> str:
     """Nonsense in which no five words in a row occur twice, or under another seed."""
     chance = random.Random(str(seed))
     syllables = "ba de fi go hu ja ke lé mo nu pa qui ro sü te vo wa xe yo zu".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, seed: object, edits: int) -> str:
@@ -73,7 +74,7 @@ def assert_carried(result: DataFrame, replaced: Iterable[str] = ()) -> None:
     """The clashing columns have come through unchanged, but for those that results replace."""
     row = result.first().asDict()
     assert len(set(result.columns)) == len(result.columns)
-    assert [name for name in CLASHING if row[name] != name] == [n for n in CLASHING if n in replaced]
+    assert {name for name in CLASHING if row[name] != name} == set(replaced)
 
 
 def least_connected(size: int, links: Iterable[tuple[int, int]]) -> list[int]:

@@ -35,8 +35,8 @@ def test_held_out_labels_are_foretold_and_never_used(
     held_out = {i for i, *_ in scores if zlib.crc32(str(i).encode()) % folds == fold}
     assert {i for i, is_held_out, *_ in scores if is_held_out} == held_out
     for label in (0, 1):
-        hits = [guess == label for i, *_, guess in scores if i in held_out and truth.get(i) == label]
-        assert np.mean(hits) >= 0.8
+        guesses = [guess for i, *_, guess in scores if i in held_out and truth.get(i) == label]
+        assert guesses.count(label) / len(guesses) >= 0.9
 
     flipped = [(i, 1 - label if i in held_out else label) for i, label in truth.items()]
     labels_table(spark, flipped, column).write.parquet(table_path(tmp_path, "labels"))
@@ -75,8 +75,8 @@ def test_rules_find_a_conjunction_and_compile_to_the_same_scores(spark):
 
     rows = local_table(spark, table.tolist(), dict.fromkeys("xyz", "double"))
     scores = rows.select(fitted.score(F.struct("*"))).toArrow()[0].to_numpy()
-    margins = fitted.intercept + sum(weight * holds(rule, features) for rule, weight in fitted.rules)
-    assert scores == pytest.approx(sigmoid(margins))
+    margins = sum(weight * holds(rule, features) for rule, weight in fitted.rules)
+    assert scores == pytest.approx(sigmoid(fitted.intercept + margins))
     assert ((scores > 0.5) == labels).all()
 
 

@@ -79,7 +79,8 @@ def test_random_texts_over_few_words(spark, window, block_bytes):
 def test_odd_rows_on_both_sides(spark):
     quoted = prose("quoted", 30).split()
     clean = [(1, " ".join(quoted[:9])), (2, " ".join(quoted[9:18]))]
-    rows = [*clean, (3, " ".join(quoted[5:15])), (4, "So: " + "-".join(quoted[2:])), *odd_documents()]
+    quoting = [(3, " ".join(quoted[5:15])), (4, "So: " + "-".join(quoted[2:]))]
+    rows = clean + quoting + odd_documents()
     items = [("q", " ".join(quoted))] * 2 + [("empty", ""), ("null", None), (None, "ONE")]
     items += [("end", prose("long", 60_000)[-200:]), ("twice", prose("twice", 10))]
     docs = with_clashing_columns(documents(spark, rows))

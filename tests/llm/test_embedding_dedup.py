@@ -25,7 +25,8 @@ def embeddings():
     cloud = centre + chance.normal(size=(150, 24)) * chance.uniform(0.05, 0.25, (150, 1))
     chain = np.cumsum([chance.normal(size=24), *chance.normal(size=(40, 24)) * 0.15], axis=0)
     vectors = np.vstack([chance.normal(size=(200, 24)), cloud, [cloud[0]] * 90, chain]).tolist()
-    vectors += [None, [], [0.0] * 24, *([odd, *centre[1:]] for odd in (None, math.nan, math.inf))] * 2
+    spoilt = [[part, *centre[1:]] for part in (None, math.nan, math.inf)]
+    vectors += [None, [], [0.0] * 24, *spoilt] * 2
     labels = [None if i % 17 == 0 else i % 5 // 4 for i in range(len(vectors))]
     ids = chance.permutation(len(vectors))
     return pa.table([ids, pa.array(vectors, pa.list_(pa.float32())), labels], list(COLUMNS))

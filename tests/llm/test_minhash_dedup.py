@@ -63,7 +63,7 @@ def test_a_signature_does_not_depend_on_its_neighbours():
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    texts = [text for _, text in rows_of(plans.read(spark, sample_dir, "documents"), "doc_id", "text")]
+    texts = [row.text for row in sorted(plans.read(spark, sample_dir, "documents").collect())]
     assert rows_of(plans.near_duplicates(spark, sample_dir)) == classes_of_all_pairs(texts)
 
 

@@ -28,17 +28,24 @@ PAIRS = {
 }
 
 
-def formatted(spark, chosen, rejected):
+def segments(spark, chosen, rejected, **options):
     tables = (with_clashing_columns(local_table(spark, r, COLUMNS)) for r in (chosen, rejected))
-    return {row.conv_id: row for row in format_preferences(*tables, Tokenizer.load()).collect()}
+    return sorted(format_preferences(*tables, Tokenizer.load(), **options).collect())
+
+
+def formatted(spark, chosen, rejected):
+    rows = segments(spark, chosen, rejected)
+    assert not any(row.segment for row in rows)
+    return {row.conv_id: row for row in rows}
+
+
+def turns_of(side):
+    return [(i, n, *turn) for i, pair in PAIRS.items() for n, turn in enumerate(pair[side])]
 
 
 @pytest.fixture(scope="module")
 def pairs(spark):
-    def rows(side):
-        return [(i, n, *turn) for i, pair in PAIRS.items() for n, turn in enumerate(pair[side])]
-
-    return formatted(spark, rows(0)[::-1], rows(1))
+    return formatted(spark, turns_of(0)[::-1], turns_of(1))
 
 
 def decoded(ids):
@@ -77,6 +84,16 @@ def test_ids_and_masks_give_back_the_conversations(pairs):
             assert len(mask) == len(ids) and decoded(compress(ids, mask)) == "".join(answers)
 
 
+def test_the_segments_of_overlong_pairs_add_up_to_the_whole(spark, pairs):
+    rows = segments(spark, turns_of(0), turns_of(1), segment_bytes=200)
+    assert len(rows) > 600
+    for conv_id, pair in pairs.items():
+        parts = [row for row in rows if row.conv_id == conv_id]
+        assert [part[1:4] for part in parts] == [(n, *pair[2:4]) for n in range(len(parts))]
+        for column in range(4, len(pair)):
+            assert [unit for part in parts for unit in part[column]] == list(pair[column])
+
+
 def test_a_message_cannot_forge_markers(pairs):
     assert [i for i in pairs[7].rejected_ids if i >= END_OF_TEXT_ID] == [START_ID, END_ID]
 

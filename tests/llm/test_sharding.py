@@ -55,7 +55,8 @@ def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     write_shards(sharded, str(tmp_path / "shards"))
     written = []
     for folder in (tmp_path / "shards").glob("shard=*"):
-        stored = [row for f in sorted(folder.glob("part-*")) for row in pq.read_table(f).to_pylist()]
+        files = map(pq.read_table, sorted(folder.glob("part-*")))
+        stored = [row for file in files for row in file.to_pylist()]
         assert [row["slot"] for row in stored] == list(range(len(stored)))
         written += [(row["doc_id"], row["text"]) for row in stored]
     assert in_order(written) == in_order(rows)

@@ -71,7 +71,8 @@ def test_hits_are_not_encoded_and_versions_do_not_mix(spark, cache):
     planted = spark.range(2).select(digest(F.lit("known")), F.lit(99).cast("bigint"))
     cache.append(standard, planted.toDF("digest", "n_tokens"))
     docs = documents(spark, [(1, "known"), (2, " known "), (3, "new")])
-    assert rows_of(count_tokens(docs, standard, cache, F.trim)) == [(1, 5, 99), (2, 7, 99), (3, 3, 1)]
+    counts = count_tokens(docs, standard, cache, F.trim)
+    assert rows_of(counts) == [(1, 5, 99), (2, 7, 99), (3, 3, 1)]
     assert cache.read(standard).count() == 3
     assert rows_of(count_tokens(docs, other, cache, F.trim), "n_tokens") == [(1,)] * 3
 
