@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -20,12 +21,13 @@ from duebook.llm.support.texts import blocks, flat, from_flat
 
 STANDARD_FILE = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the more of its words are repeats.
-BLOCK_BYTES = 16 << 20
+# Encoding takes about fifteen times the memory of the text.
+BLOCK_BYTES = 4 << 20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _BYTES_PER_CALL = 256 << 10
 _WORDS_PER_STRING = 256
+_REMEMBERED_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -124,16 +126,17 @@ def _token_bytes(config: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-@dataclass(frozen=True)
 class _WordwiseEncoder:
-    """Has the library encode each distinct word of a block once. The ids are the same.
+    """Has the library encode each distinct word once, and remembers the first few megabytes.
 
-    A byte-level BPE never merges across the gap before a space that follows anything but white
-    space. Texts may be cut there, and the distinct parts strung together there.
+    The ids are those of the whole text. A byte-level BPE never merges across the gap before a space
+    that follows anything but white space, so texts may be cut there and parts strung together.
     """
 
-    encode: Callable[[pa.Array], pa.ListArray]
-    token_bytes: np.ndarray
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], token_bytes: np.ndarray):
+        self.encode = encode
+        self.token_bytes = token_bytes
+        self._memory = pa.array([], pa.large_binary()), _as_lists([])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = flat(texts)
@@ -141,8 +144,19 @@ class _WordwiseEncoder:
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         words = from_flat(data, edges).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, bounds)), ids.values)
+        ids = self._look_up(words.dictionary).take(words.indices)
+        first_ids = ids.offsets.take(np.searchsorted(edges, bounds))
+        return pa.ListArray.from_arrays(first_ids, ids.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        known_words, known_ids = self._memory
+        places = pc.index_in(words, known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, self._encode_words(new)])
+        if len(flat(known_words)[0]) + len(flat(new)[0]) <= _REMEMBERED_BYTES:
+            self._memory = pa.concat_arrays([known_words, new]), ids
+        return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, bounds = flat(words)
