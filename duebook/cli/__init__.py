@@ -28,12 +28,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)
-    with _session(f"duebook {args.command}", args.ui) as spark:
+    with session(f"duebook {args.command}", args.ui) as spark:
         args.run(spark, args)
 
 
 @contextmanager
-def _session(name: str, ui: bool) -> Iterator[SparkSession]:
+def session(name: str, ui: bool = False) -> Iterator[SparkSession]:
     """The caller's session, or else a new one that is stopped afterwards."""
     if running := SparkSession.getActiveSession():
         yield running
