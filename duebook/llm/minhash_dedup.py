@@ -30,6 +30,7 @@ from duebook.llm.support.arrays import (
     run_bounds,
     run_heads,
 )
+from duebook.llm.support.fetching import fetch_documents
 from duebook.llm.support.rows import unwrapped, wrapped
 from duebook.llm.support.skew import SaltedGroups, tiled
 from duebook.llm.support.tasks import array_function, map_groups, shuffles_released
@@ -129,10 +130,9 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     """The ``component`` of each ``node`` that is linked to another."""
     members = _neighbourhoods(sketches)
     key = document_key(F.col("doc_id"), F.col("node"))
-    wanted = texts.select(*key, "text").join(members.select(*key), DOCUMENT_KEY, "left_semi")
-    distinct = wanted.dropDuplicates(DOCUMENT_KEY).withColumnRenamed("fingerprint", "node")
+    fetched = fetch_documents(texts.select(*key, "text"), members.select(*key))
 
-    with temporary_table(distinct.select("node", "text")) as candidates:
+    with temporary_table(fetched.selectExpr("fingerprint AS node", "text")) as candidates:
         groups = SaltedGroups(members, ["pivot"], spread_by=["node"])
         dealt = groups.join(groups.agg(F.ceil(F.sum("load")).alias("blocks")))
         dealt = materialize(dealt.withColumn("block", _block(F.col("blocks"))))
