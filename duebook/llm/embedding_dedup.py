@@ -143,7 +143,7 @@ def _links(nodes: DataFrame, tables: SignTables, threshold: float, block_rows: i
     seats = tiled(dealt.join(coded.drop("scope"), "node"), blocks)
     tile = ["code", "table", "low", "high", "scope"]
     compare = partial(_link_tiles, threshold=threshold)
-    return map_groups(seats, tile, compare, "node binary, root binary, links bigint")
+    return map_groups(seats, tile, compare, "node binary, root binary, links bigint", balanced=True)
 
 
 def _link_tiles(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> Iterator[dict]:

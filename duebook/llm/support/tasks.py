@@ -87,11 +87,13 @@ def map_groups(
     keys: Sequence[str],
     compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]],
     schema: str,
+    balanced: bool = False,
 ) -> DataFrame:
     """Like :func:`map_batches`, but a batch holds whole groups and comes with their bounds.
 
     One call serves thousands of small groups, where ``applyInArrow`` makes a call for each. The
-    caller sees to it that every group is small and that no key is null.
+    caller sees to it that every group is small and that no key is null. If their sizes differ
+    much, ``balanced`` spends a sampling pass to give each task the same number of rows.
     """
 
     def by_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -106,8 +108,8 @@ def map_groups(
         for batch in held:
             yield from compute(batch, np.array([0, len(batch)]))
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return _map_partitions(ordered, by_whole_groups, schema)
+    dealt = rows.repartitionByRange(*keys) if balanced else rows.repartition(*keys)
+    return _map_partitions(dealt.sortWithinPartitions(*keys), by_whole_groups, schema)
 
 
 def _map_partitions(
