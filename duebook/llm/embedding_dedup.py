@@ -3,7 +3,8 @@
 Each table hashes a vector to the signs of its products with a few random hyperplanes (Charikar,
 2002). Vectors that share a bucket are compared exactly, tile by tile, and a pair counts only in
 the first table where it meets. Tasks return counts and spanning trees, never pairs, and equal
-vectors are compared once.
+vectors are compared once. A cluster of near copies would fill a bucket in every table, so such
+buckets are merged and the cluster is compared once too.
 """
 
 import math
@@ -28,6 +29,7 @@ from duebook.sources.scratch import materialize
 THRESHOLD = 0.98
 
 _HASHED_AT_ONCE = 2048
+_CROWDED = 32
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def link_embeddings(
     threshold: float = THRESHOLD,
     within: str | None = None,
     miss_rate: float = 1e-6,
-    block_rows: int = 512,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """One row per ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -137,15 +139,37 @@ def _links(nodes: DataFrame, tables: SignTables, threshold: float, block_rows: i
     # Vectors stay behind until it is known which buckets hold more than one.
     placed = coded.select("node", "scope", F.posexplode("codes").alias("table", "code"))
     buckets = SaltedGroups(placed, ["scope", "table", "code"], spread_by=["node"])
-    members = buckets.join(buckets.agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    blocks = F.ceil(F.col("size") / block_rows)
+    shared = materialize(buckets.join(buckets.agg(F.count("*").alias("size")).where("size > 1")))
+
+    # Clusters are the buckets of a table 0, in which every other vector is alone.
+    clusters = materialize(_clusters(shared.where(F.col("size") > _CROWDED)))
+    homes = clusters.selectExpr("node", "code AS cluster")
+    apart = shared.join(homes, "node", "left").where(f"cluster IS NULL OR size <= {_CROWDED}")
+    members = clusters.unionByName(apart.withColumn("table", F.col("table") + 1).drop("cluster"))
+    all_codes = F.array_prepend("codes", F.coalesce("cluster", F.xxhash64("node", F.lit("alone"))))
+    vectors = coded.join(homes, "node", "left").withColumn("codes", all_codes)
+
+    # Small blocks spread a bucket over many tasks, and large ones keep down the copies of a vector.
+    blocks = F.ceil(F.greatest(F.sqrt(F.col("size") / _CROWDED), F.col("size") / block_rows))
     dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    seats = tiled(dealt.join(coded.drop("scope"), "node"), blocks)
+    seats = tiled(dealt.join(vectors.drop("scope", "cluster"), "node"), blocks)
     tile = ["code", "table", "low", "high", "scope"]
     compare = partial(_link_tiles, threshold=threshold)
     return map_groups(seats, tile, compare, "node binary, root binary, links bigint", balanced=True)
 
 
+def _clusters(crowded: DataFrame) -> DataFrame:
+    """Merge buckets that share members, wherever that leaves fewer pairs to compare."""
+    bucket = F.concat("scope", as_bytes(F.concat_ws(":", "table", "code")))
+    connected = connected_components(crowded.select("node", bucket).toDF("src", "dst"))
+    nodes = crowded.groupBy("node", "scope").agg(F.sum("size").alias("meetings"))
+    groups = SaltedGroups(nodes.join(connected, "node"), ["component"], spread_by=["node"])
+    sizes = groups.agg(F.count("*").alias("size"), F.avg("meetings").alias("usual_meetings"))
+    return groups.join(sizes.where("size <= usual_meetings")).selectExpr(
+        "scope", "0 AS `table`", "xxhash64(component) AS code", "node", "size"
+    )
+
+
 def _link_tiles(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> Iterator[dict]:
     table, low, high, block, copies = (
         batch[name].to_numpy() for name in ("table", "low", "high", "block", "copies")

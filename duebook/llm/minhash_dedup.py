@@ -6,8 +6,9 @@ not once per band. Every pair in a neighbourhood is either compared exactly or a
 connected, and tasks return spanning trees, never pairs.
 
 A large neighbourhood is cut into blocks. First each block is compared with itself and the pivot,
-which settles a family of true copies in linear time. Only the texts that this leaves unconnected
-to the pivot are then compared with the other blocks.
+which settles a family of true copies in linear time. Only the strays, which this leaves outside the
+family, are then compared with the other blocks. Where strays are many, as when unrelated texts
+share a long notice, an exact prefix filter first parts those that can't be linked.
 """
 
 from collections.abc import Iterator
@@ -33,14 +34,24 @@ from duebook.llm.support.arrays import (
 from duebook.llm.support.fetching import fetch_documents
 from duebook.llm.support.rows import unwrapped, wrapped
 from duebook.llm.support.skew import SaltedGroups, tiled
-from duebook.llm.support.tasks import array_function, map_groups, shuffles_released
-from duebook.llm.support.texts import DOCUMENT_KEY, as_bytes, as_text, digest, document_key, flat
+from duebook.llm.support.tasks import array_function, map_batches, map_groups, shuffles_released
+from duebook.llm.support.texts import (
+    DOCUMENT_KEY,
+    as_bytes,
+    as_text,
+    blocks,
+    digest,
+    document_key,
+    flat,
+)
 from duebook.operators.components import connected_components
 from duebook.sources.scratch import materialize, temporary_table
 
 _SHINGLED_BYTES = 1 << 20
 _MOST_TEXTS_PER_BLOCK = 512
 _COLUMNS_PER_PRODUCT = 2048
+# Each block of strays costs one more copy of its neighbourhood, and the prefix filter about ten.
+_MOST_STRAY_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -66,6 +77,10 @@ class Similarity:
         if min(self.shingle_words, self.bands, self.rows_per_band, self.block_bytes) < 1:
             raise ValueError("shingles, bands and blocks can't be empty")
 
+    def regions(self, texts: pa.Array) -> Regions:
+        """The weighted shingles of the texts."""
+        return Regions.of(texts, self.shingle_words, self.weight_exponent)
+
 
 STANDARD = Similarity()
 
@@ -119,7 +134,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _band_keys(texts: pa.Array, similarity: Similarity) -> pa.Array:
     """For each text that has words, one bucket key per band."""
-    regions = Regions.of(texts, similarity.shingle_words, similarity.weight_exponent)
+    regions = similarity.regions(texts)
     worded = np.diff(regions.bounds) > 0
     darts = signatures(regions, similarity.bands * similarity.rows_per_band, similarity.seed)
     keys = mix(darts[worded]).reshape(-1, similarity.rows_per_band).sum(axis=1)
@@ -140,16 +155,21 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
         seats = dealt.select("pivot", "block", with_pivot).distinct()
         components = connected_components(_links(seats, candidates, similarity))
 
-        divided = dealt.where(F.col("blocks") > 1).select("pivot", "node", "load")
+        divided = dealt.where(F.col("blocks") > 1).selectExpr("pivot AS circle", "node", "load")
         if divided.isEmpty():
             return components
         components = materialize(components)
-        further = _links(_unsettled_seats(divided, components), candidates, similarity)
+        unsettled = _unsettled(divided, components)
+        is_crowded = F.col("strays") > _MOST_STRAY_BLOCKS
+        if not (crowded := unsettled.where(is_crowded)).isEmpty():
+            families = _prefix_families(crowded, candidates, similarity)
+            unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(families, components))
+        further = _links(_stray_seats(unsettled), candidates, similarity)
         return connected_components(further.union(components))
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+def _block(how_many: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), how_many)
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
@@ -170,25 +190,66 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
         return materialize(buckets.join(pivots).select("pivot", "node", "doc_id", load).distinct())
 
 
-def _unsettled_seats(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which each member that isn't connected to its pivot meets all other members."""
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of each ``circle`` that isn't one component yet.
+
+    A ``stray`` is outside its circle's largest component. ``strays`` and ``settled`` count the
+    blocks that the two kinds fill.
+    """
     named = members.join(components, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
-    groups = SaltedGroups(named, ["pivot"], spread_by=["node"])
-    home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
-    stray = (F.col("component") != F.col("home")).alias("stray")
-    marked = materialize(groups.join(groups.agg(home)).select("pivot", "node", "load", stray))
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("load")))).cast("bigint")
-
-    groups = SaltedGroups(marked, ["pivot"], spread_by=["node"])
+    with temporary_table(named) as named:
+        parts = named.groupBy("circle", "component").agg(F.sum("load").alias("load"))
+        sizes = parts.groupBy("circle").agg(
+            F.max(F.struct("load", "component"))["component"].alias("home"),
+            F.ceil(F.max("load")).cast("bigint").alias("settled"),
+            F.ceil(F.sum("load") - F.max("load")).cast("bigint").alias("strays"),
+        )
+        circles = SaltedGroups(named, ["circle"], spread_by=["node"])
+        marked = circles.join(circles.agg().join(sizes.where("strays > 0"), "circle"))
+        return materialize(marked.withColumn("stray", F.col("component") != F.col("home")))
+
+
+def _stray_seats(unsettled: DataFrame) -> DataFrame:
+    """Tiles in which each stray meets all other members of its circle."""
     stray, strays, settled = F.col("stray"), F.col("strays"), F.col("settled")
-    sizes = groups.agg(blocks_for(stray).alias("strays"), blocks_for(~stray).alias("settled"))
     block = F.when(stray, _block(strays)).otherwise(strays + _block(settled))
-    dealt = groups.join(sizes.where(strays > 0)).withColumn("block", block)
-    seats = tiled(dealt, F.when(stray, strays + settled).otherwise(strays))
-    return seats.select("pivot", "low", "high", "node")
+    partners = F.when(stray, strays + settled).otherwise(strays)
+    return tiled(unsettled.withColumn("block", block), partners)["circle", "low", "high", "node"]
+
+
+def _prefix_families(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Regroup nodes into circles so that any two that are similar enough share one.
+
+    With shingles ordered from rare to common, two such texts have one in common before either has
+    used up ``1 - threshold`` of its weight (Chaudhuri, Ganti and Kaushik, 2006). So the circles are
+    what those first shingles connect, and a text with enough of its own is in none.
+    """
+    nodes = members.select("node", "load").distinct()
+    listed = map_batches(
+        texts.join(nodes, "node", "left_semi"),
+        partial(_list_regions, similarity=similarity),
+        "node binary, region bigint, share double",
+    )
+    with temporary_table(listed) as regions:
+        holders = SaltedGroups(regions, ["region"], spread_by=["node"])
+        shared = holders.join(holders.agg(F.count("*").alias("texts")).where("texts > 1"))
+        from_the_end = Window.partitionBy("node").orderBy(F.desc("texts"), "region")
+        rests = shared.withColumn("rest", F.sum("share").over(from_the_end))
+        prefixes = rests.where(F.col("rest") >= similarity.threshold - 1e-9)
+        edges = prefixes.selectExpr("node AS src", "unhex(hex(region)) AS dst")
+        families = connected_components(edges)
+    # The mark keeps a family apart from a neighbourhood that is named after the same node.
+    return nodes.join(families, "node").selectExpr("component || X'00' AS circle", "node", "load")
+
+
+def _list_regions(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[dict]:
+    for part in blocks(batch["text"], _SHINGLED_BYTES):
+        regions = similarity.regions(batch["text"][part])
+        owners = regions.owners
+        shares = regions.heights / np.bincount(owners, regions.heights)[owners]
+        nodes = batch["node"][part].take(owners)
+        yield {"node": nodes, "region": regions.keys.view(np.int64), "share": shares}
 
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,8 +264,7 @@ def _link_tiles(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similarity
     roots = np.arange(len(batch))
     stretches = run_bounds(run_heads(flat(batch["text"])[1][tiles[:-1]] // _SHINGLED_BYTES))
     for first, last in pairwise(stretches):
-        texts = batch["text"][tiles[first] : tiles[last]]
-        regions = Regions.of(texts, similarity.shingle_words, similarity.weight_exponent)
+        regions = similarity.regions(batch["text"][tiles[first] : tiles[last]])
         for start, end in pairwise(tiles[first : last + 1]):
             bounds = regions.bounds[start - tiles[first] : end - tiles[first] + 1]
             linked = _jaccard(regions, bounds) >= similarity.threshold - 1e-12

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from duebook.llm import plans
+from duebook.llm import minhash_dedup, plans
 from duebook.llm.dart_minhash import NO_DART, Regions, signatures
 from duebook.llm.minhash_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import (
@@ -68,7 +68,9 @@ def test_the_sample_corpus(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(weight_exponent=0.5), Similarity(block_bytes=8_000)]
+    "similarity",
+    [Similarity(weight_exponent=0.5), *(Similarity(block_bytes=n) for n in (16_000, 3_000))],
+    ids=["one block", "tiles", "prefix filter"],
 )
 def test_a_family_around_the_threshold_loses_no_link(spark, similarity):
     original = prose("original", 150)
@@ -83,6 +85,23 @@ def test_a_family_around_the_threshold_loses_no_link(spark, similarity):
     assert rows_of(classes) == expected
 
 
+def test_texts_that_only_share_a_notice_are_parted_before_they_are_tiled(spark, monkeypatch):
+    notice = prose("notice", 150)
+    texts = [f"{notice} {prose(i, 50)}" for i in range(200)]
+    texts += [edited(text, i, 2 + i % 4) for i, text in enumerate(texts[:30])]
+    seats, lay_out = [], minhash_dedup._stray_seats
+
+    def counting(unsettled):
+        seats.append(lay_out(unsettled).count())
+        return lay_out(unsettled)
+
+    monkeypatch.setattr(minhash_dedup, "_stray_seats", counting)
+    docs = documents(spark, enumerate(texts))
+    classes = near_duplicate_classes(docs, Similarity(block_bytes=3_000))
+    assert rows_of(classes) == classes_of_all_pairs(texts)
+    assert seats and sum(seats) < 10 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = prose("edge", 104).split()
     others = prose("beyond", 104).split()
