@@ -257,7 +257,7 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     tile = F.xxhash64(*(name for name in seats.columns if name != "node")).alias("tile")
     seated = seats.select(tile, "node").join(texts, "node")
     compare = partial(_link_tiles, similarity=similarity)
-    return map_groups(seated, ["tile"], compare, "src binary, dst binary")
+    return map_groups(seated, ["tile"], compare, "src binary, dst binary", balanced=True)
 
 
 def _link_tiles(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similarity) -> Iterator[dict]:
