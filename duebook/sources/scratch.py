@@ -5,6 +5,7 @@ lineages, and give the optimizer their true size for choosing and splitting join
 ever removed are the uniquely named ones that this module made for such tables.
 """
 
+import math
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -15,6 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.files import FileSystem
 
+# No one else reads an intermediate table, so it needs no _SUCCESS file.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
+_INPUT_BYTES_PER_FILE = 8 << 20
+_MERGING_PARTITIONS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without."""
@@ -38,16 +48,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/duebook-{purpose}-{uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def for_writing(rows: DataFrame) -> DataFrame:
+    """Spare a result of small inputs from becoming one tiny file per shuffle partition.
+
+    Adaptive execution usually sees to that, and then the rows are returned as they are.
+    """
+    settings = rows.sparkSession.conf
+    if all(settings.get(name) == "true" for name in _MERGING_PARTITIONS):
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = max(math.ceil(size / _INPUT_BYTES_PER_FILE), cores)
+    is_small = 4 * files < int(settings.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(files) if is_small else rows
+
+
+def write_and_read(rows: DataFrame, folder: str, **options: object) -> DataFrame:
     """Write the rows to a folder that must not exist yet, and read them from there."""
-    rows.write.parquet(folder)
+    for_writing(rows).write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table that lasts until the application ends."""
     own_folder = new_folder(rows.sparkSession, "table")
-    table = write_and_read(rows, own_folder)
+    table = write_and_read(rows, own_folder, **_UNMARKED)
     files = FileSystem(rows.sparkSession, own_folder)
     files.hadoop.deleteOnExit(files.path(own_folder))
     return table
@@ -68,7 +94,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once, into a table that lasts until the block ends."""
     with temporary_folder(rows.sparkSession) as folder:
-        yield write_and_read(rows, folder)
+        yield write_and_read(rows, folder, **_UNMARKED)
 
 
 class RollingTable(ExitStack):

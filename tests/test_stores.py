@@ -216,6 +216,26 @@ def test_a_temporary_table_ends_with_its_block(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_rolling_table_keeps_only_its_latest_version(spark):
+    with scratch.RollingTable() as table:
+        first = table.replace(spark.range(3))
+        second = table.replace(first.union(first))
+        folders = [Path(t.inputFiles()[0].removeprefix("file://")).parent for t in (first, second)]
+        assert second.count() == 6 and [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
+
+
+def test_a_small_table_has_few_files_however_many_partitions_made_it(spark):
+    unmerged = {
+        "spark.sql.shuffle.partitions": 500,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    counts = with_settings(spark, unmerged).range(9_000).groupBy(F.col("id") % 3_000).count()
+    table = scratch.materialize(counts)
+    assert table.count() == 3_000
+    assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
