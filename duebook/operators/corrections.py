@@ -112,7 +112,11 @@ def _overrule(
     side comes straight from an aggregation.
     """
     keys = winners.select(*LOAN_MONTH)
-    untouched = rows.join(F.broadcast(keys) if broadcast else keys, LOAN_MONTH, "left_anti")
+    if broadcast:
+        untouched = rows.join(F.broadcast(keys), LOAN_MONTH, "left_anti")
+    else:
+        nameless = rows.where("loan_id IS NULL")
+        untouched = with_loan_id(rows).join(keys, LOAN_MONTH, "left_anti").unionByName(nameless)
     in_order = untouched.selectExpr(*map(quoted, rows.columns))
     return in_order.unionByName(replacements, allowMissingColumns=True)
 
