@@ -13,8 +13,12 @@ from duebook.sources.scratch import RollingTable, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon learned from the labels rejects. Null and empty texts stay."""
-    lexicon = toxicity.fit_lexicon(docs, plans.read(spark, sf_dir, "labels"))
+    """Drop what a lexicon learned from the folder's labelled documents rejects.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
+    labelled, labels = (plans.read(spark, sf_dir, name) for name in ("documents", "labels"))
+    lexicon = toxicity.fit_lexicon(labelled, labels)
     return toxicity.drop_toxic(docs, lexicon, plans.TOXICITY_THRESHOLD)
 
 
