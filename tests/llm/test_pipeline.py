@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline catches its cases and leaves the rest alone."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -63,6 +64,19 @@ def test_stage_by_stage(spark, tmp_path):
     assert rows_of(whole_run, "doc_id", "piece", "length", "ids_crc32") == packed
 
 
+def test_tasks_that_fail_once_change_no_result(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    docs = write_corpus(spark, tmp_path, CLEAN[:20] + COPIES + SHARING).select("doc_id", "text")
+    flaky = docs.repartition(3).mapInArrow(fail_at_first, docs.schema)
+    for name, stage in corpus_pipeline.STAGES:
+        results = (rows_of(stage(spark, given, str(tmp_path))) for given in (docs, flaky))
+        assert next(results) == next(results), name
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_next_to_nothing(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows)
