@@ -26,7 +26,7 @@ from duebook.sources.scratch import materialize
 WINDOW = 10
 BENCHMARK_BLOCK_BYTES = 16 << 20
 
-_SHARD_BYTES = 4 << 20
+_LEAST_SHARD_BYTES = 4 << 20
 _BYTES_PER_ID = 16
 
 
@@ -53,6 +53,8 @@ def find_benchmark_matches(
     items = benchmark.select("item_id", as_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text").cast("bigint") + _BYTES_PER_ID)).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
+    # Every shard is searched for the whole block, so a large block calls for large shards.
+    shard_bytes = max(_LEAST_SHARD_BYTES, min(size or 0, block_bytes))
     id_type = dict(items.dtypes)["item_id"]
     match = f"struct<start: bigint, length: bigint, item_id: {id_type}, item_start: bigint>"
 
@@ -60,9 +62,8 @@ def find_benchmark_matches(
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         in_shard = partial(_search_shard, items=_Items.of(chosen.toArrow(), window))
         result = f"struct<n_words: bigint, matches: array<{match}>>"
-        return array_function(docs.sparkSession, in_shard, result, _SHARD_BYTES)(
-            as_bytes("given.text")
-        )
+        look_up = array_function(docs.sparkSession, in_shard, result, shard_bytes)
+        return look_up(as_bytes("given.text"))
 
     keyed = wrapped(docs, *document_key(F.col("doc_id"), F.xxhash64(as_bytes())))
     found = search(0)

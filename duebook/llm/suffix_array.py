@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from duebook.llm.support.arrays import accompanied, run_heads
+from duebook.llm.support.arrays import accompanied, bounds_of, run_heads
 
 
 class Matches(NamedTuple):
@@ -47,25 +47,33 @@ class SuffixArray:
         """Follow the suffixes of ``tokens`` that start at ``queries`` to their longest matches.
 
         Each step narrows every suffix's range by one more token, by binary search, and drops the
-        suffixes whose range has run empty. A negative token matches nothing and ends each text.
+        suffixes whose range has run empty. A negative token stands for one that the shard lacks,
+        and ends each text.
         """
-        low, high = np.zeros_like(queries), np.full_like(queries, len(self.order))
-        length = 0
+        # The ranges of single tokens follow from their counts.
+        starts = bounds_of(np.bincount(self.tokens))
+        queries = queries[tokens[queries] > 0]
+        length, low, high = 1, starts[tokens[queries]], starts[tokens[queries] + 1]
         while len(queries):
+            yield Matches(length, queries, low, high)
             wanted = tokens[queries + length]
             low = self._first_reaching(wanted, length, low, high)
-            high = self._first_reaching(wanted + 1, length, low, high)
-            found, length = low < high, length + 1
-            queries, low, high = queries[found], low[found], high[found]
-            yield Matches(length, queries, low, high)
+            found = np.flatnonzero(low < high)
+            found = found[self.tokens[self.order[low[found]] + length] == wanted[found]]
+            queries, low = queries[found], low[found]
+            high = self._first_reaching(wanted[found] + 1, length, low, high[found])
+            length += 1
 
     def _first_reaching(
         self, wanted: np.ndarray, place: int, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
-        low, high = low.copy(), high.copy()
-        while len(searching := np.flatnonzero(low < high)):
-            middle = (low[searching] + high[searching]) // 2
-            below = self.tokens[self.order[middle] + place] < wanted[searching]
-            low[searching[below]] = middle[below] + 1
-            high[searching[~below]] = middle[~below]
-        return low
+        """In each range, which isn't empty, the first suffix with at least that token there."""
+        answers, searching = low.copy(), np.arange(len(low))
+        while len(searching):
+            middle = (low + high) >> 1
+            below = self.tokens[self.order[middle] + place] < wanted
+            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+            answers[searching] = low
+            going = np.flatnonzero(low < high)
+            searching, wanted, low, high = searching[going], wanted[going], low[going], high[going]
+        return answers
