@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.support.fetching import fetch_documents
 from duebook.llm.support.skew import SaltedGroups
 from duebook.llm.support.tasks import array_function, shuffles_released
-from duebook.llm.support.texts import DOCUMENT_KEY, as_bytes, as_text, digest, document_key
+from duebook.llm.support.texts import as_bytes, as_text, digest, document_key
 from duebook.llm.tokenizer import BLOCK_BYTES, Tokenizer
 from duebook.schema import ddl
 from duebook.sources.files import FileSystem
@@ -68,11 +69,11 @@ def count_tokens(
     unknown = distinct.join(cache.read(tokenizer), "digest", "left_anti").select(*key)
     with shuffles_released(spark), temporary_table(unknown) as misses:
         if not misses.isEmpty():
-            wanted = texts.select(*key, "text").join(misses, DOCUMENT_KEY, "left_semi")
+            wanted = fetch_documents(texts.select(*key, "text"), misses)
             count = array_function(
                 spark, lambda block: tokenizer.encode(block).value_lengths(), "bigint", BLOCK_BYTES
             )
-            counted = wanted.dropDuplicates(DOCUMENT_KEY).withColumn("n_tokens", count("text"))
+            counted = wanted.withColumn("n_tokens", count("text"))
             cache.append(tokenizer, counted.withColumnRenamed("fingerprint", "digest"))
 
     counts = cache.read(tokenizer).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
