@@ -4,7 +4,8 @@ Each table hashes a vector to the signs of its products with a few random hyperp
 2002). Vectors that share a bucket are compared exactly, tile by tile, and a pair counts only in
 the first table where it meets. Tasks return counts and spanning trees, never pairs, and equal
 vectors are compared once. A cluster of near copies would fill a bucket in every table, so such
-buckets are merged and the cluster is compared once too.
+buckets are merged and the cluster is compared once too. Its core, the vectors within half the
+threshold's angle of its centre, are all linked by the triangle inequality and never meet.
 """
 
 import math
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.support.arrays import component_roots
@@ -30,6 +31,7 @@ THRESHOLD = 0.98
 
 _HASHED_AT_ONCE = 2048
 _CROWDED = 32
+_LINKS = "node binary, root binary, links bigint"
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,9 @@ class SignTables:
     def codes(self, vectors: pa.Array) -> pa.Array:
         """Each vector's bucket in each table."""
         codes = np.empty((len(vectors), self.tables), np.int64)
-        lengths = vectors.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).normal(size=(length, self.tables * self.bits))
-            alike = np.flatnonzero(lengths == length)
+        for alike in _by_length(vectors):
+            shape = len(vectors[alike[0]]), self.tables * self.bits
+            planes = np.random.default_rng(self.seed).normal(size=shape)
             for rows in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
                 signs = _unit_rows(vectors.take(rows)) @ planes > 0
                 codes[rows] = signs.reshape(len(rows), -1, self.bits) @ (1 << np.arange(self.bits))
@@ -124,6 +125,12 @@ def _digests(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(scope + vector.tobytes()) for vector, scope in pairs])
 
 
+def _by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """The rows of each length that occurs."""
+    lengths = vectors.value_lengths().to_numpy()
+    return (np.flatnonzero(lengths == length) for length in np.unique(lengths))
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, as the rows of a matrix and scaled to length 1."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -142,32 +149,65 @@ def _links(nodes: DataFrame, tables: SignTables, threshold: float, block_rows: i
     shared = materialize(buckets.join(buckets.agg(F.count("*").alias("size")).where("size > 1")))
 
     # Clusters are the buckets of a table 0, in which every other vector is alone.
-    clusters = materialize(_clusters(shared.where(F.col("size") > _CROWDED)))
+    clusters = materialize(_clusters(shared.where(F.col("size") > _CROWDED), coded, threshold))
     homes = clusters.selectExpr("node", "code AS cluster")
     apart = shared.join(homes, "node", "left").where(f"cluster IS NULL OR size <= {_CROWDED}")
-    members = clusters.unionByName(apart.withColumn("table", F.col("table") + 1).drop("cluster"))
+    coreless = {"table": F.col("table") + 1, "in_core": F.lit(False), "core_size": F.lit(0)}
+    others = apart.drop("cluster").withColumns(coreless)
     all_codes = F.array_prepend("codes", F.coalesce("cluster", F.xxhash64("node", F.lit("alone"))))
     vectors = coded.join(homes, "node", "left").withColumn("codes", all_codes)
+    members = others.union(clusters[others.columns]).join(vectors.drop("scope", "cluster"), "node")
 
-    # Small blocks spread a bucket over many tasks, and large ones keep down the copies of a vector.
-    blocks = F.ceil(F.greatest(F.sqrt(F.col("size") / _CROWDED), F.col("size") / block_rows))
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    seats = tiled(dealt.join(vectors.drop("scope", "cluster"), "node"), blocks)
     tile = ["code", "table", "low", "high", "scope"]
     compare = partial(_link_tiles, threshold=threshold)
-    return map_groups(seats, tile, compare, "node binary, root binary, links bigint", balanced=True)
+    compared = map_groups(_seats(members, block_rows), tile, compare, _LINKS, balanced=True)
+    implied = clusters.where("in_core").selectExpr("node", "centre", "core_rows - copies")
+    return compared.union(implied)
 
 
-def _clusters(crowded: DataFrame) -> DataFrame:
-    """Merge buckets that share members, wherever that leaves fewer pairs to compare."""
+def _clusters(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Merge buckets that share members, wherever that leaves fewer pairs, and mark their cores."""
     bucket = F.concat("scope", as_bytes(F.concat_ws(":", "table", "code")))
     connected = connected_components(crowded.select("node", bucket).toDF("src", "dst"))
-    nodes = crowded.groupBy("node", "scope").agg(F.sum("size").alias("meetings"))
-    groups = SaltedGroups(nodes.join(connected, "node"), ["component"], spread_by=["node"])
-    sizes = groups.agg(F.count("*").alias("size"), F.avg("meetings").alias("usual_meetings"))
-    return groups.join(sizes.where("size <= usual_meetings")).selectExpr(
-        "scope", "0 AS `table`", "xxhash64(component) AS code", "node", "size"
+    nodes = crowded.groupBy("node").agg(F.sum("size").alias("meetings")).join(connected, "node")
+    members = materialize(nodes.join(vectors.drop("codes"), "node"))
+
+    groups = SaltedGroups(members, ["component"], spread_by=["node"])
+    sizes = groups.agg(
+        F.count("*").alias("size"),
+        F.avg("meetings").alias("usual_meetings"),
+        F.max(F.struct("meetings", "node", "vector")).alias("most_met"),
     )
+    cosine = array_function(crowded.sparkSession, _cosines, "double")("vector", "most_met.vector")
+    in_core = cosine >= math.cos(math.acos(threshold) / 2) + 1e-9
+    merged = groups.join(sizes.where("size <= usual_meetings")).withColumn("in_core", in_core)
+    named = "0 AS `table`", "xxhash64(component) AS code", "most_met.node AS centre"
+    marked = materialize(merged.selectExpr("scope", *named, "node", "copies", "size", "in_core"))
+
+    groups = SaltedGroups(marked, ["centre"], spread_by=["node"])
+    core = "count_if(in_core) AS core_size", "sum(if(in_core, copies, 0)) AS core_rows"
+    return groups.join(groups.agg(*map(F.expr, core)))
+
+
+def _seats(members: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles in which every two members of a bucket meet once, unless both are in its core."""
+
+    def blocks(size: Column) -> Column:
+        # Small blocks spread a bucket over many tasks, and large ones spare copies of its vectors.
+        return F.ceil(F.greatest(F.sqrt(size / _CROWDED), size / block_rows))
+
+    rim, core = blocks(F.col("size") - F.col("core_size")), blocks(F.col("core_size"))
+    lot, in_core = F.xxhash64("node"), F.col("in_core")
+    block = F.when(in_core, rim + F.pmod(lot, core)).otherwise(F.pmod(lot, rim))
+    dealt = members.where(rim > 0).withColumn("block", block)
+    return tiled(dealt, F.when(in_core, rim).otherwise(rim + core))
+
+
+def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
+    cosines = np.empty(len(vectors))
+    for rows in _by_length(vectors):
+        cosines[rows] = np.vecdot(_unit_rows(vectors.take(rows)), _unit_rows(others.take(rows)))
+    return pa.array(cosines)
 
 
 def _link_tiles(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> Iterator[dict]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from duebook.llm import plans
+from duebook.llm import embedding_dedup, plans
 from duebook.llm.embedding_dedup import SignTables, link_embeddings
 from duebook.sources.local import local_table
 from tests.llm.corpora import with_clashing_columns
@@ -50,6 +50,23 @@ def test_tiled_buckets_count_each_pair_once(spark, embeddings, expected):
     assert_same_table(linked.toArrow(), expected)
 
 
+def test_the_core_of_a_tight_cluster_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    centre = np.eye(24)[0]
+    # The last vector is linked to the whole cluster but lies outside its core.
+    vectors = [*(centre + chance.normal(size=(5_000, 24)) * 1e-3), centre + 0.15 * np.eye(24)[1]]
+    seats, lay_out = [], embedding_dedup._seats
+
+    def counting(*arguments):
+        seats.append(lay_out(*arguments).count())
+        return lay_out(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_seats", counting)
+    linked = link_embeddings(local_table(spark, ((*row, 0) for row in enumerate(vectors)), COLUMNS))
+    assert rows_of(linked) == [(i, 5_000, 0, i == 0) for i in range(5_001)]
+    assert seats[0] < 6_000
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 2.0], 0),
