@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.support.tasks import array_function
@@ -11,15 +11,22 @@ from duebook.llm.support.texts import DOCUMENT_KEY
 _KEYS_PER_WORD = 4
 # 32 MB, which still spares half of the other texts when 100 million are wanted.
 _MOST_WORDS = 1 << 22
+_MOST_OVERFILL = 8
 
 
 def fetch_documents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each wanted document key. ``wanted`` is read three times.
 
-    A Bloom filter of bounded size holds most other rows back at the scan. The join decides, so a
-    full filter costs one shuffle of the texts and changes no result.
+    A Bloom filter of bounded size holds most other rows back at the scan. The join decides, so if
+    too many are wanted for the filter, all texts are shuffled once and the result is the same.
     """
-    words = min(wanted.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    words = wanted.count() // _KEYS_PER_WORD + 1
+    if words <= _MOST_OVERFILL * _MOST_WORDS:
+        rows = rows.where(_may_be_among(wanted, min(words, _MOST_WORDS)))
+    return rows.join(wanted, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
+
+
+def _may_be_among(wanted: DataFrame, words: int) -> Column:
     word = F.pmod(F.xxhash64("id"), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash(id, {probe}))" for probe in range(3)))
     filled = wanted.groupBy(word).agg(F.bit_or(bits)).toArrow()
@@ -29,6 +36,4 @@ def fetch_documents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     def look_up(places: pa.Array) -> pa.Array:
         return pa.array(bloom[places.to_numpy()])
 
-    stored = array_function(rows.sparkSession, look_up, "bigint")(word)
-    likely = rows.where(stored.bitwiseAND(bits) == bits)
-    return likely.join(wanted, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
+    return array_function(wanted.sparkSession, look_up, "bigint")(word).bitwiseAND(bits) == bits
