@@ -174,14 +174,15 @@ def _block(how_many: Column) -> Column:
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """A row for each ``pivot`` and each ``node`` in its buckets, the pivot included."""
-    facts = F.min("doc_id").alias("doc_id"), F.min("load").alias("load")
-    nodes = sketches.groupBy("node").agg(*facts, F.first("buckets").alias("buckets"))
+    nodes = sketches.groupBy("node")
     bucket = F.explode("buckets").alias("bucket")
-    buckets = SaltedGroups(nodes.select("node", "doc_id", "load", bucket), ["bucket"], ["node"])
+    placed = nodes.agg(F.first("buckets").alias("buckets")).select("node", bucket)
+    buckets = SaltedGroups(placed, ["bucket"], spread_by=["node"])
     shared = buckets.join(buckets.agg(F.count("*").alias("size")).where(F.col("size") > 1))
     meetings = F.sum("size").alias("meetings"), F.collect_list("bucket").alias("buckets")
+    facts = nodes.agg(F.min("doc_id").alias("doc_id"), F.min("load").alias("load"))
 
-    with temporary_table(shared.groupBy("node", "doc_id", "load").agg(*meetings)) as candidates:
+    with temporary_table(shared.groupBy("node").agg(*meetings).join(facts, "node")) as candidates:
         seated = candidates.select("node", "doc_id", "load", "meetings", bucket)
         buckets = SaltedGroups(seated, ["bucket"], spread_by=["node"])
         pivots = buckets.agg(F.max(F.struct("meetings", "node"))["node"].alias("pivot"))
