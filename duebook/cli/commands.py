@@ -15,7 +15,7 @@ from duebook.jobs.backfill import backfill
 from duebook.jobs.merge import merge_into_silver, relabel_merged
 from duebook.jobs.reports import REPORTS, Book
 from duebook.plans.catalog import all_plans
-from duebook.policy import LabelDefinition
+from duebook.policy import STANDARD_LABEL, LabelDefinition
 from duebook.sources import tables
 from duebook.sources.datamart import Datamart
 from duebook.sources.extract import read_extract
@@ -52,10 +52,13 @@ def _landing_mart(spark: SparkSession, args: Namespace) -> Datamart:
     return Datamart(spark, args.mart, args.compression)
 
 
+def _label_options(args: Namespace) -> dict[str, int]:
+    return {name: value for name in ("dpd", "mob") if (value := getattr(args, name)) is not None}
+
+
 def _label(spark: SparkSession, args: Namespace) -> LabelDefinition:
     """The options' definition, with the label store's own for what they leave open."""
-    given = {name: value for name in ("dpd", "mob") if (value := getattr(args, name)) is not None}
-    if len(given) == 2:
+    if len(given := _label_options(args)) == 2:
         return LabelDefinition(**given)
     return replace(layers.choose_definition(Datamart(spark, args.mart)), **given)
 
@@ -235,7 +238,9 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-labels", *_ARRIVING_ROWS, options.first_date, options.label)
 def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     """Label loan rows as they arrive."""
-    job = LabelAppender(spark, _stream_folder(args), args.start, _label(spark, args))
+    # The stream has a store of its own, which relabelling the datamart must not affect.
+    label = replace(STANDARD_LABEL, **_label_options(args))
+    job = LabelAppender(spark, _stream_folder(args), args.start, label)
     _follow(job, tables.LOAN_DAILY, args)
 
 

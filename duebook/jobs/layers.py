@@ -93,7 +93,9 @@ def choose_definition(
         held = staying | {wanted.name}
     if len(held) > 1:
         names = " and ".join(sorted(held))
-        raise MixedDefinitionsError(f"the label store would mix {names}; relabel it as a whole")
+        raise MixedDefinitionsError(
+            f"the label store would mix {names}; relabel all of it, naming both dpd and mob"
+        )
     return wanted or LabelDefinition.parse(*held)
 
 
