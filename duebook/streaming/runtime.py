@@ -5,12 +5,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duebook.operators.groups import SALTS
-
 # State is never evicted, so it is kept on the executors' disks rather than on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,10 +64,15 @@ class StreamingJob(ABC):
 
 
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Keep the first row of each key for good.
+    """Keep the first row of each key for good. The state holds each key once.
 
-    Streams don't thin out copies before they shuffle. A first stage does that per group of input
-    tasks, so that a flood of one key reaches the task that owns it as a few rows.
+    Streams don't thin out copies before they shuffle. So each Arrow batch is thinned out where it
+    is read, and a flood of one key reaches the task that owns it as one row in some ten thousand.
     """
-    salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    # Nested, so that it is shipped with the task and executors need not import this package.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

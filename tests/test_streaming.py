@@ -101,6 +101,19 @@ def test_a_change_counts_once_however_late_it_is_repeated(spark, tmp_path, folde
     assert rows_of(inbox.replay_last_batch()) == [(AUGUST, 2, 1, 1), (month(85), 1, 0, 0)]
 
 
+def test_a_flood_of_one_change_is_thinned_out_and_each_id_is_stored_once(spark, tmp_path, folder):
+    job = DailyChangeCounts(spark, folder)
+    inbox = Inbox(tmp_path, tables.LOAN_CHANGES, job)
+    flood = [change(number, "2023-08-01", loan_row()) for number in [1] * 3_000 + [2, 1, 3]]
+    write_table(inbox.folder / "flood.parquet", inbox.table, flood)
+    query = job.start(tables.stream(spark, str(inbox.folder), inbox.table))
+    query.awaitTermination()
+    operators = query.recentProgress[0].stateOperators
+    (state,) = (operator for operator in operators if operator.operatorName == "dedupe")
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+    assert rows_of(job.result(), "change_count") == [(3,)]
+
+
 def test_the_watchlist_alerts_only_on_news(spark, tmp_path, folder):
     job = Watchlist(spark, folder, DATES)
     inbox = Inbox(tmp_path, tables.LOAN_DAILY, job)
