@@ -76,8 +76,8 @@ class FileSystem:
 
     def publish(self, file: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
-        folder, _, name = file.rpartition("/")
-        draft = f"{folder}/_{name}.draft"
+        folder, slash, name = file.rpartition("/")
+        draft = f"{folder}{slash}_{name}.draft"
         with closing(self.hadoop.create(self.path(draft))) as stream:
             stream.write(content)
         self.rename(draft, file)
