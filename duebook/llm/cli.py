@@ -18,15 +18,20 @@ from duebook.llm import (
     toxicity,
 )
 from duebook.llm.preferences import format_preferences
+from duebook.llm.rule_ensemble import RuleEnsemble
 from duebook.llm.token_counts import CountCache, count_tokens
 from duebook.llm.tokenizer import STANDARD_FILE, Tokenizer
+from duebook.sources.files import FileSystem
 
 type Step = Callable[[DataFrame, Namespace], DataFrame]
 
 # An option's default, with None for one that is required, and its help.
 type Option = tuple[object, str]
 
-_LABELS: Option = None, "a table of doc_id and 0 or 1 in the column toxic or quality"
+_CLASSIFIER: dict[str, Option] = {
+    "labels": ("", "learn from this table of doc_id and 0 or 1 in the column toxic or quality"),
+    "model": ("", "a JSON file: created if --labels is given, and otherwise read"),
+}
 _TOKENIZER: Option = STANDARD_FILE, "a .json or .model vocabulary, as a path or in TOKENIZER_DIR"
 
 _COMMANDS: dict[str, tuple[Step, dict[str, Option]]] = {}
@@ -44,17 +49,32 @@ def _beside(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-@_command("toxicity", labels=_LABELS, threshold=(plans.TOXICITY_THRESHOLD, "drop from this score"))
+def _classifier[M: (toxicity.Lexicon, RuleEnsemble)](
+    kind: type[M], fit: Callable[[DataFrame, DataFrame], M], docs: DataFrame, args: Namespace
+) -> M:
+    """The model that the labels teach, stored if a file is named; without labels, the file's."""
+    files = FileSystem(docs.sparkSession, args.model)
+    if not args.labels:
+        return kind.from_json(files.read_bytes(args.model))
+    if args.model and files.exists(args.model):
+        raise FileExistsError(f"{args.model} exists; leave out --labels to use it")
+    model = fit(docs, _beside(docs, args.labels))
+    if args.model:
+        files.publish(args.model, model.to_json().encode())
+    return model
+
+
+@_command("toxicity", **_CLASSIFIER, threshold=(plans.TOXICITY_THRESHOLD, "drop from this score"))
 def _toxicity(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Learn a lexicon from labels, and drop the documents that it rejects."""
-    lexicon = toxicity.fit_lexicon(docs, _beside(docs, args.labels))
+    """Learn or read a lexicon, and drop the documents that it rejects."""
+    lexicon = _classifier(toxicity.Lexicon, toxicity.fit_lexicon, docs, args)
     return toxicity.drop_toxic(docs, lexicon, args.threshold)
 
 
-@_command("quality", labels=_LABELS)
+@_command("quality", **_CLASSIFIER)
 def _quality(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Learn quality rules from labels, print them, and add each document's score."""
-    print(rules := quality.fit_quality_rules(docs, _beside(docs, args.labels)))
+    """Learn or read quality rules, print them, and add each document's score."""
+    print(rules := _classifier(RuleEnsemble, quality.fit_quality_rules, docs, args))
     return quality.score_quality(docs, rules)
 
 
@@ -143,6 +163,8 @@ def parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its arguments are checked before Spark is started."""
     args = parser().parse_args(argv)
+    if "model" in args and not (args.labels or args.model):
+        parser().error(f"{args.command} needs --labels, --model or both")
     with session(f"duebook.llm {args.command}") as spark:
         result = args.step(spark.read.parquet(args.input), args)
         if args.step is _shard:

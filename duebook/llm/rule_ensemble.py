@@ -4,6 +4,7 @@ Shallow boosted trees propose the rules: the path to every node is one conjuncti
 A lasso logistic regression then keeps the few that matter.
 """
 
+import json
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -54,6 +55,24 @@ class RuleEnsemble:
         terms = (F.when(holds(rule, features), weight).otherwise(0) for rule, weight in self.rules)
         return probability(_balanced_sum([F.lit(self.intercept), *terms]))
 
+    def to_json(self) -> str:
+        """The ensemble with all digits of its numbers, so that it scores alike when read back."""
+        rules = [
+            {"weight": weight, "conditions": [condition._asdict() for condition in rule]}
+            for rule, weight in self.rules
+        ]
+        return json.dumps({"intercept": self.intercept, "rules": rules}, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str | bytes) -> "RuleEnsemble":
+        """The inverse of :meth:`to_json`."""
+        stored = json.loads(text)
+        rules = [
+            (tuple(Condition(**condition) for condition in rule["conditions"]), rule["weight"])
+            for rule in stored["rules"]
+        ]
+        return cls(stored["intercept"], rules)
+
     def __str__(self) -> str:
         lines = (f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in self.rules)
         return "\n".join([f"{self.intercept:+.3f}", *lines])

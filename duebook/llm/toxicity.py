@@ -5,6 +5,7 @@ doesn't count. The weights of the rest are summed and set against the length of
 one rude word doesn't condemn a book. A lexicon can be written by hand or learned from labels.
 """
 
+import json
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -74,6 +75,16 @@ class Lexicon:
     exceptions: Sequence[str] = HARMLESS_PHRASES
     bias: float = -3.0
 
+    def to_json(self) -> str:
+        """The lexicon in a form that can be reviewed, edited and read back."""
+        fields = {"weights": dict(self.weights), "exceptions": self.exceptions, "bias": self.bias}
+        return json.dumps(fields, ensure_ascii=False, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str | bytes) -> "Lexicon":
+        """The inverse of :meth:`to_json`. Only ``weights`` must be given."""
+        return cls(**json.loads(text))
+
 
 class _Matcher:
     """One automaton for all terms and exceptions, so a text is read once."""

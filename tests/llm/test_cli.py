@@ -4,6 +4,7 @@ import pytest
 
 from duebook.llm.cli import main
 from duebook.sources.local import local_table
+from duebook.sources.tables import table_path
 from tests.llm.corpora import documents, library_ids, prose
 from tests.support.checks import rows_of
 
@@ -48,6 +49,26 @@ def test_from_documents_to_shards_and_sequences(spark, tmp_path, run, store):
     assert rows_of(sequences, "input_ids") == [([*ids[0], 50256, *ids[1], 50256],)]
 
 
+@pytest.mark.parametrize("command", ["toxicity", "quality"])
+def test_a_stored_model_decides_like_the_fitted_one(spark, sample_dir, tmp_path, run, command):
+    line = f"{command} --input {table_path(sample_dir, 'documents')} --model {tmp_path}/model.json"
+    learning = f"{line} --labels {table_path(sample_dir, 'labels')}"
+    fitted, again = run(learning), str(tmp_path / "again")
+    main([*line.split(), "--output", again])
+    assert rows_of(spark.read.parquet(again)) == rows_of(fitted)
+    with pytest.raises(FileExistsError):
+        run(learning)
+
+
+def test_a_hand_written_lexicon_needs_no_labels(tmp_path, run, store):
+    # The insult is made up for the test.
+    store("docs", [(1, "you d0lt"), (2, "good day")], doc_id="bigint", text="string")
+    (tmp_path / "lexicon.json").write_text('{"weights": {"dolt": 5}}')
+    assert rows_of(run("toxicity --input @docs --model @lexicon.json"), "doc_id") == [(2,)]
+    with pytest.raises(SystemExit):
+        run("toxicity --input @docs")
+
+
 def test_vectors_and_conversations(run, store):
     store("vectors", [(1, [1.0, 0.0]), (2, [1.0, 0.3])], vec_id="int", embedding="array<float>")
     assert run("embedding-dedup --input @vectors --threshold 0.9").where("kept").count() == 1
