@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, pairwise
 
 import numpy as np
@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.support.arrays import bounds_of, run_bounds, run_heads
+from duebook.llm.support.skew import SaltedGroups
 from duebook.llm.support.tasks import map_batches
 from duebook.llm.support.texts import as_text
 from duebook.llm.tokenizer import Tokenizer
 from duebook.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
+_STRETCH = ["conv_id", "stretch"]
 _BLOCK_BYTES = 2 << 20
 _BYTES_PER_TURN = 64
+_SPLITTERS_PER_SEGMENT = 4
+_MOST_SPLITTERS = 64
+_SPLITTER_BYTES = 16 << 20
 _RESULT = (
     "segment int, status string, prompt_turns bigint, "
     "prompt string, chosen string, rejected string, prompt_ids array<int>, "
@@ -72,18 +77,22 @@ def format_preferences(
     count once, a null text is empty, and a null role is the template's ``missing_role``. Rows
     without a conv_id belong to no conversation and are ignored, as are other columns.
 
-    Nothing is truncated. A pair of more than ``segment_bytes`` is cut by turn number, which its
-    sides must use alike, into rows that give the whole when joined in the order of ``segment``.
+    Nothing is truncated. A pair of more than ``segment_bytes`` is cut between turns, which its
+    sides must number alike, into rows that give the whole when joined in the order of ``segment``.
+    Only a row that holds a single turn can be larger than that.
     """
     role = as_text(F.coalesce("role", F.lit(template.missing_role))).alias("role")
     said = F.struct(role, as_text().alias("text")).alias("said")
+    number = F.col("turn").cast("bigint")
+    # The order of this struct is the order of the turns.
+    turn = F.struct(number.isNull().alias("unnumbered"), number.alias("number"), said)
     first, second = (
-        rows.select("conv_id", F.col("turn").cast("bigint"), said, F.lit(side).alias("side"))
+        rows.select("conv_id", turn.alias("turn"), F.lit(side).alias("side"))
         for side, rows in zip(_SIDES, (chosen, rejected), strict=True)
     )
     segments = _segments(first.union(second).where("conv_id IS NOT NULL"), segment_bytes)
     forks = _forks(segments, template.trained_role)
-    split = segments.join(forks, ["conv_id", "stretch"]).withColumns(
+    split = segments.join(forks, _STRETCH).withColumns(
         {
             "size": F.octet_length(F.concat_ws("", "chosen.text", "rejected.text")),
             "prompt": F.slice("chosen", 1, F.col("common")),
@@ -95,21 +104,48 @@ def format_preferences(
 
 
 def _segments(turns: DataFrame, segment_bytes: int) -> DataFrame:
-    """Each side's turns in order, per conversation and ``stretch`` of turn numbers."""
-    size = F.sum(F.octet_length("said.text") + _BYTES_PER_TURN).alias("size")
-    turn = F.col("turn").cast("double")
-    width = (F.max(turn) - F.min(turn) + 1) * segment_bytes / size
-    extents = turns.groupBy("conv_id").agg(size, F.min(turn).alias("first"), width.alias("width"))
-    overlong = materialize(extents.where(F.col("size") > segment_bytes).drop("size"))
-    numbered = F.coalesce(F.floor((turn - F.col("first")) / F.col("width")), F.lit(2**62))
-    stretch = F.when(F.col("width").isNull(), 0).otherwise(numbered).alias("stretch")
+    """Each side's turns in order, per conversation and ``stretch``.
+
+    A conversation starts as one stretch, and those that are too large are split until none is. A
+    stretch is named by the part that it fell into at each split, so names sort like the turns.
+    """
+    settled, turns = [], turns.withColumn("stretch", F.array().cast("array<int>"))
+    while True:
+        stretches = SaltedGroups(turns, _STRETCH, spread_by=["turn"])
+        overfull = materialize(_overfull(stretches, segment_bytes))
+        if overfull.isEmpty():
+            break
+        settled.append(stretches.join(overfull, "left_anti"))
+        turns = materialize(_split(stretches, overfull))
 
     def said_by(side: str) -> Column:
-        own = F.when(F.col("side") == side, F.struct(turn.isNull(), "turn", "said"))
+        own = F.when(F.col("side") == side, F.col("turn"))
         return F.sort_array(F.collect_set(own))["said"].alias(side)
 
-    placed = turns.join(overlong, "conv_id", "left")
-    return placed.groupBy("conv_id", stretch).agg(*map(said_by, _SIDES))
+    placed = reduce(DataFrame.unionByName, settled, turns)
+    return placed.groupBy(*_STRETCH).agg(*map(said_by, _SIDES))
+
+
+def _overfull(stretches: SaltedGroups, segment_bytes: int) -> DataFrame:
+    """The stretches of several turns that are too large, and how many ``draws`` will split each."""
+    size, lot = F.octet_length("turn.said.text") + _BYTES_PER_TURN, F.xxhash64("turn")
+    needed = _SPLITTERS_PER_SEGMENT * F.sum(size) / segment_bytes
+    draws = F.ceil(F.least(needed, _SPLITTER_BYTES / F.avg(size), F.lit(_MOST_SPLITTERS)))
+    is_overfull = (F.sum(size) > segment_bytes) & (F.min(lot) < F.max(lot))
+    return stretches.agg(F.when(is_overfull, draws).alias("draws")).where("draws IS NOT NULL")
+
+
+def _split(stretches: SaltedGroups, overfull: DataFrame) -> DataFrame:
+    """The turns of the overfull stretches, in new ones that start at turns drawn by hash."""
+    lot = F.xxhash64("turn", "stretch")
+    lanes = stretches.join(overfull).groupBy(*_STRETCH, F.pmod(lot, "draws"))
+    drawn = lanes.agg(F.min_by("turn", lot).alias("splitter"), F.max("turn").alias("last"))
+    # Cutting off its last turn shrinks a stretch even if only the first was drawn.
+    listed = F.array_append(F.collect_list("splitter"), F.max("last")).alias("splitters")
+    splitters = materialize(drawn.groupBy(*_STRETCH).agg(listed).join(overfull, _STRETCH))
+    part = F.size(F.filter("splitters", lambda splitter: splitter <= F.col("turn")))
+    stretch = F.array_append("stretch", part).alias("stretch")
+    return stretches.join(splitters).select("conv_id", "turn", "side", stretch)
 
 
 def _forks(segments: DataFrame, trained_role: str) -> DataFrame:

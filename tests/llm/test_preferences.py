@@ -84,9 +84,7 @@ def test_ids_and_masks_give_back_the_conversations(pairs):
             assert len(mask) == len(ids) and decoded(compress(ids, mask)) == "".join(answers)
 
 
-def test_the_segments_of_overlong_pairs_add_up_to_the_whole(spark, pairs):
-    rows = segments(spark, turns_of(0), turns_of(1), segment_bytes=200)
-    assert len(rows) > 600
+def assert_adding_up(rows, pairs):
     for conv_id, pair in pairs.items():
         parts = [row for row in rows if row.conv_id == conv_id]
         assert [part[1:4] for part in parts] == [(n, *pair[2:4]) for n in range(len(parts))]
@@ -94,6 +92,27 @@ def test_the_segments_of_overlong_pairs_add_up_to_the_whole(spark, pairs):
             assert [unit for part in parts for unit in part[column]] == list(pair[column])
 
 
+def test_the_segments_of_overlong_pairs_add_up_to_the_whole(spark, pairs):
+    rows = segments(spark, turns_of(0), turns_of(1), segment_bytes=200)
+    assert len(rows) > 600
+    assert_adding_up(rows, pairs)
+
+
+def test_segments_are_bounded_and_repeatable_however_turns_are_numbered(spark):
+    numberings = [[7] * 400, [None] * 400, [0] * 200 + [1] * 200, [*range(399), 2**63 - 1]]
+    chosen = [
+        (conv_id, turn, "assistant", f"{'the same opening ' * 4}{n:03} {prose(n, 5)}")
+        for conv_id, numbers in enumerate(numberings)
+        for n, turn in enumerate(numbers)
+    ]
+    rejected = [row for n, row in enumerate(chosen) if n % 400 != 250] + chosen[:1] * 500
+    rows = segments(spark, chosen, rejected, segment_bytes=10_000)
+    assert max(len(row.prompt + row.chosen + row.rejected) for row in rows) <= 10_000
+    assert {(row.status, row.prompt_turns) for row in rows} == {("ok", 250)}
+    assert_adding_up(rows, formatted(spark, chosen, rejected))
+    assert segments(spark, chosen[::-1], rejected[::-1], segment_bytes=10_000) == rows
+
+
 def test_a_message_cannot_forge_markers(pairs):
     assert [i for i in pairs[7].rejected_ids if i >= END_OF_TEXT_ID] == [START_ID, END_ID]
 
