@@ -18,7 +18,7 @@ from duebook.llm.tokenizer import Tokenizer
 from duebook.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
-_STRETCH = ["conv_id", "stretch"]
+_STRETCH = ["conv_id", "path"]
 _BLOCK_BYTES = 2 << 20
 _BYTES_PER_TURN = 64
 _SPLITTERS_PER_SEGMENT = 4
@@ -92,8 +92,9 @@ def format_preferences(
     )
     segments = _segments(first.union(second).where("conv_id IS NOT NULL"), segment_bytes)
     forks = _forks(segments, template.trained_role)
-    split = segments.join(forks, _STRETCH).withColumns(
+    split = segments.join(forks, "stretch").withColumns(
         {
+            "conv_id": F.col("stretch.conv_id"),
             "size": F.octet_length(F.concat_ws("", "chosen.text", "rejected.text")),
             "prompt": F.slice("chosen", 1, F.col("common")),
             **{side: F.slice(side, F.col("common") + 1, F.size(side)) for side in _SIDES},
@@ -104,12 +105,12 @@ def format_preferences(
 
 
 def _segments(turns: DataFrame, segment_bytes: int) -> DataFrame:
-    """Each side's turns in order, per conversation and ``stretch``.
+    """Each side's turns in order, per ``stretch`` of a conversation.
 
     A conversation starts as one stretch, and those that are too large are split until none is. A
-    stretch is named by the part that it fell into at each split, so names sort like the turns.
+    stretch's ``path`` lists the part that it fell into at each split, so paths sort like the turns.
     """
-    settled, turns = [], turns.withColumn("stretch", F.array().cast("array<int>"))
+    settled, turns = [], turns.withColumn("path", F.array().cast("array<int>"))
     while True:
         stretches = SaltedGroups(turns, _STRETCH, spread_by=["turn"])
         overfull = materialize(_overfull(stretches, segment_bytes))
@@ -123,7 +124,8 @@ def _segments(turns: DataFrame, segment_bytes: int) -> DataFrame:
         return F.sort_array(F.collect_set(own))["said"].alias(side)
 
     placed = reduce(DataFrame.unionByName, settled, turns)
-    return placed.groupBy(*_STRETCH).agg(*map(said_by, _SIDES))
+    # Spark would drop a constant path from separate keys, and then shuffle again to join on them.
+    return placed.groupBy(F.struct(*_STRETCH).alias("stretch")).agg(*map(said_by, _SIDES))
 
 
 def _overfull(stretches: SaltedGroups, segment_bytes: int) -> DataFrame:
@@ -137,15 +139,15 @@ def _overfull(stretches: SaltedGroups, segment_bytes: int) -> DataFrame:
 
 def _split(stretches: SaltedGroups, overfull: DataFrame) -> DataFrame:
     """The turns of the overfull stretches, in new ones that start at turns drawn by hash."""
-    lot = F.xxhash64("turn", "stretch")
+    lot = F.xxhash64("turn", "path")
     lanes = stretches.join(overfull).groupBy(*_STRETCH, F.pmod(lot, "draws"))
     drawn = lanes.agg(F.min_by("turn", lot).alias("splitter"), F.max("turn").alias("last"))
     # Cutting off its last turn shrinks a stretch even if only the first was drawn.
     listed = F.array_append(F.collect_list("splitter"), F.max("last")).alias("splitters")
     splitters = materialize(drawn.groupBy(*_STRETCH).agg(listed).join(overfull, _STRETCH))
     part = F.size(F.filter("splitters", lambda splitter: splitter <= F.col("turn")))
-    stretch = F.array_append("stretch", part).alias("stretch")
-    return stretches.join(splitters).select("conv_id", "turn", "side", stretch)
+    path = F.array_append("path", part).alias("path")
+    return stretches.join(splitters).select("conv_id", "turn", "side", path)
 
 
 def _forks(segments: DataFrame, trained_role: str) -> DataFrame:
@@ -155,7 +157,7 @@ def _forks(segments: DataFrame, trained_role: str) -> DataFrame:
     for side in _SIDES:
         from_end = F.nullifzero(F.array_position(F.reverse(F.col(side)["role"]), trained_role))
         facts |= {side: F.size(side), f"{side}_answer": F.size(side) - from_end}
-    outlines = segments.withColumns(facts)
+    outlines = segments.withColumns({"conv_id": F.col("stretch.conv_id"), **facts})
 
     # From here on a stretch is a few numbers.
     pair = Window.partitionBy("conv_id")
@@ -177,7 +179,6 @@ def _forks(segments: DataFrame, trained_role: str) -> DataFrame:
         .otherwise("ok")
     )
     return outlines.withColumn("common", F.when(has_forked, 0).otherwise(F.col("agreeing"))).select(
-        "conv_id",
         "stretch",
         common.cast("int"),
         (F.row_number().over(in_order) - 1).alias("segment"),
