@@ -1,7 +1,9 @@
 """Undo the spellings by which abuse slips past a word list."""
 
+import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -40,6 +42,10 @@ _GAP, _LETTER, _DIGIT, _SIGN = range(4)
 # Beyond this there are only ideographs, tags and private use.
 _ALPHABETS_END = 0x20000
 
+# Folding takes thirty bytes per character, so a long text is folded piece by piece.
+_PIECE_CHARACTERS = 1 << 16
+_WHITE_SPACE = re.compile(r"\s")
+
 
 @cache
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,6 +77,21 @@ def readings(text: str) -> list[str]:
     so are signs inside it and a leading $. If a 1 is among them there are two readings of the same
     length, with i and with l.
     """
+    pieces = [_read_piece(piece) for piece in _pieces(text)]
+    choices = (0, -1)[: max(map(len, pieces))]
+    return [" " + "".join(variants[choice][1:] for variants in pieces) for choice in choices]
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """The text cut at white space, across which no character affects another's reading."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + _PIECE_CHARACTERS):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
+def _read_piece(text: str) -> list[str]:
     plain, kind_of, meant = _tables()
     points = np.frombuffer(unicodedata.normalize("NFKC", f" {text} ").encode("utf-32-le"), "<u4")
     folded = plain[points]

@@ -5,9 +5,11 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duebook.llm import plans
+from duebook.llm import folding, plans
 from duebook.llm.folding import readings
 from duebook.llm.quality import fit_quality_rules, score_quality
 from duebook.llm.rule_ensemble import fit_rules, holds
@@ -20,6 +22,7 @@ from tests.llm.corpora import assert_carried, documents, odd_documents, prose, w
 from tests.support.checks import in_order, rows_of
 
 CLASSIFIERS = [(plans.quality_scores, "quality", 2, 4), (plans.toxicity_scores, "toxic", 0, 5)]
+CHARACTERS = st.sampled_from("al1$@!. \n\x85\xa0\u0301\u200b\u3000") | st.characters(codec="utf-8")
 
 
 def labels_table(spark, rows, column):
@@ -141,6 +144,15 @@ def test_folding(text, expected):
     assert readings(text) == expected
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.text(CHARACTERS))
+def test_folding_piece_by_piece_gives_the_readings_of_the_whole(text):
+    whole = readings(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folding, "_PIECE_CHARACTERS", 0)
+        assert readings(text) == whole
+
+
 def test_a_hand_written_lexicon(spark):
     lexicon = Lexicon({"dolt": 4, "Snake": 2, "nitwit*": 1, "get lost": 3}, ["snake oil"], bias=-3)
     cases = {
