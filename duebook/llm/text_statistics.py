@@ -23,7 +23,7 @@ _CLASSES = {
     "symbol": b"#$%&*+/<=>@[\\]^_`{|}~",
     "continuation": bytes(range(0x80, 0xC0)),
 }
-_CLASS_OF = np.full(256, list(_CLASSES).index("symbol"))
+_CLASS_OF = np.full(256, list(_CLASSES).index("symbol"), np.uint8)
 for _number, _members in enumerate(_CLASSES.values()):
     _CLASS_OF[list(_members)] = _number
 
@@ -71,7 +71,8 @@ def _tally(owners: np.ndarray, values: np.ndarray, texts: int) -> tuple[np.ndarr
 
 def _of_characters(texts: pa.Array) -> dict[str, np.ndarray]:
     data, bounds = flat(texts)
-    cells = owners_of(np.diff(bounds)) * len(_CLASSES) + _CLASS_OF[data]
+    cells = np.repeat(np.arange(len(texts)) * len(_CLASSES), np.diff(bounds))
+    cells += _CLASS_OF[data]
     table = np.bincount(cells, minlength=len(texts) * len(_CLASSES)).reshape(len(texts), -1)
     counts = dict(zip(_CLASSES, table.T, strict=True))
     characters = np.diff(bounds) - counts.pop("continuation")
