@@ -4,11 +4,16 @@ Each task cuts its documents into shards of a few megabytes, builds a suffix arr
 words, and binary-searches every suffix of every benchmark item in it. That gives each suffix's
 longest verbatim match and all the places where it occurs. The corpus stays where it is; the
 benchmark goes to the tasks, in blocks of bounded size if it is large.
+
+Following all suffixes of a long quotation to its end would cost the square of its length. So each
+is followed for 64 words, and a longer match is put together exactly from these overlapping pieces.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.suffix_array import SuffixArray
-from duebook.llm.support.arrays import bounds_of, owners_of, ranges, run_heads
+from duebook.llm.suffix_automaton import SuffixAutomaton
+from duebook.llm.support.arrays import bounds_of, owners_of, ranges, run_bounds, run_heads
 from duebook.llm.support.rows import unwrapped, wrapped
 from duebook.llm.support.tasks import array_function
 from duebook.llm.support.texts import DOCUMENT_KEY, Words, as_bytes, document_key
@@ -28,6 +34,7 @@ BENCHMARK_BLOCK_BYTES = 16 << 20
 
 _LEAST_SHARD_BYTES = 4 << 20
 _BYTES_PER_ID = 16
+_PIECE_WORDS = 64
 
 
 def find_benchmark_matches(
@@ -35,6 +42,7 @@ def find_benchmark_matches(
     benchmark: DataFrame,
     window: int = WINDOW,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    piece_words: int = _PIECE_WORDS,
 ) -> DataFrame:
     """Add ``n_words``, ``matches`` and ``n_hit``, the number of words inside any match.
 
@@ -45,8 +53,9 @@ def find_benchmark_matches(
     item holds the run twice, the first counts. Matches are listed in order.
 
     Null and empty texts have no words and match nothing, on either side. Repeated items count
-    once, and an item without an id matches like any other. The corpus is read once for each
-    ``block_bytes`` of the benchmark, which has no effect on the result.
+    once, an item without an id matches like any other, and a match may be of any length. The
+    corpus is read once for each ``block_bytes`` of the benchmark, and long matches are found in
+    pieces of ``piece_words``. Neither has an effect on the result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -60,7 +69,7 @@ def find_benchmark_matches(
 
     def search(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        in_shard = partial(_search_shard, items=_Items.of(chosen.toArrow(), window))
+        in_shard = partial(_search_shard, items=_Items.of(chosen.toArrow(), window, piece_words))
         result = f"struct<n_words: bigint, matches: array<{match}>>"
         look_up = array_function(docs.sparkSession, in_shard, result, shard_bytes)
         return look_up(as_bytes("given.text"))
@@ -112,16 +121,22 @@ def _words_covered(matches: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Items:
-    """A block of the benchmark. ``needed`` is the shortest match that counts for each item."""
+    """A block of the benchmark.
+
+    ``needed`` is the shortest match that counts for each item, and ``depth`` the longest search.
+    """
 
     ids: pa.Array
     words: Words
     needed: np.ndarray
+    depth: int
 
     @classmethod
-    def of(cls, table: pa.Table, window: int) -> "_Items":
+    def of(cls, table: pa.Table, window: int, piece_words: int) -> "_Items":
         words = Words.of(table["text"].combine_chunks())
-        return cls(table["item_id"].combine_chunks(), words, np.clip(words.counts, 1, window))
+        needed = np.clip(words.counts, 1, window)
+        depth = min(max(window, piece_words), words.counts.max(initial=0))
+        return cls(table["item_id"].combine_chunks(), words, needed, depth)
 
 
 def _terminated(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +147,10 @@ def _terminated(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarr
 def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
     words = Words.of(texts)
     tokens, bounds = _terminated(words.ids + 1, words.bounds, 0)
-    index = SuffixArray(tokens, depth=items.words.counts.max(initial=0))
+    index = SuffixArray(tokens, items.depth)
     translated = pc.index_in(items.words.vocabulary, words.vocabulary).fill_null(-2).to_numpy() + 1
-    item, position, length, item_start = _longest_matches(index, items, translated)
+    pieces = _longest_matches(index, items, translated)
+    item, position, length, item_start = _join_pieces(pieces, tokens, items, translated).T
 
     # A match that ends no later than the one before it is only that one's tail.
     order = np.lexsort((position, item))
@@ -150,10 +166,8 @@ def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
     return pa.StructArray.from_arrays([words.counts, listed], ["n_words", "matches"])
 
 
-def _longest_matches(
-    index: SuffixArray, items: _Items, translated: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """For each item and shard position that match: the longest match, and where in the item."""
+def _longest_matches(index: SuffixArray, items: _Items, translated: np.ndarray) -> np.ndarray:
+    """Rows of item, shard position, their longest match up to the depth, and where in the item."""
     tokens, bounds = _terminated(translated[items.words.ids], items.words.bounds, -1)
     item_of, slots = owners_of(np.diff(bounds)), len(index.order)
 
@@ -163,7 +177,8 @@ def _longest_matches(
     for length, queries, low, high in index.search(tokens, ranges(bounds[:-1], items.words.counts)):
         counting = length >= items.needed[item_of[queries]]
         queries, low, sizes = queries[counting], low[counting], (high - low)[counting]
-        spans.append(latest[queries[latest[queries, 1] > sizes]])
+        shrunk = latest[queries[latest[queries, 1] > sizes]]
+        spans.append(shrunk[np.unique(shrunk[:, 0], return_index=True)[1]])
         keys = item_of[queries] * slots + low
         latest[queries] = np.column_stack((keys, sizes, np.full_like(keys, length), queries))
     keys, sizes, lengths, queries = np.concatenate([*spans, latest[latest[:, 1] > 0]]).T
@@ -185,4 +200,29 @@ def _longest_matches(
 
     item, slot = np.divmod(occurrences, slots)
     length, from_end = np.divmod(best, max(len(tokens), 1))
-    return item, index.order[slot], length, len(tokens) - 1 - from_end - bounds[item]
+    item_start = len(tokens) - 1 - from_end - bounds[item]
+    return np.column_stack((item, index.order[slot], length, item_start))
+
+
+def _join_pieces(
+    found: np.ndarray, tokens: np.ndarray, items: _Items, translated: np.ndarray
+) -> np.ndarray:
+    """The rows of :func:`_longest_matches`, with whole matches for those that the depth cut off."""
+    cut_off = (found[:, 2] == items.depth) & (items.words.counts[found[:, 0]] > items.depth)
+    pieces = found[cut_off]
+    item, position, _, item_start = pieces[np.lexsort((pieces[:, 1], pieces[:, 0]))].T
+    heads = run_heads(item, position - np.arange(len(pieces)))
+    length = np.diff(run_bounds(heads)) + items.depth - 1
+    runs = np.column_stack((item[heads], position[heads], length, item_start[heads]))
+
+    # A run of pieces is one match, unless they jump about in an item that repeats itself.
+    tangled = np.zeros(len(runs), bool)
+    tangled[np.cumsum(heads)[run_heads(item_start - position) & ~heads] - 1] = True
+    traced = []
+    for number, its_runs in groupby(runs[tangled].tolist(), itemgetter(0)):
+        ids = items.words.ids[slice(*items.words.bounds[number : number + 2])]
+        automaton = SuffixAutomaton(translated[ids].tolist())
+        for _, start, size, _ in its_runs:
+            matches = automaton.maximal_matches(tokens[start : start + size].tolist())
+            traced += [(number, start + skip, *rest) for skip, *rest in matches]
+    return np.vstack((found[~cut_off], runs[~tangled], np.array(traced, np.int64).reshape(-1, 4)))

@@ -26,6 +26,7 @@ class SuffixArray:
 
     def __init__(self, tokens: np.ndarray, depth: int):
         self.tokens = tokens
+        self.depth = depth
         size, bits = len(tokens), max(1, int(tokens.max()).bit_length())
         width = 63 // bits
         padded = np.append(tokens, np.zeros(width, np.int64))
@@ -47,8 +48,8 @@ class SuffixArray:
         """Follow the suffixes of ``tokens`` that start at ``queries`` to their longest matches.
 
         Each step narrows every suffix's range by one more token, by binary search, and drops the
-        suffixes whose range has run empty. A negative token stands for one that the shard lacks,
-        and ends each text.
+        suffixes whose range has run empty. The last step reaches ``depth``. A negative token
+        stands for one that the shard lacks, and ends each text.
         """
         # The ranges of single tokens follow from their counts.
         starts = bounds_of(np.bincount(self.tokens))
@@ -56,6 +57,8 @@ class SuffixArray:
         length, low, high = 1, starts[tokens[queries]], starts[tokens[queries] + 1]
         while len(queries):
             yield Matches(length, queries, low, high)
+            if length == self.depth:
+                return
             wanted = tokens[queries + length]
             low = self._first_reaching(wanted, length, low, high)
             found = np.flatnonzero(low < high)

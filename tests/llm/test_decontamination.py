@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from duebook.llm import plans
 from duebook.llm.decontamination import drop_contaminated, find_benchmark_matches, leaked_items
 from duebook.llm.suffix_array import SuffixArray
+from duebook.llm.suffix_automaton import SuffixAutomaton
 from duebook.sources.local import local_table
 from duebook.sources.tables import table_path
 from tests.llm.corpora import assert_carried, documents, odd_documents, prose, with_clashing_columns
@@ -51,6 +52,20 @@ def test_suffixes_are_sorted(tokens):
     assert list(order) == sorted(range(len(tokens)), key=lambda start: tokens[start:])
 
 
+@settings(deadline=None)
+@given(st.text("ab", max_size=40), st.text("abc", max_size=40))
+def test_the_automaton_finds_the_maximal_substrings(string, text):
+    expected = [
+        (start, end - start, string.index(text[start:end]))
+        for start in range(len(text))
+        for end in range(start + 1, len(text) + 1)
+        if text[start:end] in string
+        and (start == 0 or text[start - 1 : end] not in string)
+        and (end == len(text) or text[start : end + 1] not in string)
+    ]
+    assert list(SuffixAutomaton(string.encode()).maximal_matches(text.encode())) == expected
+
+
 def test_the_plan_agrees_with_its_statement(spark, sample_dir):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
@@ -60,8 +75,9 @@ def test_the_plan_agrees_with_its_statement(spark, sample_dir):
     assert_same_table(plans.benchmark_overlap(spark, sample_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("piece_words", [1, 3, 5, 64])
 @pytest.mark.parametrize(("window", "block_bytes"), [(1, 10**6), (4, 10**6), (6, 150)])
-def test_random_texts_over_few_words(spark, window, block_bytes):
+def test_random_texts_over_few_words(spark, window, block_bytes, piece_words):
     chance = random.Random(window)
 
     def babble(most):
@@ -70,7 +86,7 @@ def test_random_texts_over_few_words(spark, window, block_bytes):
     texts = [babble(60) for _ in range(40)] + ["a " * 50, "É É É"]
     items = [babble(16) for _ in range(12)] + ["a " * 12, "...", "b é"]
     docs, tests = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
-    result = sorted(find_benchmark_matches(docs, tests, window, block_bytes).collect())
+    result = sorted(find_benchmark_matches(docs, tests, window, block_bytes, piece_words).collect())
     assert [(row.n_words, list(map(tuple, row.matches)), row.n_hit) for row in result] == [
         by_comparing(text, items, window) for text in texts
     ]
@@ -99,6 +115,24 @@ def test_odd_rows_on_both_sides(spark):
     assert rows_of(kept, "doc_id", "text") == expected
 
 
+def test_very_long_items_are_matched_whole(spark):
+    book, verse = prose("book", 60_000).split(), prose("verse", 100)
+    song = f"{verse} first {verse} second {verse} third"
+    items = [" ".join(book), "la " * 30_000, song]
+    texts = [f"see {items[0]}", " ".join(book[70:5_000] + book[9_000:]), "la " * 30_002]
+    texts += [song, f"{verse} second {verse} first"]
+    searched = find_benchmark_matches(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    )
+    assert [list(map(tuple, row.matches)) for row in sorted(searched.collect())] == [
+        [(1, 60_000, 0, 0)],
+        [(0, 4_930, 0, 70), (4_930, 51_000, 0, 9_000)],
+        [(start, 30_000, 1, 0) for start in range(3)],
+        [(0, 303, 2, 0)],
+        [(0, 201, 2, 101), (101, 101, 2, 0)],
+    ]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
