@@ -3,11 +3,12 @@
 import re
 import sys
 import unicodedata
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 
+from duebook.llm.support.texts import pieces
+
 # Cyrillic and Greek letters that look like Latin ones, by the letter that they pass for.
 HOMOGLYPHS = {
     "a": "аАαΑ",
@@ -42,7 +43,8 @@ _GAP, _LETTER, _DIGIT, _SIGN = range(4)
 # Beyond this there are only ideographs, tags and private use.
 _ALPHABETS_END = 0x20000
 
-# Folding takes thirty bytes per character, so a long text is folded piece by piece.
+# Folding takes thirty bytes per character, so a long text is folded piece by piece. No character
+# affects another's reading across white space.
 _PIECE_CHARACTERS = 1 << 16
 _WHITE_SPACE = re.compile(r"\s")
 
@@ -77,23 +79,33 @@ def readings(text: str) -> list[str]:
     so are signs inside it and a leading $. If a 1 is among them there are two readings of the same
     length, with i and with l.
     """
-    pieces = [_read_piece(piece) for piece in _pieces(text)]
-    choices = (0, -1)[: max(map(len, pieces))]
-    return [" " + "".join(variants[choice][1:] for variants in pieces) for choice in choices]
+    read = [_read_piece(piece) for piece in pieces(text, _WHITE_SPACE, _PIECE_CHARACTERS)]
+    choices = (0, -1)[: max(map(len, read))]
+    return [" " + "".join(variants[choice][1:] for variants in read) for choice in choices]
+
+
+@cache
+def _piled_marks() -> re.Pattern:
+    characters = map(chr, range(_ALPHABETS_END))
+    marks = (c for c in characters if unicodedata.combining(unicodedata.normalize("NFKD", c)[0]))
+    return re.compile(f"[{''.join(marks)}]{{30}}")
+
 
+def _normalised(text: str) -> str:
+    """The text in NFKC form.
 
-def _pieces(text: str) -> Iterator[str]:
-    """The text cut at white space, across which no character affects another's reading."""
-    start = 0
-    while gap := _WHITE_SPACE.search(text, start + _PIECE_CHARACTERS):
-        yield text[start : gap.start()]
-        start = gap.end()
-    yield text[start:]
+    Ordering the marks on one letter takes the square of their number. So a pile of them is broken
+    up by invisible joiners, as in Unicode's stream-safe text format.
+    """
+    if unicodedata.is_normalized("NFKC", text):
+        return text
+    safe = _piled_marks().sub("\\g<0>\N{COMBINING GRAPHEME JOINER}", text)
+    return unicodedata.normalize("NFKC", safe)
 
 
 def _read_piece(text: str) -> list[str]:
     plain, kind_of, meant = _tables()
-    points = np.frombuffer(unicodedata.normalize("NFKC", f" {text} ").encode("utf-32-le"), "<u4")
+    points = np.frombuffer(_normalised(f" {text} ").encode("utf-32-le"), "<u4")
     folded = plain[points]
     if not folded.all():
         points, folded = points[folded != _DROPPED], folded[folded != _DROPPED]

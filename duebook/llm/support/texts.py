@@ -1,5 +1,6 @@
 """Texts as Spark columns, and as flat bytes and words inside a task."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,6 +66,15 @@ def blocks(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def pieces(text: str, gaps: re.Pattern, characters: int) -> Iterator[str]:
+    """Cut a text at the first gap after every so many characters. The gaps are left out."""
+    start = 0
+    while gap := gaps.search(text, start + characters):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts: runs of ASCII letters, digits and non-ASCII characters."""

@@ -153,6 +153,12 @@ def test_folding_piece_by_piece_gives_the_readings_of_the_whole(text):
         assert readings(text) == whole
 
 
+def test_a_pile_of_marks_neither_hides_a_word_nor_stalls_the_folding():
+    # The text is corrupted on purpose for the test.
+    pile = "\N{COMBINING ACUTE ACCENT}\N{COMBINING GRAVE ACCENT BELOW}" * 500_000
+    assert readings(f"d{pile}olt cafe\N{COMBINING ACUTE ACCENT}") == [" dolt café "]
+
+
 def test_a_hand_written_lexicon(spark):
     lexicon = Lexicon({"dolt": 4, "Snake": 2, "nitwit*": 1, "get lost": 3}, ["snake oil"], bias=-3)
     cases = {
