@@ -3,11 +3,12 @@
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib import metadata
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ import sentencepiece
 import tokenizers
 
 from duebook.llm.support.arrays import bounds_of, run_bounds
-from duebook.llm.support.texts import blocks, flat, from_flat
+from duebook.llm.support.texts import blocks, flat, from_flat, pieces
 
 STANDARD_FILE = "byte_bpe_50k.json"
 
@@ -29,6 +30,12 @@ _BYTES_PER_CALL = 256 << 10
 _WORDS_PER_STRING = 256
 _REMEMBERED_BYTES = 6 << 20
 
+# The library needs 150 times the memory of a string, so it gets a long one piece by piece.
+_PIECE_CHARACTERS = 1 << 15
+# Digits with Latin, Cyrillic and East Asian letters, and ASCII and East Asian punctuation.
+_LETTERS_AND_DIGITS = "0-9A-Za-zА-яぁ-ゖァ-ヺ一-龥가-힣"
+_PUNCTUATION = r"!-/:-@\[-`{-~、。！，：；？"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -99,9 +106,19 @@ def _encoder(
     encode = _in_small_calls(
         lambda texts: [row.ids for row in model.encode_batch_fast(texts, add_special_tokens=False)]
     )
-    token_bytes = _token_bytes(json.loads(tokenizer.content))
-    by_words = encode if token_bytes is None else _WordwiseEncoder(encode, token_bytes)
-    return by_words, model.get_vocab_size()
+    config = json.loads(tokenizer.content)
+    if (token_bytes := _token_bytes(config)) is not None:
+        encode = _WordwiseEncoder(encode, token_bytes, _token_borders(config))
+    return encode, model.get_vocab_size()
+
+
+def _token_borders(config: dict) -> re.Pattern:
+    """Places that no token of a plain byte-level BPE spans, also in a text without spaces."""
+    added = (token["content"] for token in config.get("added_tokens") or [])
+    pairs = {pair for content in added for pair in pairwise(map(re.escape, content))}
+    not_in_added = "".join(f"(?!(?<={left}){right})" for left, right in pairs)
+    word_end = rf"(?<=\S)(?=[ \n])|(?<=[{_LETTERS_AND_DIGITS}])(?=[{_PUNCTUATION}])"
+    return re.compile(f"(?:{word_end}){not_in_added}")
 
 
 def _token_bytes(config: dict) -> np.ndarray | None:
@@ -133,9 +150,15 @@ class _WordwiseEncoder:
     that follows anything but white space, so texts may be cut there and parts strung together.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], token_bytes: np.ndarray):
+    def __init__(
+        self,
+        encode: Callable[[pa.Array], pa.ListArray],
+        token_bytes: np.ndarray,
+        borders: re.Pattern,
+    ):
         self.encode = encode
         self.token_bytes = token_bytes
+        self.borders = borders
         self._memory = pa.array([], pa.large_binary()), _as_lists([])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -162,7 +185,9 @@ class _WordwiseEncoder:
         data, bounds = flat(words)
         apart = ~self._free_gaps(data)[bounds[:-1]]
         apart[::_WORDS_PER_STRING] = True
-        ids = self.encode(from_flat(data, bounds[run_bounds(apart)])).flatten()
+        strings = from_flat(data, bounds[run_bounds(apart)]).cast(pa.large_string()).to_pylist()
+        short = [part for text in strings for part in pieces(text, self.borders, _PIECE_CHARACTERS)]
+        ids = self.encode(pa.array(short, pa.large_string())).flatten()
         token_bounds = bounds_of(self.token_bytes[ids.to_numpy()])
         return pa.ListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
 

@@ -29,6 +29,20 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(texts):
     assert encoded.to_pylist() == list(map(library_ids, texts))
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(TEXTS | st.sampled_from([*"aя한ア語,!|，。", "'re", "'ll", "\n\n"])).map("".join))
+def test_cutting_at_every_border_gives_the_ids_of_the_whole(text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("duebook.llm.tokenizer._PIECE_CHARACTERS", 1)
+        assert Tokenizer.load().encode(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
+def test_very_long_texts_without_spaces():
+    units = ["日本語の文章。", "한국어 문장 ", "4711\n", "a+Z/9", "<|endoftext|>", "x"]
+    texts = [unit * (100_000 // len(unit)) for unit in units]
+    assert Tokenizer.load().encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_other_kinds_of_tokenizer():
     folder, texts = Path(os.environ["TOKENIZER_DIR"]), ["Two  Words <|endoftext|> é", ""]
     words = tokenizers.Tokenizer.from_file(str(folder / "word_bpe_49k.json"))
