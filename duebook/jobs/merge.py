@@ -1,7 +1,8 @@
 """Merge the source's change feed into stored snapshots, rewriting only those it alters.
 
 If the changed keys are few enough to broadcast, stored rows pass from old files to new ones
-without any shuffle. Otherwise they are joined with the keys and regrouped into files.
+without any shuffle. Otherwise those that a change may address are joined with the keys and
+regrouped into files, and the rest still pass straight through.
 """
 
 import logging
@@ -9,16 +10,19 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.functions.dates import snapshot_in
 from duebook.jobs.layers import build_gold, choose_definition, report
 from duebook.operators import corrections, gold
 from duebook.operators.corrections import MOST_BROADCAST_BYTES
+from duebook.operators.membership import may_be_among
 from duebook.policy import NUMERIC_EXTRAS, LabelDefinition
 from duebook.schema import CHANGE_ID, LABEL_INPUTS, LOAN_MONTH
 from duebook.sources.datamart import Datamart
 from duebook.sources.scratch import RollingTable
 from duebook.sources.stores import RowCounts, stack
+from duebook.sources.writing import regrouped
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +64,19 @@ def merge_into_silver(
         return {}
 
     rows, winners = mart.silver.read_as_stored(stale), mart.corrections.read_as_stored(stale)
-    merged = corrections.corrected_silver(rows, winners, broadcast=is_small)
+    merged = _impose(rows, winners, is_small)
     with mart.runs.replacing("silver", stale):
-        return report("silver", mart.silver.replace(merged, stale, regroup=not is_small))
+        return report("silver", mart.silver.replace(merged, stale, regroup=False))
+
+
+def _impose(rows: DataFrame, winners: DataFrame, is_small: bool) -> DataFrame:
+    """Stored rows after the winning changes, laid out for writing."""
+    if is_small:
+        return corrections.corrected_silver(rows, winners, broadcast=True)
+    key = F.xxhash64(*LOAN_MONTH)
+    addressed = may_be_among(key, winners.select(key.alias("key")))
+    joined = corrections.corrected_silver(rows.where(addressed), winners)
+    return stack([rows.where(~addressed), regrouped(joined, "snapshot_date")])
 
 
 def _keep_winners(

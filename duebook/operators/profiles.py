@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions import cells
 from duebook.functions.numbers import total_where
+from duebook.operators.filters import where_derived
+from duebook.operators.membership import may_be_among
 from duebook.schema import LOAN_COLUMNS, quoted
 from duebook.sources.local import local_table
+from duebook.sources.scratch import temporary_table
 
 
 def _cells(values: dict[str, Column]) -> Column:
@@ -82,11 +85,15 @@ def found_types(bronze: DataFrame) -> DataFrame:
     return typed.withColumns(verdicts).fillna(False)
 
 
+def _to_hash(names: Sequence[str]) -> list[Column]:
+    """Hashing passes over nulls, so it is told where they are."""
+    columns = [F.col(quoted(name)) for name in names]
+    return [*columns, *(column.isNull() for column in columns)]
+
+
 def snapshot_checksums(rows: DataFrame) -> DataFrame:
     """Each date's ``row_count`` and a ``checksum`` that ignores order. No row is shuffled."""
-    columns = [F.col(quoted(name)) for name in rows.columns]
-    # Hashing passes over nulls, so it is told where they are.
-    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    row_hash = F.xxhash64(*_to_hash(rows.columns))
     checksum = F.sum(row_hash.cast("decimal(28, 0)")).alias("checksum")
     return rows.groupBy("snapshot_date").agg(F.count("*").alias("row_count"), checksum)
 
@@ -98,6 +105,20 @@ def unpaired_rows(stored: DataFrame, expected: DataFrame, columns: Sequence[str]
     """
     both = stored.selectExpr(*columns, "1 AS sign").union(expected.selectExpr(*columns, "-1"))
     excess = F.col("excess")
-    uneven = both.groupBy(*columns).agg(F.sum("sign").alias("excess")).where(excess != 0)
+    alike = _suspects(both, columns).groupBy(*columns)
+    uneven = alike.agg(F.sum("sign").alias("excess")).where(excess != 0)
     side = F.when(excess > 0, "surplus").otherwise("missing")
     return uneven.select(*columns, side.alias("side"), F.abs(excess).alias("copies"))
+
+
+def _suspects(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All copies of the rows whose signs don't cancel, and few others. Only hashes are shuffled.
+
+    Signs are weighted by a second hash, so unlike rows that share the first don't cancel.
+    """
+    parts = _to_hash(columns)
+    hashed = signed.withColumn("_hash", F.xxhash64(*parts))
+    weight = F.hash(*parts).cast("bigint").bitwiseOR(1)
+    balances = hashed.groupBy("_hash").agg(F.sum(weight * F.col("sign")).alias("excess"))
+    with temporary_table(balances.where("excess != 0").select("_hash")) as uneven:
+        return where_derived(hashed, may_be_among(F.col("_hash"), uneven))
