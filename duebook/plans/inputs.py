@@ -12,13 +12,15 @@ from duebook.policy import BACKFILL_DATES, STANDARD_LABEL, LabelDefinition
 from duebook.sources import tables
 from duebook.sources.datamart import Datamart
 from duebook.sources.scratch import new_folder
+from duebook.sources.sizing import sized_session
 
 FIRST_DATE, LAST_DATE = BACKFILL_DATES[0], BACKFILL_DATES[-1]
 
 
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract's rows of the backfill dates."""
-    return bronze.select_snapshots(tables.extract(spark, data_dir), BACKFILL_DATES)
+    """The extract's rows of the backfill dates, in tasks small enough to sort or group them."""
+    sized = sized_session(spark, tables.table_path(data_dir, tables.LOAN_DAILY))
+    return bronze.select_snapshots(tables.extract(sized, data_dir), BACKFILL_DATES)
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:

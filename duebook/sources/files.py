@@ -33,6 +33,11 @@ class FileSystem:
         """Whether there is a file at the location."""
         return self.hadoop.isFile(self.path(location))
 
+    def size(self, pattern: str) -> int:
+        """The bytes in all files and folders that match a glob; 0 if none does."""
+        matches = self.hadoop.globStatus(self.path(pattern)) or ()
+        return sum(self.hadoop.getContentSummary(each.getPath()).getLength() for each in matches)
+
     def names(self, folder: str) -> Iterator[str]:
         """The entries of a folder, fetched as they are needed; none if it doesn't exist."""
         path = self.path(folder)
