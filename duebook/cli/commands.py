@@ -20,6 +20,7 @@ from duebook.sources import tables
 from duebook.sources.datamart import Datamart
 from duebook.sources.extract import read_extract
 from duebook.sources.loaded_snapshots import LoadedSnapshots
+from duebook.sources.sizing import sized_session
 from duebook.streaming.deliveries import LOADED_COLUMNS, DeliveryLoader
 from duebook.streaming.labels import LabelAppender, LabelUpserter
 from duebook.streaming.monitors import BadRateCurve, DailyChangeCounts, Watchlist
@@ -214,8 +215,9 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Draw a report from the stored layers."""
     label = _label(spark, args)
+    sized = sized_session(spark, Datamart(spark, args.mart).silver.root)
     book = Book(
-        Datamart(spark, args.mart),
+        Datamart(sized, args.mart),
         start=args.start,
         end=args.end,
         label=label,

@@ -6,7 +6,10 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from duebook.cli import main
+from duebook.jobs.layers import load_silver
 from duebook.plans.catalog import all_plans
+from duebook.policy import BACKFILL_DATES
 from duebook.sources import sizing, tables
 from tests.support.checks import assert_same_table
 from tests.support.rows import loan_row, month, write_tables
@@ -18,6 +21,7 @@ MOST_ROWS_PER_TASK = 1000
 
 GROUPED = [
     "borrower_labels",
+    "silver_loan_months",
 ]
 
 
@@ -73,3 +77,13 @@ def test_sizing_keeps_the_callers_settings_and_alters_none(spark, book_dir, monk
     assert [sized.conf.get(key) for key in own] == ["Asia/Tokyo", "2048"]
     assert int(sized.conf.get("spark.sql.shuffle.partitions")) == TASKS
     assert caller.conf.getAll == before
+
+
+def test_a_report_reads_a_large_store_in_small_tasks(spark, book_dir, mart, tmp_path, monkeypatch):
+    load_silver(tables.extract(spark, book_dir), mart, BACKFILL_DATES)
+    count_as_large(monkeypatch, mart.silver.root)
+    with stages_run(spark) as stages:
+        main(["report", "silver_loan_months", "--mart", mart.root, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == LOANS * MONTHS
+    scans = [stage.rows_read / stage.tasks for stage in stages if stage.shuffled_bytes]
+    assert 0 < max(scans) <= MOST_ROWS_PER_TASK
