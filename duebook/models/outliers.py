@@ -68,17 +68,21 @@ def _surprises(months: DataFrame) -> dict[str, Column]:
 
 def _loan_scores(reported: DataFrame) -> DataFrame:
     months = materialize(_binned_months(reported))
-    named = ", ".join(f"named_struct('bits', {name}, 'name', '{name}')" for name in _MEASURES)
+    reasons = sorted(_MEASURES)
+    named = ", ".join(f"named_struct('bits', {name}, 'no', {n})" for n, name in enumerate(reasons))
     scored = months.withColumns(_surprises(months)).selectExpr(
         *LOAN_MONTH,
         f"rint(100 * ({' + '.join(_MEASURES)})) / 100 AS score",
-        f"greatest({named}).name AS main_reason",
+        f"greatest({named}).no AS reason_no",
     )
-    loans = scored.groupBy("loan_id").agg(
-        F.max(F.struct("score", "snapshot_date", "main_reason")).alias("worst"),
+    # Plain numbers take one entry per loan in a hash table, whereas a struct sorts every month.
+    severity = F.expr("shiftleft(bigint(rint(100 * score)), 32) + unix_date(snapshot_date)")
+    return scored.groupBy("loan_id").agg(
+        F.max("score").alias("score"),
+        F.max_by("snapshot_date", severity).alias("snapshot_date"),
+        F.get(F.lit(reasons), F.max_by("reason_no", severity)).alias("main_reason"),
         F.count("*").cast("int").alias("months"),
     )
-    return loans.select("loan_id", "worst.*", "months")
 
 
 def unusual_loans(reported: DataFrame) -> DataFrame:

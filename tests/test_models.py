@@ -244,6 +244,14 @@ def test_unknown_cells_are_no_surprise_and_a_broken_tenure_is_named(spark):
     assert (first.loan_id, first.main_reason, second.score) == ("broken", "tenure", 0)
 
 
+def test_the_latest_of_equally_unusual_months_is_named(spark):
+    rows = [row for number in range(40) for row in history(f"L{number}", [0] * 6)]
+    rows[1]["tenure"] = rows[3]["tenure"] = "1000"
+    first, second = outliers.unusual_loans(reported_table(spark, rows)).take(2)
+    assert (first.loan_id, first.snapshot_date, first.main_reason) == ("L0", month(5), "tenure")
+    assert (second.snapshot_date, second.main_reason) == (month(7), "unexplained_balance")
+
+
 def test_every_loan_is_ranked_even_with_spoilt_amounts(spark, awkward_dir):
     ranked = rows_of(forecasts.unusual_loan_histories(spark, awkward_dir), "rank_no", "score")
     ranks, scores = zip(*ranked, strict=True)

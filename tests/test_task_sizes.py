@@ -22,6 +22,7 @@ MOST_ROWS_PER_TASK = 1000
 GROUPED = [
     "borrower_labels",
     "silver_loan_months",
+    "unusual_loan_histories",
 ]
 
 
