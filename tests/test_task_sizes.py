@@ -24,6 +24,7 @@ GROUPED = [
     "silver_loan_months",
     "unusual_loan_histories",
     "early_label_model",
+    "final_missed_model",
 ]
 
 
