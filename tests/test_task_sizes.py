@@ -25,6 +25,7 @@ GROUPED = [
     "unusual_loan_histories",
     "early_label_model",
     "final_missed_model",
+    "loan_outcomes",
 ]
 
 
