@@ -26,6 +26,7 @@ GROUPED = [
     "early_label_model",
     "final_missed_model",
     "loan_outcomes",
+    "next_month_bad_model",
 ]
 
 
